@@ -1,4 +1,7 @@
-"""Typed values from trimmed text cells. A cell that does not fit its kind gives null."""
+"""Typed values from trimmed text cells. A cell that does not fit its kind gives null.
+
+Plain digits are by far the commonest spelling, and are cast without the other checks.
+"""
 
 from __future__ import annotations
 
@@ -16,7 +19,7 @@ _FIRST_EPOCH, _LAST_EPOCH = -62_135_596_800, 253_402_300_799
 def number(cell: str) -> str:
     """A decimal, rounded half away from zero to six places."""
     return rf"""try_cast(
-        if({cell} RLIKE r'\A[0-9]++\.?+[0-9]*+\z', {cell}, {_numeral(cell)}) AS {NUMBER})"""
+        if({cell} RLIKE r'\A(?>[0-9]+\.?[0-9]*)\z', {cell}, {_numeral(cell)}) AS {NUMBER})"""
 
 
 def integer(cell: str) -> str:
@@ -24,8 +27,8 @@ def integer(cell: str) -> str:
     # A long fraction is cut as text, because the cast would round 8.99...9 up.
     shortened = rf"regexp_replace({_numeral(cell)}, r'(?<=\.[0-9])[0-9]++\z', '')"
     return rf"""if(
-        {cell} RLIKE r'\A[0-9]{{1,18}}+\z',
-        bigint({cell}),
+        {cell} RLIKE r'\A[0-9]+\z',
+        try_cast({cell} AS bigint),
         try_cast(try_cast({shortened} AS decimal(38,19)) AS bigint))"""
 
 
@@ -80,10 +83,13 @@ def text(cell: str) -> str:
 
 def packed_sets(cell: str) -> str:
     """The (weight_lbs, reps) pairs of a string such as 95x8,95x6, without its unreadable chunks."""
-    chunks = f"transform(split(replace({cell}, 'X', 'x'), ','), _chunk -> split(_chunk, 'x'))"
-    pairs = f"""transform(
-        filter({chunks}, _pieces -> size(_pieces) = 2),
-        _pieces -> transform(_pieces, _piece -> {trim("_piece")}))"""
-    sets = f"""transform({pairs}, _pair -> named_struct(
-        'weight_lbs', {number("_pair[0]")}, 'reps', {small_integer("_pair[1]")}))"""
-    return f"filter({sets}, _set -> _set.weight_lbs IS NOT NULL AND _set.reps IS NOT NULL)"
+    weight, reps = (f"substring_index(_chunk, 'x', {side})" for side in (1, -1))
+    one_set = rf"""CASE
+        WHEN _chunk RLIKE r'\A(?>[0-9]+\.?[0-9]*)x[0-9]+\z' THEN struct(
+            try_cast({weight} AS {NUMBER}) AS weight_lbs, try_cast({reps} AS int) AS reps)
+        WHEN size(split(_chunk, 'x')) = 2 THEN struct(
+            {number(trim(weight))} AS weight_lbs, {small_integer(trim(reps))} AS reps)
+    END"""
+    return f"""filter(
+        transform(split(replace({cell}, 'X', 'x'), ','), _chunk -> {one_set}),
+        _set -> _set.weight_lbs IS NOT NULL AND _set.reps IS NOT NULL)"""

@@ -12,11 +12,14 @@ _SCALE_DIGITS = 12
 
 def rounded_ratio(numerator: str, denominator: str | int, places: int) -> str:
     """The quotient as a double, rounded half away from zero; null if the denominator is 0."""
-    # Only the digit after the last place decides the rounding, and the remainder cuts there.
-    unit = 10 ** (places + 1)
-    scaled = f"({numerator}) * {unit}BD"
+    unit = 10**places
+    # Doubles are much faster, and settle every quotient that is neither huge nor close to a half.
+    rough = f"try_divide(double({numerator}) * {unit}, double({denominator}))"
+    is_clear = f"abs({rough} - rint({rough})) < 0.499D AND abs({rough}) < 1e9"
+    # Only the digit after the last place decides the rest, and the remainder cuts off there.
+    scaled = f"({numerator}) * {10 * unit}BD"
     digits = f"try_divide({scaled} - try_mod({scaled}, {denominator}), {denominator})"
-    return f"(double(round({digits}, -1)) / {unit})"
+    return f"(if({is_clear}, bigint(rint({rough})), double(round({digits}, -1) / 10)) / {unit})"
 
 
 def rounded_mean_ratio(numerator: str, denominator: str, count: str, places: int) -> str:

@@ -50,5 +50,7 @@ def is_one_of(value: str, terms: Iterable[str]) -> str:
 
 def muscle_area(group: str) -> str:
     """The training area of a muscle group; 'Other' for null and for any unknown spelling."""
-    areas = (f"WHEN {is_one_of(group, known)} THEN '{area}'" for area, known in MUSCLE_AREAS.items())
-    return f"CASE {' '.join(areas)} ELSE 'Other' END"
+    known = " ".join(
+        f"WHEN {is_one_of(group, groups)} THEN '{area}'" for area, groups in MUSCLE_AREAS.items()
+    )
+    return f"CASE {known} ELSE 'Other' END"

@@ -1,23 +1,29 @@
 """Lines, white space and CSV as the app writes them.
 
-Every pattern runs in time linear in its input, so a damaged file cannot stall a task.
+Every pattern runs in time linear in its input, so a damaged file cannot stall a task. Ranges of
+plain ASCII come first in them only for speed: Java scans these much faster than a Unicode class.
 """
 
 from __future__ import annotations
 
-# Unicode white space within a line, the characters that end a line, and both together.
+# Unicode white space within a line, a character that does not end a line, and all white space.
 SPACE = r"[\t\p{Zs}]"
-_LINE_END = r"[\v\x1c-\x1e]"
+_IN_LINE = r"[^\v\x1c-\x1e]"
 _BLANK = r"[\t\p{Zs}\v\x1c-\x1e]"
 _BLANK_CHARACTERS = "".join(filter(str.isspace, map(chr, range(0x3001)))).replace("\x1f", "")
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 # Only a cell's first character can open a quote. Text after the closing quote belongs to the
 # cell, and a quote that is never closed runs to the end of the text.
-_QUOTED_TEXT = '(?:[^"]++|"")*+'
-_CELL = rf'(?:"{_QUOTED_TEXT}"?)?+[^,\n]*+'
+_QUOTED_TEXT = '(?:[^"]+|"")*+'
+_ROW = rf'(?:[#-~]+|(?<![^,\n])"{_QUOTED_TEXT}"?|[^\n])++'
+_CELL = rf'(?:"{_QUOTED_TEXT}"?)?+[^,]*'
 _BLANK_CELL = rf'(?:"{_BLANK}*+(?:"|\z))?+{_BLANK}*+'
 
+# Nearly all rows have nothing to trim or unescape: no quotes at all, or only around whole cells.
+_BARE_ROW = r"\A(?>[#-~]*)\z"
+_TIDY_ROW = r'\A(?:[#-~]+|(?<=[^,]) (?=[^,])|(?<![^,])"[#-~]*"(?![^,]))*+\z'
+
 
 def trim(text: str) -> str:
     """Strip all Unicode white space from both ends, where Spark's `trim` strips only spaces."""
@@ -29,15 +35,15 @@ def has_byte_order_mark(text: str) -> str:
 
 
 def filled_lines(text: str) -> str:
-    """The non-blank lines of a file, with one LF between them and one at either end."""
+    """The array of a file's non-blank lines, whatever characters end them."""
     unmarked = f"if({has_byte_order_mark(text)}, substr({text}, 2), {text})"
-    line_break = f"{_LINE_END}(?:{_BLANK}*{_LINE_END})?"
-    return f"regexp_replace(concat('\n', {unmarked}, '\n'), r'{line_break}', '\n')"
+    line = f"(?<!{_IN_LINE}){SPACE}*+{_IN_LINE}[ -~]*{_IN_LINE}*"
+    return f"regexp_extract_all({unmarked}, r'{line}', 0)"
 
 
 def line_count(lines: str) -> str:
-    """The number of non-empty lines in LF-separated text."""
-    return rf"bigint(regexp_count({lines}, r'[^\n]++'))"
+    """The number of lines in LF-separated text."""
+    return f"if({lines} = '', 0L, size(split({lines}, '\n')))"
 
 
 def first_line(lines: str) -> str:
@@ -52,22 +58,22 @@ def other_lines(lines: str) -> str:
 def csv_records(lines: str) -> str:
     """Split LF-separated CSV into its rows, leaving out those whose cells are all blank."""
     return rf"""filter(
-        regexp_extract_all({lines}, r'(?=[^\n]){_CELL}(?:,{_CELL})*+', 0),
+        regexp_extract_all({lines}, r'{_ROW}', 0),
         _row -> _row NOT RLIKE r'\A{_BLANK_CELL}(?:,{_BLANK_CELL})*+\z')"""
 
 
 def csv_cells(row: str) -> str:
     """Split one CSV row into unquoted, trimmed cells."""
-    # Most rows are printable ASCII without a space or quote, and need only the split.
-    return rf"""if(
-        {row} RLIKE r'\A[#-~]*+\z',
-        split({row}, ','),
-        transform(
-            regexp_extract_all(concat(',', {row}), r',({_CELL})', 1),
-            _cell -> {trim(_unquote("_cell"))}))"""
+    return rf"""CASE
+        WHEN {row} RLIKE r'{_BARE_ROW}' THEN split({row}, ',')
+        WHEN {row} RLIKE r'{_TIDY_ROW}'
+            THEN regexp_extract_all(',' || {row}, r',"?((?<=")[^"]*|[^,]*)', 1)
+        ELSE transform(
+            regexp_extract_all(',' || {row}, r',({_CELL})', 1), _cell -> {trim(_unquote("_cell"))})
+    END"""
 
 
 def _unquote(cell: str) -> str:
-    parts = rf'(?s)\A"({_QUOTED_TEXT})"?(.*+)'
+    parts = rf'(?s)\A"({_QUOTED_TEXT})"?(.*)'
     inside, after = (f"regexp_extract({cell}, r'{parts}', {group})" for group in (1, 2))
     return f"""if(startswith({cell}, '"'), replace({inside}, '""', '"') || {after}, {cell})"""

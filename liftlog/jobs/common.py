@@ -11,10 +11,10 @@ from liftlog.plans.gate import GateError
 from liftlog.schemas import STORE_TABLES
 from liftlog.sources.exports import distinct_files, section_records
 from liftlog.sources.filesystem import FileSystem, join_path
+from liftlog.sources.folders import read_tables, table_path
 from liftlog.sources.layouts import ALL_LAYOUTS, Layout
 from liftlog.sources.scratch import new_folder, write_table
 from liftlog.sources.store import shard_count
-from liftlog.sources.tables import read_tables, table_path
 
 logger = logging.getLogger(__name__)
 
@@ -54,7 +54,7 @@ def publish_report(report: DataFrame, name: str, out: str | None, strict: bool)
     written = write_output(report, name, out)
     causes = written.selectExpr("explode(problems) AS cause").groupBy("cause").count().collect()
     if causes:
-        summary = f"{name}: " + ", ".join(f"{count} with {cause}" for cause, count in sorted(causes))
+        summary = f"{name}: " + ", ".join(f"{n} with {cause}" for cause, n in sorted(causes))
         if strict:
             raise GateError(summary)
         logger.warning("%s", summary)

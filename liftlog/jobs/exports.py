@@ -12,7 +12,6 @@ from liftlog.functions.text import line_count
 from liftlog.jobs.common import inbox_files, inbox_records, publish_report, write_output
 from liftlog.operators import cleanse
 from liftlog.plans import builders, export_checks, names
-from liftlog.plans.merges import IS_ACCEPTED
 from liftlog.sources import exports
 from liftlog.sources.layouts import (
     CUSTOM,
@@ -79,10 +78,10 @@ def skipped_export_rows(spark: SparkSession, folder: str, out: str | None = None
 
 
 def rejected_export_files(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Quarantine, unchanged, the files that would break a key of the store, and list their faults."""
+    """Quarantine the files that would break a key of the store, and list their faults."""
     verdicts = export_checks.file_verdicts(inbox_records(spark, folder, *KEYED_LAYOUTS))
-    faults = verdicts.where(f"NOT {IS_ACCEPTED}").select("file_id", "faults")
-    quarantine = write_output(inbox_files(spark, folder).join(faults, "file_id"), "quarantine", out)
+    rejected = export_checks.quarantined(inbox_files(spark, folder), verdicts)
+    quarantine = write_output(rejected, "quarantine", out)
     return quarantine.selectExpr("file_id", "inline(faults)")
 
 
@@ -92,7 +91,7 @@ def export_validation_report(
     """Write each file's validation report, and signal the files that fail the gate."""
     with temporary_folder(spark, "records") as scratch:
         records = write_table(inbox_records(spark, folder), scratch, ["section"])
-        report = export_checks.validation_report(records)
+        report = export_checks.validation_report(records.repartition("file_id"))
         return publish_report(report, "export_validation_report", out, strict)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from liftlog.plans import consistency, models, population, relative_strength, strength, volume
-from liftlog.sources.tables import read_tables
+from liftlog.sources.folders import read_tables
 
 
 def volume_drill_rollup(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,6 +33,11 @@ def personal_record_timeline(spark: SparkSession, folder: str) -> DataFrame:
     return strength.personal_record_timeline(read_tables(spark, folder))
 
 
+def goal_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """How close each user is to the one-rep-max targets that they set in the app."""
+    return strength.goal_progress(read_tables(spark, folder))
+
+
 def stalled_lifts(
     spark: SparkSession, folder: str, after_days: int = strength.STALLED_AFTER_DAYS
 ) -> DataFrame:

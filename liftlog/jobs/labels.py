@@ -5,29 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from liftlog.jobs.common import write_output
-from liftlog.plans import facts, label_model, labels
+from liftlog.plans import facts, label_model, labels, population
 from liftlog.plans.facts import EXERCISE
+from liftlog.plans.rule_book import RuleBook
 from liftlog.schemas import LABELS
+from liftlog.sources.folders import read_tables
 from liftlog.sources.scratch import new_folder
-from liftlog.sources.tables import read_tables
 
 
 def classify_exercise_names(spark: SparkSession, folder: str) -> DataFrame:
-    """Label every exercise from its name alone: ordered keyword rules, overridden by exact names."""
+    """Label every exercise from its name alone, by keyword rules and exact-name overrides."""
     tables = read_tables(spark, folder)
-    return labels.classify_exercise_names(tables, tables["muscle_rules"])
+    return labels.classify_exercise_names(tables, RuleBook(tables["muscle_rules"]))
 
 
 def keyword_rule_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """How often each keyword rule matches, is hidden by an earlier one, or is disputed by users."""
     tables = read_tables(spark, folder)
-    return labels.keyword_rule_coverage(tables, tables["muscle_rules"])
+    return labels.keyword_rule_coverage(tables, RuleBook(tables["muscle_rules"]))
 
 
 def maintain_muscle_map(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write a complete muscle map that keeps hand edits, and the exercises with its labels."""
     tables, out = read_tables(spark, folder), out or new_folder(spark, "output")
-    complete = labels.muscle_map(tables, tables["muscle_rules"])
+    complete = labels.muscle_map(tables, RuleBook(tables["muscle_rules"]))
     written = write_output(
         complete.selectExpr(*EXERCISE, *LABELS, "origin", "corrected"), "muscle_map", out
     )
@@ -40,6 +41,11 @@ def enrich_exercises(spark: SparkSession, folder: str, out: str | None = None) -
     return write_output(facts.enrich_exercises(read_tables(spark, folder)), "exercises", out)
 
 
+def unusual_muscle_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Built-in exercises that a user labels differently from most other users, or not at all."""
+    return population.unusual_muscle_labels(read_tables(spark, folder))
+
+
 def learn_muscle_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Suggest a muscle group for every exercise, learned from the names that are labelled."""
     return label_model.learn_muscle_groups(read_tables(spark, folder))

@@ -11,11 +11,12 @@ from liftlog.functions import exprs
 from liftlog.jobs.common import fitting_shards, inbox_files, write_output
 from liftlog.loader import LoadResult, Mode, load_exports
 from liftlog.plans import merges
-from liftlog.plans.merges import IS_ACCEPTED, Batch
+from liftlog.plans.export_checks import IS_ACCEPTED
+from liftlog.plans.merges import Batch
 from liftlog.sources.exports import IS_UPSERT
+from liftlog.sources.folders import read_tables
 from liftlog.sources.layouts import KEYED_LAYOUTS
 from liftlog.sources.scratch import new_folder, temporary_folder
-from liftlog.sources.tables import read_tables
 
 
 class LoadStopped(Exception):

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from liftlog.jobs.common import publish_report
 from liftlog.plans import store_checks
-from liftlog.sources.tables import read_tables
+from liftlog.sources.folders import read_tables
 
 
 def store_validation_report(
@@ -24,6 +24,21 @@ def epley_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return store_checks.epley_reconciliation(read_tables(spark, folder))
 
 
+def epley_mismatch_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """Why each user's logs fail the one-rep-max cross-check, such as figures in kilograms."""
+    return store_checks.epley_mismatch_causes(read_tables(spark, folder))
+
+
+def store_key_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How many rows of each table repeat a key or lack a required value."""
+    return store_checks.key_violations(read_tables(spark, folder))
+
+
+def repeated_sets(spark: SparkSession, folder: str) -> DataFrame:
+    """Sets that were saved twice, which the views count as often as they are stored."""
+    return store_checks.repeated_sets(read_tables(spark, folder))
+
+
 def store_constraint_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The stored rows with a dangling link or a value that is not allowed."""
     return store_checks.constraint_violations(read_tables(spark, folder))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from liftlog.jobs.common import REPORTING_DATE, write_output
 from liftlog.plans import panels, reports
 from liftlog.plans.reports import Period, Selection
-from liftlog.sources.tables import read_tables
+from liftlog.sources.folders import read_tables
 
 LAST_YEAR = Period.last_year(REPORTING_DATE)
 BIG_LIFTS = ("Flat Bench", "Back Squat", "Floor Deadlift", "Standing Press")

@@ -10,8 +10,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from liftlog.jobs.common import REPORTING_DATE, fitting_shards
+from liftlog.sources.folders import read_tables
 from liftlog.sources.scratch import new_folder
-from liftlog.sources.tables import read_tables
 from liftlog.streaming.inbox import ExportInbox
 from liftlog.streaming.reconciliation import LogReconciliation
 from liftlog.streaming.replay import replay

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from liftlog.jobs.common import REPORTING_DATE
 from liftlog.plans import catalog, consistency, relative_strength, strength, volume
-from liftlog.sources.tables import read_tables
+from liftlog.sources.folders import read_tables
 
 
 def publish_view_catalog(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,31 +4,30 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Collection
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from enum import Enum
 from functools import partial
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from liftlog.concurrency import run_together
 from liftlog.functions import exprs
 from liftlog.operators.cleanse import derive_measures
-from liftlog.operators.keyed import lookup_join, prefer_source
-from liftlog.plans import labels, merges, store_checks
+from liftlog.operators.keyed import prefer_source
+from liftlog.plans import labels, store_checks
 from liftlog.plans.catalog import register_catalog
 from liftlog.plans.default_rules import default_rules
+from liftlog.plans.export_checks import IS_ACCEPTED, quarantined
 from liftlog.plans.facts import EXERCISE
 from liftlog.plans.gate import GateError
-from liftlog.plans.merges import IS_ACCEPTED, Batch
+from liftlog.plans.merges import KEYED_BUILDERS, Batch, Merger, next_set_id
+from liftlog.plans.rule_book import RuleBook
 from liftlog.schemas import LABELS, STORED_SCHEMAS
 from liftlog.sources.exports import distinct_files
-from liftlog.sources.filesystem import join_path
-from liftlog.sources.scratch import materialize, temporary_folder, write_table
+from liftlog.sources.scratch import materialize, temporary_folder
 from liftlog.sources.store import Store
-from liftlog.sources.tables import Tables
+from liftlog.sources.tables import Tables, conform
 
 logger = logging.getLogger(__name__)
 
@@ -55,14 +54,16 @@ class LoadResult:
     def ok(self) -> bool:
         return not (self.rejected_files or self.failed_users)
 
+    @property
+    def summary(self) -> str:
+        files = f"{self.applied_files} files applied, {self.rejected_files} rejected"
+        return f"{files}, {self.failed_users} users failed the quality gate"
+
 
 def require_ok(result: LoadResult) -> None:
     """Raise unless all is well. As `before_commit`, this keeps a doubtful load out of the store."""
     if not result.ok:
-        raise GateError(
-            f"{result.rejected_files} files were rejected"
-            f" and {result.failed_users} users failed the quality gate"
-        )
+        raise GateError(result.summary)
 
 
 def load_exports(
@@ -90,10 +91,8 @@ def load_exports(
         shards: the number of shards of a new store, as from `shard_count`.
         before_commit: sees the result while nothing is visible yet, and may raise to stop there.
     """
-    if mode is not Mode.PER_FILE:
-        deliveries = deliveries.withColumn("load_mode", F.lit(mode.value))
     store = Store(deliveries.sparkSession, folder, shards=shards)
-    result = apply_exports(deliveries, store, rules, seed, before_commit)
+    result = apply_exports(deliveries, store, mode, rules, seed, before_commit)
     register_catalog(store.tables())
     return result
 
@@ -101,42 +100,40 @@ def load_exports(
 def apply_exports(
     deliveries: DataFrame,
     store: Store,
+    mode: Mode,
     rules: DataFrame | None = None,
     seed: Tables | None = None,
     before_commit: Callable[[LoadResult], None] | None = None,
 ) -> LoadResult:
-    """Apply the files that a store has not seen yet, each in its own mode, in a single commit."""
+    """Apply the files that a store has not seen yet in a single commit, as in `load_exports`."""
     spark, files, ledger = store.spark, distinct_files(deliveries), store.read("ledger")
+    unseen = files.join(ledger, "file_id", "anti")
+    if mode is not Mode.PER_FILE:
+        unseen = unseen.withColumn("load_mode", F.lit(mode.value))
+
     with temporary_folder(spark, "load") as scratch:
-        batch = Batch.stage(files.join(ledger, "file_id", "anti"), scratch)
+        batch = Batch.stage(unseen, scratch)
         applied, rejected, shards = _tally(batch, store)
-        if store.version and not (applied or rejected):
+        if not (shards or rejected):
             return LoadResult(store, 0, 0, 0, store.read("validation_report", shards))
 
-        faults = batch.verdicts.where(f"NOT {IS_ACCEPTED}").select("file_id", "faults")
-        steps = [partial(store.append, "ledger", batch.verdicts)]
+        writes = [partial(store.append, "ledger", batch.verdicts)]
         if rejected:
-            steps.append(partial(store.append, "quarantine", files.join(faults, "file_id")))
+            writes.append(partial(store.append, "quarantine", quarantined(files, batch.verdicts)))
         if shards:
-            # An earlier load may hold a refresh that is later than a file of this batch.
-            history = lookup_join(ledger, _owners(batch), ["userid"]).unionByName(batch.verdicts)
-            refreshes = write_table(merges.last_refreshes(history), join_path(scratch, "refreshes"))
             stored = _as_stored(seed) if seed and not store.version else store.tables(shards)
-            rules = default_rules(spark) if rules is None else rules
-            steps.append(partial(_write_tables, store, shards, stored, batch, refreshes, rules))
-        _run_together(spark, steps)
+            merger = Merger(batch, ledger, default_rules(spark) if rules is None else rules)
+            writes.append(partial(_write_tables, store, shards, stored, merger))
+        run_together(spark, writes)
+
+        report = store.read("validation_report", shards)
+        failures = materialize(store_checks.gate_failures(report, batch.owners), "failures")
 
-        failing = store.read("validation_report", shards).where("NOT ok")
-        failures = materialize(failing.join(_owners(batch), "userid", "semi"), "failures")
     result = LoadResult(store, applied, rejected, failures.count(), failures)
     if before_commit:
         before_commit(result)
     store.commit()
-    logger.log(
-        logging.INFO if result.ok else logging.WARNING,
-        "commit %d: %d files applied, %d rejected, %d users fail the quality gate",
-        *(store.version, applied, rejected, result.failed_users),
-    )
+    logger.log(logging.INFO if result.ok else logging.WARNING, "committed: %s", result.summary)
     return result
 
 
@@ -150,68 +147,49 @@ def relabel_store(store: Store, rules: DataFrame, edits: DataFrame | None = None
     if edits is not None:
         edited = prefer_source(edits, tables["muscle_map"], EXERCISE)
         tables = tables.replacing(muscle_map=edited)
-    store.replace("muscle_map", labels.muscle_map(tables, rules), every_shard)
+    store.replace("muscle_map", labels.muscle_map(tables, RuleBook(rules)), every_shard)
     store.replace("exercises", _relabelled(tables["exercises"], store, every_shard), every_shard)
     store.commit()
 
 
 def _tally(batch: Batch, store: Store) -> tuple[int, int, Collection[int]]:
     """The numbers of accepted and rejected files, and the shards to write; all in a new store."""
-    counts = exprs(f"count_if({IS_ACCEPTED}) AS applied", f"count_if(NOT {IS_ACCEPTED}) AS rejected")
+    counts = exprs(f"count_if({IS_ACCEPTED}) AS applied", "count(*) AS files")
     rows = batch.verdicts.groupBy(F.expr(f"{store.shard_of_user} AS shard")).agg(*counts).collect()
     shards = {row.shard for row in rows if row.applied} if store.version else range(store.shards)
-    return sum(row.applied for row in rows), sum(row.rejected for row in rows), shards
-
-
-def _owners(batch: Batch) -> DataFrame:
-    return batch.accepted.select("userid").distinct()
+    applied = sum(row.applied for row in rows)
+    return applied, sum(row.files for row in rows) - applied, shards
 
 
 def _as_stored(seed: Tables) -> Tables:
     def widened(name: str) -> DataFrame:
-        return derive_measures(seed[name]).to(StructType.fromDDL(STORED_SCHEMAS[name]))
+        return conform(derive_measures(seed[name]), STORED_SCHEMAS[name])
 
     return Tables(seed.spark, widened)
 
 
-def _write_tables(
-    store: Store,
-    shards: Collection[int],
-    stored: Tables,
-    batch: Batch,
-    refreshes: DataFrame,
-    rules: DataFrame,
-) -> None:
+def _write_tables(store: Store, shards: Collection[int], stored: Tables, merger: Merger) -> None:
     """Write these shards of the ten tables, and then their report from what was written."""
-    live = merges.live_records(batch, refreshes)
-
-    def write_keyed(name: str) -> None:
-        rows = merges.merge_table(name, stored[name], live, refreshes)
-        if name == "exercises":
-            labelled = merges.merge_muscle_map(stored["muscle_map"], batch, rules)
-            store.replace("muscle_map", labelled, shards)
-            rows = _relabelled(rows, store, shards)
-        store.replace(name, rows, shards)
 
     def write_sets() -> None:
         sets = stored["exercise_sets"]
-        first_id = store.state.get("next_set_id") or merges.next_set_id(sets)
-        store.replace("exercise_sets", merges.merge_sets(sets, live, refreshes, first_id), shards)
-        written = store.read("exercise_sets", shards)
-        store.state["next_set_id"] = max(first_id, merges.next_set_id(written))
+        first_id = store.state.get("next_set_id") or next_set_id(sets)
+        store.replace("exercise_sets", merger.sets(sets, first_id), shards)
+        store.state["next_set_id"] = max(first_id, next_set_id(store.read("exercise_sets", shards)))
+
+    def write_exercises() -> None:
+        store.replace("muscle_map", merger.muscle_map(stored["muscle_map"]), shards)
+        exercises = merger.table("exercises", stored["exercises"])
+        store.replace("exercises", _relabelled(exercises, store, shards), shards)
 
-    _run_together(store.spark, [write_sets, *(partial(write_keyed, n) for n in merges.KEYED_BUILDERS)])
+    def write(name: str) -> None:
+        store.replace(name, merger.table(name, stored[name]), shards)
+
+    others = (partial(write, name) for name in KEYED_BUILDERS if name != "exercises")
+    run_together(store.spark, [write_sets, write_exercises, *others])
     store.replace("validation_report", store_checks.validation_report(store.tables(shards)), shards)
 
 
 def _relabelled(exercises: DataFrame, store: Store, shards: Collection[int]) -> DataFrame:
     current = store.read("muscle_map", shards).selectExpr(*EXERCISE, *LABELS)
     return exercises.drop(*LABELS).join(current, EXERCISE, "left")
-
-
-def _run_together(spark: SparkSession, steps: list[Callable[[], object]]) -> None:
-    """Run independent writes at once, so that small tables do not leave the cluster idle."""
-    with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-    for step in running:
-        step.result()

@@ -6,27 +6,29 @@ a join, so no task ever holds the neighbours of a hub.
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 
 from liftlog.functions import exprs
 from liftlog.operators.keyed import lookup_join
-from liftlog.sources.filesystem import join_path
+from liftlog.sources.filesystem import FileSystem
 from liftlog.sources.scratch import new_folder, write_table
 
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """(node, root) for every node that is connected to a lesser one; root is the least of them."""
-    folder = new_folder(edges.sparkSession, "components")
+    spark = edges.sparkSession
     links = edges.where(f"{left} != {right}").selectExpr(
         f"greatest({left}, {right}) AS node", f"least({left}, {right}) AS root"
     )
-    for step in count():
-        links = write_table(links.distinct(), join_path(folder, f"step-{step}"))
+    previous = None
+    while True:
+        folder = new_folder(spark, "components")
+        links = write_table(links.distinct(), folder)
+        if previous:
+            FileSystem(spark).remove(previous)
         if _are_stars(links):
             return links
-        links = _small_star(_large_star(links))
+        links, previous = _small_star(_large_star(links)), folder
 
 
 def _least_roots(links: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from liftlog.functions import exprs
 from liftlog.operators.keyed import lookup_join
 from liftlog.sources.filesystem import join_path
-from liftlog.sources.scratch import new_folder, write_table
+from liftlog.sources.scratch import materialize, temporary_folder, write_table
 
 MAX_STEPS = 500
 
@@ -30,19 +30,23 @@ def item_effects(
     `observations` holds at most one row per user and item. Every fitted_mean is within
     `tolerance` of the exact solution.
     """
-    folder = new_folder(observations.sparkSession, "effects")
     observed = observations.selectExpr(f"{user} AS who", f"{item} AS item", f"{value} AS value")
-    observed = write_table(observed, join_path(folder, "observed"))
-    mean = observed.selectExpr("coalesce(avg(value), 0)").first()[0]
-    state = write_table(_initial_state(observed, mean), join_path(folder, "start"))
+    with temporary_folder(observations.sparkSession, "effects") as scratch:
+        observed = write_table(observed, join_path(scratch, "observed"))
+        mean = observed.selectExpr("coalesce(avg(value), 0)").first()[0]
+        fitted = _solve(observed, mean, tolerance, scratch).selectExpr(
+            f"item AS {item}", "n_values", "plain_mean", f"{mean}D + effect AS fitted_mean"
+        )
+        return materialize(fitted, "effects")
+
 
+def _solve(observed: DataFrame, mean: float, tolerance: float, folder: str) -> DataFrame:
+    state = write_table(_initial_state(observed, mean), join_path(folder, "start"))
     previous = None
     for step in range(MAX_STEPS):
         progress, error_bound = state.agg(*exprs(_PROGRESS, _ERROR_BOUND)).first()
         if error_bound <= tolerance:
-            return state.selectExpr(
-                f"item AS {item}", "n_values", "plain_mean", f"{mean}D + effect AS fitted_mean"
-            )
+            return state
         momentum = progress / previous if previous else 0.0
         direction = f"residual / diagonal + {momentum}D * direction AS direction"
         state = state.selectExpr("* EXCEPT (direction)", direction)

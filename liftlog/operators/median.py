@@ -7,26 +7,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from liftlog.functions import exprs
+from liftlog.operators.numbering import running_totals
+from liftlog.sources.scratch import materialize
 
 
 def summarize_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per key, the n_values, mean, exact median and greatest of a column's non-null values.
 
     Spark's own exact percentile holds each group in one in-memory buffer. Here equal values are
-    counted before the shuffle, and only the counts are sorted, on disk if need be.
+    counted before the shuffle, and the middle is read off the running total of those counts.
     """
-    group = f"PARTITION BY {', '.join(keys)}"
-    lower_middle = f"min({value}) FILTER (WHERE 2 * _up_to >= _all)"
-    upper_middle = f"min({value}) FILTER (WHERE 2 * _up_to > _all)"
+    counts = rows.where(f"{value} IS NOT NULL").groupBy(*keys, value).agg(*exprs("count(*) AS _n"))
+    lower_middle = f"min({value}) FILTER (WHERE 2 * so_far >= total)"
+    upper_middle = f"min({value}) FILTER (WHERE 2 * so_far > total)"
     return (
-        rows.where(f"{value} IS NOT NULL")
-        .groupBy(*keys, value)
-        .agg(*exprs("count(*) AS _n"))
-        .selectExpr(
-            "*",
-            f"sum(_n) OVER ({group} ORDER BY {value}) AS _up_to",
-            f"sum(_n) OVER ({group}) AS _all",
-        )
+        running_totals(materialize(counts, "histogram"), keys, [value], "_n")
         .groupBy(*keys)
         .agg(
             *exprs(

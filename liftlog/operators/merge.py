@@ -48,14 +48,24 @@ def upsert(
 def replace_children(
     old: DataFrame, new: DataFrame, parent_keys: Sequence[str], version: Sequence[str]
 ) -> DataFrame:
-    """For rows without a stable key: each parent keeps all rows of its most recent version."""
-    rows = union_all([old, new]).selectExpr("*", f"struct({', '.join(version)}) AS _version")
-    latest = rows.groupBy(*parent_keys).agg(F.expr("max(_version) AS _latest"))
-    return (
-        lookup_join(rows, latest, parent_keys)
-        .where("_version >= _latest")
-        .drop("_version", "_latest")
-    )
+    """For rows without a stable key: each parent keeps all rows of its most recent version.
+
+    `old` is only looked up against the parents in `new`, so a small batch does not shuffle it.
+    `new` is read several times, and should be a written table.
+    """
+    stamp = f"struct({', '.join(version)})"
+    old = union_all([old, new.limit(0)])
+
+    def latest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*parent_keys).agg(F.expr(f"max({stamp}) AS _latest"))
+
+    kept = lookup_join(old, latest(new), parent_keys, "left")
+    # Unless the batch is late, no old row is recent enough to hold its place against a new one.
+    rivals = old.where(F.expr(stamp) > new.selectExpr(f"min({stamp})").scalar())
+    added = lookup_join(new, latest(union_all([new, rivals])), parent_keys)
+    return union_all(
+        [kept.where(f"_latest IS NULL OR {stamp} > _latest"), added.where(f"{stamp} >= _latest")]
+    ).drop("_latest")
 
 
 def insert_missing(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -26,12 +26,13 @@ def nearest_per_date(
     Both sides shrink to one row per key and date before they meet in a window. Its partitions are
     thus as long as the calendar at most, however many rows a key has, and no pairs are formed.
     """
+    group = ", ".join(by)
     values = ", ".join(column for column in right.columns if column not in by)
     candidates = top_per_key(right, [*by, right_on], tiebreak).selectExpr(
         *by, f"{right_on} AS _date", f"struct({values}) AS _row", "false AS _wanted"
     )
     dates = left.selectExpr(*by, f"{left_on} AS _date", "true AS _wanted")
-    in_time = f"IGNORE NULLS OVER (PARTITION BY {', '.join(by)} ORDER BY _date NULLS FIRST, _wanted)"
+    in_time = f"IGNORE NULLS OVER (PARTITION BY {group} ORDER BY _date NULLS FIRST, _wanted)"
     earlier_wins = f"datediff(_date, _before.{right_on}) <= datediff(_after.{right_on}, _date)"
     return (
         union_all([candidates, dates.where("_date IS NOT NULL").distinct()])

@@ -1,53 +1,71 @@
-"""Row numbers and unique ids that need no task to see a whole table or a whole hot group."""
+"""Running totals, row numbers and unique ids that need no task to see a whole hot group."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from liftlog.functions import exprs
-from liftlog.operators.keyed import lookup_join
 from liftlog.sources.scratch import materialize
 
-ROWS_PER_TASK = 1_000_000
+# A group with more rows than this setting allows is split across tasks.
+GROUP_LIMIT_SETTING = "spark.liftlog.maxRowsPerGroup"
+_DEFAULT_GROUP_LIMIT = "250000"
+
 _ID_LANES = 65_536
 
 
-def number_rows(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    name: str,
-    rows_per_task: int = ROWS_PER_TASK,
+def running_totals(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: str
 ) -> DataFrame:
-    """Number each key's rows from 1, in ascending order of the expressions in `order`.
+    """Add `so_far` and `total`: the sum of `weight` over a key's rows up to this one, and over all.
 
-    A plain window does it, unless some key has more than `rows_per_task` rows. Then the rows are
-    cut into sorted ranges, numbered within each, and shifted by the counts of the earlier ranges.
+    Rows count in ascending order of the expressions in `order`. A plain window does it if a count
+    finds no key too large. Otherwise the rows are cut into sorted ranges and summed within each,
+    and the few keys that span several ranges get the sums of their other ranges added.
     """
-    group, sort = ", ".join(keys), ", ".join(order)
-    if rows.groupBy(*keys).count().where(F.col("count") > rows_per_task).isEmpty():
-        number = f"row_number() OVER (PARTITION BY {group} ORDER BY {sort})"
-        return rows.selectExpr("*", f"bigint({number}) AS {name}")
+    limit = int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING, _DEFAULT_GROUP_LIMIT))
+    if rows.groupBy(*keys).agg(*exprs("count(*) AS _rows")).where(f"_rows > {limit}").isEmpty():
+        return _windowed_totals(rows, keys, order, weight)
 
     # Range bounds come from a sample, so the ranges are written down before they are read twice.
     spread = rows.repartitionByRange(*exprs(*keys, *order))
     ranged = materialize(spread.selectExpr("*", "spark_partition_id() AS _range"), "ranges")
-    earlier = f"sum(_rows) OVER (PARTITION BY {group} ORDER BY _range) - _rows"
-    offsets = (
-        ranged.groupBy(*keys, "_range")
-        .agg(*exprs("count(*) AS _rows"))
-        .selectExpr(*keys, "_range", f"{earlier} AS _offset")
-        .where("_offset > 0")
+    piece = [*keys, "_range"]
+    pieces = ranged.groupBy(*piece).agg(*exprs(f"sum({weight}) AS _sum"))
+    shifts = (
+        _windowed_totals(pieces, keys, ["_range"], "_sum")
+        .selectExpr(*piece, "so_far - _sum AS _earlier", "total - _sum AS _elsewhere")
+        .where("_earlier != 0 OR _elsewhere != 0")
+    )
+    return (
+        _windowed_totals(ranged, piece, order, weight)
+        .join(shifts, piece, "left")
+        .selectExpr(
+            *rows.columns,
+            "so_far + coalesce(_earlier, 0) AS so_far",
+            "total + coalesce(_elsewhere, 0) AS total",
+        )
     )
-    number = f"row_number() OVER (PARTITION BY {group}, _range ORDER BY {sort})"
-    return ranged.join(offsets, [*keys, "_range"], "left").selectExpr(
-        *rows.columns, f"coalesce(_offset, 0) + {number} AS {name}"
+
+
+def _windowed_totals(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: str
+) -> DataFrame:
+    frame = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)} ROWS BETWEEN"
+    return rows.selectExpr(
+        "*",
+        f"sum({weight}) OVER ({frame} UNBOUNDED PRECEDING AND CURRENT ROW) AS so_far",
+        f"sum({weight}) OVER ({frame} UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS total",
     )
 
 
+def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Number each key's rows from 1, in ascending order of the expressions in `order`."""
+    return running_totals(rows, keys, order, "1L").selectExpr(*rows.columns, f"so_far AS {name}")
+
+
 def assign_ids(rows: DataFrame, keys: Sequence[str], name: str, first_id: int) -> DataFrame:
     """Give rows with distinct `keys` distinct ids from `first_id` up, leaving some gaps.
 

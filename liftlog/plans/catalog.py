@@ -8,6 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from liftlog.concurrency import run_together
 from liftlog.plans import consistency, relative_strength, strength, volume
 from liftlog.schemas import STORE_TABLES
 from liftlog.sources.tables import Tables
@@ -48,8 +49,11 @@ def register_catalog(tables: Tables, today: dt.date | None = None) -> None:
     views = {**VIEWS, "v_current_streak": partial(consistency.v_current_streak, today=today)}
     for name in STORE_TABLES:
         tables[name].createOrReplaceTempView(name)
-    for name, view in views.items():
-        view(tables).createOrReplaceTempView(name)
+
+    def define(name: str) -> None:
+        views[name](tables).createOrReplaceTempView(name)
+
+    run_together(tables.spark, (partial(define, name) for name in views))
 
 
 def catalog_contents(spark: SparkSession) -> DataFrame:

@@ -10,7 +10,9 @@ from liftlog.plans import builders, gate
 from liftlog.plans.builders import IS_LOG, IS_SET_ROW, IS_UNDATED_LOG, RECORD_ID
 from liftlog.sources import exports, layouts
 from liftlog.sources.exports import FILE_COLUMNS, IS_UPSERT
-from liftlog.sources.layouts import ALL_LAYOUTS, ID_SLOT, LOGS, SET_ROWS, SETTINGS, SLOTS, Kind
+from liftlog.sources.layouts import ID_SLOT, LOGS, SET_ROWS, SETTINGS, SLOTS, Kind
+
+IS_ACCEPTED = "size(faults) = 0"
 
 _COUNTED_SECTIONS = {
     "n_sessions": layouts.SESSIONS,
@@ -52,6 +54,11 @@ def _fault(reason: str, count: str) -> str:
     return f"struct('{reason}' AS reason, coalesce(section, '') AS section, {count} AS bad_records)"
 
 
+def quarantined(files: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The rejected files as they were delivered, with their faults."""
+    return files.join(verdicts.where(f"NOT {IS_ACCEPTED}").select("file_id", "faults"), "file_id")
+
+
 def skipped_records(records: DataFrame) -> DataFrame:
     """Every record that a load leaves out, with the reason, the deciding cell and all its cells."""
     log_in_file = f"max({IS_LOG} AND NOT undated) OVER (PARTITION BY file_id, id)"
@@ -170,47 +177,44 @@ def validation_report(records: DataFrame) -> DataFrame:
 
 
 def profile_cells(records: DataFrame) -> DataFrame:
-    """Per section and column, how many cells are blank, zero placeholders, junk and usable."""
+    """Per section and column, how many cells are blank, zero placeholders, junk and usable.
 
-    def fields(layout: layouts.Layout) -> str:
-        columns = (
-            f"struct('{f.header}' AS column_name, {f.kind.value} AS kind, {slot} AS cell)"
-            for f, slot in zip(layout.fields, SLOTS)
-        )
-        return f"WHEN {layout.has_record} THEN array({', '.join(columns)})"
-
-    def is_kind(*kinds: Kind) -> str:
-        return f"kind IN ({', '.join(str(kind.value) for kind in kinds)})"
-
-    whole = is_kind(Kind.BIGINT, Kind.INT, Kind.FLAG, Kind.EPOCH)
-    decimal = is_kind(Kind.NUMBER, Kind.MEASURE)
-    fits = f"""CASE
-        WHEN {is_kind(Kind.TEXT)} THEN true
-        WHEN {is_kind(Kind.EPOCH)} THEN {cells.epoch_time("as_integer")} IS NOT NULL
-        WHEN {is_kind(Kind.DATE)} THEN {cells.date("cell")} IS NOT NULL
-        WHEN {is_kind(Kind.DATE_TIME)} THEN {cells.date_time("cell")} IS NOT NULL
-        ELSE as_integer IS NOT NULL OR as_number IS NOT NULL END"""
-    verdict = f"""CASE
-        WHEN cell = '' THEN 'blank'
-        WHEN {is_kind(Kind.EPOCH, Kind.MEASURE)} AND (as_integer = 0 OR as_number = 0)
-            THEN 'placeholder'
-        WHEN {fits} THEN 'valid'
-        ELSE 'junk' END"""
-    verdicts = ("blank", "placeholder", "junk", "valid")
-    counts = (f"count_if(verdict = '{name}') AS n_{name}" for name in verdicts)
+    A record shrinks to one letter per cell. Most records then look alike, so they are counted
+    before they are taken apart into columns.
+    """
+    kinds = exports.per_section(lambda layout: [field.kind.value for field in layout.fields])
+    by_kind = " ".join(f"WHEN _kind = {kind.value} THEN {_letter(kind, '_cell')}" for kind in Kind)
+    letters = f"""array_join(zip_with(
+        {kinds}, array({", ".join(SLOTS)}),
+        (_kind, _cell) -> CASE WHEN _cell = '' THEN 'b' {by_kind} END), '')"""
+    counts = (
+        f"sum(if(substr(letters, place + 1, 1) = '{name[0]}', n, 0)) AS n_{name}"
+        for name in ("blank", "placeholder", "junk", "valid")
+    )
     return (
-        records.selectExpr("section", f"inline(CASE {' '.join(map(fields, ALL_LAYOUTS))} END)")
-        .selectExpr(
-            "*",
-            f"if({whole}, {cells.integer('cell')}, NULL) AS as_integer",
-            f"if({decimal}, {cells.number('cell')}, NULL) AS as_number",
-        )
-        .selectExpr("section", "column_name", f"{verdict} AS verdict")
+        records.groupBy(*exprs("section", f"{letters} AS letters"))
+        .agg(*exprs("count(*) AS n"))
+        .selectExpr("*", f"posexplode({exports.expected_headers()}) AS (place, column_name)")
         .groupBy("section", "column_name")
-        .agg(*exprs("count(*) AS n_records", *counts))
+        .agg(*exprs("sum(n) AS n_records", *counts))
     )
 
 
+def _letter(kind: Kind, cell: str) -> str:
+    """'v' for a valid cell, 'p' for a zero placeholder and 'j' for junk."""
+    whole, decimal = cells.integer(cell), cells.number(cell)
+    value = {
+        Kind.NUMBER: decimal,
+        Kind.MEASURE: cells.recorded(decimal),
+        Kind.EPOCH: f"transform(array({whole}), _seconds -> {cells.epoch_time('_seconds')})[0]",
+        Kind.DATE: cells.date(cell),
+        Kind.DATE_TIME: cells.date_time(cell),
+        Kind.TEXT: cell,
+    }.get(kind, whole)
+    is_placeholder = {Kind.EPOCH: f"{whole} = 0", Kind.MEASURE: f"{decimal} = 0"}.get(kind, "false")
+    return f"CASE WHEN {value} IS NOT NULL THEN 'v' WHEN {is_placeholder} THEN 'p' ELSE 'j' END"
+
+
 def header_drift(sections: DataFrame) -> DataFrame:
     """Every column layout that a section arrives in, with the columns it lacks and adds."""
     expected = exports.expected_headers()

@@ -102,7 +102,7 @@ def enrich_exercises(tables: Tables) -> DataFrame:
 
 @shared_plan
 def log_totals(tables: Tables) -> DataFrame:
-    """Every log that has a set, with the totals of its working sets and the time of its last set."""
+    """Every log that has a set, with its working sets' totals and the time of its last set."""
     times = ["max(set_time) AS last_timed", "max(set_time IS NULL) AS has_untimed"]
     last_time = f"greatest(last_timed, if(has_untimed, {FALLBACK_TIME}, NULL))"
     return (

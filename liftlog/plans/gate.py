@@ -12,17 +12,19 @@ from liftlog.functions.lifting import EPLEY_DIVISOR
 TOLERANCE_LBS = Decimal(1)
 MIN_AGREEMENT_PCT = 90
 
-# The computed less the reported one-rep max of a log, scaled like an effort.
-EFFORT_GAP = f"(best_effort - est_1rm_reported * {EPLEY_DIVISOR})"
-
 
 class GateError(RuntimeError):
     """Data failed the gate in a run that was asked to be strict."""
 
 
-def within_tolerance(tolerance: Decimal = TOLERANCE_LBS) -> str:
-    """Whether a log's best_effort agrees with its est_1rm_reported; false if either is null."""
-    return f"coalesce(abs({EFFORT_GAP}) <= {tolerance * EPLEY_DIVISOR:f}BD, false)"
+def effort_gap(effort: str = "best_effort") -> str:
+    """A log's computed one-rep max less its est_1rm_reported, scaled like an effort."""
+    return f"({effort} - est_1rm_reported * {EPLEY_DIVISOR})"
+
+
+def within_tolerance(tolerance: Decimal = TOLERANCE_LBS, effort: str = "best_effort") -> str:
+    """Whether a log's computed and reported one-rep max agree; false if either is null."""
+    return f"coalesce(abs({effort_gap(effort)}) <= {tolerance * EPLEY_DIVISOR:f}BD, false)"
 
 
 def agreement_counts(has_sets: str = "true") -> tuple[str, str]:

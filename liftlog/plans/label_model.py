@@ -26,7 +26,7 @@ _GROUP_NUMBERS = range(len(MUSCLE_GROUPS))
 
 
 def learn_muscle_groups(tables: Tables) -> DataFrame:
-    """Every exercise with its known label, its train, test or unlabelled split, and a suggestion."""
+    """Every exercise with its label, its train, test or unlabelled split, and a suggestion."""
     split = f"""CASE WHEN label IS NULL THEN 'unlabelled'
         WHEN userid % {TEST_USER_STRIDE} = 0 THEN 'test' ELSE 'train' END"""
     exercises = (

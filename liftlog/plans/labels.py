@@ -1,87 +1,72 @@
 """Label exercises with a muscle group, a movement and a compound flag.
 
-Rules come in four kinds: a 'keyword' pattern, a whole 'name', a 'preset' for an eid, and a forced
-'fix' for an eid. Among the rules of one kind that apply, the lowest rule_id wins.
+A stored label wins over a preset, a preset over a rule for the whole name, and that over a
+keyword. A fix then overrules them all, but only for the muscle group and the movement.
 """
 
 from __future__ import annotations
 
-import logging
-
-from pyspark.errors import IllegalArgumentException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftlog.functions import exprs
-from liftlog.operators.keyed import lookup_join, top_per_key
+from liftlog.operators.keyed import union_all
 from liftlog.operators.merge import insert_missing
 from liftlog.plans import facts
 from liftlog.plans.facts import EXERCISE
+from liftlog.plans.rule_book import RuleBook
 from liftlog.schemas import LABELS
 from liftlog.sources.tables import Tables
 
-logger = logging.getLogger(__name__)
-
-# Keyword rules are configuration and become part of the plan, so their number is checked.
-MAX_KEYWORD_RULES = 5_000
-
-_LABEL_LIST = ", ".join(LABELS)
 _NO_RULE = """struct(bigint(NULL) AS rule_id, 'Other' AS muscle_group, 'other' AS movement,
     false AS is_compound, 'default' AS origin)"""
 
 
-def classify_by_rules(rows: DataFrame, name: str, rules: DataFrame) -> DataFrame:
-    """Add `by_keyword`: rule_id, labels and origin of the first keyword rule that matches a name.
-
-    Without a match it holds the catch-all labels.
-    """
-    first_match = F.coalesce(*_keyword_matches(rules))
-    matched = rows.selectExpr("*", f"lower({name}) AS _lowered").withColumn("_match", first_match)
-    return (
-        _with_rule(matched, "_match", rules, "keyword", "rule_id")
-        .selectExpr("*", f"coalesce(_rule, {_NO_RULE}) AS by_keyword")
-        .drop("_lowered", "_match", "_rule")
+def classify_by_rules(rows: DataFrame, name: str, book: RuleBook) -> DataFrame:
+    """Add `by_keyword`: the first keyword rule that matches a name, or the catch-all labels."""
+    lowered = rows.selectExpr("*", f"lower({name}) AS _lowered")
+    matched = lowered.withColumn("_match", F.coalesce(*book.keyword_matches("_lowered")))
+    return book.attach(matched, "_match", "keyword", "rule_id").selectExpr(
+        *rows.columns, f"coalesce(rule, {_NO_RULE}) AS by_keyword"
     )
 
 
-def classify_with_overrides(rows: DataFrame, name: str, rules: DataFrame) -> DataFrame:
+def classify_with_overrides(rows: DataFrame, name: str, book: RuleBook) -> DataFrame:
     """Add `by_keyword`, and `by_name`, in which a rule for the exact name overrides it."""
-    return (
-        _with_rule(classify_by_rules(rows, name, rules), name, rules, "name", "pattern")
-        .selectExpr("*", "coalesce(_rule, by_keyword) AS by_name")
-        .drop("_rule")
+    return book.attach(classify_by_rules(rows, name, book), name, "name", "pattern").selectExpr(
+        *rows.columns, "by_keyword", "coalesce(rule, by_keyword) AS by_name"
     )
 
 
-def starting_labels(exercises: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add the labels that a new exercise starts with, by preset or else by name, and their origin."""
-    classified = classify_with_overrides(exercises, "canonical_name", rules)
-    return _with_rule(classified, "eid", rules, "preset", "eid").selectExpr(
-        *exercises.columns, *(f"coalesce(_rule, by_name).{c} AS {c}" for c in (*LABELS, "origin"))
+def starting_labels(exercises: DataFrame, book: RuleBook) -> DataFrame:
+    """Add the labels that a new exercise starts with, and their origin."""
+    classified = classify_with_overrides(exercises, "canonical_name", book)
+    return book.attach(classified, "eid", "preset", "eid").selectExpr(
+        *exercises.columns, *(f"coalesce(rule, by_name).{c} AS {c}" for c in (*LABELS, "origin"))
     )
 
 
-def apply_fixes(labels: DataFrame, rules: DataFrame) -> DataFrame:
-    """Force the muscle group and movement of the eids that have a fix, and mark them `corrected`."""
-    fixed = {c: F.expr(f"if(corrected, _rule.{c}, {c})") for c in ("muscle_group", "movement")}
+def apply_fixes(labels: DataFrame, book: RuleBook) -> DataFrame:
+    """Force the muscle group and movement of the eids with a fix, and mark them `corrected`."""
+    fixed = {c: F.expr(f"if(corrected, rule.{c}, {c})") for c in ("muscle_group", "movement")}
     return (
-        _with_rule(labels, "eid", rules, "fix", "eid")
-        .selectExpr("*", "_rule IS NOT NULL AS corrected")
+        book.attach(labels, "eid", "fix", "eid")
+        .selectExpr("*", "rule IS NOT NULL AS corrected")
         .withColumns(fixed)
-        .drop("_rule")
+        .drop("rule")
     )
 
 
-def muscle_map(tables: Tables, rules: DataFrame) -> DataFrame:
+def muscle_map(tables: Tables, book: RuleBook) -> DataFrame:
     """The stored map, topped up with every unmapped exercise, and with the fixes applied."""
     stored = tables["muscle_map"].selectExpr("*", "'stored' AS origin")
-    complete = insert_missing(stored, starting_labels(facts.exercises(tables), rules), EXERCISE)
-    return apply_fixes(complete.drop("canonical_name", "is_system"), rules)
+    complete = insert_missing(stored, starting_labels(facts.exercises(tables), book), EXERCISE)
+    return apply_fixes(complete.drop("canonical_name", "is_system"), book)
 
 
-def classify_exercise_names(tables: Tables, rules: DataFrame) -> DataFrame:
+def classify_exercise_names(tables: Tables, book: RuleBook) -> DataFrame:
     """Every exercise with the labels that its name alone gives, and the rules that gave them."""
-    return classify_with_overrides(facts.exercises(tables), "canonical_name", rules).selectExpr(
+    return classify_with_overrides(facts.exercises(tables), "canonical_name", book).selectExpr(
         *EXERCISE,
         "canonical_name",
         "by_keyword.rule_id AS keyword_rule_id",
@@ -90,62 +75,27 @@ def classify_exercise_names(tables: Tables, rules: DataFrame) -> DataFrame:
     )
 
 
-def keyword_rule_coverage(tables: Tables, rules: DataFrame) -> DataFrame:
+def keyword_rule_coverage(tables: Tables, book: RuleBook) -> DataFrame:
     """How often each keyword rule matches, wins, is hidden, and contradicts the user's label."""
-    matches = F.array_compact(F.array(*_keyword_matches(rules)))
+    matches = F.array_compact(F.array(*book.keyword_matches("lowered")))
     hits = (
         facts.enrich_exercises(tables)
-        .groupBy(*exprs("lower(canonical_name) AS _lowered", "muscle_group AS label"))
+        .groupBy(*exprs("lower(canonical_name) AS lowered", "muscle_group AS label"))
         .agg(*exprs("count(*) AS n"))
         .select("label", "n", F.posexplode(matches).alias("precedence", "rule_id"))
     )
-    keywords = rules.where("kind = 'keyword'").selectExpr("rule_id", "muscle_group")
+    every_rule = book.rules.where("kind = 'keyword'").selectExpr("rule_id", "0L AS n")
     disputed = "precedence = 0 AND label IS NOT NULL AND label IS DISTINCT FROM muscle_group"
     return (
-        lookup_join(hits, keywords, ["rule_id"])
-        .unionByName(keywords, allowMissingColumns=True)
+        book.attach(union_all([hits, every_rule]), "rule_id", "keyword", "rule_id")
+        .selectExpr("*", "rule.muscle_group")
         .groupBy("rule_id", "muscle_group")
         .agg(
             *exprs(
-                "coalesce(sum(n), 0) AS n_matched",
+                "sum(n) AS n_matched",
                 "sum(if(precedence = 0, n, 0)) AS n_won",
                 "sum(if(precedence > 0, n, 0)) AS n_hidden",
                 f"sum(if({disputed}, n, 0)) AS n_disputed",
             )
         )
     )
-
-
-def _with_rule(rows: DataFrame, column: str, rules: DataFrame, kind: str, field: str) -> DataFrame:
-    """Add `_rule`: the winning rule of a kind whose `field` equals the row's `column`, or null."""
-    winners = top_per_key(rules.where(f"kind = '{kind}'"), [field], ["rule_id"]).selectExpr(
-        f"{field} AS {column}", f"struct(rule_id, {_LABEL_LIST}, kind AS origin) AS _rule"
-    )
-    return lookup_join(rows, winners, [column], "left")
-
-
-def _keyword_matches(rules: DataFrame) -> list[Column]:
-    """Per usable keyword rule, in order: its rule_id if it matches the column `_lowered`, else null.
-
-    Each pattern is a literal, which Spark compiles once instead of once for every row.
-    """
-    keywords = rules.where("kind = 'keyword' AND pattern IS NOT NULL").select("rule_id", "pattern")
-    ordered = keywords.orderBy("rule_id").take(MAX_KEYWORD_RULES + 1)
-    if len(ordered) > MAX_KEYWORD_RULES:
-        raise ValueError(f"there are more than {MAX_KEYWORD_RULES} keyword rules")
-    lowered, matches = F.col("_lowered"), [F.expr("bigint(NULL)")]
-    for rule_id, pattern in ordered:
-        if _is_valid_pattern(rules.sparkSession, pattern):
-            # The flag makes LF the only line end for . and $, as in most other regex dialects.
-            matches.append(F.when(lowered.rlike(f"(?d){pattern}"), rule_id))
-        else:
-            logger.warning("keyword rule %d has an invalid pattern and is skipped", rule_id)
-    return matches
-
-
-def _is_valid_pattern(spark: SparkSession, pattern: str) -> bool:
-    try:
-        getattr(spark._jvm, "java.util.regex.Pattern").compile(pattern)
-    except IllegalArgumentException:
-        return False
-    return True

@@ -12,21 +12,21 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from liftlog.operators import merge
 from liftlog.operators.keyed import lookup_join, top_per_key, union_all
 from liftlog.operators.numbering import assign_ids, number_rows
 from liftlog.plans import builders, labels
-from liftlog.plans.export_checks import file_verdicts
+from liftlog.plans.export_checks import IS_ACCEPTED, file_verdicts
 from liftlog.plans.facts import EXERCISE, LOG
+from liftlog.plans.rule_book import RuleBook
 from liftlog.schemas import ARRIVAL, STORE_TABLES
 from liftlog.sources.exports import IS_UPSERT, section_records
 from liftlog.sources.filesystem import join_path
 from liftlog.sources.layouts import ALL_LAYOUTS, OWNER_HEADER, SESSIONS, Layout
 from liftlog.sources.scratch import write_table
 
-IS_ACCEPTED = "size(faults) = 0"
-
 # The tables that are merged by key, with the builder of their incoming rows.
 KEYED_BUILDERS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "user_settings": builders.settings,
@@ -44,28 +44,36 @@ _OWNER = ["userid"]
 
 @dataclass(frozen=True)
 class Batch:
-    """Parsed export files: their records, and one verdict per file."""
+    """Export files that are parsed into a folder: their records, and one verdict per file."""
 
+    folder: str
     records: DataFrame
     verdicts: DataFrame
 
     @classmethod
-    def stage(
-        cls, files: DataFrame, folder: str, layouts: Sequence[Layout] = ALL_LAYOUTS
-    ) -> Batch:
+    def stage(cls, files: DataFrame, folder: str, layouts: Sequence[Layout] = ALL_LAYOUTS) -> Batch:
         """Parse files once into a folder, where each builder then reads only its own sections."""
         records = write_table(
             section_records(files, layouts), join_path(folder, "records"), ["section"]
         )
-        return cls(records, write_table(file_verdicts(records), join_path(folder, "verdicts")))
+        verdicts = file_verdicts(records.repartition("file_id"))
+        return cls(folder, records, write_table(verdicts, join_path(folder, "verdicts")))
 
     @property
     def accepted(self) -> DataFrame:
         return self.verdicts.where(IS_ACCEPTED)
 
+    @property
+    def owners(self) -> DataFrame:
+        return self.accepted.select(*_OWNER).distinct()
+
     def records_of(self, files: DataFrame) -> DataFrame:
         return self.records.join(files, "file_id", "semi")
 
+    def keep(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write rows that are derived from the batch, for merges that read them several times."""
+        return write_table(rows, join_path(self.folder, name))
+
 
 def last_refreshes(verdicts: DataFrame) -> DataFrame:
     """For each owner who has one, the last accepted file that asks for a full refresh."""
@@ -73,34 +81,60 @@ def last_refreshes(verdicts: DataFrame) -> DataFrame:
     return top_per_key(refreshes, _OWNER, [f"{column} DESC" for column in ARRIVAL])
 
 
-def live_records(batch: Batch, refreshes: DataFrame) -> DataFrame:
-    """The records of the accepted files that no later refresh makes obsolete."""
-    return batch.records_of(merge.drop_superseded(batch.accepted, refreshes, _OWNER, ARRIVAL))
-
-
-def merge_table(name: str, stored: DataFrame, live: DataFrame, refreshes: DataFrame) -> DataFrame:
-    """One of the keyed tables after the `live_records` of a batch."""
-    kept = merge.drop_superseded(stored, refreshes, _OWNER, ARRIVAL)
-    incoming = KEYED_BUILDERS[name](live)
-    return merge.upsert(kept, incoming, STORE_TABLES[name].key, [*ARRIVAL, "row_no"])
+class Merger:
+    """Gives the tables of a store as they are after a batch.
 
-
-def merge_sets(stored: DataFrame, live: DataFrame, refreshes: DataFrame, first_id: int) -> DataFrame:
-    """The set table after a batch. Stored sets keep their ids and new ones start at `first_id`."""
-    kept = merge.drop_superseded(stored, refreshes, _OWNER, ARRIVAL)
-    return merge.replace_children(kept, _incoming_sets(live, first_id), LOG, ARRIVAL)
-
-
-def merge_muscle_map(stored: DataFrame, batch: Batch, rules: DataFrame) -> DataFrame:
-    """The muscle map after a batch: nothing lost, every new exercise added, all fixes applied.
-
-    Unlike in the other tables the earliest row wins, so that an exercise keeps the labels of the
-    first name it had, and a hand edit, which no file wrote, beats them all.
+    `ledger` holds the verdicts of earlier loads. They matter where a file of this batch is late,
+    and so has to count as if it had come before them.
     """
-    named = builders.exercises(batch.records_of(batch.accepted))
-    incoming = labels.starting_labels(top_per_key(named, EXERCISE, ARRIVAL), rules)
-    earliest = [f"{column} NULLS FIRST" for column in ARRIVAL]
-    return labels.apply_fixes(top_per_key(union_all([stored, incoming]), EXERCISE, earliest), rules)
+
+    def __init__(self, batch: Batch, ledger: DataFrame, rules: DataFrame) -> None:
+        earliest = batch.accepted.selectExpr("min(received_at)").scalar()
+        overtaking = ledger.where(IS_ACCEPTED).where(F.col("received_at") >= earliest)
+        files = union_all([batch.accepted, lookup_join(overtaking, batch.owners, _OWNER)])
+        n_files, n_upserts = files.selectExpr("count(*)", f"count_if({IS_UPSERT})").first()
+
+        self._batch = batch
+        self._rules = rules
+        # Without upserts no key can occur twice, so the stored rows need no shuffle by key.
+        self._has_upserts = n_upserts > 0
+        # Without refreshes, a table that Spark knows to be empty removes the joins to it.
+        self._refreshes = last_refreshes(files).limit(0)
+        if n_upserts < n_files:
+            self._refreshes = batch.keep("refreshes", last_refreshes(files))
+        self._live_records = batch.records_of(self._not_superseded(batch.accepted))
+
+    def table(self, name: str, stored: DataFrame) -> DataFrame:
+        """One of the tables in `KEYED_BUILDERS`."""
+        incoming = KEYED_BUILDERS[name](self._live_records)
+        if not self._has_upserts:
+            return merge.full_refresh(stored, incoming, self._refreshes, _OWNER, ARRIVAL)
+        key = STORE_TABLES[name].key
+        return merge.upsert(self._not_superseded(stored), incoming, key, [*ARRIVAL, "row_no"])
+
+    def sets(self, stored: DataFrame, first_id: int) -> DataFrame:
+        """The set table. Stored sets that stay keep their ids, and new ones start at `first_id`."""
+        incoming = _incoming_sets(self._live_records, first_id)
+        if not self._has_upserts:
+            return merge.full_refresh(stored, incoming, self._refreshes, _OWNER, ARRIVAL)
+        incoming = self._batch.keep("sets", incoming)
+        return merge.replace_children(self._not_superseded(stored), incoming, LOG, ARRIVAL)
+
+    def muscle_map(self, stored: DataFrame) -> DataFrame:
+        """The muscle map: nothing lost, every accepted file's exercises added, all fixes applied.
+
+        Unlike in the other tables the earliest row wins, so that an exercise keeps the labels of
+        the first name it had, and a hand edit, which no file wrote, beats them all.
+        """
+        book = RuleBook(self._rules)
+        named = builders.exercises(self._batch.records_of(self._batch.accepted))
+        incoming = labels.starting_labels(top_per_key(named, EXERCISE, ARRIVAL), book)
+        earliest = [f"{column} NULLS FIRST" for column in ARRIVAL]
+        complete = top_per_key(union_all([stored, incoming]), EXERCISE, earliest)
+        return labels.apply_fixes(complete, book)
+
+    def _not_superseded(self, rows: DataFrame) -> DataFrame:
+        return merge.drop_superseded(rows, self._refreshes, _OWNER, ARRIVAL)
 
 
 def next_set_id(sets: DataFrame) -> int:
@@ -130,7 +164,7 @@ def replaced_sets(stored: DataFrame, batch: Batch) -> DataFrame:
     """The sets after a batch of upserts, each with its set_id and its set_no within its log."""
     numbered = number_rows(stored, LOG, ["coalesce(set_index, 0)", "set_id"], "set_no")
     incoming = _incoming_sets(batch.records_of(batch.accepted), next_set_id(stored))
-    return merge.replace_children(numbered, incoming, LOG, ARRIVAL).selectExpr(
+    return merge.replace_children(numbered, batch.keep("sets", incoming), LOG, ARRIVAL).selectExpr(
         "set_id",
         *LOG,
         "set_no",
@@ -164,5 +198,5 @@ def session_changes(stored: DataFrame, batch: Batch) -> DataFrame:
 
 
 def _incoming_sets(records: DataFrame, first_id: int) -> DataFrame:
-    sets = builders.unified_sets(records)
-    return assign_ids(sets, ["file_id", "exercise_log_id", "set_no"], "set_id", first_id)
+    key = ["file_id", "exercise_log_id", "set_no"]
+    return assign_ids(builders.unified_sets(records), key, "set_id", first_id)

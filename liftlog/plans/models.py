@@ -61,8 +61,11 @@ def forecast_next_best(tables: Tables) -> DataFrame:
     The forecast is the median of the recent bests, adjusted by one linear model that is learned
     from the earlier days of all users. No exercise's latest day is part of that training.
     """
-    deviations = [f"coalesce({_clipped(f'get(recent, {n}) - level')}, 0)" for n in range(_RECENT_DAYS)]
-    features = {f"x{n}": x for n, x in enumerate([*deviations, "ln(days_off)", "1 / day_no"])}
+    features = {
+        f"deviation_{n}": f"coalesce({_clipped(f'get(recent, {n}) - level')}, 0)"
+        for n in range(_RECENT_DAYS)
+    }
+    features |= {"rest": "ln(days_off)", "novelty": "1 / day_no"}
     days = materialize(
         _days_with_history(tables).selectExpr(
             "* EXCEPT (recent)",
@@ -82,7 +85,7 @@ def forecast_next_best(tables: Tables) -> DataFrame:
 
 
 def _days_with_history(tables: Tables) -> DataFrame:
-    """Training days with the logarithms of their `recent` bests, and the median `level` of those."""
+    """Training days with the logarithms of their `recent` bests and their median, `level`."""
     by_day = "OVER (PARTITION BY userid, eid ORDER BY workout_date)"
     earlier = ", ".join(f"ln(lag(best_1rm, {n + 1}) {by_day})" for n in range(_RECENT_DAYS))
     middle = [f"sort_array(recent)[(size(recent) - {n}) div 2]" for n in (0, 1)]

@@ -15,6 +15,7 @@ from liftlog.sources.scratch import materialize
 def rename_history(records: DataFrame) -> DataFrame:
     """Every name of each exercise that was logged under several, and which one is the latest."""
     logged_at = cells.epoch_time("stamp")
+    recency = "struct(coalesce(stamp, 0) AS stamp, received_at, file_id, row_no)"
     names = materialize(
         _owned_logs(records)
         .groupBy(*EXERCISE, "name")
@@ -23,7 +24,7 @@ def rename_history(records: DataFrame) -> DataFrame:
                 "count(*) AS n_records",
                 f"min({logged_at}) AS first_time",
                 f"max({logged_at}) AS last_time",
-                "max(struct(coalesce(stamp, 0) AS stamp, received_at, file_id, row_no)) AS last_use",
+                f"max({recency}) AS last_use",
             )
         ),
         "exercise-names",

@@ -19,6 +19,7 @@ from liftlog.sources.scratch import materialize
 from liftlog.sources.tables import Tables
 
 LEADERBOARD_PLACES = 10
+MIN_CONSENSUS_LABELS = 5
 PERCENTILES = (10, 50, 90, 99)
 
 # Percentiles are off by at most one rank in this many.
@@ -32,20 +33,19 @@ _LOAD_TOLERANCE = 0.002
 def relative_strength_leaderboard(tables: Tables, places: int = LEADERBOARD_PLACES) -> DataFrame:
     """The strongest users relative to bodyweight on each exercise. Ties share a place.
 
-    Places come from counts per distinct score, so no task ranks all lifters of an exercise.
+    Places come from the counts of the few highest scores, so no task ranks all the lifters.
     """
     first_reached = "min_by(workout_date, struct(-strength_score, workout_date)) AS workout_date"
     entries = materialize(_best_scores(tables, first_reached), "best-scores")
-    at_or_above = "sum(tied) OVER (PARTITION BY eid ORDER BY strength_score DESC)"
+    best_first = "OVER (PARTITION BY eid ORDER BY strength_score DESC)"
     top_scores = (
         entries.groupBy("eid", "strength_score")
         .agg(*exprs("count(*) AS tied"))
-        .selectExpr(
-            "*",
-            f"{at_or_above} - tied + 1 AS place",
-            "sum(tied) OVER (PARTITION BY eid) AS n_lifters",
-        )
+        .selectExpr("*", f"row_number() {best_first} AS score_no")
+        .where(f"score_no <= {places:d}")
+        .selectExpr("*", f"sum(tied) {best_first} - tied + 1 AS place")
         .where(f"place <= {places:d}")
+        .join(entries.groupBy("eid").agg(*exprs("count(*) AS n_lifters")), "eid")
     )
     return lookup_join(entries, top_scores, ["eid", "strength_score"]).selectExpr(
         "eid", "userid", "place", "strength_score", "workout_date", "n_lifters"
@@ -56,11 +56,12 @@ def strength_standards(tables: Tables) -> DataFrame:
     """Approximate percentiles of the users' best strength scores on each exercise."""
     fractions = ", ".join(f"{percentile / 100}D" for percentile in PERCENTILES)
     scores = f"percentile_approx(strength_score, array({fractions}), {_PERCENTILE_ACCURACY})"
+    columns = (f"scores[{n}] AS p{percentile}" for n, percentile in enumerate(PERCENTILES))
     return (
         _best_scores(tables)
         .groupBy("eid")
         .agg(*exprs("count(*) AS n_lifters", f"{scores} AS scores"))
-        .selectExpr("eid", "n_lifters", *(f"scores[{n}] AS p{p}" for n, p in enumerate(PERCENTILES)))
+        .selectExpr("eid", "n_lifters", *columns)
     )
 
 
@@ -110,6 +111,33 @@ def typical_exercise_loads(tables: Tables) -> DataFrame:
     )
 
 
+def unusual_muscle_labels(tables: Tables) -> DataFrame:
+    """Exercises whose muscle group is missing or differs from the one that most users give them.
+
+    They are candidates for a hand edit. A consensus needs two thirds of at least five labels.
+    """
+    built_in = facts.enrich_exercises(tables).where("is_system")
+    consensus = (
+        built_in.where("muscle_group IS NOT NULL")
+        .groupBy("eid", "muscle_group")
+        .agg(*exprs("count(*) AS votes"))
+        .groupBy("eid")
+        .agg(
+            *exprs(
+                "max_by(muscle_group, votes) AS usual_group",
+                "max(votes) AS n_agreeing",
+                "sum(votes) AS n_labels",
+            )
+        )
+        .where(f"n_labels >= {MIN_CONSENSUS_LABELS} AND 3 * n_agreeing >= 2 * n_labels")
+    )
+    return (
+        lookup_join(built_in, consensus, ["eid"])
+        .where("muscle_group IS DISTINCT FROM usual_group")
+        .selectExpr(*EXERCISE, "canonical_name", "muscle_group", *consensus.columns[1:])
+    )
+
+
 def _best_scores(tables: Tables, *also: str) -> DataFrame:
     return (
         scored_days(tables)

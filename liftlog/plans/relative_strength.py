@@ -139,10 +139,12 @@ def strength_vs_bodyweight(tables: Tables) -> DataFrame:
     """
     logs = _weighed(facts.log_totals(tables).where("weighed_sets > 0"), tables)
     by_month = "OVER (PARTITION BY userid, eid ORDER BY month)"
+    latest_weight = "max_by(bodyweight_lbs, workout_date)"
+    improved = "score_change > 0 AND bodyweight_change < 0"
     return (
         logs.where("bodyweight_lbs > 0")
         .groupBy(*exprs(*EXERCISE, f"{month_of('workout_date')} AS month"))
-        .agg(*exprs(f"{_HEAVIEST_SCORE} AS score", "max_by(bodyweight_lbs, workout_date) AS weight"))
+        .agg(*exprs(f"{_HEAVIEST_SCORE} AS score", f"{latest_weight} AS weight"))
         .join(facts.exercises(tables), EXERCISE)
         .selectExpr(
             *EXERCISE,
@@ -153,9 +155,7 @@ def strength_vs_bodyweight(tables: Tables) -> DataFrame:
             f"round(score - lag(score) {by_month}, {SCORE_PLACES}) AS score_change",
             f"double(weight - lag(weight) {by_month}) AS bodyweight_change",
         )
-        .selectExpr(
-            "*", "coalesce(score_change > 0 AND bodyweight_change < 0, false) AS stronger_and_lighter"
-        )
+        .selectExpr("*", f"coalesce({improved}, false) AS stronger_and_lighter")
     )
 
 

@@ -115,7 +115,8 @@ def strength_trend(
     A week counts whole if its Monday lies in the period. The weigh-ins may lie outside it.
     """
     logs = tables["exercise_logs"].selectExpr("*", f"{week_of('workout_date')} AS week")
-    scores = weekly_exercise_scores(tables.replacing(exercise_logs=time_range(logs, "week", period)))
+    in_period = tables.replacing(exercise_logs=time_range(logs, "week", period))
+    scores = weekly_exercise_scores(in_period)
     shown = facts.enrich_exercises(tables).fillna({"muscle_group": "Other"})
     chosen = union_all(
         _chosen(shown, selection, number).withColumn("basis", F.lit(selection.basis))

@@ -1,6 +1,7 @@
 -- uses: keyword_matches
 WITH hits AS (
-    SELECT rule_id, muscle_group AS label, rule_id = min(rule_id) OVER (PARTITION BY userid, eid) AS won
+    SELECT rule_id, muscle_group AS label,
+           rule_id = min(rule_id) OVER (PARTITION BY userid, eid) AS won
     FROM keyword_matches LEFT JOIN muscle_map USING (userid, eid)
 )
 SELECT rule_id, muscle_group, count(won) AS n_matched, count(*) FILTER (won) AS n_won,

@@ -21,4 +21,5 @@ FROM exercise_logs AS logs
 JOIN exercise_sets AS sets ON logs.userid = sets.userid AND id = exercise_log_id
 GROUP BY logs.userid, id HAVING min(source) != max(source)
 UNION ALL
-SELECT 'exercise_without_labels', userid, eid FROM exercises ANTI JOIN muscle_map USING (userid, eid)
+SELECT 'exercise_without_labels', userid, eid
+FROM exercises ANTI JOIN muscle_map USING (userid, eid)

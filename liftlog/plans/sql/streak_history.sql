@@ -4,7 +4,8 @@ WITH breaks AS (
     SELECT *, (period - lag(period) OVER (PARTITION BY userid ORDER BY period)) // 7 - 1 AS pause
     FROM v_consistency_week
 ), named AS (
-    SELECT *, max(if(pause = 0, NULL, period)) OVER (PARTITION BY userid ORDER BY period) AS first_week
+    SELECT *,
+           max(if(pause = 0, NULL, period)) OVER (PARTITION BY userid ORDER BY period) AS first_week
     FROM breaks
 )
 SELECT userid, first_week, max(period) AS last_week, count(*) AS n_weeks,

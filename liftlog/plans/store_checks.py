@@ -15,11 +15,14 @@ from liftlog.operators.keyed import lookup_join, null_orphans, split_orphans, un
 from liftlog.operators.median import summarize_values
 from liftlog.plans import facts, gate
 from liftlog.plans.facts import EXERCISE, LOG
+from liftlog.schemas import STORE_TABLES, TableSpec
 from liftlog.sources.tables import Tables
 
 SUSPECT_FACTOR = Decimal(3)
 SUSPECT_MIN_SETS = 5
 
+_KILOGRAMS_PER_POUND = Decimal("0.45359237")
+_DATE_SPAN = ("min(workout_date) AS first_date", "max(workout_date) AS last_date")
 _SESSION = ["userid", "session_id"]
 _COUNTED_TABLES = {
     "n_settings": "user_settings",
@@ -47,8 +50,7 @@ def table_counts(tables: Tables) -> DataFrame:
 
 def date_span(logs: DataFrame) -> DataFrame:
     """Each user's first and last training day."""
-    span = exprs("min(workout_date) AS first_date", "max(workout_date) AS last_date")
-    return logs.groupBy("userid").agg(*span)
+    return logs.groupBy("userid").agg(*exprs(*_DATE_SPAN))
 
 
 def validation_report(tables: Tables) -> DataFrame:
@@ -70,6 +72,12 @@ def validation_report(tables: Tables) -> DataFrame:
     )
 
 
+def gate_failures(report: DataFrame, users: DataFrame) -> DataFrame:
+    """The report rows of those users who fail the gate, as does a user without any stored row."""
+    figures = users.join(report.drop("ok", "problems"), "userid", "left").fillna(0)
+    return gate.quality_gate(figures).where("NOT ok")
+
+
 def session_provenance(tables: Tables) -> DataFrame:
     """Each session of a loaded store with the file that last wrote it, and all that it holds."""
     contents = (
@@ -96,12 +104,60 @@ def epley_reconciliation(tables: Tables, tolerance: Decimal = gate.TOLERANCE_LBS
             "sets AS n_sets",
             "est_1rm_reported",
             f"{lifting.one_rep_max('best_effort')} AS computed_1rm",
-            f"{rounded_ratio(gate.EFFORT_GAP, EPLEY_DIVISOR, 4)} AS gap",
+            f"{rounded_ratio(gate.effort_gap(), EPLEY_DIVISOR, 4)} AS gap",
             f"{gate.within_tolerance(tolerance)} AS within_tolerance",
         )
     )
 
 
+def epley_mismatch_causes(tables: Tables) -> DataFrame:
+    """Per user, their logs that fail the cross-check, counted by the likeliest cause.
+
+    The app's figure may be in 'kilograms', or leave out a 'heavy_warm_up' that tops the log. A log
+    may have 'no_usable_set'. Everything else is 'unexplained'.
+    """
+    in_kilograms = gate.within_tolerance(effort=f"best_effort * {_KILOGRAMS_PER_POUND}BD")
+    cause = f"""CASE WHEN best_effort IS NULL THEN 'no_usable_set'
+        WHEN {in_kilograms} THEN 'kilograms'
+        WHEN {gate.within_tolerance(effort="working_effort")} THEN 'heavy_warm_up'
+        ELSE 'unexplained' END"""
+    working_effort = f"max({lifting.EFFORT}) FILTER (WHERE {lifting.IS_WORKING}) AS working_effort"
+    return (
+        facts.set_totals(facts.sets(tables), LOG, also=[working_effort])
+        .join(facts.logs(tables).where("est_1rm_reported IS NOT NULL"), LOG)
+        .where(f"NOT {gate.within_tolerance()}")
+        .groupBy(*exprs("userid", f"{cause} AS cause"))
+        .agg(*exprs("count(*) AS n_logs", *_DATE_SPAN))
+    )
+
+
+def key_violations(tables: Tables) -> DataFrame:
+    """Per table: its rows, those that repeat a key, and those that lack a required value."""
+
+    def keys_of(name: str, spec: TableSpec) -> DataFrame:
+        incomplete = " OR ".join(f"{column} IS NULL" for column in (*spec.key, *spec.required))
+        return tables[name].selectExpr(
+            f"'{name}' AS table_name",
+            "userid",
+            f"{spec.key[1]} AS id",
+            f"{incomplete} AS incomplete",
+        )
+
+    return (
+        union_all(keys_of(name, spec) for name, spec in STORE_TABLES.items())
+        .groupBy("table_name", "userid", "id")
+        .agg(*exprs("count(*) AS copies", "count_if(incomplete) AS n_incomplete"))
+        .groupBy("table_name")
+        .agg(
+            *exprs(
+                "sum(copies) AS n_rows",
+                "sum(copies - 1) AS n_repeated",
+                "sum(n_incomplete) AS n_incomplete",
+            )
+        )
+    )
+
+
 def constraint_violations(tables: Tables) -> DataFrame:
     """One row per stored row and rule that it breaks: a dangling link or a forbidden value."""
     sets, logs, exercises = facts.sets(tables), facts.logs(tables), facts.exercises(tables)
@@ -209,6 +265,27 @@ def suspect_set_weights(
     )
 
 
+def repeated_sets(tables: Tables) -> DataFrame:
+    """Sets that were saved more than once, with the volume that their extra copies add.
+
+    Copies agree in all but set_id. Without an index or a time, equal sets may well be real.
+    """
+    same_set = [*LOG, "set_index", "set_time", "weight_lbs", "reps", "set_type"]
+    return (
+        facts.sets(tables)
+        .where("set_index IS NOT NULL AND set_time IS NOT NULL")
+        .groupBy(*same_set, "source")
+        .agg(*exprs("min(set_id) AS first_set_id", "count(*) - 1 AS extra_copies"))
+        .where("extra_copies > 0")
+        .selectExpr(
+            *same_set,
+            "first_set_id",
+            "extra_copies",
+            f"double({lifting.VOLUME}) * extra_copies AS extra_volume",
+        )
+    )
+
+
 def _sessions(tables: Tables) -> DataFrame:
     return tables["workout_sessions"].selectExpr(
         "userid", "id AS session_id", "starttime", "endtime"

@@ -32,7 +32,7 @@ def best_reported_records(tables: Tables) -> DataFrame:
     """The highest record that the app reports for each exercise, as first reached."""
     order = ["record DESC NULLS LAST", "record_reach_time NULLS LAST", "id"]
     return top_per_key(tables["exercise_records"], EXERCISE, order).selectExpr(
-        *EXERCISE, "record", "record_reach_time", "target_1rm"
+        *EXERCISE, "record", "record_reach_time"
     )
 
 
@@ -63,7 +63,7 @@ def v_prs(tables: Tables) -> DataFrame:
 
 
 def rep_count_highs(tables: Tables) -> DataFrame:
-    """max_weight and times_done per user, eid and rep count from 1 to 20. The eid may be unknown."""
+    """max_weight and times_done per user, eid and rep count up to 20. The eid may be unknown."""
     return (
         facts.sets(tables)
         .where(f"{IS_WORKING} AND reps BETWEEN 1 AND {MAX_CURVE_REPS}")
@@ -126,8 +126,32 @@ def personal_record_timeline(tables: Tables) -> DataFrame:
     )
 
 
+def goal_progress(tables: Tables) -> DataFrame:
+    """Each exercise with a target one-rep max: the best so far, and the day the target was met.
+
+    Of several targets for an exercise, the most recently dated one counts.
+    """
+    targets = top_per_key(
+        tables["exercise_records"].where("eid IS NOT NULL AND target_1rm > 0"),
+        EXERCISE,
+        ["mydate DESC NULLS LAST", "id DESC"],
+    )
+    is_met = f"best_effort >= target_1rm * {EPLEY_DIVISOR}"
+    return (
+        targets.join(facts.daily_bests(tables), EXERCISE, "left")
+        .groupBy(*EXERCISE, "target_1rm")
+        .agg(
+            *exprs(
+                f"{one_rep_max('max(best_effort)')} AS best_1rm",
+                f"min(workout_date) FILTER (WHERE {is_met}) AS met_on",
+            )
+        )
+        .selectExpr("*", "best_1rm / target_1rm AS share_of_target")
+    )
+
+
 def stalled_lifts(tables: Tables, after_days: int = STALLED_AFTER_DAYS) -> DataFrame:
-    """Each exercise's best and latest day; stalled after `after_days` training days without gain."""
+    """Each exercise's best and latest day, and whether `after_days` more days brought no gain."""
     best_first = "PARTITION BY userid, eid ORDER BY best_effort DESC, workout_date"
     return (
         facts.daily_bests(tables)

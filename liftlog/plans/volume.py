@@ -188,31 +188,36 @@ def v_overview(tables: Tables) -> DataFrame:
 def volume_drill_rollup(tables: Tables) -> DataFrame:
     """Lifetime totals per user (level 0), area (1), muscle (2) and exercise name (3) in one pass.
 
-    The columns below a row's level hold ''.
+    The columns below a row's level hold ''. Training days travel as bits, 64 days to a row, which
+    keeps their distinct count exact at every level without a row per day and level.
     """
     path = ["muscle_area", "muscle_group", "canonical_name"]
-    levels = [["userid", *path[:depth]] for depth in range(len(path) + 1)]
+    levels = [["userid", "day_block", *path[:depth]] for depth in range(len(path) + 1)]
+    blocks = facts.roll_up(
+        facts.working_logs(tables),
+        [*EXERCISE, "shiftright(unix_date(workout_date), 6) AS day_block"],
+        also=["bit_or(shiftleft(1L, unix_date(workout_date) & 63)) AS days"],
+    )
     return (
-        facts.day_totals(tables)
-        .where("sets > 0")
-        .join(facts.enrich_exercises(tables), EXERCISE)
+        blocks.join(facts.enrich_exercises(tables), EXERCISE)
         .selectExpr("* EXCEPT (muscle_group)", f"{SHOWN_GROUP} AS muscle_group")
-        .groupingSets(levels, "userid", *path)
+        .groupingSets(levels, *levels[-1])
         .agg(
             *exprs(
                 f"{len(path)} - bit_count(grouping_id()) AS level",
                 "sum(sets) AS sets",
                 "sum(volume) AS volume",
-                "count(DISTINCT workout_date) AS days_trained",
+                "bit_or(days) AS days",
             )
         )
-        .selectExpr(
-            "userid",
-            "level",
-            *(f"coalesce({column}, '') AS {column}" for column in path),
-            "sets",
-            _VOLUME,
-            "days_trained",
+        .fillna("", path)
+        .groupBy("userid", "level", *path)
+        .agg(
+            *exprs(
+                "sum(sets) AS sets",
+                "double(sum(volume)) AS volume",
+                "sum(bit_count(days)) AS days_trained",
+            )
         )
     )
 

@@ -28,11 +28,12 @@ _LABEL_COLUMNS = "muscle_group string, movement string, is_compound boolean"
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A store table: its key, its own columns, and those that a load derives from them."""
+    """A table's key and columns, those that a load derives, and those that must not be null."""
 
     key: tuple[str, ...]
     columns: str
     derived: str = ""
+    required: tuple[str, ...] = ()
 
     @property
     def stored_columns(self) -> str:
@@ -60,17 +61,20 @@ STORE_TABLES = {
         key=("userid", "id"),
         columns=f"""id bigint, userid bigint, eid bigint, session_id bigint, workout_date date,
             est_1rm_reported {NUMBER}, is_system boolean, log_time timestamp, raw_logs string""",
+        required=("workout_date",),
     ),
     "exercise_sets": TableSpec(
         key=("userid", "set_id"),
         columns=f"""set_id bigint, userid bigint, exercise_log_id bigint, set_index int,
             weight_lbs {NUMBER}, reps int, set_type string, set_time timestamp, source string""",
         derived="volume double, est_1rm double",
+        required=("exercise_log_id", "set_type", "source"),
     ),
     "exercises": TableSpec(
         key=("userid", "eid"),
         columns="eid bigint, userid bigint, canonical_name string, is_system boolean",
         derived=_LABEL_COLUMNS,
+        required=("canonical_name",),
     ),
     "exercise_records": TableSpec(
         key=("userid", "id"),

@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split the hot keys of a join even where the step after it then needs its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Skip the sorts of a join once every partition of its smaller side has proved this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Export text compresses well and is costly to parse, so small partitions still merit a task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # A load compiles more classes than the default cache of 100 holds, and repeats them per batch.

@@ -62,7 +62,7 @@ def describe_exports(exports: DataFrame) -> DataFrame:
             "received_at",
             "bigint(length(raw)) AS n_bytes",
             f"{text.has_byte_order_mark('content')} AS has_bom",
-            f"{text.line_count(text.filled_lines('content'))} AS n_lines",
+            f"bigint(size({text.filled_lines('content')})) AS n_lines",
             "sha2(raw, 256) AS sha256",
         ),
         "checksums",

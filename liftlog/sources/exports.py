@@ -7,7 +7,7 @@ too and reuses that partitioning, and no such group can outgrow its file.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,8 +27,9 @@ HEADER = text.csv_cells(text.first_line("body"))
 RECORD_TEXTS = text.csv_records(text.other_lines("body"))
 _RECORD_CELLS = f"transform({RECORD_TEXTS}, _record -> {text.csv_cells('_record')})"
 
-_BANNER = rf"###{SPACE}([^\n]+){SPACE}#++{SPACE}*+"
-_FOOTER = rf"#{{6,}}+{SPACE}*+"
+# What follows the leading ### of a banner line, with the section's name, and of a footer line.
+_BANNER = rf"{SPACE}([^\n]+){SPACE}#++{SPACE}*+(?![^\n])"
+_FOOTER = rf"#{{3,}}+{SPACE}*+(?![^\n])"
 
 
 def distinct_files(deliveries: DataFrame) -> DataFrame:
@@ -86,16 +87,24 @@ def section_records(files: DataFrame, layouts: Sequence[Layout] = ALL_LAYOUTS) -
     )
 
 
+def per_section(
+    values: Callable[[Layout], Sequence[str | int]], layouts: Sequence[Layout] = ALL_LAYOUTS
+) -> str:
+    """The array of constants that `values` gives for a row's section; empty for other sections."""
+    arrays = (f"WHEN {one.has_record} THEN array{tuple(values(one))}" for one in layouts)
+    return f"CASE {' '.join(arrays)} ELSE array() END"
+
+
 def expected_headers(layouts: Sequence[Layout] = ALL_LAYOUTS) -> str:
-    """The header names that are read from a row's section; none for any other section."""
-    known = (f"WHEN {one.has_record} THEN split('{','.join(one.headers)}', ',')" for one in layouts)
-    return f"CASE {' '.join(known)} ELSE array() END"
+    """The header names that are read from a row's section."""
+    return per_section(lambda layout: layout.headers, layouts)
 
 
 def _blocks(files: DataFrame) -> DataFrame:
     """Cut each file before every banner and footer. Text outside sections has a null section."""
-    pieces = rf"split({text.filled_lines('content')}, r'\n(?=(?:{_BANNER}|{_FOOTER})\n|\z)')"
-    opening = rf"r'\A{_BANNER}(?:\n|\z)'"
+    lines = f"concat_ws('\n', '', {text.filled_lines('content')})"
+    pieces = rf"split({lines}, r'\n###(?={_BANNER}|{_FOOTER})')"
+    opening = rf"r'\A{_BANNER}'"
     name = f"upper({text.trim(f'regexp_extract(_piece, {opening}, 1)')})"
     blocks = f"""transform({pieces}, _piece -> if(_piece RLIKE {opening},
         named_struct('section', {name}, 'body', {text.other_lines("_piece")}), NULL))"""

@@ -19,12 +19,12 @@ import uuid
 from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from liftlog.schemas import STORED_SCHEMAS
 from liftlog.sources.filesystem import FileSystem, join_path
-from liftlog.sources.tables import Tables
+from liftlog.sources.tables import Tables, conform
 
+COMMITS = "commits"
 _SHARD_BYTES = 2**30
 _MAX_SHARDS = 16_384
 MAX_APPENDED_PARTS = 32
@@ -82,7 +82,7 @@ class Store:
 
     def replace(self, name: str, rows: DataFrame, shards: Collection[int]) -> None:
         """Make `rows`, which must all belong to these shards, their whole content."""
-        folder, rows = self._new_folder(name), self._conform(name, rows)
+        folder, rows = self._new_folder(name), conform(rows, self._schemas[name])
         path = join_path(self.folder, folder)
         if self.shards == 1:
             rows.write.parquet(join_path(path, "shard=0"))
@@ -119,14 +119,11 @@ class Store:
 
     def _write_part(self, name: str, rows: DataFrame) -> str:
         folder = self._new_folder(name)
-        self._conform(name, rows).write.parquet(join_path(self.folder, folder))
+        conform(rows, self._schemas[name]).write.parquet(join_path(self.folder, folder))
         return folder
 
-    def _conform(self, name: str, rows: DataFrame) -> DataFrame:
-        return rows.to(StructType.fromDDL(self._schemas[name]))
-
     def _new_folder(self, name: str) -> str:
         return f"data/{name}/{self.version + 1:09d}-{uuid.uuid4().hex}"
 
     def _commit_path(self, version: int) -> str:
-        return join_path(self.folder, "commits", f"{version:09d}.json")
+        return join_path(self.folder, COMMITS, f"{version:09d}.json")

@@ -1,14 +1,14 @@
-"""Named tables, and the folder of plain Parquet tables that most jobs take them from."""
+"""A set of named tables, which is what the plans take as their input."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from functools import wraps
+from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from liftlog.schemas import INPUT_SCHEMAS
-from liftlog.sources.filesystem import join_path
 from liftlog.sources.scratch import materialize
 
 
@@ -19,15 +19,17 @@ class Tables:
         self.spark = spark
         self._open_table = open_table
         self._plans: dict[object, DataFrame] = {}
+        self._building = RLock()
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.plan(name, lambda: self._open_table(name))
 
     def plan(self, key: object, build: Callable[[], DataFrame]) -> DataFrame:
         """The DataFrame known under `key`, built the first time. No data is kept."""
-        if key not in self._plans:
-            self._plans[key] = build()
-        return self._plans[key]
+        with self._building:
+            if key not in self._plans:
+                self._plans[key] = build()
+            return self._plans[key]
 
     def replacing(self, **frames: DataFrame) -> Tables:
         """These tables, with some of them swapped for other rows."""
@@ -51,12 +53,6 @@ def shared_plan(build: Callable[[Tables], DataFrame]) -> Callable[[Tables], Data
     return shared
 
 
-def table_path(folder: str, name: str) -> str:
-    return join_path(folder, f"{name}.parquet")
-
-
-def read_tables(spark: SparkSession, folder: str) -> Tables:
-    """The tables at `<folder>/<name>.parquet`, read with their declared schemas."""
-    return Tables(
-        spark, lambda name: spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(folder, name))
-    )
+def conform(rows: DataFrame, columns: str) -> DataFrame:
+    """Rows with exactly the columns of a declared schema, matched by name; null where missing."""
+    return rows.to(StructType.fromDDL(columns))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from liftlog.loader import apply_exports
+from liftlog.loader import Mode, apply_exports
 from liftlog.plans.store_checks import session_provenance
 from liftlog.sources.store import Store
 from liftlog.sources.tables import Tables
@@ -36,7 +36,7 @@ class ExportInbox(StreamingJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         store = Store(batch.sparkSession, self.folder, shards=self.shards)
-        apply_exports(batch, store, self.rules, self.seed)
+        apply_exports(batch, store, Mode.PER_FILE, self.rules, self.seed)
 
     def result(self) -> DataFrame:
         return session_provenance(Store(self.spark, self.folder).tables())

@@ -8,15 +8,15 @@ from functools import partial
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from liftlog.functions import exprs
-from liftlog.operators.keyed import top_per_key, union_all
+from liftlog.operators.keyed import lookup_join, top_per_key, union_all
 from liftlog.schemas import INPUT_SCHEMAS, TableSpec
 from liftlog.sources.filesystem import join_path
+from liftlog.sources.scratch import temporary_folder, write_table
 from liftlog.sources.store import Store
+from liftlog.sources.tables import conform
 
 
 def read_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -61,7 +61,10 @@ class StreamingJob(ABC):
 
 
 class Results:
-    """Keyed tables to which each batch appends the rows it changed, all in one commit."""
+    """Tables to which each batch appends the rows it changed, all in one commit.
+
+    The latest row of a key is its current one. In a table without a key, all rows stay current.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, specs: Mapping[str, TableSpec]) -> None:
         schemas = {name: f"{spec.columns}, commit_no bigint" for name, spec in specs.items()}
@@ -72,34 +75,36 @@ class Results:
         return batch_id <= self._store.state.get("batch_id", -1)
 
     def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
-        """The current row of every key, or of those that agree with `matching` in its columns."""
+        """The current rows, or only those that agree with a row of `matching` in its columns.
+
+        `is_new` marks the rows that were written since the last commit.
+        """
         rows = self._store.read(name)
         if matching is not None:
-            agreeing = " AND ".join(f"stored.{c} <=> wanted.{c}" for c in matching.columns)
-            rows = rows.alias("stored").join(matching.alias("wanted"), F.expr(agreeing), "semi")
-        return self._latest(name, rows).drop("commit_no")
+            rows = lookup_join(rows, matching, matching.columns, "semi")
+        is_new = f"commit_no > {self._store.version} AS is_new"
+        return self._current(name, rows).selectExpr("* EXCEPT (commit_no)", is_new)
 
     def write(self, name: str, changed: DataFrame) -> DataFrame:
-        """Make these the current rows of their keys, and return them as written."""
+        """Make these rows current, and return them as written."""
         stamped = changed.selectExpr("*", f"{self._store.version + 1}L AS commit_no")
-        return self._store.append(name, stamped, partial(self._latest, name)).drop("commit_no")
+        return self._store.append(name, stamped, partial(self._current, name))
 
-    def accumulate(self, name: str, partials: DataFrame, merges: Sequence[str]) -> DataFrame:
+    def accumulate(self, name: str, partials: DataFrame, merges: Sequence[str]) -> None:
         """Combine a batch's rows, one per key, with the current ones by the aggregates `merges`."""
-        key = self._specs[name].key
-        partials = partials.to(StructType.fromDDL(self._specs[name].columns)).persist()
-        try:
-            both = union_all([partials, self.read(name, matching=partials.select(*key))])
-            return self.write(name, both.groupBy(*key).agg(*exprs(*merges)))
-        finally:
-            partials.unpersist()
+        spec = self._specs[name]
+        with temporary_folder(self._store.spark, "partials") as scratch:
+            partials = write_table(conform(partials, spec.columns), scratch)
+            both = union_all([partials, self.read(name, matching=partials.select(*spec.key))])
+            self.write(name, both.groupBy(*spec.key).agg(*exprs(*merges)))
 
     def commit(self, batch_id: int) -> None:
         self._store.state["batch_id"] = batch_id
         self._store.commit()
 
-    def _latest(self, name: str, rows: DataFrame) -> DataFrame:
-        return top_per_key(rows, self._specs[name].key, ["commit_no DESC"])
+    def _current(self, name: str, rows: DataFrame) -> DataFrame:
+        key = self._specs[name].key
+        return top_per_key(rows, key, ["commit_no DESC"]) if key else rows
 
 
 class IncrementalJob(StreamingJob):
@@ -121,4 +126,4 @@ class IncrementalJob(StreamingJob):
         results.commit(batch_id)
 
     def table(self, name: str) -> DataFrame:
-        return Results(self.spark, self.folder, self.TABLES).read(name)
+        return Results(self.spark, self.folder, self.TABLES).read(name).drop("is_new")

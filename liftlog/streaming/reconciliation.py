@@ -30,13 +30,13 @@ class LogReconciliation(IncrementalJob):
     """Per user: sets still without their log, logs checked, logs that agree, and an alert.
 
     A stream-to-stream join would have to keep every row, since either side may be arbitrarily
-    late. Both streams are instead folded into one row per log. A user's figures then move by the
-    difference between the old and the new rows of the logs in a batch.
+    late. Each batch is instead folded into one row per log. A user's figures then move by what
+    those logs count for with this batch, less what they counted for without it.
     """
 
     TABLES = {
         "logs": TableSpec(
-            key=tuple(LOG),
+            key=(),
             columns=f"""userid bigint, exercise_log_id bigint, has_log boolean,
                 est_1rm_reported {NUMBER}, sets bigint, best_effort decimal(30,6)""",
         ),
@@ -50,17 +50,21 @@ class LogReconciliation(IncrementalJob):
         from_logs = logs.selectExpr(
             "userid", "id AS exercise_log_id", "true AS has_log", "est_1rm_reported", "0L AS sets"
         )
-        from_sets = sets.selectExpr(*LOG, "false AS has_log", "1L AS sets", f"{EFFORT} AS best_effort")
+        from_sets = sets.selectExpr(
+            *LOG, "false AS has_log", "1L AS sets", f"{EFFORT} AS best_effort"
+        )
         return union_all([from_logs, from_sets])
 
     def update(self, batch: DataFrame, results: Results) -> None:
-        earlier = Results(batch.sparkSession, self.folder, self.TABLES)
-        after = results.accumulate("logs", batch.groupBy(*LOG).agg(*exprs(*_LOG_MERGES)), _LOG_MERGES)
-        before = earlier.read("logs", matching=after.select(*LOG))
+        arrived = results.write("logs", batch.groupBy(*LOG).agg(*exprs(*_LOG_MERGES)))
+        differences = (f"sum(sign * {part}) AS {name}" for name, part in _CONTRIBUTIONS.items())
         changes = (
-            union_all([after.selectExpr("*", "1 AS sign"), before.selectExpr("*", "-1 AS sign")])
+            results.read("logs", matching=arrived.select(*LOG))
+            .selectExpr("*", "explode(if(is_new, array(1), array(1, -1))) AS sign")
+            .groupBy(*LOG, "sign")
+            .agg(*exprs(*_LOG_MERGES))
             .groupBy("userid")
-            .agg(*exprs(*(f"sum(sign * {part}) AS {name}" for name, part in _CONTRIBUTIONS.items())))
+            .agg(*exprs(*differences))
         )
         results.accumulate("users", changes, [f"sum({name}) AS {name}" for name in _CONTRIBUTIONS])
 

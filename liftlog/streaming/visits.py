@@ -33,7 +33,7 @@ class TrainingVisits(IncrementalJob):
 
     TABLES = {
         "activity": TableSpec(
-            key=(*_SLOT, "eid"), columns=f"userid bigint, slot bigint, eid bigint, {_SPAN_COLUMNS}"
+            key=(), columns=f"userid bigint, slot bigint, eid bigint, {_SPAN_COLUMNS}"
         ),
         # A visit is kept under its first slot. A row without logs says that none starts there.
         "visits": TableSpec(
@@ -60,9 +60,9 @@ class TrainingVisits(IncrementalJob):
 
     def update(self, batch: DataFrame, results: Results) -> None:
         arrived = batch.groupBy(*_SLOT, "eid").agg(*exprs(*_SPAN_MERGES))
-        changed = results.accumulate("activity", arrived, _SPAN_MERGES)
-        activity = results.read("activity", matching=changed.select("userid").distinct())
-        slots = self._slots_of_changed_visits(activity, changed)
+        users = results.write("activity", arrived).select("userid").distinct()
+        activity = results.read("activity", matching=users)
+        slots = self._slots_of_changed_visits(activity)
         visits = (
             lookup_join(activity, slots, _SLOT)
             .groupBy(*exprs("userid", "first_slot AS slot"))
@@ -78,13 +78,12 @@ class TrainingVisits(IncrementalJob):
             .selectExpr("userid", "first_time", "last_time", "n_logs", "n_exercises", "n_unlinked")
         )
 
-    def _slots_of_changed_visits(self, activity: DataFrame, changed: DataFrame) -> DataFrame:
+    def _slots_of_changed_visits(self, activity: DataFrame) -> DataFrame:
         """All slots of the visits that a batch adds to, each with its visit's first_slot."""
         by_time = "OVER (PARTITION BY userid ORDER BY slot)"
         pause = f"unix_micros(first_time) - unix_micros(lag(last_time) {by_time})"
         return (
-            union_all([activity, changed.selectExpr(*_SLOT, "true AS is_new")])
-            .groupBy(*_SLOT)
+            activity.groupBy(*_SLOT)
             .agg(*exprs(*_SPAN_MERGES, "max(is_new) AS is_new"))
             .selectExpr("*", f"if({pause} <= {self._gap_micros}, NULL, slot) AS opening")
             .selectExpr("*", f"max(opening) {by_time} AS first_slot")

@@ -20,6 +20,11 @@ def spark(tmp_path_factory):
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            # The event log tells how many rows each task has read.
+            "spark.eventLog.enabled": "true",
+            "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+            "spark.eventLog.compress": "false",
+            "spark.eventLog.rolling.enabled": "false",
             # Far from UTC and with daylight saving, to show that no result depends on the zone.
             "spark.sql.session.timeZone": "Pacific/Auckland",
         },
@@ -28,6 +33,24 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def with_settings(spark):
+    """Change settings of the session until the end of the test."""
+    before = {}
+
+    def change(settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
 @pytest.fixture(scope="session")
 def sample_folder() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

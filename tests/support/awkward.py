@@ -34,7 +34,7 @@ _ARROW_TYPES = {
     "timestamp": pa.timestamp("us", "UTC"),
     "decimal": pa.decimal128(18, 6),
 }
-_NUMERALS = ["1", "2", "7", "0", "-0.0", "8.9", "-8.9", "1e2", ".5", "+3", "0.0000005", "3000000000"]
+_NUMERALS = ["1", "2", "7", "0", "-0.0", "8.9", "-8.9", "1e2", ".5", "+3", "0.0000005", "3e9"]
 _CELLS = {
     Kind.EPOCH: ["1733133600", "1733133600", "1733220000.7", "0", "-1", "1700000000000", "0.4"],
     Kind.DATE: ["2025-12-01", "2025-1-5", "2025-12-22T09:00", '"2025-03-04"', "2025-02-30", "2025"],
@@ -85,8 +85,9 @@ class _Draw(random.Random):
         return anchor + dt.timedelta(days=self.randint(-16, 12))
 
     def time(self) -> dt.datetime:
-        start = dt.datetime(*self.choice([(2025, 12, 21)] * 5 + [(1969, 12, 31)]), 20, tzinfo=dt.UTC)
-        return start + dt.timedelta(minutes=30 * self.randint(0, 30), microseconds=self.randint(0, 1))
+        day = self.choice([(2025, 12, 21)] * 5 + [(1969, 12, 31)])
+        offset = dt.timedelta(minutes=30 * self.randint(0, 30), microseconds=self.randint(0, 1))
+        return dt.datetime(*day, 20, tzinfo=dt.UTC) + offset
 
     def per_user(self, most: int, key: str, columns) -> list[dict]:
         """Up to `most` rows per user, or three times that for the first; some users have none."""
@@ -161,13 +162,17 @@ class _Draw(random.Random):
     def store(self) -> dict[str, list[dict]]:
         sets = self.per_user(120, "set_id", self.lifted_set)
         self.shuffle(sets)
+        sets += sets[:20] + sets[:5]
+        plank = {"eid": 50, "canonical_name": "Plank", "is_system": True}
+        opinions = enumerate(["abs", "abs", "abs", "abs", "Abs", "back", None], 1)
+        popular = [plank | {"userid": user, "muscle_group": group} for user, group in opinions]
         return {
             "user_settings": self.per_user(2, "row_id", dict),
             "workout_sessions": self.per_user(14, "id", self.session),
             "exercise_logs": self.per_user(40, "id", self.log),
             "exercise_sets": [{**row, "set_id": number} for number, row in enumerate(sets, -5)],
-            "exercises": self.per_user(6, "eid", self.exercise),
-            "muscle_map": self.per_user(6, "eid", self.labels),
+            "exercises": self.per_user(6, "eid", self.exercise) + popular,
+            "muscle_map": self.per_user(6, "eid", self.labels) + popular,
             "exercise_records": self.per_user(8, "id", self.record),
             "bodyweight": self.per_user(10, "id", self.weigh_in),
             "workout_notes": self.per_user(6, "id", self.note),
@@ -204,7 +209,8 @@ class _Draw(random.Random):
         if not tidy_ids:
             self.shuffle(fields)
         name = self.choice([layout.section, layout.section.title(), f" {layout.section}\t"])
-        lines = [f"### {name} {'#' * self.randint(1, 9)}", self.csv_line([f.header for f in fields])]
+        banner = f"### {name} {'#' * self.randint(1, 9)}"
+        lines = [banner, self.csv_line([field.header for field in fields])]
         for number in self.sample(range(1, 9), self.randint(0, 7)):
             cells = [self.cell(field) for field in fields]
             if tidy_ids and layout is not SET_ROWS:
@@ -221,7 +227,8 @@ class _Draw(random.Random):
         lines += self.choice([[], [], ["### NOTES #"], ["#### NOTES ####", "#####"]])
         text = "".join(line + self.choice(_LINE_ENDS) for line in lines)
         text = self.choice(["", "", "\N{ZERO WIDTH NO-BREAK SPACE}", "preamble\n"]) + text
-        return self.choice([text] * 12 + [text[: len(text) // 2], text.rstrip(), "", "not an export"])
+        damaged = [text[: len(text) // 2], text.rstrip(), "", "not an export"]
+        return self.choice([text] * 12 + damaged)
 
     def inbox(self) -> list[dict]:
         files = [

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import math
 from collections.abc import Iterable
 from pathlib import Path
@@ -14,15 +13,14 @@ from pyspark.sql import DataFrame
 
 from liftlog.schemas import INPUT_SCHEMAS
 
+_UTC = pa.timestamp("us", "UTC")
+
 
 def rows_of(result: DataFrame | pa.Table) -> list[dict]:
     """Rows as dicts, with all times in UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
-    return [{name: _in_utc(value) for name, value in row.items()} for row in table.to_pylist()]
-
-
-def _in_utc(value):
-    return value.astimezone(dt.UTC) if isinstance(value, dt.datetime) else value
+    fields = (f.with_type(_UTC) if pa.types.is_timestamp(f.type) else f for f in table.schema)
+    return table.cast(pa.schema(fields)).to_pylist()
 
 
 def tuples_of(result: DataFrame, *columns: str) -> list[tuple]:

@@ -132,7 +132,7 @@ class Export:
         fields = [field for field in layout.fields if field.header != "USERID"]
         return [
             {"file_id": self.file_id, "row_no": row_no, "userid": self.owner}
-            | {field.column: read_cell(field.kind, record.get(field.header, "")) for field in fields}
+            | {f.column: read_cell(f.kind, record.get(f.header, "")) for f in fields}
             for row_no, record in enumerate(self.records(layout.section), 1)
         ]
 
@@ -144,12 +144,8 @@ class Export:
             return [one for log in self.latest("exercise_logs").values() for one in self._sets(log)]
         rows = [row for row in self.typed(KEYED_SECTIONS[table]) if row.get("id", 0) is not None]
         if table == "exercise_logs":
-            sessions = {row["id"]: row["id"] for row in self.rows("workout_sessions")}
-            return [
-                row | {"session_id": sessions.get(row["session_id"]), "raw_logs": row["raw_logs"] or ""}
-                for row in rows
-                if row["workout_date"]
-            ]
+            sessions = self.latest("workout_sessions")
+            return [_as_stored_log(row, sessions) for row in rows if row["workout_date"]]
         return [with_measures(table, row) for row in rows]
 
     def latest(self, table: str) -> dict[int, dict]:
@@ -179,18 +175,20 @@ class Export:
         return dict(by_log)
 
     def _sets(self, log: dict) -> list[dict]:
-        columns = ("set_index", "weight_lbs", "reps", "set_time", "set_type", "source")
-        sets = [
-            (*map(row.get, columns[:4]), known_set_type(row["set_type"] or "") or "default", "set_log")
+        listed = [
+            {column: row[column] for column in ("set_index", "weight_lbs", "reps", "set_time")}
+            | {"set_type": known_set_type(row["set_type"] or "") or "default", "source": "set_log"}
             for row in self.set_rows.get(log["id"], [])
-        ] or [
-            (index, *lift, log["log_time"], "default", "parsed_string")
-            for index, lift in enumerate(unpack(log["raw_logs"]))
+        ]
+        unpacked = [
+            {"set_index": index, "weight_lbs": weight, "reps": reps, "set_time": log["log_time"]}
+            | {"set_type": "default", "source": "parsed_string"}
+            for index, (weight, reps) in enumerate(unpack(log["raw_logs"]))
         ]
         origin = {"file_id": self.file_id, "userid": self.owner, "exercise_log_id": log["id"]}
         return [
-            with_measures("exercise_sets", {**origin, "set_no": number, **dict(zip(columns, values))})
-            for number, values in enumerate(sets, 1)
+            with_measures("exercise_sets", {**origin, "set_no": number, **one})
+            for number, one in enumerate(listed or unpacked, 1)
         ]
 
     @cached_property
@@ -204,6 +202,13 @@ class Export:
         return [("no_owner", "", 0)] * (self.owner is None) + [f for f in counted if f[2]]
 
 
+def _as_stored_log(record: dict, sessions: dict) -> dict:
+    log = {column: value for column, value in record.items() if column != "ename"}
+    if log["session_id"] not in sessions:
+        log["session_id"] = None
+    return log | {"raw_logs": log["raw_logs"] or ""}
+
+
 def with_measures(table: str, row: dict) -> dict:
     if table == "workout_sessions":
         seconds = row["workout_time_s"]
@@ -212,7 +217,8 @@ def with_measures(table: str, row: dict) -> dict:
         return row
     if effort(row) is None:
         return row | {"volume": None, "est_1rm": None}
-    return row | {"volume": float(row["weight_lbs"] * row["reps"]), "est_1rm": float(effort(row) / 30)}
+    volume = row["weight_lbs"] * row["reps"]
+    return row | {"volume": float(volume), "est_1rm": float(effort(row) / 30)}
 
 
 def effort(one_set: dict) -> Decimal | None:
@@ -245,7 +251,8 @@ def load_one_by_one(folder: str, exports: list[Export], seeded: bool) -> dict[st
             store[table][export.owner] = [*(r for r in old if r[keys[table]] not in replaced), *new]
         labelled = store["muscle_map"][export.owner]
         known = {row["eid"] for row in labelled}
-        labelled += [e | _labels(e, rules) for e in export.rows("exercises") if e["eid"] not in known]
+        unmapped = (row for row in export.rows("exercises") if row["eid"] not in known)
+        labelled += [row | _labels(row, rules) for row in unmapped]
 
     tables = {table: [row for rows in store[table].values() for row in rows] for table in keys}
     for row in tables["muscle_map"]:

@@ -38,7 +38,7 @@ def grouped(pairs) -> dict:
 )
 def test_builder(spark, folder, job, table):
     rows = (row for export in inbox(folder) for row in export.rows(table))
-    assert_same_rows(job(spark, folder), ({c: row[c] for c in row.keys() - {"ename"}} for row in rows))
+    assert_same_rows(job(spark, folder), rows)
 
 
 def test_sections(spark, folder):
@@ -133,14 +133,15 @@ def test_packed_sets(spark, folder):
 
 
 def owned_logs(folder: str) -> list[tuple[Export, dict]]:
-    owned = (export for export in inbox(folder) if export.owner is not None)
-    return [(export, log) for export in owned for log in export.typed(LOGS) if log["eid"] is not None]
+    logs = ((export, log) for export in inbox(folder) for log in export.typed(LOGS))
+    return [(export, log) for export, log in logs if None not in (export.owner, log["eid"])]
 
 
 def test_rename_history(spark, folder):
     in_order = sorted(owned_logs(folder), key=lambda use: use[0].stamp(use[1]))
+    by_exercise = grouped(((log["userid"], log["eid"]), log) for _, log in in_order)
     expected = []
-    for exercise, logs in grouped(((log["userid"], log["eid"]), log) for _, log in in_order).items():
+    for exercise, logs in by_exercise.items():
         times_by_name = grouped((log["ename"], log["log_time"]) for log in logs)
         for name, times in times_by_name.items() if len(times_by_name) > 1 else ():
             span = (extreme(filter(None, times), default=None) for extreme in (min, max))
@@ -156,7 +157,7 @@ def test_name_families(spark, folder):
     for names in linked.values():
         merged = set().union(*(family[name] for name in names))
         family |= dict.fromkeys(merged, merged)
-    expected = ((name, min(family[name]), len(family[name]), len(set(users[name]))) for name in users)
+    expected = ((name, min(kin), len(kin), len(set(users[name]))) for name, kin in family.items())
     assert_same_tuples(jobs.exercise_name_families(spark, folder), expected)
 
 

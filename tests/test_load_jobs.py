@@ -8,8 +8,8 @@ from liftlog.jobs import loads, streams
 from liftlog.loader import Mode, load_exports
 from liftlog.plain_sql import plain_sql
 from liftlog.schemas import STORE_TABLES
+from liftlog.sources.folders import read_tables
 from liftlog.sources.store import Store
-from liftlog.sources.tables import read_tables
 from tests.support.awkward import write_tables
 from tests.support.compare import assert_same_rows, duckdb_rows, table_rows, tuples_of
 from tests.support.slow_loader import inbox, load_one_by_one
