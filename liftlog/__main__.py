@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import argparse
+import datetime as dt
+import inspect
 import logging
 import sys
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from liftlog.functions.dates import utc_today
 from liftlog.jobs.registry import JOBS
 from liftlog.loader import Mode, load_exports, require_ok
 from liftlog.plans.catalog import register_catalog
 from liftlog.plans.gate import GateError
+from liftlog.plans.reports import SCORE_BASES, SET_TYPE_FILTERS, Period, Selection
 from liftlog.schemas import INPUT_SCHEMAS
 from liftlog.session import build_session
 from liftlog.sources.drop_folder import as_deliveries, read_exports
@@ -55,7 +59,17 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
-    _deliver(JOBS[options.job](spark, options.folder), options.output)
+    job = JOBS[options.job]
+    picks = (options.area, options.muscle, options.exercise, options.set_type, options.basis)
+    offered = {
+        "today": options.today,
+        "period": Period(options.since or Period.last_year(options.today).start, options.today),
+        "selections": [Selection(*picks)],
+        "strict": options.strict,
+    }
+    accepted = offered.keys() & inspect.signature(job).parameters.keys()
+    rows = job(spark, options.folder, **{name: offered[name] for name in accepted})
+    _deliver(rows, options.output)
 
 
 def _deliver(rows: DataFrame, output: str | None) -> None:
@@ -86,6 +100,14 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run a job")
     run.set_defaults(command=_run)
     run.add_argument("job", choices=JOBS, metavar="job", help=", ".join(JOBS))
+    run.add_argument("--strict", action="store_true", help="fail if a validation report does")
+    report = run.add_argument_group("for the reports that take them")
+    report.add_argument("--today", type=dt.date.fromisoformat, default=utc_today())
+    report.add_argument("--since", type=dt.date.fromisoformat, help="by default a year ago")
+    for level in ("--area", "--muscle", "--exercise"):
+        report.add_argument(level)
+    report.add_argument("--set-type", choices=SET_TYPE_FILTERS, default=Selection.set_type)
+    report.add_argument("--basis", choices=SCORE_BASES, default=Selection.basis)
 
     for reader in (sql, run):
         reader.add_argument("folder", help="a store, or a folder of Parquet tables")

@@ -7,6 +7,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from liftlog.plans.default_rules import default_rules
 from liftlog.plans.gate import GateError
 from liftlog.schemas import STORE_TABLES
 from liftlog.sources.exports import distinct_files, section_records
@@ -32,6 +33,13 @@ def inbox_records(spark: SparkSession, folder: str, *layouts: Layout) -> DataFra
     return section_records(inbox_files(spark, folder), layouts or ALL_LAYOUTS)
 
 
+def rule_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's labelling rules, or the built-in ones if it has none."""
+    if FileSystem(spark).exists(table_path(folder, "muscle_rules")):
+        return read_tables(spark, folder)["muscle_rules"]
+    return default_rules(spark)
+
+
 def fitting_shards(spark: SparkSession, folder: str) -> int:
     """The number of shards for a store that takes in this folder's tables and inbox."""
     files = FileSystem(spark)

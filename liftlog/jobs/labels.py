@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from liftlog.jobs.common import write_output
+from liftlog.jobs.common import rule_table, write_output
 from liftlog.plans import facts, label_model, labels, population
 from liftlog.plans.facts import EXERCISE
 from liftlog.plans.rule_book import RuleBook
@@ -15,20 +15,20 @@ from liftlog.sources.scratch import new_folder
 
 def classify_exercise_names(spark: SparkSession, folder: str) -> DataFrame:
     """Label every exercise from its name alone, by keyword rules and exact-name overrides."""
-    tables = read_tables(spark, folder)
-    return labels.classify_exercise_names(tables, RuleBook(tables["muscle_rules"]))
+    book = RuleBook(rule_table(spark, folder))
+    return labels.classify_exercise_names(read_tables(spark, folder), book)
 
 
 def keyword_rule_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """How often each keyword rule matches, is hidden by an earlier one, or is disputed by users."""
-    tables = read_tables(spark, folder)
-    return labels.keyword_rule_coverage(tables, RuleBook(tables["muscle_rules"]))
+    book = RuleBook(rule_table(spark, folder))
+    return labels.keyword_rule_coverage(read_tables(spark, folder), book)
 
 
 def maintain_muscle_map(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write a complete muscle map that keeps hand edits, and the exercises with its labels."""
     tables, out = read_tables(spark, folder), out or new_folder(spark, "output")
-    complete = labels.muscle_map(tables, RuleBook(tables["muscle_rules"]))
+    complete = labels.muscle_map(tables, RuleBook(rule_table(spark, folder)))
     written = write_output(
         complete.selectExpr(*EXERCISE, *LABELS, "origin", "corrected"), "muscle_map", out
     )

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from liftlog.functions import exprs
-from liftlog.jobs.common import fitting_shards, inbox_files, write_output
+from liftlog.jobs.common import fitting_shards, inbox_files, rule_table, write_output
 from liftlog.loader import LoadResult, Mode, load_exports
 from liftlog.plans import merges
 from liftlog.plans.export_checks import IS_ACCEPTED
@@ -25,12 +25,11 @@ class LoadStopped(Exception):
 
 def load_first_run(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Create a store from the whole inbox, and answer from its view of lifetime exercise totals."""
-    tables = read_tables(spark, folder)
     load_exports(
-        tables["export_files"],
+        read_tables(spark, folder)["export_files"],
         out or new_folder(spark, "store"),
         Mode.PER_FILE,
-        rules=tables["muscle_rules"],
+        rules=rule_table(spark, folder),
         shards=fitting_shards(spark, folder),
     )
     return spark.table("v_exercise_totals")
@@ -97,12 +96,11 @@ def refresh_session_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def _loader_onto_copy(spark: SparkSession, folder: str, out: str | None) -> partial[LoadResult]:
     """`load_exports`, bound to a store that starts as a copy of the folder's tables."""
-    tables = read_tables(spark, folder)
     return partial(
         load_exports,
         folder=out or new_folder(spark, "store"),
-        rules=tables["muscle_rules"],
-        seed=tables,
+        rules=rule_table(spark, folder),
+        seed=read_tables(spark, folder),
         shards=fitting_shards(spark, folder),
     )
 

@@ -9,7 +9,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from liftlog.jobs.common import REPORTING_DATE, fitting_shards
+from liftlog.jobs.common import REPORTING_DATE, fitting_shards, rule_table
 from liftlog.sources.folders import read_tables
 from liftlog.sources.scratch import new_folder
 from liftlog.streaming.inbox import ExportInbox
@@ -26,7 +26,7 @@ def stream_export_inbox(spark: SparkSession, folder: str, out: str | None = None
     job = ExportInbox(
         spark,
         out or new_folder(spark, "store"),
-        rules=tables["muscle_rules"],
+        rules=rule_table(spark, folder),
         seed=tables,
         shards=fitting_shards(spark, folder),
     )

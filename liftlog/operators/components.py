@@ -10,25 +10,21 @@ from pyspark.sql import DataFrame
 
 from liftlog.functions import exprs
 from liftlog.operators.keyed import lookup_join
-from liftlog.sources.filesystem import FileSystem
-from liftlog.sources.scratch import new_folder, write_table
+from liftlog.sources.filesystem import unused_path
+from liftlog.sources.scratch import materialize, temporary_folder, write_table
 
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """(node, root) for every node that is connected to a lesser one; root is the least of them."""
-    spark = edges.sparkSession
     links = edges.where(f"{left} != {right}").selectExpr(
         f"greatest({left}, {right}) AS node", f"least({left}, {right}) AS root"
     )
-    previous = None
-    while True:
-        folder = new_folder(spark, "components")
-        links = write_table(links.distinct(), folder)
-        if previous:
-            FileSystem(spark).remove(previous)
-        if _are_stars(links):
-            return links
-        links, previous = _small_star(_large_star(links)), folder
+    with temporary_folder(edges.sparkSession, "components") as scratch:
+        while True:
+            links = write_table(links.distinct(), unused_path(scratch, "links"))
+            if _are_stars(links):
+                return materialize(links, "components")
+            links = _small_star(_large_star(links))
 
 
 def _least_roots(links: DataFrame) -> DataFrame:

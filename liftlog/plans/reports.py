@@ -18,8 +18,8 @@ from liftlog.plans.facts import EXERCISE, LOG
 from liftlog.plans.relative_strength import weekly_exercise_scores
 from liftlog.sources.tables import Tables
 
-_SET_TYPE_FILTERS = {"working": "is_working", "warm-up": "NOT is_working", "all": "true"}
-_SCORE_BASES = ("heaviest", "average")
+SET_TYPE_FILTERS = {"working": "is_working", "warm-up": "NOT is_working", "all": "true"}
+SCORE_BASES = ("heaviest", "average")
 
 
 @dataclass(frozen=True)
@@ -47,10 +47,10 @@ class Selection:
     basis: str = "heaviest"
 
     def __post_init__(self) -> None:
-        if self.set_type not in _SET_TYPE_FILTERS:
-            raise ValueError(f"set_type must be one of {', '.join(_SET_TYPE_FILTERS)}")
-        if self.basis not in _SCORE_BASES:
-            raise ValueError(f"basis must be one of {', '.join(_SCORE_BASES)}")
+        if self.set_type not in SET_TYPE_FILTERS:
+            raise ValueError(f"set_type must be one of {', '.join(SET_TYPE_FILTERS)}")
+        if self.basis not in SCORE_BASES:
+            raise ValueError(f"basis must be one of {', '.join(SCORE_BASES)}")
 
 
 def drill_down(
@@ -66,7 +66,7 @@ def drill_down(
 
 def filter_set_type(rows: DataFrame, set_type: str = "working") -> DataFrame:
     """Keep the 'working' sets, the 'warm-up' sets or 'all', by the column is_working."""
-    return rows.where(_SET_TYPE_FILTERS[set_type])
+    return rows.where(SET_TYPE_FILTERS[set_type])
 
 
 def time_range(rows: DataFrame, column: str, period: Period | None = None) -> DataFrame:

@@ -5,8 +5,8 @@ WITH selected AS (
     UNION ALL SELECT 3, * FROM v_sets WHERE canonical_name = 'Flat Bench' AND NOT is_working
 )
 SELECT selection, userid, date_trunc('week', workout_date)::DATE AS week, count(*) AS sets,
-       sum(reps)::BIGINT AS reps, sum(volume) AS volume, max(weight_lbs) AS heaviest_weight,
-       max(est_1rm) AS best_1rm
+       sum(reps)::BIGINT AS reps, sum(weight_lbs::DECIMAL(38, 6) * reps)::DOUBLE AS volume,
+       max(weight_lbs) AS heaviest_weight, max(est_1rm) AS best_1rm
 FROM selected
 WHERE workout_date BETWEEN DATE '2024-12-31' AND DATE '2025-12-31'
 GROUP BY ALL

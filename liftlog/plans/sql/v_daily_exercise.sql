@@ -5,7 +5,7 @@ WITH days AS (
     FROM v_sets GROUP BY ALL
 ), worked AS (
     SELECT userid, eid, workout_date, max(est_1rm) AS best, max(weight_lbs) AS heaviest,
-           sum(volume) AS lifted, count(*) AS n, sum(reps)::BIGINT AS n_reps
+           sum(volume)::DOUBLE AS lifted, count(*) AS n, sum(reps)::BIGINT AS n_reps
     FROM working_sets GROUP BY ALL
 )
 SELECT days.*, best AS best_1rm, heaviest AS heaviest_weight, lifted AS working_volume,

@@ -1,8 +1,9 @@
--- uses: v_daily_exercise
-SELECT userid, eid, canonical_name, muscle_group, movement,
-       sum(working_volume) AS lifetime_volume, sum(working_sets)::BIGINT AS total_sets,
-       sum(working_reps)::BIGINT AS total_reps, count(*) AS days_trained,
-       max(best_1rm) AS best_1rm, max(heaviest_weight) AS heaviest_weight
-FROM v_daily_exercise
-WHERE working_sets > 0
-GROUP BY ALL
+-- uses: working_sets enrich_exercises
+WITH totals AS (
+    SELECT userid, eid, sum(volume)::DOUBLE AS lifetime_volume, count(set_id) AS total_sets,
+           sum(reps)::BIGINT AS total_reps, len(list(DISTINCT workout_date)) AS days_trained,
+           max(est_1rm) AS best_1rm, max(weight_lbs) AS heaviest_weight
+    FROM working_sets GROUP BY ALL
+)
+SELECT userid, eid, canonical_name, muscle_group, movement, totals.* EXCLUDE (userid, eid)
+FROM totals JOIN enrich_exercises USING (userid, eid)

@@ -1,4 +1,4 @@
 -- uses: working_sets
-SELECT userid, week, coalesce(movement, 'other') AS movement, sum(volume) AS volume
+SELECT userid, week, coalesce(movement, 'other') AS movement, sum(volume)::DOUBLE AS volume
 FROM working_sets
 GROUP BY ALL

@@ -1,4 +1,4 @@
 -- uses: working_sets
-SELECT userid, week, coalesce(muscle_group, 'Other') AS muscle_group, sum(volume) AS volume
+SELECT userid, week, coalesce(muscle_group, 'Other') AS muscle_group, sum(volume)::DOUBLE AS volume
 FROM working_sets
 GROUP BY ALL

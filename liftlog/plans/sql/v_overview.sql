@@ -6,7 +6,7 @@ WITH everyone AS (
     SELECT userid, count(*) AS n_sessions, sum(workout_time_s) AS seconds
     FROM workout_sessions GROUP BY ALL
 ), lifted AS (
-    SELECT userid, count(*) AS n_sets, sum(reps)::BIGINT AS n_reps, sum(volume) AS pounds
+    SELECT userid, count(*) AS n_sets, sum(reps)::BIGINT AS n_reps, sum(volume)::DOUBLE AS pounds
     FROM working_sets GROUP BY ALL
 ), weighed AS (
     SELECT userid, first(weight_lbs ORDER BY mydate DESC NULLS FIRST, id DESC) AS latest

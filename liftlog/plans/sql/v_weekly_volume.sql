@@ -1,4 +1,4 @@
 -- uses: working_sets
-SELECT userid, week, sum(volume) AS volume, sum(reps)::BIGINT AS reps, count(*) AS sets
+SELECT userid, week, sum(volume)::DOUBLE AS volume, sum(reps)::BIGINT AS reps, count(*) AS sets
 FROM working_sets
 GROUP BY ALL

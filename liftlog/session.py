@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # A load compiles more classes than the default cache of 100 holds, and repeats them per batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Every query and every adaptive step describes its plan, and the long form is slow to render.
+    "spark.sql.ui.explainMode": "simple",
     # Recording a Python call site for every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -70,11 +70,13 @@ def section_records(files: DataFrame, layouts: Sequence[Layout] = ALL_LAYOUTS) -
     wanted = " OR ".join(["section IS NULL", *(layout.has_record for layout in layouts)])
     # Any section may name the owner, so files without an uploader keep them all until it is found.
     sections = _last_occurrences(_blocks(files).where(f"userid IS NULL OR {wanted}"))
-    places = f"transform({expected_headers(layouts)}, _name -> {_place('_name')})"
+    places = f"""if(header = expected,
+        sequence(0, size(header) - 1), transform(expected, _name -> {_place("_name")}))"""
     slots = SLOTS[: max(len(layout.fields) for layout in layouts)]
     return (
         _with_owner(sections.selectExpr("*", f"{HEADER} AS header"))
         .where(wanted)
+        .selectExpr("*", f"{expected_headers(layouts)} AS expected")
         .selectExpr(*FILE_COLUMNS, "section", "body", f"{places} AS places")
         .selectExpr("*", f"posexplode_outer({_RECORD_CELLS}) AS (position, cells)")
         .where("section IS NULL OR position IS NOT NULL")
@@ -125,17 +127,19 @@ def _last_occurrences(blocks: DataFrame) -> DataFrame:
 
 
 def _with_owner(sections: DataFrame) -> DataFrame:
-    owner_cells = f"transform({_RECORD_CELLS}, _cells -> get(_cells, {_place(repr(OWNER_HEADER))}))"
-    owners = f"array_compact(transform({owner_cells}, _owner -> {cells.integer('_owner')}))"
+    owner_cell = f"array(get({text.csv_cells('_record')}, {_place(repr(OWNER_HEADER))}))"
+    owner = f"transform({owner_cell}, _owner -> {cells.integer('_owner')})[0]"
+    # Once a record has named a user, the later ones are no longer split into cells.
+    named = f"reduce({RECORD_TEXTS}, bigint(NULL), (_found, _record) -> coalesce(_found, {owner}))"
     searched = f"userid IS NULL AND array_contains(header, '{OWNER_HEADER}')"
     earliest = "min_by(named, if(named IS NULL, NULL, block_no)) OVER (PARTITION BY file_id)"
     return (
-        sections.selectExpr("*", f"if({searched}, get({owners}, 0), NULL) AS named")
+        sections.selectExpr("*", f"if({searched}, {named}, NULL) AS named")
         .withColumn("userid", F.expr(f"coalesce(userid, {earliest})"))
         .drop("named")
     )
 
 
 def _place(name: str) -> str:
-    """The index of the last header cell with a name; null if there is none."""
-    return f"int(size(header) - nullif(array_position(reverse(header), {name}), 0))"
+    """The index of the last header cell with a name; -1, which holds no cell, if there is none."""
+    return f"int(size(header) - array_position(reverse(array({name}) || header), {name}))"

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -11,6 +13,10 @@ def join_path(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def unused_path(folder: str, prefix: str) -> str:
+    return join_path(folder, f"{prefix}-{uuid.uuid4().hex}")
+
+
 class FileSystem:
     """The session's Hadoop file systems, addressed by path or URI."""
 
@@ -53,7 +59,7 @@ class FileSystem:
 
     def create_text(self, path: str, content: str) -> None:
         """Make a new file that appears whole or not at all."""
-        hidden = join_path(path.rpartition("/")[0], f"_{uuid.uuid4().hex}")
+        hidden = unused_path(path.rpartition("/")[0], "_draft")
         system, located = self._resolve(hidden)
         stream = system.create(located, False)
         try:
@@ -70,6 +76,12 @@ class FileSystem:
         if not system.rename(self._path_class(source), located):
             raise OSError(f"could not rename {source} to {target}")
 
-    def remove(self, folder: str) -> None:
-        system, located = self._resolve(folder)
-        system.delete(located, True)
+    @contextmanager
+    def temporary_folder(self, parent: str, purpose: str) -> Iterator[str]:
+        """A new folder below `parent`, which is removed with its content when the block ends."""
+        folder = unused_path(parent, purpose)
+        try:
+            yield folder
+        finally:
+            system, located = self._resolve(folder)
+            system.delete(located, True)

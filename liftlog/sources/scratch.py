@@ -6,15 +6,13 @@ which Spark can decide whether it is small enough to broadcast.
 
 from __future__ import annotations
 
-import re
 import tempfile
-import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from liftlog.sources.filesystem import FileSystem, join_path
+from liftlog.sources.filesystem import FileSystem, unused_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -25,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="liftlog-"))
     return context.getCheckpointDir()
@@ -33,17 +31,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
-    return join_path(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+    return unused_path(shared_folder(spark), purpose)
 
 
-@contextmanager
-def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """A new folder for tables that nothing reads after the block, at whose end it is removed."""
-    folder = new_folder(spark, purpose)
-    try:
-        yield folder
-    finally:
-        FileSystem(spark).remove(folder)
+def temporary_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
+    """A new folder for tables that nothing reads after the `with` block, which removes it."""
+    return FileSystem(spark).temporary_folder(shared_folder(spark), purpose)
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

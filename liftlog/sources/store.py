@@ -15,13 +15,12 @@ from __future__ import annotations
 import bisect
 import json
 import math
-import uuid
 from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from liftlog.schemas import STORED_SCHEMAS
-from liftlog.sources.filesystem import FileSystem, join_path
+from liftlog.sources.filesystem import FileSystem, join_path, unused_path
 from liftlog.sources.tables import Tables, conform
 
 COMMITS = "commits"
@@ -123,7 +122,7 @@ class Store:
         return folder
 
     def _new_folder(self, name: str) -> str:
-        return f"data/{name}/{self.version + 1:09d}-{uuid.uuid4().hex}"
+        return unused_path(f"data/{name}", f"{self.version + 1:09d}")
 
     def _commit_path(self, version: int) -> str:
         return join_path(self.folder, COMMITS, f"{version:09d}.json")

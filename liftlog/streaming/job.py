@@ -18,12 +18,22 @@ from liftlog.sources.scratch import temporary_folder, write_table
 from liftlog.sources.store import Store
 from liftlog.sources.tables import conform
 
+# A backlog is worked off in batches of this size, so that a failure does not repeat all of it.
+MAX_BATCH_BYTES = 2**40
 
-def read_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
+
+def read_stream(
+    spark: SparkSession, folder: str, table: str, max_batch_bytes: int = MAX_BATCH_BYTES
+) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with a table's declared schema."""
-    reader = spark.readStream.schema(INPUT_SCHEMAS[table]).option("recursiveFileLookup", "true")
-    # Spark would otherwise skip a file that is a week older than the newest one it has seen.
-    return reader.option("maxFileAge", "36500d").parquet(folder)
+    return (
+        spark.readStream.schema(INPUT_SCHEMAS[table])
+        .option("recursiveFileLookup", "true")
+        .option("maxBytesPerTrigger", max_batch_bytes)
+        # Spark would otherwise skip a file that is a week older than the newest one it has seen.
+        .option("maxFileAge", "36500d")
+        .parquet(folder)
+    )
 
 
 class StreamingJob(ABC):

@@ -59,15 +59,16 @@ def test_a_missing_path_is_an_error(spark, drop_folder):
 
 
 def test_command_line_loads_queries_and_runs_jobs(spark, tmp_path, capsys, command_line):
-    export, store = tmp_path / "export.csv", tmp_path / "store"
+    export, store, weeks = (tmp_path / name for name in ("export.csv", "store", "weeks"))
     export.write_text(SMALL_EXPORT)
 
     assert command_line("load", store, export) == 0
     assert command_line("sql", "SELECT lifetime_volume FROM v_overview", store) == 0
-    assert command_line("run", "streak_history", store, "--output", tmp_path / "runs") == 0
+    filters = ("--today", "2024-12-31", "--since", "2024-12-01", "--muscle", "chest")
+    assert command_line("run", "report_deep_dive", store, *filters, "--output", weeks) == 0
 
     assert "6130.0" in capsys.readouterr().out
-    assert tuples_of(spark.read.parquet(str(tmp_path / "runs")), "n_weeks") == [(1,), (2,)]
+    assert tuples_of(spark.read.parquet(str(weeks)), "sets", "volume") == [(2, 930.0)]
 
 
 def test_command_line_fails_with_the_gate(tmp_path, capsys, command_line):

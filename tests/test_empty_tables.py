@@ -1,21 +1,20 @@
 """No job fails on a folder whose tables have no rows."""
 
-import pytest
+from functools import partial
 
+from liftlog.concurrency import run_together
 from liftlog.jobs.registry import JOBS
 from tests.support.awkward import write_tables
 
 
-@pytest.fixture(scope="module")
-def empty_folder(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("empty"))
+def test_only_the_catalog_has_rows(spark, tmp_path):
+    folder, results = write_tables(tmp_path), {}
 
+    def run(name: str) -> None:
+        results[name] = JOBS[name](spark, folder).collect()
 
-@pytest.mark.parametrize("name", sorted(JOBS.keys() - {"publish_view_catalog"}))
-def test_job_returns_no_rows(spark, empty_folder, name):
-    assert JOBS[name](spark, empty_folder).collect() == []
+    run_together(spark, (partial(run, name) for name in JOBS))
 
-
-def test_catalog_still_lists_every_name(spark, empty_folder):
-    listed = JOBS["publish_view_catalog"](spark, empty_folder).collect()
+    listed = results.pop("publish_view_catalog")
     assert [(row.row_count, row.user_count) for row in listed] == [(0, 0)] * 31
+    assert results == dict.fromkeys(JOBS.keys() - {"publish_view_catalog"}, [])
