@@ -54,7 +54,8 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
-    register_catalog(read_tables(spark, options.folder))
+    tables = read_tables(spark, options.folder)
+    register_catalog(tables if options.user is None else tables.of_user(options.user))
     _deliver(spark.sql(options.statement), options.output)
 
 
@@ -96,6 +97,7 @@ def _parser() -> argparse.ArgumentParser:
     sql = commands.add_parser("sql", help="query the tables and views")
     sql.set_defaults(command=_sql)
     sql.add_argument("statement")
+    sql.add_argument("--user", type=int, help="see only this user, and read only their shard")
 
     run = commands.add_parser("run", help="run a job")
     run.set_defaults(command=_run)

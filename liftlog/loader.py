@@ -15,13 +15,14 @@ from liftlog.concurrency import run_together
 from liftlog.functions import exprs
 from liftlog.operators.cleanse import derive_measures
 from liftlog.operators.keyed import prefer_source
+from liftlog.operators.numbering import first_free_id
 from liftlog.plans import labels, store_checks
 from liftlog.plans.catalog import register_catalog
 from liftlog.plans.default_rules import default_rules
 from liftlog.plans.export_checks import IS_ACCEPTED, quarantined
 from liftlog.plans.facts import EXERCISE
 from liftlog.plans.gate import GateError
-from liftlog.plans.merges import KEYED_BUILDERS, Batch, Merger, next_set_id
+from liftlog.plans.merges import KEYED_BUILDERS, Batch, Merger
 from liftlog.plans.rule_book import RuleBook
 from liftlog.schemas import LABELS, STORED_SCHEMAS
 from liftlog.sources.exports import distinct_files
@@ -173,9 +174,11 @@ def _write_tables(store: Store, shards: Collection[int], stored: Tables, merger:
 
     def write_sets() -> None:
         sets = stored["exercise_sets"]
-        first_id = store.state.get("next_set_id") or next_set_id(sets)
+        first_id = store.state.get("next_set_id") or first_free_id(sets, "set_id")
         store.replace("exercise_sets", merger.sets(sets, first_id), shards)
-        store.state["next_set_id"] = max(first_id, next_set_id(store.read("exercise_sets", shards)))
+        loaded = store.read("exercise_sets", shards).where("file_id IS NOT NULL")
+        (next_id,) = loaded.selectExpr(f"greatest(max(set_id) + 1, {first_id}L)").first()
+        store.state["next_set_id"] = next_id
 
     def write_exercises() -> None:
         store.replace("muscle_map", merger.muscle_map(stored["muscle_map"]), shards)

@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame
 from liftlog.functions import exprs
 from liftlog.operators.keyed import lookup_join, union_all
 
-# A block of 2**32 microseconds is about 72 minutes. Intervals are cut into a head, whole blocks
-# and a tail. A window then holds the distinct times of one block, or else one row per block.
-_BLOCK_BITS = 32
-_BLOCK = 2**_BLOCK_BITS
+# Time is divided into blocks of about 19 hours, and an interval into a head, whole blocks and a
+# tail. Each block is a scope for its heads and tails, in microseconds. One more scope holds the
+# whole blocks, by number. A window thus spans the times in one block, or one row per block.
+_BLOCK = 2**36
+_WHOLE_BLOCKS = "-1L"
 
 
 def covering_intervals(
@@ -35,26 +36,12 @@ def covering_intervals(
     Adds their number as n_covering, and the greatest value of the expression `rank` among them as
     best. Both ends count as inside. Null times cover nothing and are not covered.
     """
-    edges = _edges(intervals, by, start, end, rank)
-    levels = edges.groupBy(*by).agg(*exprs("bit_or(shiftleft(1L, _level)) AS _levels"))
-    used_levels = "filter(sequence(0, 62), _bit -> getbit(_levels, _bit) = 1)"
-    time = _ticks(at)
-    probes = (
-        lookup_join(points, levels, by, "left")
-        .selectExpr("*", f"explode_outer({used_levels}) AS _level")
-        .selectExpr("*", f"if(_level < {_BLOCK_BITS}, {time}, {_block_start(time)}) AS _time")
-    )
-
-    place = [*by, "_level", "_time"]
-    # Even halves lie before their centre and odd ones after it.
-    half = "shiftright(_time, _level)"
-    inward = f"""OVER (PARTITION BY {", ".join(by)}, _level, {half}
-        ORDER BY if({half} % 2 = 0, _time, -_time))"""
-    covers = (
-        union_all([edges, probes.selectExpr(*place).dropna().distinct()])
-        .selectExpr(*place, "_n", f"sum(_n) {inward} AS _covers", f"max(_rank) {inward} AS _best")
-        .where("_n IS NULL AND _covers > 0")
-    )
+    scope, time = [*by, "_scope"], _ticks(at)
+    place = [*scope, "_time"]
+    in_scopes = f"stack(2, {time} div {_BLOCK}, {time}, {_WHOLE_BLOCKS}, {time} div {_BLOCK})"
+    probes = points.selectExpr("*", f"{in_scopes} AS (_scope, _time)")
+    pieces = _pieces(intervals, by, start, end, rank)
+    covers = _covers(probes.selectExpr(*place).distinct(), pieces, scope)
     return (
         lookup_join(probes, covers, place, "left")
         .groupBy(*points.columns)
@@ -62,32 +49,48 @@ def covering_intervals(
     )
 
 
-def _edges(intervals: DataFrame, by: Sequence[str], start: str, end: str, rank: str) -> DataFrame:
-    """The outer edges of all halves, where a half of level n lies within 2**n microseconds."""
-    # Where the whole blocks begin and where they stop, both limited to the interval itself.
-    body = f"least({_block_start(f'_from + {_BLOCK - 1}')}, _to + 1)"
-    tail = f"greatest({_block_start('_to + 1')}, {body})"
-    pieces = f"stack(3, _from, {body} - 1, {body}, {tail} - 1, {tail}, _to) AS (_low, _high)"
+def _pieces(intervals: DataFrame, by: Sequence[str], start: str, end: str, rank: str) -> DataFrame:
+    """The head, whole blocks and tail of each interval, as far as it has them."""
+    pieces = f"""stack(3,
+        _first, _from, least(_to, (_first + 1) * {_BLOCK} - 1),
+        {_WHOLE_BLOCKS}, _first + 1, _last - 1,
+        _last, greatest(_last, _first + 1) * {_BLOCK}, _to) AS (_scope, _low, _high)"""
     return (
         intervals.where(f"{start} <= {end}")
         .selectExpr(*by, f"{rank} AS _rank", f"{_ticks(start)} AS _from", f"{_ticks(end)} AS _to")
+        .selectExpr("*", f"_from div {_BLOCK} AS _first", f"_to div {_BLOCK} AS _last")
         .selectExpr(*by, "_rank", pieces)
         .where("_low <= _high")
-        .selectExpr(
-            *by,
-            "_rank",
-            "length(bin(_low ^ _high)) - 1 AS _level",
-            "explode(array_distinct(array(_low, _high))) AS _time",
-        )
-        .groupBy(*by, "_level", "_time")
+    )
+
+
+def _covers(times: DataFrame, pieces: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Per time and level, how many pieces cover it and their best rank.
+
+    The halves of a piece of level n lie in two neighbouring stretches of 2**n ticks.
+    """
+    levelled = pieces.selectExpr("*", "length(bin(_low ^ _high)) - 1 AS _level")
+    edges = (
+        levelled.selectExpr("*", "explode(array_distinct(array(_low, _high))) AS _time")
+        .groupBy(*scope, "_level", "_time")
         .agg(*exprs("count(*) AS _n", "max(_rank) AS _rank"))
     )
+    levels = levelled.groupBy(*scope).agg(*exprs("bit_or(shiftleft(1L, _level)) AS _levels"))
+    used_levels = "filter(sequence(0, length(bin(_levels)) - 1), _bit -> getbit(_levels, _bit) = 1)"
+    probes = lookup_join(times, levels, scope).selectExpr("*", f"explode({used_levels}) AS _level")
+
+    # Even stretches lie before their centre and odd ones after it.
+    stretch = "shiftright(_time, _level)"
+    inward = f"""OVER (PARTITION BY {", ".join(scope)}, _level, {stretch}
+        ORDER BY if({stretch} % 2 = 0, _time, -_time))"""
+    return (
+        union_all([edges, probes])
+        .selectExpr("*", f"sum(_n) {inward} AS _covers", f"max(_rank) {inward} AS _best")
+        .where("_n IS NULL AND _covers > 0")
+        .selectExpr(*scope, "_time", "_covers", "_best")
+    )
 
 
 def _ticks(timestamp: str) -> str:
     """Microseconds, shifted so that times before 1970 are positive too."""
     return f"(unix_micros({timestamp}) + {2**62})"
-
-
-def _block_start(ticks: str) -> str:
-    return f"(({ticks}) & {-_BLOCK})"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
@@ -14,6 +15,7 @@ GROUP_LIMIT_SETTING = "spark.liftlog.maxRowsPerGroup"
 _DEFAULT_GROUP_LIMIT = "250000"
 
 _ID_LANES = 65_536
+_MIN_FREE_IDS = 2**40
 
 
 def running_totals(
@@ -66,6 +68,20 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name
     return running_totals(rows, keys, order, "1L").selectExpr(*rows.columns, f"so_far AS {name}")
 
 
+def first_free_id(rows: DataFrame, name: str) -> int:
+    """The start of the widest stretch of positive ids that are not in use: usually the highest + 1.
+
+    It is found from the lowest and highest id in each of 128 equal parts of the id space.
+    """
+    parts = rows.where(f"{name} > 0").groupBy(*exprs(f"shiftright({name}, 56) AS part"))
+    used = sorted(parts.agg(*exprs(f"min({name})", f"max({name})")).drop("part").collect())
+    spans = pairwise([(0, 0), *used, (2**63, 2**63)])
+    room, first = max((above[0] - below[1], below[1] + 1) for below, above in spans)
+    if room < _MIN_FREE_IDS:
+        raise ValueError(f"the values of {name} leave no room for new ones")
+    return first
+
+
 def assign_ids(rows: DataFrame, keys: Sequence[str], name: str, first_id: int) -> DataFrame:
     """Give rows with distinct `keys` distinct ids from `first_id` up, leaving some gaps.
 

@@ -78,12 +78,16 @@ def skipped_records(records: DataFrame) -> DataFrame:
             "row_no",
             "reason",
             f"if(reason = 'no_date', {LOGS.cell('mydate')}, {ID_SLOT}) AS cell",
-            f"map_from_arrays({headers}, slice(array({', '.join(SLOTS)}), 1, size({headers})))"
-            " AS record",
+            f"map_from_arrays({headers}, {_own_cells(headers)}) AS record",
         )
     )
 
 
+def _own_cells(fields: str) -> str:
+    """The array of a record's cells, given any array with one entry per field of its section."""
+    return f"slice(array({', '.join(SLOTS)}), 1, size({fields}))"
+
+
 def set_provenance(records: DataFrame) -> DataFrame:
     """Per file: its logs and their dates, where their sets came from, and the cross-check."""
     return (
@@ -184,9 +188,13 @@ def profile_cells(records: DataFrame) -> DataFrame:
     """
     kinds = exports.per_section(lambda layout: [field.kind.value for field in layout.fields])
     by_kind = " ".join(f"WHEN _kind = {kind.value} THEN {_letter(kind, '_cell')}" for kind in Kind)
-    letters = f"""array_join(zip_with(
-        {kinds}, array({", ".join(SLOTS)}),
-        (_kind, _cell) -> CASE WHEN _cell = '' THEN 'b' {by_kind} END), '')"""
+    # Most cells hold a modest positive integer, which suits every kind but the written dates.
+    is_modest = r"_cell RLIKE r'\A[1-9][0-9]{0,9}\z'"
+    is_date = f"_kind IN ({Kind.DATE.value}, {Kind.DATE_TIME.value})"
+    letter = f"""CASE WHEN {is_modest} AND NOT {is_date} THEN 'v'
+        WHEN _cell = '' THEN 'b' {by_kind} END"""
+    letters = f"""array_join(
+        zip_with({kinds}, {_own_cells(kinds)}, (_kind, _cell) -> {letter}), '')"""
     counts = (
         f"sum(if(substr(letters, place + 1, 1) = '{name[0]}', n, 0)) AS n_{name}"
         for name in ("blank", "placeholder", "junk", "valid")

@@ -124,6 +124,20 @@ def day_totals(tables: Tables) -> DataFrame:
     return roll_up(log_totals(tables), keys, also=["max(last_set_time) AS last_set_time"])
 
 
+@shared_plan
+def day_block_totals(tables: Tables) -> DataFrame:
+    """Working totals per user, eid and block of 64 days. The eid may be unknown.
+
+    `days` has one bit per training day. Such bits merge by `bit_or`, which gives exact counts of
+    distinct days at any grain without shuffling a row for every day.
+    """
+    return roll_up(
+        working_logs(tables),
+        [*EXERCISE, "shiftright(unix_date(workout_date), 6) AS day_block"],
+        also=["bit_or(shiftleft(1L, unix_date(workout_date) & 63)) AS days"],
+    )
+
+
 @shared_plan
 def lifetime_totals(tables: Tables) -> DataFrame:
     """Totals per user and eid that has a working set. The eid may be unknown."""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from liftlog.operators import merge
 from liftlog.operators.keyed import lookup_join, top_per_key, union_all
-from liftlog.operators.numbering import assign_ids, number_rows
+from liftlog.operators.numbering import assign_ids, first_free_id, number_rows
 from liftlog.plans import builders, labels
 from liftlog.plans.export_checks import IS_ACCEPTED, file_verdicts
 from liftlog.plans.facts import EXERCISE, LOG
@@ -137,11 +137,6 @@ class Merger:
         return merge.drop_superseded(rows, self._refreshes, _OWNER, ARRIVAL)
 
 
-def next_set_id(sets: DataFrame) -> int:
-    """The lowest id above those of all these sets."""
-    return sets.selectExpr("coalesce(max(set_id), 0) + 1").first()[0]
-
-
 def upserted_logs(stored: DataFrame, batch: Batch) -> DataFrame:
     """The logs after a batch of upserts, each marked 'inserted', 'overwritten' or 'kept'."""
     key = STORE_TABLES["exercise_logs"].key
@@ -163,7 +158,7 @@ def upserted_logs(stored: DataFrame, batch: Batch) -> DataFrame:
 def replaced_sets(stored: DataFrame, batch: Batch) -> DataFrame:
     """The sets after a batch of upserts, each with its set_id and its set_no within its log."""
     numbered = number_rows(stored, LOG, ["coalesce(set_index, 0)", "set_id"], "set_no")
-    incoming = _incoming_sets(batch.records_of(batch.accepted), next_set_id(stored))
+    incoming = _incoming_sets(batch.records_of(batch.accepted), first_free_id(stored, "set_id"))
     return merge.replace_children(numbered, batch.keep("sets", incoming), LOG, ARRIVAL).selectExpr(
         "set_id",
         *LOG,

@@ -135,9 +135,9 @@ def v_movement_volume(tables: Tables) -> DataFrame:
 
 def v_exercise_totals(tables: Tables) -> DataFrame:
     """Lifetime totals and all-time highs of each exercise."""
-    days = facts.day_totals(tables).where("sets > 0")
+    blocks = facts.day_block_totals(tables)
     return (
-        facts.roll_up(days, EXERCISE, also=["count(*) AS days_trained"])
+        facts.roll_up(blocks, EXERCISE, also=["sum(bit_count(days)) AS days_trained"])
         .join(facts.enrich_exercises(tables), EXERCISE)
         .selectExpr(
             *EXERCISE,
@@ -188,18 +188,13 @@ def v_overview(tables: Tables) -> DataFrame:
 def volume_drill_rollup(tables: Tables) -> DataFrame:
     """Lifetime totals per user (level 0), area (1), muscle (2) and exercise name (3) in one pass.
 
-    The columns below a row's level hold ''. Training days travel as bits, 64 days to a row, which
-    keeps their distinct count exact at every level without a row per day and level.
+    The columns below a row's level hold ''.
     """
     path = ["muscle_area", "muscle_group", "canonical_name"]
     levels = [["userid", "day_block", *path[:depth]] for depth in range(len(path) + 1)]
-    blocks = facts.roll_up(
-        facts.working_logs(tables),
-        [*EXERCISE, "shiftright(unix_date(workout_date), 6) AS day_block"],
-        also=["bit_or(shiftleft(1L, unix_date(workout_date) & 63)) AS days"],
-    )
     return (
-        blocks.join(facts.enrich_exercises(tables), EXERCISE)
+        facts.day_block_totals(tables)
+        .join(facts.enrich_exercises(tables), EXERCISE)
         .selectExpr("* EXCEPT (muscle_group)", f"{SHOWN_GROUP} AS muscle_group")
         .groupingSets(levels, *levels[-1])
         .agg(

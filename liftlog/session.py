@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Export text compresses well and is costly to parse, so small partitions still merit a task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A row of the inbox is a whole file, so the usual 4,096 rows at a time could take gigabytes.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # A load compiles more classes than the default cache of 100 holds, and repeats them per batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Every query and every adaptive step describes its plan, and the long form is slow to render.

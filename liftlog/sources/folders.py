@@ -20,11 +20,17 @@ def read_tables(spark: SparkSession, folder: str) -> Tables:
     In a store, the ten store tables are those of its latest commit. Any other table is expected
     at `<folder>/<name>.parquet`.
     """
-    store = Store(spark, folder) if FileSystem(spark).exists(join_path(folder, COMMITS)) else None
 
-    def open_table(name: str) -> DataFrame:
-        if store and name in STORE_TABLES:
-            return conform(store.read(name), INPUT_SCHEMAS[name])
+    def open_plain(name: str) -> DataFrame:
         return spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(folder, name))
 
-    return Tables(spark, open_table)
+    def as_declared(stored: Tables) -> Tables:
+        def open_table(name: str) -> DataFrame:
+            in_store = name in STORE_TABLES
+            return conform(stored[name], INPUT_SCHEMAS[name]) if in_store else open_plain(name)
+
+        return Tables(spark, open_table, lambda rows: as_declared(stored.for_users_in(rows)))
+
+    if FileSystem(spark).exists(join_path(folder, COMMITS)):
+        return as_declared(Store(spark, folder).tables())
+    return Tables(spark, open_plain)

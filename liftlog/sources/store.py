@@ -66,7 +66,7 @@ class Store:
     @property
     def shard_of_user(self) -> str:
         """The expression that gives a row's shard."""
-        return f"pmod(xxhash64(userid), {self.shards})"
+        return f"pmod(xxhash64(bigint(userid)), {self.shards})"
 
     def read(self, name: str, shards: Collection[int] | None = None) -> DataFrame:
         """A table with its declared schema, or only some shards of it."""
@@ -77,7 +77,13 @@ class Store:
         return self.spark.read.schema(self._schemas[name]).parquet(*paths)
 
     def tables(self, shards: Collection[int] | None = None) -> Tables:
-        return Tables(self.spark, lambda name: self.read(name, shards))
+        """All tables, or some shards of them. They can be narrowed to the shards of some users."""
+
+        def narrow(rows: DataFrame) -> Tables:
+            needed = rows.selectExpr(self.shard_of_user).distinct().collect()
+            return self.tables({shard for (shard,) in needed})
+
+        return Tables(self.spark, lambda name: self.read(name, shards), narrow)
 
     def replace(self, name: str, rows: DataFrame, shards: Collection[int]) -> None:
         """Make `rows`, which must all belong to these shards, their whole content."""

@@ -7,17 +7,27 @@ from functools import wraps
 from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from liftlog.sources.scratch import materialize
 
 
 class Tables:
-    """DataFrames by table name. Each is opened on first use, so a job lists only what it reads."""
+    """DataFrames by table name. Each is opened on first use, so a job lists only what it reads.
 
-    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]) -> None:
+    A source that can skip the files of other users supplies `narrow`, for `for_users_in`.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        open_table: Callable[[str], DataFrame],
+        narrow: Callable[[DataFrame], Tables] | None = None,
+    ) -> None:
         self.spark = spark
         self._open_table = open_table
+        self._narrow = narrow
         self._plans: dict[object, DataFrame] = {}
         self._building = RLock()
 
@@ -35,6 +45,15 @@ class Tables:
         """These tables, with some of them swapped for other rows."""
         return Tables(self.spark, lambda name: frames[name] if name in frames else self[name])
 
+    def for_users_in(self, rows: DataFrame) -> Tables:
+        """Tables that hold all data of the users in these rows, and perhaps that of others."""
+        return self._narrow(rows) if self._narrow else self
+
+    def of_user(self, userid: int) -> Tables:
+        """The data of one user alone."""
+        nearby = self.for_users_in(self.spark.range(1).select(F.lit(userid).alias("userid")))
+        return Tables(self.spark, lambda name: nearby[name].where(F.col("userid") == userid))
+
     def materializing(self, *shared: Callable[[Tables], DataFrame]) -> Tables:
         """These tables, with some `shared_plan` results computed now for all who build on them."""
         pinned = self.replacing()

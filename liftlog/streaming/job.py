@@ -102,6 +102,9 @@ class Results:
 
     def accumulate(self, name: str, partials: DataFrame, merges: Sequence[str]) -> None:
         """Combine a batch's rows, one per key, with the current ones by the aggregates `merges`."""
+        if not self._store.version:
+            self.write(name, partials)
+            return
         spec = self._specs[name]
         with temporary_folder(self._store.spark, "partials") as scratch:
             partials = write_table(conform(partials, spec.columns), scratch)

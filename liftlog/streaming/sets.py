@@ -2,6 +2,7 @@
 
 Each batch is totalled by the same plans as the batch views, and then added to the totals so far.
 Doing the joins per batch, and not in a stateful plan, keeps adaptive execution available for them.
+If the tables are those of a store, a batch reads only the shards of its own users.
 """
 
 from __future__ import annotations
@@ -39,7 +40,8 @@ class WeeklyVolume(_WorkingSetJob):
     }
 
     def update(self, batch: DataFrame, results: Results) -> None:
-        totals = weekly_totals_by(self.tables.replacing(exercise_sets=batch), "muscle_area")
+        tables = self.tables.for_users_in(batch).replacing(exercise_sets=batch)
+        totals = weekly_totals_by(tables, "muscle_area")
         sums = [f"sum({measure}) AS {measure}" for measure in ("sets", "reps", "volume")]
         results.accumulate("totals", totals, sums)
 
@@ -60,6 +62,7 @@ class PersonalRecords(_WorkingSetJob):
     }
 
     def update(self, batch: DataFrame, results: Results) -> None:
+        tables = self.tables.for_users_in(batch)
         best_of_log = f"min(struct(-{EFFORT} AS negated_effort, set_id, weight_lbs, reps)) AS top"
         best_of_exercise = """min(struct(
             top.negated_effort, workout_date, top.set_id, top.weight_lbs, top.reps)) AS best"""
@@ -67,10 +70,10 @@ class PersonalRecords(_WorkingSetJob):
             batch.where("weight_lbs IS NOT NULL AND reps IS NOT NULL")
             .groupBy(*LOG)
             .agg(*exprs("count(*) AS n_sets", best_of_log))
-            .join(facts.logs(self.tables), LOG)
+            .join(facts.logs(tables), LOG)
             .groupBy(*EXERCISE)
             .agg(*exprs("sum(n_sets) AS n_sets", best_of_exercise))
-            .join(facts.exercises(self.tables), EXERCISE, "semi")
+            .join(facts.exercises(tables), EXERCISE, "semi")
         )
         results.accumulate("records", bests, ["sum(n_sets) AS n_sets", "min(best) AS best"])
 

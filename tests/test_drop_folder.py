@@ -63,7 +63,7 @@ def test_command_line_loads_queries_and_runs_jobs(spark, tmp_path, capsys, comma
     export.write_text(SMALL_EXPORT)
 
     assert command_line("load", store, export) == 0
-    assert command_line("sql", "SELECT lifetime_volume FROM v_overview", store) == 0
+    assert command_line("sql", "SELECT lifetime_volume FROM v_overview", store, "--user", 7) == 0
     filters = ("--today", "2024-12-31", "--since", "2024-12-01", "--muscle", "chest")
     assert command_line("run", "report_deep_dive", store, *filters, "--output", weeks) == 0
 

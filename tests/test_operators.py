@@ -21,7 +21,7 @@ from liftlog.operators.intervals import covering_intervals
 from liftlog.operators.kmeans import refine_clusters
 from liftlog.operators.median import summarize_values
 from liftlog.operators.nearest import nearest_join
-from liftlog.operators.numbering import GROUP_LIMIT_SETTING, assign_ids, number_rows
+from liftlog.operators.numbering import GROUP_LIMIT_SETTING, assign_ids, first_free_id, number_rows
 from liftlog.operators.runs import consecutive_runs
 from tests.support.compare import tuples_of
 
@@ -156,6 +156,13 @@ def test_ids_are_unique_and_independent_of_partitioning(spark):
     assert len(ids) == 100_000 and min(ids) >= 2**40
 
 
+@pytest.mark.parametrize(
+    ("used", "first"), [([], 1), ([-5, 3, 9], 10), ([7, 2**63 - 1], 8), ([2**63 - 9], 1)]
+)
+def test_new_ids_start_where_there_is_most_room(spark, used, first):
+    assert first_free_id(spark.createDataFrame([(n,) for n in used], "id bigint"), "id") == first
+
+
 def test_components_of_a_long_chain_a_hub_and_a_loop(spark, draw):
     chain = draw.sample(range(100), 100)
     edges = [*pairwise(chain), *((500, n) for n in range(200, 260)), (300, 300), (201, 500)]
