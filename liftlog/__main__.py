@@ -1,4 +1,4 @@
-"""The command line: load exports into a store, query the store, or run one of the jobs."""
+"""Check and load exports, correct the muscle map, query the store, or run one of the jobs."""
 
 from __future__ import annotations
 
@@ -7,20 +7,23 @@ import datetime as dt
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from liftlog.functions.dates import utc_today
+from liftlog.jobs.common import validate_files
 from liftlog.jobs.registry import JOBS
-from liftlog.loader import Mode, load_exports, require_ok
+from liftlog.loader import Mode, load_exports, relabel_store, require_ok
 from liftlog.plans.catalog import register_catalog
+from liftlog.plans.default_rules import default_rules
 from liftlog.plans.gate import GateError
 from liftlog.plans.reports import SCORE_BASES, SET_TYPE_FILTERS, Period, Selection
 from liftlog.schemas import INPUT_SCHEMAS
 from liftlog.session import build_session
 from liftlog.sources.drop_folder import as_deliveries, read_exports
 from liftlog.sources.folders import read_tables
+from liftlog.sources.store import Store
 
 logger = logging.getLogger("liftlog")
 
@@ -38,28 +41,47 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _load(spark: SparkSession, options: argparse.Namespace) -> None:
-    rule_reader = spark.read.schema(INPUT_SCHEMAS["muscle_rules"])
+def check(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Report on export files without loading them."""
+    files = as_deliveries(read_exports(spark, *options.exports), options.user)
+    report = files.select("file_id", "file_name").join(validate_files(files), "file_id")
+    _deliver(report.drop("file_id"), options.output)
+    if not report.where("NOT ok").isEmpty():
+        raise GateError("some files fail the quality gate")
+
+
+def load(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Apply export files to a store, which the first load creates."""
     result = load_exports(
         as_deliveries(read_exports(spark, *options.exports), options.user),
         options.store,
         Mode.UPSERT if options.upsert else Mode.FULL_REFRESH,
-        rules=rule_reader.parquet(options.rules) if options.rules else None,
+        rules=_rules(spark, options.rules),
         shards=options.shards,
         before_commit=require_ok if options.strict else None,
     )
+    if result.rejected_files:
+        result.rejections.selectExpr("file_name", "inline(faults)").show(truncate=False)
     if result.failed_users:
         result.failures.select("userid", "problems").show(truncate=False)
     require_ok(result)
 
 
-def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
+def relabel(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Apply hand edits and the labelling rules to a store's muscle map."""
+    edits = _read_curated(spark, options.edits, "muscle_map") if options.edits else None
+    relabel_store(Store(spark, options.store), _rules(spark, options.rules), edits)
+
+
+def sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Query the tables and views."""
     tables = read_tables(spark, options.folder)
     register_catalog(tables if options.user is None else tables.of_user(options.user))
     _deliver(spark.sql(options.statement), options.output)
 
 
-def _run(spark: SparkSession, options: argparse.Namespace) -> None:
+def run(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a job, with those of the options that it takes."""
     job = JOBS[options.job]
     picks = (options.area, options.muscle, options.exercise, options.set_type, options.basis)
     offered = {
@@ -73,6 +95,18 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     _deliver(rows, options.output)
 
 
+def _rules(spark: SparkSession, path: str | None) -> DataFrame:
+    return _read_curated(spark, path, "muscle_rules") if path else default_rules(spark)
+
+
+def _read_curated(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """A hand-kept table: Parquet, or CSV with the declared header. Any slip in it is an error."""
+    reader = spark.read.schema(INPUT_SCHEMAS[table])
+    if path.endswith(".csv"):
+        return reader.csv(path, header=True, enforceSchema=False, mode="FAILFAST", escape='"')
+    return reader.parquet(path)
+
+
 def _deliver(rows: DataFrame, output: str | None) -> None:
     if output:
         rows.write.parquet(output)
@@ -82,38 +116,38 @@ def _deliver(rows: DataFrame, output: str | None) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="liftlog", description=__doc__)
-    commands = parser.add_subparsers(required=True)
-
-    load = commands.add_parser("load", help="apply export files to a store")
-    load.set_defaults(command=_load)
-    load.add_argument("store", help="the store's folder, created on the first load")
-    load.add_argument("exports", nargs="+", help="export files, or folders of them")
-    load.add_argument("--upsert", action="store_true", help="merge instead of replacing")
-    load.add_argument("--user", type=int, help="the owner; by default each file names its own")
-    load.add_argument("--rules", help="a Parquet table of labelling rules")
-    load.add_argument("--shards", type=int, default=1, help="for a new store; about one per GiB")
-    load.add_argument("--strict", action="store_true", help="commit nothing unless all checks pass")
-
-    sql = commands.add_parser("sql", help="query the tables and views")
-    sql.set_defaults(command=_sql)
-    sql.add_argument("statement")
-    sql.add_argument("--user", type=int, help="see only this user, and read only their shard")
-
-    run = commands.add_parser("run", help="run a job")
-    run.set_defaults(command=_run)
-    run.add_argument("job", choices=JOBS, metavar="job", help=", ".join(JOBS))
-    run.add_argument("--strict", action="store_true", help="fail if a validation report does")
-    report = run.add_argument_group("for the reports that take them")
-    report.add_argument("--today", type=dt.date.fromisoformat, default=utc_today())
-    report.add_argument("--since", type=dt.date.fromisoformat, help="by default a year ago")
-    for level in ("--area", "--muscle", "--exercise"):
-        report.add_argument(level)
-    report.add_argument("--set-type", choices=SET_TYPE_FILTERS, default=Selection.set_type)
-    report.add_argument("--basis", choices=SCORE_BASES, default=Selection.basis)
-
-    for reader in (sql, run):
-        reader.add_argument("folder", help="a store, or a folder of Parquet tables")
-        reader.add_argument("--output", help="write all rows here instead of showing the first few")
+    subparsers = parser.add_subparsers(required=True)
+    parsers = {}
+    for command in (check, load, relabel, sql, run):
+        parsers[command] = subparsers.add_parser(command.__name__, help=command.__doc__)
+        parsers[command].set_defaults(command=command)
+
+    def add(name: str, commands: Sequence[Callable], meaning: str, **details) -> None:
+        for command in commands:
+            parsers[command].add_argument(name, help=meaning, **details)
+
+    day = dt.date.fromisoformat
+    add("store", [load, relabel], "the store's folder")
+    add("exports", [check, load], "export files, or folders of them", nargs="+")
+    add("statement", [sql], "a Spark SQL query")
+    add("job", [run], ", ".join(JOBS), choices=JOBS, metavar="job")
+    add("folder", [sql, run], "a store, or a folder of Parquet tables")
+    add("--user", [check, load], "the owner; by default each file names its own", type=int)
+    add("--user", [sql], "see only this user, and read only their shard", type=int)
+    add("--upsert", [load], "merge instead of replacing", action="store_true")
+    add("--shards", [load], "for a new store; about one per GiB", type=int, default=1)
+    add("--strict", [load], "commit nothing unless all checks pass", action="store_true")
+    add("--strict", [run], "fail if a validation report does", action="store_true")
+    add("--rules", [load, relabel], "labelling rules to use instead of the built-in ones")
+    add("--edits", [relabel], "rows of the muscle map that replace the stored ones")
+    add("--today", [run], "the last day of a report", type=day, default=utc_today())
+    add("--since", [run], "its first day; by default a year earlier", type=day)
+    add("--area", [run], "a training area, such as Legs")
+    add("--muscle", [run], "a muscle group, which wins over the area")
+    add("--exercise", [run], "an exercise name, which wins over both")
+    add("--set-type", [run], "the sets that count", choices=SET_TYPE_FILTERS, default="working")
+    add("--basis", [run], "the set that is scored", choices=SCORE_BASES, default="heaviest")
+    add("--output", [check, sql, run], "write all rows here instead of showing the first few")
     return parser
 
 

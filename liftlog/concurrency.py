@@ -11,12 +11,11 @@ from pyspark.sql import SparkSession
 _THREADS = 10
 
 
-def run_together(spark: SparkSession, steps: Iterable[Callable[[], object]]) -> None:
-    """Run steps at once, so that small ones do not leave the cluster idle.
+def run_together(spark: SparkSession, steps: Iterable[Callable[[], object]]) -> list:
+    """Run steps at once, so that small ones do not leave the cluster idle, and list the results.
 
     They belong to the caller's job group. If one fails, the others finish before it is raised.
     """
     with ThreadPoolExecutor(_THREADS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-    for step in running:
-        step.result()
+    return [step.result() for step in running]

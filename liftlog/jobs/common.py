@@ -7,6 +7,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from liftlog.plans import export_checks
 from liftlog.plans.default_rules import default_rules
 from liftlog.plans.gate import GateError
 from liftlog.schemas import STORE_TABLES
@@ -14,7 +15,7 @@ from liftlog.sources.exports import distinct_files, section_records
 from liftlog.sources.filesystem import FileSystem, join_path
 from liftlog.sources.folders import read_tables, table_path
 from liftlog.sources.layouts import ALL_LAYOUTS, Layout
-from liftlog.sources.scratch import new_folder, write_table
+from liftlog.sources.scratch import new_folder, temporary_folder, write_table
 from liftlog.sources.store import shard_count
 
 logger = logging.getLogger(__name__)
@@ -67,3 +68,11 @@ def publish_report(report: DataFrame, name: str, out: str | None, strict: bool)
             raise GateError(summary)
         logger.warning("%s", summary)
     return written.drop("problems")
+
+
+def validate_files(files: DataFrame, out: str | None = None, strict: bool = False) -> DataFrame:
+    """Parse export files once, and publish their validation report."""
+    with temporary_folder(files.sparkSession, "records") as scratch:
+        records = write_table(section_records(files), scratch, ["section"])
+        report = export_checks.validation_report(records.repartition("file_id"))
+        return publish_report(report, "export_validation_report", out, strict)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from liftlog.functions.text import line_count
-from liftlog.jobs.common import inbox_files, inbox_records, publish_report, write_output
+from liftlog.jobs.common import inbox_files, inbox_records, validate_files, write_output
 from liftlog.operators import cleanse
 from liftlog.plans import builders, export_checks, names
 from liftlog.sources import exports
@@ -24,7 +24,6 @@ from liftlog.sources.layouts import (
     SET_ROWS,
     SETTINGS,
 )
-from liftlog.sources.scratch import temporary_folder, write_table
 
 
 def split_export_sections(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,10 +88,7 @@ def export_validation_report(
     spark: SparkSession, folder: str, out: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Write each file's validation report, and signal the files that fail the gate."""
-    with temporary_folder(spark, "records") as scratch:
-        records = write_table(inbox_records(spark, folder), scratch, ["section"])
-        report = export_checks.validation_report(records.repartition("file_id"))
-        return publish_report(report, "export_validation_report", out, strict)
+    return validate_files(inbox_files(spark, folder), out, strict)
 
 
 def build_settings(spark: SparkSession, folder: str) -> DataFrame:

@@ -43,12 +43,17 @@ class Mode(Enum):
 
 @dataclass(frozen=True)
 class LoadResult:
-    """What a load did. `failures` holds the report rows of its owners who fail the quality gate."""
+    """What a load did.
+
+    `rejections` holds the files that it put into quarantine, and `failures` the report rows of
+    those of its files' owners who fail the quality gate.
+    """
 
     store: Store
     applied_files: int
     rejected_files: int
     failed_users: int
+    rejections: DataFrame
     failures: DataFrame
 
     @property
@@ -115,22 +120,26 @@ def apply_exports(
     with temporary_folder(spark, "load") as scratch:
         batch = Batch.stage(unseen, scratch)
         applied, rejected, shards = _tally(batch, store)
+        no_files = store.read("quarantine", shards=())
         if not (shards or rejected):
-            return LoadResult(store, 0, 0, 0, store.read("validation_report", shards))
+            return LoadResult(store, 0, 0, 0, no_files, store.read("validation_report", shards=()))
+
+        def write_verdicts() -> DataFrame:
+            store.append("ledger", batch.verdicts)
+            set_aside = quarantined(files, batch.verdicts)
+            return store.append("quarantine", set_aside) if rejected else no_files
 
-        writes = [partial(store.append, "ledger", batch.verdicts)]
-        if rejected:
-            writes.append(partial(store.append, "quarantine", quarantined(files, batch.verdicts)))
-        if shards:
+        def write_data() -> None:
             stored = _as_stored(seed) if seed and not store.version else store.tables(shards)
             merger = Merger(batch, ledger, default_rules(spark) if rules is None else rules)
-            writes.append(partial(_write_tables, store, shards, stored, merger))
-        run_together(spark, writes)
+            _write_tables(store, shards, stored, merger)
 
+        writes = [write_verdicts, write_data] if shards else [write_verdicts]
+        rejections = run_together(spark, writes)[0]
         report = store.read("validation_report", shards)
         failures = materialize(store_checks.gate_failures(report, batch.owners), "failures")
 
-    result = LoadResult(store, applied, rejected, failures.count(), failures)
+    result = LoadResult(store, applied, rejected, failures.count(), rejections, failures)
     if before_commit:
         before_commit(result)
     store.commit()
@@ -144,8 +153,13 @@ def relabel_store(store: Store, rules: DataFrame, edits: DataFrame | None = None
     `edits` are hand-made rows of the muscle map, at most one per userid and eid. They replace the
     stored rows and survive all later loads.
     """
+    if not store.version:
+        raise FileNotFoundError(f"there is no store in {store.folder}")
     every_shard, tables = range(store.shards), store.tables()
     if edits is not None:
+        keys = edits.groupBy(*EXERCISE).count()
+        if not keys.where("count > 1 OR userid IS NULL OR eid IS NULL").isEmpty():
+            raise ValueError("every edit needs a userid and eid of its own")
         edited = prefer_source(edits, tables["muscle_map"], EXERCISE)
         tables = tables.replacing(muscle_map=edited)
     store.replace("muscle_map", labels.muscle_map(tables, RuleBook(rules)), every_shard)

@@ -6,8 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-# A block of 2**30 microseconds is about 18 minutes.
-_BLOCK_BITS = 30
+# A block of 2**36 microseconds is about 19 hours.
+_BLOCK_BITS = 36
 
 
 def time_gaps(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:

@@ -44,7 +44,8 @@ VIEWS: dict[str, Callable[[Tables], DataFrame]] = {
 def register_catalog(tables: Tables, today: dt.date | None = None) -> None:
     """Define the ten tables and 21 views as temporary views, replacing earlier definitions.
 
-    The views hold no data. Without `today`, the current streak follows the clock.
+    The views hold no data and are computed from the tables at each query. After another process
+    has loaded the store, register it again. Without `today`, the current streak follows the clock.
     """
     views = {**VIEWS, "v_current_streak": partial(consistency.v_current_streak, today=today)}
     for name in STORE_TABLES:

@@ -8,6 +8,7 @@ and readers follow the latest commit, so they never see what an interrupted writ
 
 Per-user tables are divided into shards by a hash of userid, so that a change to some users
 rewrites only their shards. One writer at a time is assumed; a second one fails when it commits.
+Earlier data may be removed, as `unused_folders` lists it, but all commit files must stay.
 """
 
 from __future__ import annotations
@@ -122,6 +123,23 @@ class Store:
         self._files.create_text(self._commit_path(self.version + 1), content)
         self.version += 1
 
+    def unused_folders(self) -> list[str]:
+        """What earlier versions and interrupted writers left behind, for a retention policy.
+
+        Such a folder may be removed once no job is writing and none reads an earlier version.
+        """
+        unused = []
+        for name, parts in self._parts.items():
+            live = set(parts.values())
+            partly_live = {part.rpartition("/")[0] for part in live}
+            for write in self._listed(f"data/{name}") - live:
+                unused += self._listed(write) - live if write in partly_live else [write]
+        return sorted(join_path(self.folder, folder) for folder in unused)
+
+    def _listed(self, folder: str) -> set[str]:
+        names = self._files.names(join_path(self.folder, folder))
+        return {join_path(folder, name) for name in names}
+
     def _write_part(self, name: str, rows: DataFrame) -> str:
         folder = self._new_folder(name)
         conform(rows, self._schemas[name]).write.parquet(join_path(self.folder, folder))

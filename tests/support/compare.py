@@ -40,14 +40,15 @@ def duckdb_rows(folder: str, statement: str) -> list[dict]:
         return rows_of(database.sql(statement).to_arrow_table())
 
 
-def assert_same_rows(result: DataFrame, expected: Iterable[dict]) -> None:
+def assert_same_rows(result: DataFrame | pa.Table, expected: Iterable[dict]) -> None:
     """The same columns and the same rows in any order, with doubles equal to nine digits."""
-    expected = list(expected)
+    columns, expected = result.schema.names, list(expected)
     assert expected, "the comparison would be vacuous"
-    assert set(result.columns) == set(expected[0])
-    columns = result.columns
-    wanted = sorted((tuple(row[name] for name in columns) for row in expected), key=_sort_key)
-    found = tuples_of(result)
+    assert set(columns) == set(expected[0])
+    found, wanted = (
+        sorted((tuple(row[name] for name in columns) for row in rows), key=_sort_key)
+        for rows in (rows_of(result), expected)
+    )
     for found_row, wanted_row in zip(found, wanted):
         assert all(map(_equal, found_row, wanted_row)), f"{columns}\n{found_row}\n{wanted_row}"
     assert len(found) == len(wanted)

@@ -58,20 +58,27 @@ def test_a_missing_path_is_an_error(spark, drop_folder):
         read_exports(spark, drop_folder, f"{drop_folder}/missing.csv")
 
 
-def test_command_line_loads_queries_and_runs_jobs(spark, tmp_path, capsys, command_line):
-    export, store, weeks = (tmp_path / name for name in ("export.csv", "store", "weeks"))
+def test_command_line_from_check_to_report(spark, tmp_path, capsys, command_line):
+    export, edits = tmp_path / "export.csv", tmp_path / "edits.csv"
+    store, weeks = tmp_path / "store", tmp_path / "weeks"
     export.write_text(SMALL_EXPORT)
+    edits.write_text("eid,userid,muscle_group,movement,is_compound\n5001,7,triceps,push,true\n")
+    filters = ("--today", "2024-12-31", "--since", "2024-12-01", "--muscle", "triceps")
 
+    assert command_line("check", export) == 0
     assert command_line("load", store, export) == 0
+    assert command_line("relabel", store, "--edits", edits) == 0
     assert command_line("sql", "SELECT lifetime_volume FROM v_overview", store, "--user", 7) == 0
-    filters = ("--today", "2024-12-31", "--since", "2024-12-01", "--muscle", "chest")
     assert command_line("run", "report_deep_dive", store, *filters, "--output", weeks) == 0
 
     assert "6130.0" in capsys.readouterr().out
     assert tuples_of(spark.read.parquet(str(weeks)), "sets", "volume") == [(2, 930.0)]
 
 
-def test_command_line_fails_with_the_gate(tmp_path, capsys, command_line):
-    (tmp_path / "empty.csv").touch()
-    assert command_line("load", tmp_path / "store", tmp_path / "empty.csv", "--user", 7) == 1
-    assert "no sessions" in capsys.readouterr().out
+def test_command_line_names_rejected_files_and_failed_users(tmp_path, capsys, command_line):
+    exports = (tmp_path / "empty.csv", tmp_path / "twice.csv")
+    exports[0].touch()
+    exports[1].write_text("### NOTES #\n_id\n1\n1")
+    assert command_line("load", tmp_path / "store", *exports, "--user", 7) == 1
+    printed = capsys.readouterr().out
+    assert "twice.csv|repeated_key|NOTES" in printed and "no sessions" in printed
