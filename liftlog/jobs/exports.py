@@ -13,6 +13,7 @@ from liftlog.jobs.common import inbox_files, inbox_records, validate_files, writ
 from liftlog.operators import cleanse
 from liftlog.plans import builders, export_checks, names
 from liftlog.sources import exports
+from liftlog.sources.folders import read_tables
 from liftlog.sources.layouts import (
     CUSTOM,
     KEYED_LAYOUTS,
@@ -24,6 +25,7 @@ from liftlog.sources.layouts import (
     SET_ROWS,
     SETTINGS,
 )
+from liftlog.sources.scratch import materialize
 
 
 def split_export_sections(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,8 +81,9 @@ def skipped_export_rows(spark: SparkSession, folder: str, out: str | None = None
 def rejected_export_files(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Quarantine the files that would break a key of the store, and list their faults."""
     verdicts = export_checks.file_verdicts(inbox_records(spark, folder, *KEYED_LAYOUTS))
-    rejected = export_checks.quarantined(inbox_files(spark, folder), verdicts)
-    quarantine = write_output(rejected, "quarantine", out)
+    rejected = materialize(export_checks.rejected_files(verdicts), "rejected")
+    files = export_checks.quarantined(read_tables(spark, folder)["export_files"], rejected)
+    quarantine = write_output(files, "quarantine", out)
     return quarantine.selectExpr("file_id", "inline(faults)")
 
 

@@ -19,7 +19,7 @@ from liftlog.operators.numbering import first_free_id
 from liftlog.plans import labels, store_checks
 from liftlog.plans.catalog import register_catalog
 from liftlog.plans.default_rules import default_rules
-from liftlog.plans.export_checks import IS_ACCEPTED, quarantined
+from liftlog.plans.export_checks import IS_ACCEPTED, quarantined, rejected_files
 from liftlog.plans.facts import EXERCISE
 from liftlog.plans.gate import GateError
 from liftlog.plans.merges import KEYED_BUILDERS, Batch, Merger
@@ -112,8 +112,8 @@ def apply_exports(
     before_commit: Callable[[LoadResult], None] | None = None,
 ) -> LoadResult:
     """Apply the files that a store has not seen yet in a single commit, as in `load_exports`."""
-    spark, files, ledger = store.spark, distinct_files(deliveries), store.read("ledger")
-    unseen = files.join(ledger, "file_id", "anti")
+    spark, ledger = store.spark, store.read("ledger")
+    unseen = distinct_files(deliveries).join(ledger, "file_id", "anti")
     if mode is not Mode.PER_FILE:
         unseen = unseen.withColumn("load_mode", F.lit(mode.value))
 
@@ -126,8 +126,10 @@ def apply_exports(
 
         def write_verdicts() -> DataFrame:
             store.append("ledger", batch.verdicts)
-            set_aside = quarantined(files, batch.verdicts)
-            return store.append("quarantine", set_aside) if rejected else no_files
+            if not rejected:
+                return no_files
+            faults = batch.keep("rejected", rejected_files(batch.verdicts))
+            return store.append("quarantine", quarantined(deliveries, faults))
 
         def write_data() -> None:
             stored = _as_stored(seed) if seed and not store.version else store.tables(shards)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from liftlog.functions import cells, exprs, lifting
 from liftlog.operators.cleanse import normalize_enum
+from liftlog.operators.keyed import lookup_join
 from liftlog.plans import builders, gate
 from liftlog.plans.builders import IS_LOG, IS_SET_ROW, IS_UNDATED_LOG, RECORD_ID
 from liftlog.sources import exports, layouts
@@ -54,9 +55,17 @@ def _fault(reason: str, count: str) -> str:
     return f"struct('{reason}' AS reason, coalesce(section, '') AS section, {count} AS bad_records)"
 
 
-def quarantined(files: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The rejected files as they were delivered, with their faults."""
-    return files.join(verdicts.where(f"NOT {IS_ACCEPTED}").select("file_id", "faults"), "file_id")
+def rejected_files(verdicts: DataFrame) -> DataFrame:
+    """The file_id and faults of each file that is not accepted."""
+    return verdicts.where(f"NOT {IS_ACCEPTED}").select("file_id", "faults")
+
+
+def quarantined(deliveries: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The `rejected_files` as they were delivered, each once and with its faults.
+
+    Given a small written table of them, Spark picks them out without shuffling the other files.
+    """
+    return exports.distinct_files(lookup_join(deliveries, rejected, ["file_id"]))
 
 
 def skipped_records(records: DataFrame) -> DataFrame:

@@ -86,7 +86,10 @@ def test_nearest_join(spark, draw):
     joined = nearest_join(
         spark.createDataFrame(left, "k int, wanted date, n int"),
         spark.createDataFrame(right, "k bigint, offered date, id int"),
-        *(["k"], "wanted", "offered", ["id DESC"]),
+        by=["k"],
+        left_on="wanted",
+        right_on="offered",
+        tiebreak=["id DESC"],
     )
     assert tuples_of(joined, "n", "id") == expected
 
@@ -101,7 +104,11 @@ def test_covering_intervals(spark, draw):
     covered = covering_intervals(
         spark.createDataFrame(points, "k int, n int, t timestamp"),
         spark.createDataFrame(spans, "k int, id int, a timestamp, b timestamp"),
-        *(["k"], "t", "a", "b", "id"),
+        by=["k"],
+        at="t",
+        start="a",
+        end="b",
+        rank="id",
     )
     assert tuples_of(covered, "n", "n_covering", "best") == expected
 
