@@ -13,6 +13,7 @@ from liftlog.loader import LoadResult, Mode, load_exports
 from liftlog.plans import merges
 from liftlog.plans.export_checks import IS_ACCEPTED
 from liftlog.plans.merges import Batch
+from liftlog.plans.volume import v_exercise_totals
 from liftlog.sources.exports import IS_UPSERT
 from liftlog.sources.folders import read_tables
 from liftlog.sources.layouts import KEYED_LAYOUTS
@@ -25,14 +26,14 @@ class LoadStopped(Exception):
 
 def load_first_run(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Create a store from the whole inbox, and answer from its view of lifetime exercise totals."""
-    load_exports(
+    result = load_exports(
         read_tables(spark, folder)["export_files"],
         out or new_folder(spark, "store"),
         Mode.PER_FILE,
         rules=rule_table(spark, folder),
         shards=fitting_shards(spark, folder),
     )
-    return spark.table("v_exercise_totals")
+    return v_exercise_totals(result.store.tables())
 
 
 def load_full_refresh(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

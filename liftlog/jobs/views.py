@@ -13,8 +13,9 @@ from liftlog.sources.folders import read_tables
 
 def publish_view_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Define the ten tables and 21 views in Spark SQL, and count the rows and users of each."""
-    catalog.register_catalog(read_tables(spark, folder), REPORTING_DATE)
-    return catalog.catalog_contents(spark)
+    with catalog.CATALOG_LOCK:
+        catalog.register_catalog(read_tables(spark, folder), REPORTING_DATE)
+        return catalog.catalog_contents(spark)
 
 
 def v_muscle_area(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 from functools import partial
+from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,9 @@ from liftlog.plans import consistency, relative_strength, strength, volume
 from liftlog.schemas import STORE_TABLES
 from liftlog.sources.tables import Tables
 
+# A session's threads share its names. Hold this to keep others from redefining them meanwhile.
+CATALOG_LOCK = RLock()
+
 VIEWS: dict[str, Callable[[Tables], DataFrame]] = {
     view.__name__: view
     for view in (
@@ -48,13 +52,13 @@ def register_catalog(tables: Tables, today: dt.date | None = None) -> None:
     has loaded the store, register it again. Without `today`, the current streak follows the clock.
     """
     views = {**VIEWS, "v_current_streak": partial(consistency.v_current_streak, today=today)}
-    for name in STORE_TABLES:
-        tables[name].createOrReplaceTempView(name)
 
     def define(name: str) -> None:
-        views[name](tables).createOrReplaceTempView(name)
+        rows = views[name](tables) if name in views else tables[name]
+        rows.createOrReplaceTempView(name)
 
-    run_together(tables.spark, (partial(define, name) for name in views))
+    with CATALOG_LOCK:
+        run_together(tables.spark, (partial(define, name) for name in (*STORE_TABLES, *views)))
 
 
 def catalog_contents(spark: SparkSession) -> DataFrame:

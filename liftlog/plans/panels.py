@@ -32,8 +32,6 @@ def all_panels(tables: Tables, big_lifts: Sequence[str], today: dt.date) -> Data
     to, and a value, or a note on the timeline. Time charts cover the year up to `today`. The deep
     dive is prepared for every exercise, and a viewer's filters then only select rows by eid.
     """
-    # Users who have saved nothing but their settings have nothing to chart.
-    tables = tables.replacing(user_settings=tables.spark.range(0).toDF("userid"))
     # Most panels start from these two results, so the sets and weigh-ins are read only once.
     tables = tables.materializing(facts.log_totals, relative_strength.v_date_bodyweight)
     period = Period.last_year(today)

@@ -1,8 +1,11 @@
 """Loading a whole inbox at once leaves the same store as loading its files one by one."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 
 from liftlog.jobs import loads, streams
 from liftlog.loader import Mode, load_exports
@@ -38,51 +41,68 @@ def assert_store_holds(store: Store, expected: dict, exports: list) -> None:
     assert tuples_of(store.read("quarantine"), "file_id", "content") == rejected
 
 
+@pytest.fixture(scope="module")
+def loaded(spark, folder, tmp_path_factory):
+    """Gives the result and the store of a job that loads one. The jobs run side by side."""
+    jobs = (
+        loads.load_full_refresh,
+        loads.load_incremental_upsert,
+        loads.load_first_run,
+        loads.load_inbox_with_restart,
+        streams.stream_export_inbox,
+    )
+
+    def run(job, out: str) -> tuple[DataFrame, Store]:
+        return job(spark, folder, out), Store(spark, out)
+
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        stores = tmp_path_factory.mktemp("stores")
+        running = {job: pool.submit(run, job, str(stores / job.__name__)) for job in jobs}
+        yield lambda job: running[job].result()
+
+
 @pytest.mark.parametrize(
     ("job", "upserts"), [(loads.load_full_refresh, False), (loads.load_incremental_upsert, True)]
 )
-def test_load_in_one_mode(spark, folder, tmp_path, job, upserts):
+def test_load_in_one_mode(loaded, folder, tmp_path, job, upserts):
     exports = [export for export in inbox(folder) if export.is_upsert == upserts]
     expected = load_one_by_one(folder, exports, seeded=True)
 
-    report = job(spark, folder, str(tmp_path / "store"))
+    report, store = loaded(job)
 
-    assert_store_holds(Store(spark, str(tmp_path / "store")), expected, exports)
-    model = write_tables(tmp_path / "model", **expected)
+    assert_store_holds(store, expected, exports)
+    model = write_tables(tmp_path, **expected)
     assert_same_rows(report, duckdb_rows(model, plain_sql("store_validation_report")))
 
 
-def test_first_run(spark, folder, tmp_path):
+def test_first_run(loaded, folder, tmp_path):
     expected = load_one_by_one(folder, inbox(folder), seeded=False)
 
-    totals = loads.load_first_run(spark, folder, str(tmp_path / "store"))
+    totals, store = loaded(loads.load_first_run)
 
-    assert_store_holds(Store(spark, str(tmp_path / "store")), expected, inbox(folder))
-    model = write_tables(tmp_path / "model", **expected)
+    assert_store_holds(store, expected, inbox(folder))
+    model = write_tables(tmp_path, **expected)
     assert_same_rows(totals, duckdb_rows(model, plain_sql("v_exercise_totals")))
 
 
-def test_restart_neither_loses_nor_doubles_a_file(spark, folder, tmp_path):
+def test_restart_neither_loses_nor_doubles_a_file(loaded, folder, tmp_path):
     expected = load_one_by_one(folder, inbox(folder), seeded=True)
 
-    report = loads.load_inbox_with_restart(spark, folder, str(tmp_path / "store"))
+    report, store = loaded(loads.load_inbox_with_restart)
 
-    store = Store(spark, str(tmp_path / "store"))
     assert_store_holds(store, expected, inbox(folder))
-    written = list((tmp_path / "store" / "data" / "exercise_sets").iterdir())
+    written = list(Path(store.folder, "data", "exercise_sets").iterdir())
     assert (store.version, len(written)) == (2, 3)
     applied = Counter(export.owner for export in inbox(folder) if not export.faults)
-    model = write_tables(tmp_path / "model", **expected)
-    rows = duckdb_rows(model, plain_sql("store_validation_report"))
+    rows = duckdb_rows(write_tables(tmp_path, **expected), plain_sql("store_validation_report"))
     assert_same_rows(report, (row | {"files_applied": applied[row["userid"]]} for row in rows))
 
 
-def test_streamed_inbox(spark, folder, tmp_path):
+def test_streamed_inbox(loaded, folder):
     expected = load_one_by_one(folder, inbox(folder), seeded=True)
 
-    sessions = streams.stream_export_inbox(spark, folder, str(tmp_path))
+    sessions, store = loaded(streams.stream_export_inbox)
 
-    store = Store(spark, str(tmp_path))
     assert store.version == 3
     assert_store_holds(store, expected, inbox(folder))
     empty = {"n_logs": 0, "n_sets": 0, "volume": 0.0}
