@@ -15,3 +15,8 @@ from pyspark.sql import functions as F
 def exprs(*texts: str) -> list[Column]:
     """Columns for `groupBy` and `agg`, which have no counterpart of `selectExpr`."""
     return [F.expr(text) for text in texts]
+
+
+def column_name(name: str) -> str:
+    """A reference to a column whose name may hold dots, spaces or backticks."""
+    return "`" + name.replace("`", "``") + "`"

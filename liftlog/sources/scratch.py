@@ -12,6 +12,7 @@ from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from liftlog.functions import column_name
 from liftlog.sources.filesystem import FileSystem, unused_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -42,7 +43,8 @@ def temporary_folder(spark: SparkSession, purpose: str) -> AbstractContextManage
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write rows to a path that must not exist yet, and return what was written."""
     rows.write.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    written = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return written.select(*map(column_name, rows.columns))
 
 
 def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
