@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 
 from liftlog.functions import exprs
 
-MAX_PASSES = 50
 # Passes stop once one of them removes less than this share of the cost.
 MIN_GAIN = 0.005
 
@@ -23,7 +22,7 @@ def refine_clusters(points: DataFrame, axes: Sequence[str], start: str, k: int)
     while len(centres) < k and cost > 0:
         farthest = f"max_by(array({', '.join(axes)}), array_min({_distances(axes, centres)}))"
         centres.append(points.selectExpr(farthest).first()[0])
-    for _ in range(MAX_PASSES):
+    while True:
         previous = cost
         centres, cost = _centres(points, axes, _nearest(axes, centres))
         if previous - cost <= MIN_GAIN * previous:
