@@ -15,7 +15,7 @@ from liftlog.sources.exports import distinct_files, section_records
 from liftlog.sources.filesystem import FileSystem, join_path
 from liftlog.sources.folders import read_tables, table_path
 from liftlog.sources.layouts import ALL_LAYOUTS, Layout
-from liftlog.sources.scratch import new_folder, temporary_folder, write_table
+from liftlog.sources.scratch import new_folder, read_like, temporary_folder, write_table
 from liftlog.sources.store import shard_count
 
 logger = logging.getLogger(__name__)
@@ -48,11 +48,16 @@ def fitting_shards(spark: SparkSession, folder: str) -> int:
     return shard_count(sum(files.size(path) for path in paths if files.exists(path)))
 
 
-def write_output(rows: DataFrame, name: str, out: str | None, *partition_by: str) -> DataFrame:
-    """Write rows as the table `name` in a job's output folder, and return what was written."""
-    path = join_path(out or new_folder(rows.sparkSession, "output"), name)
-    logger.info("writing %s", path)
-    return write_table(rows, path, partition_by)
+def write_output(rows: DataFrame, name: str, out: str | None) -> DataFrame:
+    """Write rows as the table `name` in a job's output folder, and return what was written.
+
+    The table of an earlier run stays in place until the new one is complete.
+    """
+    out = out or new_folder(rows.sparkSession, "output")
+    logger.info("writing %s", join_path(out, name))
+    with FileSystem(rows.sparkSession).new_version(out, name) as draft:
+        rows.write.parquet(draft)
+    return read_like(rows, join_path(out, name))
 
 
 def publish_report(report: DataFrame, name: str, out: str | None, strict: bool) -> DataFrame:

@@ -75,7 +75,7 @@ def exercise_name_families(spark: SparkSession, folder: str) -> DataFrame:
 def skipped_export_rows(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Quarantine the records that a load leaves out, and list them with their reasons."""
     skipped = export_checks.skipped_records(inbox_records(spark, folder))
-    return write_output(skipped, "skipped_records", out).drop("record")
+    return write_output(skipped, "skipped_records", out).drop("userid", "record")
 
 
 def rejected_export_files(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

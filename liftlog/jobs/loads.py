@@ -7,13 +7,18 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from liftlog import loader
 from liftlog.functions import exprs
 from liftlog.jobs.common import fitting_shards, inbox_files, rule_table, write_output
 from liftlog.loader import LoadResult, Mode, load_exports
+from liftlog.operators.keyed import lookup_join, top_per_key
 from liftlog.plans import merges
 from liftlog.plans.export_checks import IS_ACCEPTED
+from liftlog.plans.facts import EXERCISE
+from liftlog.plans.labels import winning_edits
 from liftlog.plans.merges import Batch
 from liftlog.plans.volume import v_exercise_totals
+from liftlog.schemas import LABELS
 from liftlog.sources.exports import IS_UPSERT
 from liftlog.sources.folders import read_tables
 from liftlog.sources.layouts import KEYED_LAYOUTS
@@ -69,6 +74,77 @@ def load_inbox_with_restart(spark: SparkSession, folder: str, out: str | None =
     return _report(result).join(per_user, "userid", "left").fillna(0, ["files_applied"])
 
 
+def load_report_per_file(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Load the whole inbox, and return what each file brought and how it left its owner's data."""
+    inbox = read_tables(spark, folder)["export_files"]
+    result = _loader_onto_copy(spark, folder, out)(inbox, mode=Mode.PER_FILE)
+    return result.store.read("load_report").drop("problems", "load_no")
+
+
+def reload_failed_files(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Load the whole inbox, try again as upserts what went wrong, and compare the two per file.
+
+    The second load takes the rejected files, and all files of owners who fail the gate. A file
+    without an owner is parked under a user of its own, whose id is minus its file_id.
+    """
+    inbox = read_tables(spark, folder)["export_files"]
+    first = _loader_onto_copy(spark, folder, out)(inbox, mode=Mode.PER_FILE)
+    before = _report(first).selectExpr("userid", "n_sets AS sets_before", "ok AS ok_before")
+    attempts = top_per_key(first.store.read("load_report"), ["file_id"], ["load_no"]).selectExpr(
+        "file_id", "coalesce(userid, try_subtract(0L, file_id)) AS userid", "status AS first_status"
+    )
+    files = lookup_join(attempts, before, ["userid"], "left")
+    requested = files.where("first_status = 'rejected' OR ok_before IS NOT TRUE")
+
+    second = loader.reload_exports(
+        inbox.join(requested, "file_id", "semi"),
+        first.store.folder,
+        Mode.UPSERT,
+        owners=requested,
+        rules=rule_table(spark, folder),
+    )
+    files = files.join(second.report.select("file_id", "status"), "file_id", "left")
+    figures = ["sets_before", "ok_before", "n_sessions", "n_logs", "n_sets", "total_volume", "ok"]
+    return (
+        lookup_join(files, _report(second), ["userid"], "left")
+        .selectExpr(
+            "file_id",
+            "userid",
+            "first_status",
+            "coalesce(status, 'not_requested') AS second_status",
+            *figures,
+        )
+        .fillna(0, figures)
+        .fillna(False)
+    )
+
+
+def relabel_store(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Apply the hand edits, then the full exports, and show for each map row what became of both.
+
+    An edit `survived` if the row still has its three labels, which only a fix rule prevents.
+    """
+    tables, out = read_tables(spark, folder), out or new_folder(spark, "store")
+    edited = loader.create_store(tables, out, fitting_shards(spark, folder))
+    loader.relabel_store(edited, edits=tables["muscle_map_edits"])
+    full_exports = tables["export_files"].where(f"NOT {IS_UPSERT}")
+    refreshed = load_exports(full_exports, out, rules=rule_table(spark, folder)).store
+
+    all_labels = f"struct({', '.join(LABELS)})"
+    edits = winning_edits(tables["muscle_map_edits"])
+    details = (
+        edits.selectExpr(*EXERCISE, "edit_id", f"{all_labels} AS wanted"),
+        edited.read("exercises").selectExpr(*EXERCISE, "muscle_group AS group_before_refresh"),
+        refreshed.read("exercises").selectExpr(
+            *EXERCISE, "canonical_name", "muscle_group AS group_after_refresh"
+        ),
+    )
+    rows = refreshed.read("muscle_map").select(*EXERCISE, *LABELS)
+    for detail in details:
+        rows = rows.join(detail, EXERCISE, "left")
+    return rows.selectExpr("* EXCEPT (wanted)", f"wanted = {all_labels} AS survived")
+
+
 def upsert_exercise_logs(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the logs as the accepted upserts leave them, the latest arrival of an id winning."""
     with temporary_folder(spark, "upserts") as scratch:
@@ -88,11 +164,12 @@ def upsert_replace_sets(spark: SparkSession, folder: str, out: str | None = None
         return write_output(merged, "exercise_sets", out).drop("set_id")
 
 
-def refresh_session_changes(spark: SparkSession, folder: str) -> DataFrame:
+def refresh_session_changes(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Preview the full refreshes: the sessions that they would insert, change, delete or keep."""
-    full_exports = inbox_files(spark, folder, f"NOT {IS_UPSERT}")
-    batch = Batch.stage(full_exports, new_folder(spark, "refreshes"), KEYED_LAYOUTS)
-    return merges.session_changes(read_tables(spark, folder)["workout_sessions"], batch)
+    with temporary_folder(spark, "refreshes") as scratch:
+        batch = Batch.stage(inbox_files(spark, folder, f"NOT {IS_UPSERT}"), scratch, KEYED_LAYOUTS)
+        changes = merges.session_changes(read_tables(spark, folder)["workout_sessions"], batch)
+        return write_output(changes, "session_changes", out)
 
 
 def _loader_onto_copy(spark: SparkSession, folder: str, out: str | None) -> partial[LoadResult]:

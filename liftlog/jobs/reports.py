@@ -7,10 +7,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from liftlog.jobs.common import REPORTING_DATE, write_output
+from liftlog.jobs.common import REPORTING_DATE
 from liftlog.plans import panels, reports
-from liftlog.plans.reports import Period, Selection
+from liftlog.plans.facts import enrich_exercises, log_totals
+from liftlog.plans.relative_strength import v_date_bodyweight
+from liftlog.plans.reports import ALL_TIME, Period, Selection
+from liftlog.sources.filesystem import FileSystem, join_path
 from liftlog.sources.folders import read_tables
+from liftlog.sources.scratch import new_folder, read_like, temporary_folder
 
 LAST_YEAR = Period.last_year(REPORTING_DATE)
 BIG_LIFTS = ("Flat Bench", "Back Squat", "Floor Deadlift", "Standing Press")
@@ -70,8 +74,25 @@ def report_filter_options(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_all_panels(
-    spark: SparkSession, folder: str, out: str | None = None, today: dt.date = REPORTING_DATE
+    spark: SparkSession,
+    folder: str,
+    out: str | None = None,
+    today: dt.date = REPORTING_DATE,
+    period: Period = ALL_TIME,
 ) -> DataFrame:
-    """Write the points of every chart on the five pages as one table, partitioned by chart."""
-    points = panels.all_panels(read_tables(spark, folder), BIG_LIFTS, today)
-    return write_output(points, "panels", out, "page", "panel")
+    """Write the points of every chart on the five pages, and return them.
+
+    `<out>/panels` gets the table `points`, partitioned by chart, and the table `exercises`, by
+    which a viewer picks eids. A later run replaces both together.
+    """
+    out = out or new_folder(spark, "output")
+    with (
+        temporary_folder(spark, "panels") as scratch,
+        FileSystem(spark).new_version(out, "panels") as draft,
+    ):
+        # Most panels start from these two results, so they are computed only once.
+        tables = read_tables(spark, folder).materializing(scratch, log_totals, v_date_bodyweight)
+        points = panels.all_panels(tables, BIG_LIFTS, today, period or ALL_TIME)
+        points.write.partitionBy("page", "panel").parquet(join_path(draft, "points"))
+        enrich_exercises(tables).write.parquet(join_path(draft, "exercises"))
+    return read_like(points, join_path(out, "panels", "points"))

@@ -1,4 +1,4 @@
-"""Load export files into a store: parse, check, merge, validate and commit."""
+"""Load export files into a store: parse, check, merge, validate, report and commit."""
 
 from __future__ import annotations
 
@@ -8,30 +8,35 @@ from dataclasses import dataclass
 from enum import Enum
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftlog.concurrency import run_together
 from liftlog.functions import exprs
 from liftlog.operators.cleanse import derive_measures
-from liftlog.operators.keyed import prefer_source
-from liftlog.operators.numbering import first_free_id
-from liftlog.plans import labels, store_checks
+from liftlog.operators.keyed import lookup_join, prefer_source
+from liftlog.operators.numbering import first_free_id, number_rows
+from liftlog.plans import export_checks, labels, store_checks
 from liftlog.plans.catalog import register_catalog
 from liftlog.plans.default_rules import default_rules
-from liftlog.plans.export_checks import IS_ACCEPTED, quarantined, rejected_files
+from liftlog.plans.export_checks import IS_ACCEPTED
 from liftlog.plans.facts import EXERCISE
 from liftlog.plans.gate import GateError
+from liftlog.plans.load_report import load_report
 from liftlog.plans.merges import KEYED_BUILDERS, Batch, Merger
 from liftlog.plans.rule_book import RuleBook
-from liftlog.schemas import LABELS, STORED_SCHEMAS
-from liftlog.sources.exports import distinct_files
-from liftlog.sources.scratch import materialize, temporary_folder
-from liftlog.sources.store import Store
+from liftlog.schemas import ARRIVAL, LABELS, LOAD_RECORDS, STORE_TABLES, STORED_SCHEMAS
+from liftlog.sources.exports import IS_UPSERT, distinct_files
+from liftlog.sources.filesystem import join_path
+from liftlog.sources.scratch import temporary_folder, write_table
+from liftlog.sources.store import SLOT_OF_USER, Store
 from liftlog.sources.tables import Tables, conform
 
 logger = logging.getLogger(__name__)
 
+# The entry of a store's state that tells which fix rules all its users' labels obey.
+_APPLIED_FIXES = "fixes"
+
 
 class Mode(Enum):
     """How the files of a load are applied."""
@@ -45,14 +50,15 @@ class Mode(Enum):
 class LoadResult:
     """What a load did.
 
-    `rejections` holds the files that it put into quarantine, and `failures` the report rows of
-    those of its files' owners who fail the quality gate.
+    `report` has a row for each of its files, `rejections` holds those that it put into quarantine,
+    and `failures` the validation rows of its files' owners who now fail the quality gate.
     """
 
     store: Store
     applied_files: int
     rejected_files: int
     failed_users: int
+    report: DataFrame
     rejections: DataFrame
     failures: DataFrame
 
@@ -84,22 +90,57 @@ def load_exports(
 ) -> LoadResult:
     """Apply export files to the store in `folder`, and define its tables and views in Spark SQL.
 
-    Files that the store has seen before are skipped, so the same call starts a load, resumes an
-    interrupted one, and does nothing after a finished one. A failed gate is reported and does not
-    undo the load.
+    A file is skipped if the store has applied it, or rejected it for the same owner and mode. So
+    the same call starts a load, resumes an interrupted one, and does nothing after a finished one.
+    A failed gate is reported and does not undo the load.
 
     Args:
         deliveries: rows in the schema of export_files.
         folder: the store, which is created if it does not exist yet.
         mode: replace each owner's data, merge into it, or let each file's load_mode decide.
-        rules: labelling rules for new exercises; the built-in ones by default.
+        rules: labelling rules; the built-in ones by default. Their fixes reach every user.
         seed: the tables that a new store starts from; empty ones by default.
-        shards: the number of shards of a new store, as from `shard_count`.
+        shards: for a new store, as from `shard_count`. It saves writing large tables twice.
         before_commit: sees the result while nothing is visible yet, and may raise to stop there.
     """
     store = Store(deliveries.sparkSession, folder, shards=shards)
     result = apply_exports(deliveries, store, mode, rules, seed, before_commit)
-    register_catalog(store.tables())
+    publish(store)
+    return result
+
+
+def reload_exports(
+    deliveries: DataFrame,
+    folder: str,
+    mode: Mode,
+    *,
+    owners: DataFrame | None = None,
+    rules: DataFrame | None = None,
+    before_commit: Callable[[LoadResult], None] | None = None,
+) -> LoadResult:
+    """Load files into an existing store on purpose, whether it applied or rejected them before.
+
+    Each is judged afresh, and counts as arriving just after all that the store has seen. `owners`
+    may give a userid for any file_id, which then overrules the file's own. The other arguments are
+    as in `load_exports`.
+    """
+    store = existing_store(deliveries.sparkSession, folder)
+    (latest,) = store.read("ledger").selectExpr("max(unix_micros(received_at))").first()
+    arrivals = deliveries.selectExpr(*ARRIVAL, "0 AS queue").distinct()
+    after_all = F.timestamp_micros(F.col("place") + latest)
+    with temporary_folder(store.spark, "reload") as scratch:
+        terms = number_rows(arrivals, ["queue"], ARRIVAL, "place").select("file_id", "place")
+        if owners is not None:
+            terms = terms.join(owners.selectExpr("file_id", "userid AS owner"), "file_id", "left")
+        terms = write_table(conform(terms, "file_id bigint, place bigint, owner bigint"), scratch)
+        files = deliveries.join(terms, "file_id").withColumns(
+            {
+                "userid": F.coalesce("owner", "userid"),
+                "received_at": F.greatest("received_at", after_all),
+            }
+        )
+        result = _apply(_in_mode(files, mode), store, rules, None, before_commit)
+    publish(store)
     return result
 
 
@@ -111,104 +152,240 @@ def apply_exports(
     seed: Tables | None = None,
     before_commit: Callable[[LoadResult], None] | None = None,
 ) -> LoadResult:
-    """Apply the files that a store has not seen yet in a single commit, as in `load_exports`."""
-    spark, ledger = store.spark, store.read("ledger")
-    unseen = distinct_files(deliveries).join(ledger, "file_id", "anti")
-    if mode is not Mode.PER_FILE:
-        unseen = unseen.withColumn("load_mode", F.lit(mode.value))
+    """Apply the files that are due in a single commit, as in `load_exports`, but publish nothing."""
+    files = _in_mode(deliveries, mode)
+    with temporary_folder(store.spark, "due") as scratch:
+        if store.version:
+            due = write_table(_due_files(files, store.read("ledger")), scratch)
+            files = files.join(due, "file_id", "semi")
+        return _apply(files, store, rules, seed, before_commit)
+
+
+def create_store(seed: Tables, folder: str, shards: int = 1) -> Store:
+    """Copy ten plain tables into a new store, as they are. An existing store is left alone."""
+    store, tables = Store(seed.spark, folder, shards=shards), _as_stored(seed)
+    if not store.version:
+        tables = tables.replacing(exercises=_labelled(tables["exercises"], tables["muscle_map"]))
+        run_together(store.spark, (partial(store.replace, n, tables[n]) for n in STORE_TABLES))
+        _validate(store, store.tables(), None)
+        store.commit()
+    return store
 
-    with temporary_folder(spark, "load") as scratch:
-        batch = Batch.stage(unseen, scratch)
-        applied, rejected, shards = _tally(batch, store)
-        no_files = store.read("quarantine", shards=())
-        if not (shards or rejected):
-            return LoadResult(store, 0, 0, 0, no_files, store.read("validation_report", shards=()))
-
-        def write_verdicts() -> DataFrame:
-            store.append("ledger", batch.verdicts)
-            if not rejected:
-                return no_files
-            faults = batch.keep("rejected", rejected_files(batch.verdicts))
-            return store.append("quarantine", quarantined(deliveries, faults))
-
-        def write_data() -> None:
-            stored = _as_stored(seed) if seed and not store.version else store.tables(shards)
-            merger = Merger(batch, ledger, default_rules(spark) if rules is None else rules)
-            _write_tables(store, shards, stored, merger)
-
-        writes = [write_verdicts, write_data] if shards else [write_verdicts]
-        rejections = run_together(spark, writes)[0]
-        report = store.read("validation_report", shards)
-        failures = materialize(store_checks.gate_failures(report, batch.owners), "failures")
-
-    result = LoadResult(store, applied, rejected, failures.count(), rejections, failures)
-    if before_commit:
-        before_commit(result)
-    store.commit()
-    logger.log(logging.INFO if result.ok else logging.WARNING, "committed: %s", result.summary)
-    return result
+
+def existing_store(spark: SparkSession, folder: str) -> Store:
+    store = Store(spark, folder)
+    if not store.version:
+        raise FileNotFoundError(f"there is no store in {folder}")
+    return store
 
 
-def relabel_store(store: Store, rules: DataFrame, edits: DataFrame | None = None) -> None:
-    """Bring every user's labels up to date without a load, and commit them.
+def relabel_store(
+    store: Store, rules: DataFrame | None = None, edits: DataFrame | None = None
+) -> None:
+    """Change labels without a load, commit them, and publish the store again.
 
-    `edits` are hand-made rows of the muscle map, at most one per userid and eid. They replace the
-    stored rows and survive all later loads.
+    `edits` are hand-made rows of the muscle map, as `labels.winning_edits` takes them. They replace
+    the stored rows and survive all later loads, except where a fix overrules them. With `rules`,
+    unmapped exercises are labelled and the fixes applied now.
     """
     if not store.version:
         raise FileNotFoundError(f"there is no store in {store.folder}")
-    every_shard, tables = range(store.shards), store.tables()
+    stored = store.tables()
+    if edits is not None and rules is None:
+        stored = _tables_of(stored.for_users_in(edits), edits.select("userid").distinct())
+    muscle_map = stored["muscle_map"]
     if edits is not None:
-        keys = edits.groupBy(*EXERCISE).count()
-        if not keys.where("count > 1 OR userid IS NULL OR eid IS NULL").isEmpty():
-            raise ValueError("every edit needs a userid and eid of its own")
-        edited = prefer_source(edits, tables["muscle_map"], EXERCISE)
-        tables = tables.replacing(muscle_map=edited)
-    store.replace("muscle_map", labels.muscle_map(tables, RuleBook(rules)), every_shard)
-    store.replace("exercises", _relabelled(tables["exercises"], store, every_shard), every_shard)
+        muscle_map = prefer_source(labels.winning_edits(edits), muscle_map, EXERCISE)
+        store.state.pop(_APPLIED_FIXES, None)
+    if rules is not None:
+        book = RuleBook(rules)
+        muscle_map = labels.muscle_map(stored.replacing(muscle_map=muscle_map), book)
+        store.state[_APPLIED_FIXES] = book.fixes_digest
+
+    with temporary_folder(store.spark, "labels") as scratch:
+        muscle_map, users = _write_changed_labels(store, stored, muscle_map, scratch)
+        if not users.isEmpty():
+            exercises = _labelled(_rows_of(stored["exercises"], users), muscle_map)
+            store.replace("exercises", exercises, users)
+            _validate(store, store.tables().for_users_in(users), users)
     store.commit()
+    publish(store)
+
+
+def publish(store: Store) -> None:
+    """Define a store's tables, the views over them and the records of its loads in Spark SQL."""
+    register_catalog(store.tables(), also=LOAD_RECORDS)
 
 
-def _tally(batch: Batch, store: Store) -> tuple[int, int, Collection[int]]:
-    """The numbers of accepted and rejected files, and the shards to write; all in a new store."""
+def _in_mode(deliveries: DataFrame, mode: Mode) -> DataFrame:
+    if mode is Mode.PER_FILE:
+        return deliveries
+    return deliveries.withColumn("load_mode", F.lit(mode.value))
+
+
+def _due_files(files: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The ids of the files that no earlier attempt has settled. No text is read to find them."""
+    offers = files.selectExpr("file_id", "userid", f"{IS_UPSERT} AS upsert")
+    attempts = ledger.selectExpr(
+        "file_id AS tried", "userid AS owner", f"{IS_UPSERT} AS upserted", "faults"
+    )
+    same_terms = "upsert = upserted AND (userid IS NULL OR userid <=> owner)"
+    settled = F.expr(f"file_id = tried AND ({IS_ACCEPTED} OR {same_terms})")
+    return offers.join(attempts, settled, "anti").select("file_id")
+
+
+def _apply(
+    files: DataFrame,
+    store: Store,
+    rules: DataFrame | None,
+    seed: Tables | None,
+    before_commit: Callable[[LoadResult], None] | None,
+) -> LoadResult:
+    spark = store.spark
+    with temporary_folder(spark, "load") as scratch:
+        batch, book = run_together(
+            spark,
+            [
+                partial(Batch.stage, distinct_files(files), scratch),
+                partial(RuleBook, default_rules(spark) if rules is None else rules),
+            ],
+        )
+        applied, rejected, slots = _tally(batch)
+        if not (applied or rejected or _fixes_are_due(store, book)):
+            names = ("load_report", "quarantine", "validation_report")
+            return LoadResult(store, 0, 0, 0, *(store.read(name).limit(0) for name in names))
+
+        merger, owners = Merger(batch, store.tables(slots)["ledger"]), None
+        stored = _as_stored(seed) if seed and not store.version else store.tables(slots)
+        if store.version:
+            owners = batch.keep("owners", batch.owners)
+            stored = _tables_of(stored, owners)
+
+        def write_data() -> DataFrame:
+            _write_tables(store, stored, merger, book)
+            return _validate(store, store.tables(slots if store.version else None), owners)
+
+        records = partial(_record_files, store, stored, merger, files if rejected else None)
+        validation, (report, rejections) = run_together(spark, [write_data, records])
+
+    owners = report.where("status = 'applied'").select("userid").distinct()
+    failures = store_checks.gate_failures(validation, owners)
+    result = LoadResult(store, applied, rejected, failures.count(), report, rejections, failures)
+    if before_commit:
+        before_commit(result)
+    store.state[_APPLIED_FIXES] = book.fixes_digest
+    store.commit()
+    logger.log(logging.INFO if result.ok else logging.WARNING, "committed: %s", result.summary)
+    return result
+
+
+def _tally(batch: Batch) -> tuple[int, int, Collection[int]]:
+    """The numbers of accepted and rejected files, and the slots of the accepted files' owners."""
     counts = exprs(f"count_if({IS_ACCEPTED}) AS applied", "count(*) AS files")
-    rows = batch.verdicts.groupBy(F.expr(f"{store.shard_of_user} AS shard")).agg(*counts).collect()
-    shards = {row.shard for row in rows if row.applied} if store.version else range(store.shards)
+    rows = batch.verdicts.groupBy(F.expr(f"{SLOT_OF_USER} AS slot")).agg(*counts).collect()
     applied = sum(row.applied for row in rows)
-    return applied, sum(row.files for row in rows) - applied, shards
+    slots = {row.slot for row in rows if row.applied}
+    return applied, sum(row.files for row in rows) - applied, slots
 
 
-def _as_stored(seed: Tables) -> Tables:
-    def widened(name: str) -> DataFrame:
-        return conform(derive_measures(seed[name]), STORED_SCHEMAS[name])
+def _fixes_are_due(store: Store, book: RuleBook) -> bool:
+    return store.state.get(_APPLIED_FIXES) != book.fixes_digest
 
-    return Tables(seed.spark, widened)
 
+def _record_files(
+    store: Store, stored: Tables, merger: Merger, to_quarantine: DataFrame | None
+) -> list[DataFrame]:
+    """Append a batch to the records of the store's loads, and give its report and its rejections."""
+    batch = merger.batch
+
+    def append(name: str, rows: DataFrame) -> DataFrame:
+        return store.append(name, rows.selectExpr("*", f"{store.version + 1}L AS load_no"))
+
+    def write_report() -> DataFrame:
+        skipped = append("skipped_records", export_checks.skipped_records(batch.records))
+        return append("load_report", load_report(merger, stored, skipped))
 
-def _write_tables(store: Store, shards: Collection[int], stored: Tables, merger: Merger) -> None:
-    """Write these shards of the ten tables, and then their report from what was written."""
+    def write_verdicts() -> DataFrame:
+        append("ledger", batch.verdicts)
+        if to_quarantine is None:
+            return store.read("quarantine").limit(0)
+        faults = batch.keep("rejected", export_checks.rejected_files(batch.verdicts))
+        return append("quarantine", export_checks.quarantined(to_quarantine, faults))
 
-    def write_sets() -> None:
-        sets = stored["exercise_sets"]
-        first_id = store.state.get("next_set_id") or first_free_id(sets, "set_id")
-        store.replace("exercise_sets", merger.sets(sets, first_id), shards)
-        loaded = store.read("exercise_sets", shards).where("file_id IS NOT NULL")
+    return run_together(store.spark, [write_report, write_verdicts])
+
+
+def _write_tables(store: Store, stored: Tables, merger: Merger, book: RuleBook) -> None:
+    """Write the ten tables of a new store, or else only the rows of the users that change in each."""
+    everyone, scratch = store.tables() if store.version else stored, merger.batch.folder
+    labelled = everyone if _fixes_are_due(store, book) else stored
+
+    def write(name: str) -> None:
+        users = merger.changed_users(name) if store.version else None
+        if users is not None and users.isEmpty():
+            return
+        rows = _rows_of(stored[name], users)
+        if name in KEYED_BUILDERS:
+            store.replace(name, merger.table(name, rows), users)
+            return
+        first_id = store.state.get("next_set_id") or first_free_id(everyone[name], "set_id")
+        loaded = store.replace(name, merger.sets(rows, first_id), users).where("file_id IS NOT NULL")
         (next_id,) = loaded.selectExpr(f"greatest(max(set_id) + 1, {first_id}L)").first()
         store.state["next_set_id"] = next_id
 
     def write_exercises() -> None:
-        store.replace("muscle_map", merger.muscle_map(stored["muscle_map"]), shards)
-        exercises = merger.table("exercises", stored["exercises"])
-        store.replace("exercises", _relabelled(exercises, store, shards), shards)
+        muscle_map, users = merger.muscle_map(labelled["muscle_map"], book), None
+        if store.version:
+            muscle_map, users = _write_changed_labels(store, labelled, muscle_map, scratch)
+            users = users.union(merger.changed_users("exercises")).distinct()
+        else:
+            muscle_map = store.replace("muscle_map", muscle_map)
+        if users is None or not users.isEmpty():
+            exercises = merger.table("exercises", _rows_of(labelled["exercises"], users))
+            store.replace("exercises", _labelled(exercises, muscle_map), users)
+
+    others = (name for name in STORE_TABLES if name not in ("exercises", "muscle_map"))
+    run_together(store.spark, [write_exercises, *(partial(write, name) for name in others)])
+
+
+def _write_changed_labels(
+    store: Store, stored: Tables, muscle_map: DataFrame, scratch: str
+) -> tuple[DataFrame, DataFrame]:
+    """Store a new muscle map for the users in whom it differs. Give the map and those users."""
+    muscle_map = conform(muscle_map, STORED_SCHEMAS["muscle_map"])
+    muscle_map = write_table(muscle_map, join_path(scratch, "labels"))
+    users = muscle_map.subtract(stored["muscle_map"]).select("userid").distinct()
+    users = write_table(users, join_path(scratch, "relabelled"))
+    if not users.isEmpty():
+        store.replace("muscle_map", _rows_of(muscle_map, users), users)
+    return muscle_map, users
+
+
+def _validate(store: Store, written: Tables, users: DataFrame | None) -> DataFrame:
+    """Renew the validation rows of some users, or of all, from the written tables."""
+    if users is not None and users.isEmpty():
+        return store.read("validation_report").limit(0)
+    report = store_checks.validation_report(_tables_of(written, users))
+    return store.replace("validation_report", report, users)
+
+
+def _rows_of(rows: DataFrame, users: DataFrame | None) -> DataFrame:
+    if users is None:
+        return rows
+    return lookup_join(rows, users, ["userid"], "semi").selectExpr(*rows.columns)
 
-    def write(name: str) -> None:
-        store.replace(name, merger.table(name, stored[name]), shards)
 
-    others = (partial(write, name) for name in KEYED_BUILDERS if name != "exercises")
-    run_together(store.spark, [write_sets, write_exercises, *others])
-    store.replace("validation_report", store_checks.validation_report(store.tables(shards)), shards)
+def _tables_of(tables: Tables, users: DataFrame | None) -> Tables:
+    return Tables(tables.spark, lambda name: _rows_of(tables[name], users))
+
+
+def _as_stored(seed: Tables) -> Tables:
+    def widened(name: str) -> DataFrame:
+        return conform(derive_measures(seed[name]), STORED_SCHEMAS[name])
+
+    return Tables(seed.spark, widened)
 
 
-def _relabelled(exercises: DataFrame, store: Store, shards: Collection[int]) -> DataFrame:
-    current = store.read("muscle_map", shards).selectExpr(*EXERCISE, *LABELS)
+def _labelled(exercises: DataFrame, muscle_map: DataFrame) -> DataFrame:
+    current = muscle_map.selectExpr(*EXERCISE, *LABELS)
     return exercises.drop(*LABELS).join(current, EXERCISE, "left")

@@ -41,8 +41,16 @@ def full_refresh(
 def upsert(
     old: DataFrame, new: DataFrame, keys: Sequence[str], version: Sequence[str]
 ) -> DataFrame:
-    """One row per key: the most recent, whole, nulls included. No key is ever deleted."""
-    return top_per_key(union_all([old, new]), keys, [f"{c} DESC NULLS LAST" for c in version])
+    """Give each key of `new` its most recent row, whole, nulls included. No key is ever deleted.
+
+    Only the old rows under those keys are ranked. `new` is read several times, and should be a
+    written table.
+    """
+    key = f"struct({', '.join(keys)}) AS _key"
+    keyed, offered = old.selectExpr("*", key), union_all([old.limit(0), new]).selectExpr(key)
+    untouched, rivals = (keyed.join(offered.distinct(), "_key", how) for how in ("anti", "semi"))
+    latest = top_per_key(union_all([rivals, new]), keys, [f"{c} DESC NULLS LAST" for c in version])
+    return union_all([untouched, latest]).drop("_key")
 
 
 def replace_children(

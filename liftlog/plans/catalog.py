@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import partial
 from threading import RLock
 
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from liftlog.concurrency import run_together
 from liftlog.plans import consistency, relative_strength, strength, volume
+from liftlog.plans.view_statements import BASE_VIEWS, derived_views
 from liftlog.schemas import STORE_TABLES
 from liftlog.sources.tables import Tables
 
@@ -45,20 +46,25 @@ VIEWS: dict[str, Callable[[Tables], DataFrame]] = {
 }
 
 
-def register_catalog(tables: Tables, today: dt.date | None = None) -> None:
-    """Define the ten tables and 21 views as temporary views, replacing earlier definitions.
+def register_catalog(tables: Tables, today: dt.date | None = None, also: Iterable[str] = ()) -> None:
+    """Define the ten tables, any in `also`, and the 21 views, replacing earlier definitions.
 
-    The views hold no data and are computed from the tables at each query. After another process
-    has loaded the store, register it again. Without `today`, the current streak follows the clock.
+    The views hold no data. Each query computes them from whatever the names of the tables then
+    stand for. After another process has loaded the store, register it again. Without `today`, the
+    current streak follows the clock.
     """
-    views = {**VIEWS, "v_current_streak": partial(consistency.v_current_streak, today=today)}
+    spark = tables.spark
 
-    def define(name: str) -> None:
-        rows = views[name](tables) if name in views else tables[name]
-        rows.createOrReplaceTempView(name)
+    def define_table(name: str) -> None:
+        tables[name].createOrReplaceTempView(name)
+
+    def define_view(name: str, statement: str) -> None:
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {statement}")
 
     with CATALOG_LOCK:
-        run_together(tables.spark, (partial(define, name) for name in (*STORE_TABLES, *views)))
+        run_together(spark, (partial(define_table, name) for name in (*STORE_TABLES, *also)))
+        for views in (BASE_VIEWS, derived_views(today)):
+            run_together(spark, (partial(define_view, *view) for view in views.items()))
 
 
 def catalog_contents(spark: SparkSession) -> DataFrame:

@@ -15,7 +15,7 @@ from liftlog.sources.layouts import ID_SLOT, LOGS, SET_ROWS, SETTINGS, SLOTS, Ki
 
 IS_ACCEPTED = "size(faults) = 0"
 
-_COUNTED_SECTIONS = {
+COUNTED_SECTIONS = {
     "n_sessions": layouts.SESSIONS,
     "n_records": layouts.RECORDS,
     "n_bodyweight": layouts.PROFILE,
@@ -83,6 +83,7 @@ def skipped_records(records: DataFrame) -> DataFrame:
         .where("reason IS NOT NULL")
         .selectExpr(
             "file_id",
+            "userid",
             "section",
             "row_no",
             "reason",
@@ -97,8 +98,8 @@ def _own_cells(fields: str) -> str:
     return f"slice(array({', '.join(SLOTS)}), 1, size({fields}))"
 
 
-def set_provenance(records: DataFrame) -> DataFrame:
-    """Per file: its logs and their dates, where their sets came from, and the cross-check."""
+def totals_per_log(records: DataFrame) -> DataFrame:
+    """What a file holds under each log id, including ids that only set rows name."""
     return (
         builders.logs_with_set_rows(records)
         .selectExpr(
@@ -108,7 +109,7 @@ def set_provenance(records: DataFrame) -> DataFrame:
         )
         .selectExpr("*", f"posexplode_outer({builders.CONTRIBUTED_SETS}) AS (chunk, lift)")
         .selectExpr("*", "lift.weight_lbs", "lift.reps")
-        .groupBy("file_id", "exercise_log_id", "has_log", "has_set_rows")
+        .groupBy("file_id", "userid", "exercise_log_id", "has_log", "has_set_rows")
         .agg(
             *exprs(
                 "count(*) AS n_rows",
@@ -118,35 +119,42 @@ def set_provenance(records: DataFrame) -> DataFrame:
                 "max(workout_date) AS workout_date",
             )
         )
-        .groupBy("file_id")
-        .agg(
-            *exprs(
-                "count_if(has_log) AS n_logs",
-                "sum(sets) AS n_sets",
-                "min(workout_date) AS first_date",
-                "max(workout_date) AS last_date",
-                "count_if(sets > 0 AND has_set_rows) AS logs_from_setlogs",
-                "count_if(sets > 0 AND NOT has_set_rows) AS logs_from_string",
-                "sum(if(has_set_rows, 0, sets)) AS parsed_sets",
-                "sum(if(has_log, 0, n_rows)) AS orphan_setlog_rows",
-                *gate.agreement_counts(has_sets="sets > 0"),
-            )
+    )
+
+
+def set_provenance(logs: DataFrame) -> DataFrame:
+    """Per file of `totals_per_log`: logs, dates, the sources of their sets, and the cross-check."""
+    return logs.groupBy("file_id").agg(
+        *exprs(
+            "count_if(has_log) AS n_logs",
+            "sum(sets) AS n_sets",
+            "min(workout_date) AS first_date",
+            "max(workout_date) AS last_date",
+            "count_if(sets > 0 AND has_set_rows) AS logs_from_setlogs",
+            "count_if(sets > 0 AND NOT has_set_rows) AS logs_from_string",
+            "sum(if(has_set_rows, 0, sets)) AS parsed_sets",
+            "sum(if(has_log, 0, n_rows)) AS orphan_setlog_rows",
+            *gate.agreement_counts(has_sets="sets > 0"),
         )
     )
 
 
-def renamed_exercises(records: DataFrame) -> DataFrame:
-    """Per file, its number of exercises and how many of them were logged under several names."""
+def names_per_exercise(records: DataFrame) -> DataFrame:
+    """Each exercise of a file, and whether it was `renamed`: logged under several names."""
     logged_name = "if(logged, name, NULL)"
     return (
         builders.exercise_mentions(records)
-        .groupBy("file_id", "eid")
+        .groupBy("file_id", "userid", "eid")
         .agg(*exprs(f"min({logged_name}) != max({logged_name}) AS renamed"))
-        .groupBy("file_id")
-        .agg(*exprs("count(*) AS n_exercises", "count_if(renamed) AS renamed_eids"))
     )
 
 
+def renamed_exercises(records: DataFrame) -> DataFrame:
+    """Per file, its number of exercises and how many of them were logged under several names."""
+    counts = exprs("count(*) AS n_exercises", "count_if(renamed) AS renamed_eids")
+    return names_per_exercise(records).groupBy("file_id").agg(*counts)
+
+
 def validation_report(records: DataFrame) -> DataFrame:
     """One row per file, even an empty one, with what it would load and whether that passes.
 
@@ -154,7 +162,7 @@ def validation_report(records: DataFrame) -> DataFrame:
     """
     counts = (
         f"count(id) FILTER (WHERE {layout.has_record}) AS {name}"
-        for name, layout in _COUNTED_SECTIONS.items()
+        for name, layout in COUNTED_SECTIONS.items()
     )
     report = (
         records.where(f"section IS NULL OR NOT ({IS_LOG} OR {IS_SET_ROW})")
@@ -162,7 +170,7 @@ def validation_report(records: DataFrame) -> DataFrame:
         .distinct()
         .groupBy("file_id")
         .agg(*exprs("max(userid) AS userid", *counts))
-        .join(set_provenance(records), "file_id", "left")
+        .join(set_provenance(totals_per_log(records)), "file_id", "left")
         .join(renamed_exercises(records), "file_id", "left")
         .selectExpr(
             "file_id",

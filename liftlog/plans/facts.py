@@ -38,14 +38,21 @@ _TOTALS = {
 
 # The time that a set counts as having if it has none of its own.
 FALLBACK_TIME = f"coalesce(log_time, {utc_midnight('workout_date')})"
+# Aggregates over a log's sets, and the time of its last set that follows from them.
+SET_TIMES = ("max(set_time) AS last_timed", "max(set_time IS NULL) AS has_untimed")
+LAST_SET_TIME = f"greatest(last_timed, if(has_untimed, {FALLBACK_TIME}, NULL))"
+
+
+def total_terms(counted: str) -> list[str]:
+    """The aggregates over the sets that meet a condition."""
+    return [f"{total} FILTER (WHERE {counted}) AS {name}" for name, (total, _) in _TOTALS.items()]
 
 
 def set_totals(
     sets: DataFrame, keys: Sequence[str], counted: str = "true", also: Sequence[str] = ()
 ) -> DataFrame:
     """Total the sets that meet the condition `counted`. A key without any keeps its row."""
-    totals = (f"{total} FILTER (WHERE {counted}) AS {name}" for name, (total, _) in _TOTALS.items())
-    return sets.groupBy(*exprs(*keys)).agg(*exprs(*totals, *also))
+    return sets.groupBy(*exprs(*keys)).agg(*exprs(*total_terms(counted), *also))
 
 
 def roll_up(totals: DataFrame, keys: Sequence[str], also: Sequence[str] = ()) -> DataFrame:
@@ -103,12 +110,10 @@ def enrich_exercises(tables: Tables) -> DataFrame:
 @shared_plan
 def log_totals(tables: Tables) -> DataFrame:
     """Every log that has a set, with its working sets' totals and the time of its last set."""
-    times = ["max(set_time) AS last_timed", "max(set_time IS NULL) AS has_untimed"]
-    last_time = f"greatest(last_timed, if(has_untimed, {FALLBACK_TIME}, NULL))"
     return (
-        set_totals(sets(tables), LOG, IS_WORKING, also=times)
+        set_totals(sets(tables), LOG, IS_WORKING, also=SET_TIMES)
         .join(logs(tables), LOG)
-        .selectExpr("*", f"{last_time} AS last_set_time")
+        .selectExpr("*", f"{LAST_SET_TIME} AS last_set_time")
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftlog.functions import exprs
-from liftlog.operators.keyed import union_all
+from liftlog.operators.keyed import lookup_join, top_per_key, union_all
 from liftlog.operators.merge import insert_missing
 from liftlog.plans import facts
 from liftlog.plans.facts import EXERCISE
@@ -23,9 +23,14 @@ _NO_RULE = """struct(bigint(NULL) AS rule_id, 'Other' AS muscle_group, 'other' A
 
 
 def classify_by_rules(rows: DataFrame, name: str, book: RuleBook) -> DataFrame:
-    """Add `by_keyword`: the first keyword rule that matches a name, or the catch-all labels."""
+    """Add `by_keyword`: the first keyword rule that matches a name, or the catch-all labels.
+
+    The patterns are tried once on each distinct name.
+    """
     lowered = rows.selectExpr("*", f"lower({name}) AS _lowered")
-    matched = lowered.withColumn("_match", F.coalesce(*book.keyword_matches("_lowered")))
+    names = book.match_keywords(lowered.select("_lowered").distinct(), "_lowered")
+    firsts = names.selectExpr("_lowered", "get(rule_ids, 0) AS _match")
+    matched = lookup_join(lowered, firsts, ["_lowered"], "left")
     return book.attach(matched, "_match", "keyword", "rule_id").selectExpr(
         *rows.columns, f"coalesce(rule, {_NO_RULE}) AS by_keyword"
     )
@@ -60,8 +65,24 @@ def apply_fixes(labels: DataFrame, book: RuleBook) -> DataFrame:
 def muscle_map(tables: Tables, book: RuleBook) -> DataFrame:
     """The stored map, topped up with every unmapped exercise, and with the fixes applied."""
     stored = tables["muscle_map"].selectExpr("*", "'stored' AS origin")
-    complete = insert_missing(stored, starting_labels(facts.exercises(tables), book), EXERCISE)
-    return apply_fixes(complete.drop("canonical_name", "is_system"), book)
+    listed = insert_missing(stored, facts.exercises(tables), EXERCISE)
+    unmapped = listed.where("origin IS NULL").select(*EXERCISE, "canonical_name")
+    complete = union_all([stored, starting_labels(unmapped, book)])
+    return apply_fixes(complete.drop("canonical_name"), book)
+
+
+def winning_edits(edits: DataFrame) -> DataFrame:
+    """Hand edits as rows of the muscle map: per exercise, the last by edited_at and then edit_id.
+
+    Edits without these two columns must not compete. A label that is left out is null.
+    """
+    order = [f"{column} DESC" for column in ("edited_at", "edit_id") if column in edits.columns]
+    if order:
+        edits = top_per_key(edits, EXERCISE, order)
+    keys = edits.groupBy(*EXERCISE).count()
+    if not keys.where("count > 1 OR userid IS NULL OR eid IS NULL").isEmpty():
+        raise ValueError("every edit needs a userid and eid, and a time if it has rivals")
+    return edits
 
 
 def classify_exercise_names(tables: Tables, book: RuleBook) -> DataFrame:
@@ -77,13 +98,15 @@ def classify_exercise_names(tables: Tables, book: RuleBook) -> DataFrame:
 
 def keyword_rule_coverage(tables: Tables, book: RuleBook) -> DataFrame:
     """How often each keyword rule matches, wins, is hidden, and contradicts the user's label."""
-    matches = F.array_compact(F.array(*book.keyword_matches("lowered")))
-    hits = (
+    names = (
         facts.enrich_exercises(tables)
         .groupBy(*exprs("lower(canonical_name) AS lowered", "muscle_group AS label"))
         .agg(*exprs("count(*) AS n"))
-        .select("label", "n", F.posexplode(matches).alias("precedence", "rule_id"))
     )
+    hits = book.match_keywords(names, "lowered").selectExpr(
+        "label", "n", "posexplode_outer(rule_ids) AS (precedence, rule_id)"
+    )
+    hits = hits.where("rule_id IS NOT NULL")
     every_rule = book.rules.where("kind = 'keyword'").selectExpr("rule_id", "0L AS n")
     disputed = "precedence = 0 AND label IS NOT NULL AND label IS DISTINCT FROM muscle_group"
     return (

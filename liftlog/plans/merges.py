@@ -22,6 +22,7 @@ from liftlog.plans.export_checks import IS_ACCEPTED, file_verdicts
 from liftlog.plans.facts import EXERCISE, LOG
 from liftlog.plans.rule_book import RuleBook
 from liftlog.schemas import ARRIVAL, STORE_TABLES
+from liftlog.sources import layouts
 from liftlog.sources.exports import IS_UPSERT, section_records
 from liftlog.sources.filesystem import join_path
 from liftlog.sources.layouts import ALL_LAYOUTS, OWNER_HEADER, SESSIONS, Layout
@@ -39,6 +40,19 @@ KEYED_BUILDERS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "custom_exercises": builders.custom_exercises,
 }
 
+# The sections without which an upsert leaves a table as it is.
+_SECTIONS = {
+    "user_settings": (layouts.SETTINGS,),
+    "workout_sessions": (SESSIONS,),
+    "exercise_logs": (layouts.LOGS,),
+    "exercise_sets": (layouts.LOGS,),
+    "exercises": (layouts.LOGS, layouts.CUSTOM),
+    "exercise_records": (layouts.RECORDS,),
+    "bodyweight": (layouts.PROFILE,),
+    "workout_notes": (layouts.NOTES,),
+    "custom_exercises": (layouts.CUSTOM,),
+}
+
 _OWNER = ["userid"]
 
 
@@ -51,10 +65,10 @@ class Batch:
     verdicts: DataFrame
 
     @classmethod
-    def stage(cls, files: DataFrame, folder: str, layouts: Sequence[Layout] = ALL_LAYOUTS) -> Batch:
+    def stage(cls, files: DataFrame, folder: str, wanted: Sequence[Layout] = ALL_LAYOUTS) -> Batch:
         """Parse files once into a folder, where each builder then reads only its own sections."""
         records = write_table(
-            section_records(files, layouts), join_path(folder, "records"), ["section"]
+            section_records(files, wanted), join_path(folder, "records"), ["section"]
         )
         verdicts = file_verdicts(records.repartition("file_id"))
         return cls(folder, records, write_table(verdicts, join_path(folder, "verdicts")))
@@ -85,53 +99,70 @@ class Merger:
     """Gives the tables of a store as they are after a batch.
 
     `ledger` holds the verdicts of earlier loads. They matter where a file of this batch is late,
-    and so has to count as if it had come before them.
+    and so has to count as if it had come before them. `files` are those and the batch's own.
     """
 
-    def __init__(self, batch: Batch, ledger: DataFrame, rules: DataFrame) -> None:
+    def __init__(self, batch: Batch, ledger: DataFrame) -> None:
         earliest = batch.accepted.selectExpr("min(received_at)").scalar()
-        overtaking = ledger.where(IS_ACCEPTED).where(F.col("received_at") >= earliest)
-        files = union_all([batch.accepted, lookup_join(overtaking, batch.owners, _OWNER)])
-        n_files, n_upserts = files.selectExpr("count(*)", f"count_if({IS_UPSERT})").first()
-
-        self._batch = batch
-        self._rules = rules
-        # Without upserts no key can occur twice, so the stored rows need no shuffle by key.
-        self._has_upserts = n_upserts > 0
+        self._is_recent = F.col("received_at") >= earliest
+        overtaking = ledger.where(IS_ACCEPTED).where(self._is_recent)
+        self.batch = batch
+        self.files = union_all([batch.accepted, lookup_join(overtaking, batch.owners, _OWNER)])
+        n_files, n_upserts = self.files.selectExpr("count(*)", f"count_if({IS_UPSERT})").first()
+
+        # Without upserts no key can occur twice, so the stored rows need no lookup by key.
+        self.has_upserts = n_upserts > 0
         # Without refreshes, a table that Spark knows to be empty removes the joins to it.
-        self._refreshes = last_refreshes(files).limit(0)
+        self._refreshes = last_refreshes(self.files).limit(0)
         if n_upserts < n_files:
-            self._refreshes = batch.keep("refreshes", last_refreshes(files))
+            self._refreshes = batch.keep("refreshes", last_refreshes(self.files))
         self._live_records = batch.records_of(self._not_superseded(batch.accepted))
 
+    def changed_users(self, name: str) -> DataFrame:
+        """The owners who refresh their data, or bring records for one of the nine data tables."""
+        sections = (layout.has_record for layout in _SECTIONS[name])
+        changing = " OR ".join([f"section IS NULL AND NOT {IS_UPSERT}", *sections])
+        users = self._live_records.where(changing).select(*_OWNER).distinct()
+        return self.batch.keep(f"users-of-{name}", users)
+
+    def attributed(self, stored: DataFrame) -> DataFrame:
+        """Stored rows of the batch's owners, with a file_id only if one of `files` wrote them."""
+        return stored.withColumn("file_id", F.when(self._is_recent, F.col("file_id")))
+
     def table(self, name: str, stored: DataFrame) -> DataFrame:
         """One of the tables in `KEYED_BUILDERS`."""
         incoming = KEYED_BUILDERS[name](self._live_records)
-        if not self._has_upserts:
+        if not self.has_upserts:
             return merge.full_refresh(stored, incoming, self._refreshes, _OWNER, ARRIVAL)
-        key = STORE_TABLES[name].key
+        incoming, key = self.batch.keep(name, incoming), STORE_TABLES[name].key
         return merge.upsert(self._not_superseded(stored), incoming, key, [*ARRIVAL, "row_no"])
 
     def sets(self, stored: DataFrame, first_id: int) -> DataFrame:
         """The set table. Stored sets that stay keep their ids, and new ones start at `first_id`."""
         incoming = _incoming_sets(self._live_records, first_id)
-        if not self._has_upserts:
+        if not self.has_upserts:
             return merge.full_refresh(stored, incoming, self._refreshes, _OWNER, ARRIVAL)
-        incoming = self._batch.keep("sets", incoming)
+        incoming = self.batch.keep("sets", incoming)
         return merge.replace_children(self._not_superseded(stored), incoming, LOG, ARRIVAL)
 
-    def muscle_map(self, stored: DataFrame) -> DataFrame:
+    def muscle_map(self, stored: DataFrame, book: RuleBook) -> DataFrame:
         """The muscle map: nothing lost, every accepted file's exercises added, all fixes applied.
 
         Unlike in the other tables the earliest row wins, so that an exercise keeps the labels of
-        the first name it had, and a hand edit, which no file wrote, beats them all.
+        the first name it had, and a hand edit, which no file wrote, beats them all. Only the
+        exercises that win are classified.
         """
-        book = RuleBook(self._rules)
-        named = builders.exercises(self._batch.records_of(self._batch.accepted))
-        incoming = labels.starting_labels(top_per_key(named, EXERCISE, ARRIVAL), book)
-        earliest = [f"{column} NULLS FIRST" for column in ARRIVAL]
-        complete = top_per_key(union_all([stored, incoming]), EXERCISE, earliest)
-        return labels.apply_fixes(complete, book)
+        named = builders.exercises(self.batch.records_of(self.batch.accepted))
+        arrival = f"struct({', '.join(ARRIVAL)})"
+        unmapped = (
+            top_per_key(named, EXERCISE, ARRIVAL)
+            .join(stored.selectExpr(*EXERCISE, f"{arrival} AS mapped"), EXERCISE, "left")
+            .where(f"mapped IS NULL OR {arrival} < mapped")
+            .select(*EXERCISE, *ARRIVAL, "canonical_name")
+        )
+        unmapped = self.batch.keep("unmapped", unmapped)
+        kept = stored.join(unmapped, EXERCISE, "anti")
+        return labels.apply_fixes(union_all([kept, labels.starting_labels(unmapped, book)]), book)
 
     def _not_superseded(self, rows: DataFrame) -> DataFrame:
         return merge.drop_superseded(rows, self._refreshes, _OWNER, ARRIVAL)

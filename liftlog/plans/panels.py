@@ -4,154 +4,124 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import BooleanType, NumericType
 
 from liftlog.functions.dates import utc_date
 from liftlog.operators.keyed import union_all
-from liftlog.plans import consistency, facts, relative_strength, reports, strength, volume
-from liftlog.plans.reports import Period
+from liftlog.plans import consistency, relative_strength, reports, strength, volume
+from liftlog.plans.reports import ALL_TIME, Period
 from liftlog.sources.tables import Tables
 
-_OVERVIEW_FIGURES = (
-    "total_workouts",
-    "total_sets",
-    "total_reps",
-    "lifetime_volume",
-    "total_hours",
-    "current_bodyweight",
-    "distinct_exercises",
-)
-_SCORES = ("heaviest_score", "avg_score")
 
+@dataclass(frozen=True)
+class _Panel:
+    """A chart's rows, their day if they have one, and the columns that tell its series apart.
+
+    Every other number is a metric. A panel of `texts` shows those columns instead. In a table of
+    `lifetime` figures, the day is no position on a time axis.
+    """
+
+    rows: DataFrame
+    day: str | None = None
+    series: Sequence[str] = ()
+    texts: Sequence[str] = ()
+    lifetime: bool = False
 
-def all_panels(tables: Tables, big_lifts: Sequence[str], today: dt.date) -> DataFrame:
-    """One row per user and point of a chart.
 
-    A point has a page and a panel, a day on time charts, the series and metric that it belongs
-    to, and a value, or a note on the timeline. Time charts cover the year up to `today`. The deep
-    dive is prepared for every exercise, and a viewer's filters then only select rows by eid.
+def all_panels(
+    tables: Tables, big_lifts: Sequence[str], today: dt.date, period: Period = ALL_TIME
+) -> DataFrame:
+    """One row per user and point of a chart. A panel is named after the view or report it shows.
+
+    A point has a day and an eid where they apply, the series and metric that it belongs to, and a
+    value. `note` is the exercise's name, or the text of a marker on the timeline. Time charts
+    cover `period`. The deep dive is prepared for every exercise and set type, so a viewer's
+    filters only select rows by eid and series.
     """
-    # Most panels start from these two results, so the sets and weigh-ins are read only once.
-    tables = tables.materializing(facts.log_totals, relative_strength.v_date_bodyweight)
-    period = Period.last_year(today)
     pages = {
-        "overview": _overview(tables, big_lifts, period),
-        "deep_dive": _deep_dive(tables),
-        "muscle_groups": _muscle_groups(tables),
+        "overview": _overview(tables, big_lifts),
+        "deep dive": _deep_dive(tables),
+        "muscle groups": _muscle_groups(tables),
         "consistency": _consistency(tables, today),
-        "bodyweight": _bodyweight(tables),
+        "bodyweight": {
+            "v_bodyweight": _Panel(relative_strength.measurements(tables), "mydate", ["id"])
+        },
     }
     return union_all(
-        (reports.time_range(points, "day", period) if "day" in points.columns else points)
-        .selectExpr("*", f"'{page}' AS page", f"'{panel}' AS panel")
+        _points(panel, period).selectExpr(f"'{page}' AS page", f"'{name}' AS panel", "*")
         for page, panels in pages.items()
-        for panel, points in panels.items()
-    ).selectExpr("page", "panel", "userid", "day", "eid", "series", "metric", "value", "note")
-
-
-def _points(rows: DataFrame, metrics: Sequence[str], **position: str) -> DataFrame:
-    """One point per row and metric that has a value. `position` gives its day, eid and series."""
-    values = ", ".join(f"'{metric}', double({metric})" for metric in metrics)
-    return rows.selectExpr(
+        for name, panel in panels.items()
+    )
+
+
+def _points(panel: _Panel, period: Period) -> DataFrame:
+    columns = panel.rows.columns
+    name = "canonical_name" if "canonical_name" in columns else "string(NULL)"
+    metrics = [f"'{text}', double(NULL), {text}" for text in panel.texts] or [
+        f"'{field.name}', double({field.name}), {name}"
+        for field in panel.rows.schema
+        if isinstance(field.dataType, (NumericType, BooleanType))
+        and field.name not in ("userid", "eid", *panel.series)
+    ]
+    series = ", ".join(f"string({column})" for column in panel.series) or "''"
+    points = panel.rows.selectExpr(
         "userid",
-        *(f"{source} AS {name}" for name, source in position.items()),
-        f"stack({len(metrics)}, {values}) AS (metric, value)",
-    ).where("value IS NOT NULL")
-
-
-def _overview(tables: Tables, big_lifts: Sequence[str], period: Period) -> dict[str, DataFrame]:
-    return {
-        "headline": _points(volume.v_overview(tables), _OVERVIEW_FIGURES),
-        "weekly_volume": _points(
-            volume.v_weekly_volume(tables), ["volume", "reps", "sets"], day="week"
-        ),
-        "one_rep_max_grid": _points(
-            strength.v_one_rep_max(tables),
-            ["actual_1rm", "best_single", "est_1rm"],
-            series="concat(muscle_area, ': ', canonical_name)",
-        ),
-        "personal_records": _points(
-            strength.v_prs(tables),
-            ["computed_best_1rm", "heaviest_set", "reported_best_1rm", "delta_vs_reported"],
-            eid="eid",
-            series="canonical_name",
-        ),
-        "big_lifts": _points(
-            reports.lift_progression(tables, big_lifts, period),
-            ["best_1rm"],
-            day="workout_date",
-            series="canonical_name",
-        ),
-        "notes": reports.note_annotations(tables, period).selectExpr(
-            "userid",
-            f"{utc_date('note_time')} AS day",
-            "eid",
-            "string(id) AS series",
-            "'note' AS metric",
-            "concat_ws(': ', title, note_text) AS note",
-        ),
-    }
-
-
-def _deep_dive(tables: Tables) -> dict[str, DataFrame]:
-    exercise = {"eid": "eid", "series": "canonical_name"}
+        f"{panel.day or 'date(NULL)'} AS day",
+        "eid" if "eid" in columns else "bigint(NULL) AS eid",
+        f"concat_ws('|', {series}) AS series",
+        f"stack({len(metrics)}, {', '.join(metrics)}) AS (metric, value, note)",
+    )
+    if not panel.texts:
+        points = points.where("value IS NOT NULL")
+    return points if panel.lifetime or not panel.day else reports.time_range(points, "day", period)
+
+
+def _overview(tables: Tables, big_lifts: Sequence[str]) -> dict[str, _Panel]:
+    lifts = reports.lift_progression(tables, big_lifts, ALL_TIME)
+    notes = reports.note_annotations(tables, ALL_TIME)
     return {
-        "daily_bests": _points(
-            volume.v_daily_exercise(tables),
-            ["best_1rm", "heaviest_weight", "working_volume", "working_reps"],
-            day="workout_date",
-            **exercise,
+        "v_overview": _Panel(volume.v_overview(tables)),
+        "v_weekly_volume": _Panel(volume.v_weekly_volume(tables), "week"),
+        "v_exercise_totals": _Panel(volume.v_exercise_totals(tables)),
+        "v_prs": _Panel(strength.v_prs(tables), "best_1rm_date", lifetime=True),
+        "v_one_rep_max": _Panel(
+            strength.v_one_rep_max(tables), series=["canonical_name", "muscle_area"]
         ),
-        "strength_score": _points(
-            relative_strength.v_strength_score(tables),
-            ["strength_score"],
-            day="workout_date",
-            **exercise,
-        ),
-        "relative_strength": _points(
-            relative_strength.v_rel_strength_week(tables), _SCORES, day="week", **exercise
-        ),
-        "strength_curve": _points(
-            strength.v_strength_curve(tables),
-            ["max_weight"],
-            eid="eid",
-            series="format_string('%02d reps', reps)",
+        "report_big_lifts": _Panel(lifts, "workout_date", ["canonical_name"]),
+        "report_note_annotations": _Panel(
+            notes, utc_date("note_time"), ["id"], texts=["title", "note_text"]
         ),
     }
 
 
-def _muscle_groups(tables: Tables) -> dict[str, DataFrame]:
-    muscle_week = {"day": "week", "series": "muscle_group"}
+def _deep_dive(tables: Tables) -> dict[str, _Panel]:
     return {
-        "volume": _points(volume.v_muscle_volume_week(tables), ["volume"], **muscle_week),
-        "movement_split": _points(
-            volume.v_movement_volume(tables), ["volume"], day="week", series="movement"
-        ),
-        "relative_strength": _points(
-            relative_strength.v_muscle_rel_strength_week(tables), _SCORES, **muscle_week
-        ),
+        "v_daily_exercise": _Panel(volume.v_daily_exercise(tables), "workout_date"),
+        "v_strength_score": _Panel(relative_strength.v_strength_score(tables), "workout_date"),
+        "v_rel_strength_week": _Panel(relative_strength.v_rel_strength_week(tables), "week"),
+        "v_strength_curve": _Panel(strength.v_strength_curve(tables), series=["reps"]),
+        "report_deep_dive": _Panel(reports.every_deep_dive(tables), "week", ["set_type"]),
     }
 
 
-def _consistency(tables: Tables, today: dt.date) -> dict[str, DataFrame]:
+def _muscle_groups(tables: Tables) -> dict[str, _Panel]:
+    scores = relative_strength.v_muscle_rel_strength_week(tables)
+    by_muscle = ("week", ["muscle_group"])
     return {
-        "streak": _points(consistency.v_current_streak(tables, today), ["streak_weeks"]),
-        "per_week": _points(consistency.v_consistency_week(tables), ["workouts"], day="period"),
-        "per_month": _points(consistency.v_consistency_month(tables), ["workouts"], day="period"),
-        "sessions": _points(
-            volume.v_session_stats(tables),
-            ["workout_minutes", "computed_volume", "rest_to_work_ratio"],
-            day=utc_date("starttime"),
-            series="string(session_id)",
-        ),
+        "v_muscle_volume_week": _Panel(volume.v_muscle_volume_week(tables), *by_muscle),
+        "v_movement_volume": _Panel(volume.v_movement_volume(tables), "week", ["movement"]),
+        "v_muscle_rel_strength_week": _Panel(scores, *by_muscle),
     }
 
 
-def _bodyweight(tables: Tables) -> dict[str, DataFrame]:
-    weigh_ins = tables["bodyweight"].where("weight_lbs IS NOT NULL")
-    weigh_in = {"day": "mydate", "series": "string(id)"}
+def _consistency(tables: Tables, today: dt.date) -> dict[str, _Panel]:
+    sessions = volume.v_session_stats(tables)
     return {
-        "weight": _points(weigh_ins, ["weight_lbs", "fat_pct"], **weigh_in),
-        "measurements": _points(weigh_ins, relative_strength.GIRTHS, **weigh_in),
+        "v_consistency_week": _Panel(consistency.v_consistency_week(tables), "period"),
+        "v_consistency_month": _Panel(consistency.v_consistency_month(tables), "period"),
+        "v_current_streak": _Panel(consistency.v_current_streak(tables, today)),
+        "v_session_stats": _Panel(sessions, utc_date("starttime"), ["session_id"]),
     }

@@ -32,17 +32,18 @@ _WEEK = f"{week_of('workout_date')} AS week"
 _TOP_WEIGHT = "if(bodyweight_lbs > 0, heaviest, lightest)"
 _HEAVIEST_SCORE = f"max({rounded_ratio(_TOP_WEIGHT, 'bodyweight_lbs', SCORE_PLACES)})"
 _AVERAGE_SCORE = rounded_mean_ratio("weight_sum", "bodyweight_lbs", "weighed_sets", SCORE_PLACES)
-_SCORES = (f"{_HEAVIEST_SCORE} AS heaviest_score", f"{_AVERAGE_SCORE} AS avg_score")
+WEEKLY_SCORES = (f"{_HEAVIEST_SCORE} AS heaviest_score", f"{_AVERAGE_SCORE} AS avg_score")
+
+
+def measurements(tables: Tables) -> DataFrame:
+    """The weigh-ins that have a weight, with their measurements."""
+    weighed = tables["bodyweight"].where("weight_lbs IS NOT NULL")
+    return weighed.selectExpr("userid", "id", "mydate", "weight_lbs", "fat_pct", *GIRTHS)
 
 
 def v_bodyweight(tables: Tables) -> DataFrame:
-    """The weigh-ins that have a weight, with their measurements, by date and undated ones last."""
-    return (
-        tables["bodyweight"]
-        .where("weight_lbs IS NOT NULL")
-        .selectExpr("userid", "id", "mydate", "weight_lbs", "fat_pct", *GIRTHS)
-        .orderBy(*exprs("userid", "mydate IS NULL", "mydate", "id"))
-    )
+    """The `measurements` by user and date, with undated ones last."""
+    return measurements(tables).orderBy(*exprs("userid", "mydate IS NULL", "mydate", "id"))
 
 
 @shared_plan
@@ -97,7 +98,7 @@ def v_sets_rel(tables: Tables) -> DataFrame:
 def weekly_exercise_scores(tables: Tables) -> DataFrame:
     """heaviest_score and avg_score per user, eid and week. The eid may be unknown."""
     logs = _weighed(facts.log_totals(tables), tables)
-    return logs.groupBy(*exprs(*EXERCISE, _WEEK)).agg(*exprs(*_SCORES))
+    return logs.groupBy(*exprs(*EXERCISE, _WEEK)).agg(*exprs(*WEEKLY_SCORES))
 
 
 def v_rel_strength_week(tables: Tables) -> DataFrame:
@@ -128,7 +129,7 @@ def v_muscle_rel_strength_week(tables: Tables) -> DataFrame:
     return (
         _weighed(logs, tables)
         .groupBy(*exprs("userid", _WEEK, f"{SHOWN_GROUP} AS muscle_group"))
-        .agg(*exprs(*_SCORES))
+        .agg(*exprs(*WEEKLY_SCORES))
     )
 
 

@@ -7,19 +7,23 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from liftlog.functions import exprs
 from liftlog.functions.dates import date_literal, utc_midnight, utc_today, week_of
 from liftlog.functions.lifting import IS_WORKING, one_rep_max
-from liftlog.operators.keyed import lookup_join, union_all
+from liftlog.operators.keyed import lookup_join
 from liftlog.plans import facts
-from liftlog.plans.facts import EXERCISE, LOG
-from liftlog.plans.relative_strength import weekly_exercise_scores
+from liftlog.plans.facts import DAY, EXERCISE, LOG
+from liftlog.plans.relative_strength import WEEKLY_SCORES, v_date_bodyweight
 from liftlog.sources.tables import Tables
 
 SET_TYPE_FILTERS = {"working": "is_working", "warm-up": "NOT is_working", "all": "true"}
-SCORE_BASES = ("heaviest", "average")
+_SCORE_OF_BASIS = {"heaviest": "heaviest_score", "average": "avg_score"}
+SCORE_BASES = tuple(_SCORE_OF_BASIS)
+
+_WEEK = f"{week_of('workout_date')} AS week"
 
 
 @dataclass(frozen=True)
@@ -36,6 +40,9 @@ class Period:
         return cls(dt.date(end.year - 1, end.month, min(end.day, days_in_month)), end)
 
 
+ALL_TIME = Period(dt.date.min, dt.date.max)
+
+
 @dataclass(frozen=True)
 class Selection:
     """What a viewer has picked. Only the most specific of exercise, muscle and area applies."""
@@ -57,11 +64,7 @@ def drill_down(
     rows: DataFrame, area: str | None = None, muscle: str | None = None, exercise: str | None = None
 ) -> DataFrame:
     """Keep the rows that match the most specific filter exactly. With no filter, keep none."""
-    filters = {"canonical_name": exercise, "muscle_group": muscle, "muscle_area": area}
-    for column, choice in filters.items():
-        if choice is not None:
-            return rows.where(F.col(column) == choice)
-    return rows.where("false")
+    return rows.where(_is_picked(Selection(area, muscle, exercise)))
 
 
 def filter_set_type(rows: DataFrame, set_type: str = "working") -> DataFrame:
@@ -74,6 +77,8 @@ def time_range(rows: DataFrame, column: str, period: Period | None = None) -> Da
 
     The period defaults to the last year.
     """
+    if period == ALL_TIME:
+        return rows
     period = period or Period.last_year()
     first, after_last = date_literal(period.start), f"date_add({date_literal(period.end)}, 1)"
     if dict(rows.dtypes)[column] == "timestamp":
@@ -85,26 +90,23 @@ def deep_dive(
     tables: Tables, selections: Sequence[Selection], period: Period | None = None
 ) -> DataFrame:
     """Weekly totals of the selected sets. Selections are numbered from 1 and share one pass."""
-    either_kind = facts.enrich_exercises(tables).selectExpr(
-        "*", "explode(array(true, false)) AS is_working"
-    )
-    chosen = union_all(
-        filter_set_type(_chosen(either_kind, selection, number), selection.set_type)
-        for number, selection in enumerate(selections, 1)
+    kinds = F.array(*exprs(*(SET_TYPE_FILTERS[one.set_type] for one in selections)))
+    chosen = (
+        _chosen(facts.enrich_exercises(tables), selections)
+        .selectExpr("*", "explode(array(true, false)) AS is_working")
+        .where(F.element_at(kinds, F.col("selection")))
     )
     logs = lookup_join(time_range(facts.logs(tables), "workout_date", period), chosen, EXERCISE)
-    totals = facts.set_totals(facts.sets(tables), [*LOG, f"{IS_WORKING} AS is_working"])
-    week = ["selection", "userid", f"{week_of('workout_date')} AS week"]
-    return facts.roll_up(totals.join(logs, [*LOG, "is_working"]), week).selectExpr(
-        "selection",
-        "userid",
-        "week",
-        "sets",
-        "reps",
-        "double(volume) AS volume",
-        "heaviest AS heaviest_weight",
-        f"{one_rep_max('best_effort')} AS best_1rm",
-    )
+    totals = _totals_by_kind(tables).join(logs, [*LOG, "is_working"])
+    return _weekly_figures(totals, "selection", "userid")
+
+
+def every_deep_dive(tables: Tables) -> DataFrame:
+    """The figures of `deep_dive` for every exercise with each set type, over all history."""
+    logs = lookup_join(facts.logs(tables), facts.exercises(tables), EXERCISE)
+    set_types = "explode(array(if(is_working, 'working', 'warm-up'), 'all')) AS set_type"
+    totals = _totals_by_kind(tables).join(logs, LOG).selectExpr("*", set_types)
+    return _weekly_figures(totals, *EXERCISE, "set_type")
 
 
 def strength_trend(
@@ -116,19 +118,18 @@ def strength_trend(
     """
     logs = tables["exercise_logs"].selectExpr("*", f"{week_of('workout_date')} AS week")
     in_period = tables.replacing(exercise_logs=time_range(logs, "week", period))
-    scores = weekly_exercise_scores(in_period)
     shown = facts.enrich_exercises(tables).fillna({"muscle_group": "Other"})
-    chosen = union_all(
-        _chosen(shown, selection, number).withColumn("basis", F.lit(selection.basis))
-        for number, selection in enumerate(selections, 1)
-    )
-    return scores.join(chosen, EXERCISE).selectExpr(
-        "selection",
-        "userid",
-        "week",
-        "eid",
-        "canonical_name",
-        "if(basis = 'heaviest', heaviest_score, avg_score) AS score",
+    logs = lookup_join(facts.logs(in_period), _chosen(shown, selections), EXERCISE)
+    logs = lookup_join(logs, v_date_bodyweight(in_period), DAY).selectExpr("*", _WEEK)
+
+    point = ["selection", "userid", "week", "eid", "canonical_name"]
+    sets = lookup_join(facts.sets(tables), logs, LOG)
+    totals = facts.set_totals(sets, [*point, "bodyweight_lbs"], IS_WORKING)
+    scores = ", ".join(_SCORE_OF_BASIS[selection.basis] for selection in selections)
+    return (
+        totals.groupBy(*point)
+        .agg(*exprs(*WEEKLY_SCORES))
+        .selectExpr(*point, f"element_at(array({scores}), selection) AS score")
     )
 
 
@@ -137,9 +138,10 @@ def lift_progression(
 ) -> DataFrame:
     """The daily bests on the lifts with exactly these names. Exercises of one name merge."""
     lifts = facts.exercises(tables).where(F.col("canonical_name").isin(*names))
-    logs = time_range(facts.working_logs(tables), "workout_date", period)
+    logs = lookup_join(time_range(facts.logs(tables), "workout_date", period), lifts, EXERCISE)
+    sets = lookup_join(facts.sets(tables).where(IS_WORKING), logs, LOG)
     day = ["userid", "canonical_name", "workout_date"]
-    return facts.roll_up(lookup_join(logs, lifts, EXERCISE), day).selectExpr(
+    return facts.set_totals(sets, day).selectExpr(
         *day, f"{one_rep_max('best_effort')} AS best_1rm", "heaviest AS heaviest_weight"
     )
 
@@ -154,7 +156,7 @@ def note_annotations(tables: Tables, period: Period | None = None) -> DataFrame:
         "title",
         "mynote AS note_text",
     )
-    return time_range(markers, "note_time", period)
+    return time_range(markers.where("note_time IS NOT NULL"), "note_time", period)
 
 
 def filter_options(tables: Tables) -> DataFrame:
@@ -165,6 +167,33 @@ def filter_options(tables: Tables) -> DataFrame:
     return options.where("choice IS NOT NULL").distinct()
 
 
-def _chosen(exercises: DataFrame, selection: Selection, number: int) -> DataFrame:
-    picked = drill_down(exercises, selection.area, selection.muscle, selection.exercise)
-    return picked.selectExpr("*", f"{number} AS selection")
+def _is_picked(selection: Selection) -> Column:
+    filters = {
+        "canonical_name": selection.exercise,
+        "muscle_group": selection.muscle,
+        "muscle_area": selection.area,
+    }
+    tests = (F.col(column) == choice for column, choice in filters.items() if choice is not None)
+    return next(tests, F.lit(False))
+
+
+def _chosen(exercises: DataFrame, selections: Sequence[Selection]) -> DataFrame:
+    """Each exercise once for every `selection` that picks it, in a single pass."""
+    numbers = (F.when(_is_picked(one), number) for number, one in enumerate(selections, 1))
+    return exercises.withColumn("selection", F.explode(F.array_compact(F.array(*numbers))))
+
+
+def _totals_by_kind(tables: Tables) -> DataFrame:
+    return facts.set_totals(facts.sets(tables), [*LOG, f"{IS_WORKING} AS is_working"])
+
+
+def _weekly_figures(totals: DataFrame, *keys: str) -> DataFrame:
+    return facts.roll_up(totals, [*keys, _WEEK]).selectExpr(
+        *keys,
+        "week",
+        "sets",
+        "reps",
+        "double(volume) AS volume",
+        "heaviest AS heaviest_weight",
+        f"{one_rep_max('best_effort')} AS best_1rm",
+    )

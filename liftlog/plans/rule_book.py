@@ -7,44 +7,49 @@ Rules come in four kinds: a 'keyword' pattern, a whole 'name', a 'preset' for an
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 
 from pyspark.errors import IllegalArgumentException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from liftlog.operators.keyed import lookup_join, top_per_key
 from liftlog.schemas import LABELS
+from liftlog.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
-# Keyword rules become part of the plan, which makes sense only for hand-kept configuration.
-MAX_KEYWORD_RULES = 5_000
+# Patterns become part of the plan, so one pass over the names takes only this many of them.
+KEYWORDS_PER_PASS = 500
 # Up to this many rules are broadcast. A larger table is joined like any other.
 MAX_BROADCAST_RULES = 100_000
 
 
 class RuleBook:
-    """A muscle_rules table whose size has been checked and whose patterns have been read."""
+    """A muscle_rules table whose size is known. `fixes_digest` changes whenever a fix does."""
 
     def __init__(self, rules: DataFrame) -> None:
         self.rules = rules
-        n_rules, n_keywords = rules.selectExpr("count(*)", "count_if(kind = 'keyword')").first()
-        if n_keywords > MAX_KEYWORD_RULES:
-            raise ValueError(f"{n_keywords} keyword rules are more than {MAX_KEYWORD_RULES}")
+        fix = "xxhash64(to_json(struct(rule_id, eid, muscle_group, movement)))"
+        digest = f"coalesce(bit_xor({fix}) FILTER (WHERE kind = 'fix'), 0)"
+        n_rules, self.fixes_digest = rules.selectExpr("count(*)", digest).first()
         self._is_small = n_rules <= MAX_BROADCAST_RULES
-        keywords = rules.where("kind = 'keyword' AND pattern IS NOT NULL")
-        patterns = sorted(keywords.select("rule_id", "pattern").collect())
-        self._patterns = [rule for rule in patterns if self._is_valid(*rule)]
 
-    def keyword_matches(self, lowered_name: str) -> list[Column]:
-        """Per keyword rule, in order: its rule_id if it matches a column of names, else null.
+    def match_keywords(self, names: DataFrame, lowered_name: str) -> DataFrame:
+        """Add `rule_ids`: the keyword rules that match a column of names, in order.
 
         Each pattern is a literal, which Spark compiles once instead of once for every row. Its
         flag makes LF the only line end for . and $, as in most other regex dialects.
         """
         name = F.col(lowered_name)
-        matches = [F.when(name.rlike(f"(?d){text}"), rule_id) for rule_id, text in self._patterns]
-        return [F.expr("bigint(NULL)"), *matches]
+        names = names.selectExpr("*", "cast(array() AS array<bigint>) AS rule_ids")
+        for number, rules in enumerate(self._keyword_groups()):
+            if number:
+                names = materialize(names, "keyword-matches")
+            matches = (F.when(name.rlike(f"(?d){text}"), rule_id) for rule_id, text in rules)
+            found = F.concat("rule_ids", F.array_compact(F.array(*matches)))
+            names = names.withColumn("rule_ids", found)
+        return names
 
     def attach(self, rows: DataFrame, column: str, kind: str, field: str) -> DataFrame:
         """Add `rule`: the winning rule of a kind whose `field` equals the row's `column`, or null.
@@ -59,6 +64,15 @@ class RuleBook:
             return rows.join(F.broadcast(lookup), column, "left")
         return lookup_join(rows, lookup, [column], "left")
 
+    def _keyword_groups(self) -> Iterator[list[Row]]:
+        rest = keywords = self.rules.where("kind = 'keyword' AND pattern IS NOT NULL")
+        while True:
+            group = rest.select("rule_id", "pattern").orderBy("rule_id").take(KEYWORDS_PER_PASS)
+            yield [rule for rule in group if self._is_valid(*rule)]
+            if len(group) < KEYWORDS_PER_PASS:
+                return
+            rest = keywords.where(F.col("rule_id") > group[-1].rule_id)
+
     def _is_valid(self, rule_id: int, pattern: str) -> bool:
         try:
             getattr(self.rules.sparkSession._jvm, "java.util.regex.Pattern").compile(pattern)

@@ -24,7 +24,7 @@ SUSPECT_MIN_SETS = 5
 _KILOGRAMS_PER_POUND = Decimal("0.45359237")
 _DATE_SPAN = ("min(workout_date) AS first_date", "max(workout_date) AS last_date")
 _SESSION = ["userid", "session_id"]
-_COUNTED_TABLES = {
+COUNTED_TABLES = {
     "n_settings": "user_settings",
     "n_sessions": "workout_sessions",
     "n_logs": "exercise_logs",
@@ -42,9 +42,9 @@ def table_counts(tables: Tables) -> DataFrame:
     """For every user in any of the ten tables, their number of rows in each."""
     tagged = union_all(
         tables[name].selectExpr("userid", f"{number} AS table_no")
-        for number, name in enumerate(_COUNTED_TABLES.values())
+        for number, name in enumerate(COUNTED_TABLES.values())
     )
-    counts = (f"count_if(table_no = {n}) AS {column}" for n, column in enumerate(_COUNTED_TABLES))
+    counts = (f"count_if(table_no = {n}) AS {column}" for n, column in enumerate(COUNTED_TABLES))
     return tagged.groupBy("userid").agg(*exprs(*counts))
 
 
@@ -132,7 +132,7 @@ def epley_mismatch_causes(tables: Tables) -> DataFrame:
 
 
 def key_violations(tables: Tables) -> DataFrame:
-    """Per table: its rows, those that repeat a key, and those that lack a required value."""
+    """Per table, even an empty one: its rows, those that repeat a key, and incomplete ones."""
 
     def keys_of(name: str, spec: TableSpec) -> DataFrame:
         incomplete = " OR ".join(f"{column} IS NULL" for column in (*spec.key, *spec.required))
@@ -143,10 +143,14 @@ def key_violations(tables: Tables) -> DataFrame:
             f"{incomplete} AS incomplete",
         )
 
-    return (
+    keys = (
         union_all(keys_of(name, spec) for name, spec in STORE_TABLES.items())
         .groupBy("table_name", "userid", "id")
         .agg(*exprs("count(*) AS copies", "count_if(incomplete) AS n_incomplete"))
+    )
+    names = tables.spark.range(0, 1, 1, 1).selectExpr(f"explode(array{(*STORE_TABLES,)}) table_name")
+    return (
+        union_all([keys, names])
         .groupBy("table_name")
         .agg(
             *exprs(
@@ -155,6 +159,7 @@ def key_violations(tables: Tables) -> DataFrame:
                 "sum(n_incomplete) AS n_incomplete",
             )
         )
+        .fillna(0)
     )
 
 

@@ -27,11 +27,33 @@ STALLED_AFTER_DAYS = 6
 
 _BY_DAY = "PARTITION BY userid, eid ORDER BY workout_date"
 
+BEST_RECORD_FIRST = ("record DESC NULLS LAST", "record_reach_time NULLS LAST", "id")
+BEST_DATE = """coalesce(
+    min(workout_date) FILTER (WHERE rated_sets < sets),
+    min_by(workout_date, struct(-best_effort, workout_date))) AS best_1rm_date"""
+_LEAD = f"best_effort - record * {EPLEY_DIVISOR}"
+RECORD_COLUMNS = (
+    *EXERCISE,
+    "canonical_name",
+    f"{rounded_ratio('best_effort', EPLEY_DIVISOR, 2)} AS computed_best_1rm",
+    "heaviest AS heaviest_set",
+    "best_1rm_date",
+    "record AS reported_best_1rm",
+    f"{utc_date('record_reach_time')} AS reported_reach_date",
+    f"{rounded_ratio(_LEAD, EPLEY_DIVISOR, 2)} AS delta_vs_reported",
+)
+MAX_COLUMNS = (
+    "best_single",
+    "heaviest AS heaviest_set",
+    "coalesce(best_single, heaviest) AS actual_1rm",
+    "best_single IS NOT NULL AS has_true_single",
+    f"{rounded_ratio('best_effort', EPLEY_DIVISOR, 1)} AS est_1rm",
+)
+
 
 def best_reported_records(tables: Tables) -> DataFrame:
     """The highest record that the app reports for each exercise, as first reached."""
-    order = ["record DESC NULLS LAST", "record_reach_time NULLS LAST", "id"]
-    return top_per_key(tables["exercise_records"], EXERCISE, order).selectExpr(
+    return top_per_key(tables["exercise_records"], EXERCISE, BEST_RECORD_FIRST).selectExpr(
         *EXERCISE, "record", "record_reach_time"
     )
 
@@ -41,24 +63,11 @@ def v_prs(tables: Tables) -> DataFrame:
 
     A set without an estimate outranks all others for best_1rm_date. Ties go to the earliest day.
     """
-    best_date = """coalesce(
-        min(workout_date) FILTER (WHERE rated_sets < sets),
-        min_by(workout_date, struct(-best_effort, workout_date))) AS best_1rm_date"""
-    lead = f"best_effort - record * {EPLEY_DIVISOR}"
     return (
-        facts.roll_up(facts.working_logs(tables), EXERCISE, also=[best_date])
+        facts.roll_up(facts.working_logs(tables), EXERCISE, also=[BEST_DATE])
         .join(facts.exercises(tables), EXERCISE)
         .join(best_reported_records(tables), EXERCISE, "left")
-        .selectExpr(
-            *EXERCISE,
-            "canonical_name",
-            f"{rounded_ratio('best_effort', EPLEY_DIVISOR, 2)} AS computed_best_1rm",
-            "heaviest AS heaviest_set",
-            "best_1rm_date",
-            "record AS reported_best_1rm",
-            f"{utc_date('record_reach_time')} AS reported_reach_date",
-            f"{rounded_ratio(lead, EPLEY_DIVISOR, 2)} AS delta_vs_reported",
-        )
+        .selectExpr(*RECORD_COLUMNS)
     )
 
 
@@ -98,14 +107,7 @@ def v_one_rep_max(tables: Tables) -> DataFrame:
     """
     labelled = facts.lifetime_totals(tables).join(facts.enrich_exercises(tables), EXERCISE)
     lift = ["userid", "canonical_name", "muscle_area"]
-    return facts.roll_up(labelled, lift).selectExpr(
-        *lift,
-        "best_single",
-        "heaviest AS heaviest_set",
-        "coalesce(best_single, heaviest) AS actual_1rm",
-        "best_single IS NOT NULL AS has_true_single",
-        f"{rounded_ratio('best_effort', EPLEY_DIVISOR, 1)} AS est_1rm",
-    )
+    return facts.roll_up(labelled, lift).selectExpr(*lift, *MAX_COLUMNS)
 
 
 def personal_record_timeline(tables: Tables) -> DataFrame:

@@ -108,17 +108,31 @@ INPUT_SCHEMAS = {
     "export_files": """file_id bigint, userid bigint, file_name string, received_at timestamp,
         load_mode string, content string""",
     "muscle_rules": f"rule_id bigint, kind string, eid bigint, pattern string, {_LABEL_COLUMNS}",
+    "muscle_map_edits": f"""edit_id bigint, userid bigint, eid bigint, {_LABEL_COLUMNS},
+        edited_at timestamp""",
 }
 
 _FAULTS = "faults array<struct<reason: string, section: string, bad_records: bigint>>"
 
-# Every table that a load commits: the ten store tables and its own bookkeeping.
-STORED_SCHEMAS = {
-    **{name: spec.stored_columns for name, spec in STORE_TABLES.items()},
-    "ledger": f"file_id bigint, userid bigint, received_at timestamp, load_mode string, {_FAULTS}",
-    "quarantine": f"{INPUT_SCHEMAS['export_files']}, {_FAULTS}",
-    "validation_report": """userid bigint, n_settings bigint, n_sessions bigint, n_logs bigint,
+_GATE = "epley_checked bigint, epley_within bigint, ok boolean, problems array<string>"
+
+# What a store keeps about its loads. `load_no` is the commit that added a row.
+LOAD_RECORDS = {
+    "ledger": f"""file_id bigint, userid bigint, received_at timestamp, load_mode string, {_FAULTS},
+        load_no bigint""",
+    "quarantine": f"{INPUT_SCHEMAS['export_files']}, {_FAULTS}, load_no bigint",
+    "skipped_records": """file_id bigint, userid bigint, section string, row_no bigint,
+        reason string, cell string, record map<string, string>, load_no bigint""",
+    "load_report": f"""file_id bigint, userid bigint, mode string, status string,
+        logs_from_setlogs bigint, logs_from_string bigint, parsed_sets bigint,
+        orphan_setlog_rows bigint, renamed_eids bigint, skipped_records bigint, n_sessions bigint,
+        n_logs bigint, n_sets bigint, n_exercises bigint, n_records bigint, n_bodyweight bigint,
+        n_notes bigint, n_custom bigint, first_date date, last_date date, {_GATE}, load_no bigint""",
+    "validation_report": f"""userid bigint, n_settings bigint, n_sessions bigint, n_logs bigint,
         n_sets bigint, n_exercises bigint, n_records bigint, n_bodyweight bigint, n_notes bigint,
         n_custom bigint, n_map bigint, first_date date, last_date date, total_volume double,
-        epley_checked bigint, epley_within bigint, ok boolean, problems array<string>""",
+        {_GATE}""",
 }
+
+# Every table that a load commits.
+STORED_SCHEMAS = {name: spec.stored_columns for name, spec in STORE_TABLES.items()} | LOAD_RECORDS

@@ -1,51 +1,118 @@
-"""Read exports that lie in a folder as one text file each."""
+"""Read exports that lie in a folder as one text file each.
+
+Spark's own file sources list on the driver, and pass over empty files and names that start with
+`_` or `.`. Each of those may be an export, so executors list and read the files through Arrow.
+"""
 
 from __future__ import annotations
 
-import datetime as dt
+import re
+from collections.abc import Iterator
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow import fs
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftlog.functions import exprs, text
-from liftlog.operators.keyed import lookup_join, prefer_source
-from liftlog.sources.scratch import materialize
+from liftlog.operators.keyed import lookup_join, union_all
+from liftlog.sources.filesystem import FileSystem, unused_path
+from liftlog.sources.scratch import materialize, new_folder, write_table
+
+# Files that tools leave in a folder: Hadoop's success markers and checksums, and Finder's notes.
+_TOOL_FILES = r"_SUCCESS|\..+\.crc|\.DS_Store"
+_TASK_BYTES = 2**27
+_BATCH_BYTES = 2**24
 
 
-def read_exports(spark: SparkSession, *paths: str) -> DataFrame:
+def read_exports(spark: SparkSession, *paths: str, scratch: str | None = None) -> DataFrame:
     """Every file at or below these paths as one row: its URI, modified_at, raw bytes and content.
 
     The content is the whole file as UTF-8, with invalid bytes replaced. A missing path is an error.
+    Only the files that tools leave in a folder, such as `_SUCCESS`, are not taken for exports. The
+    listing is kept in `scratch`, and a file is opened only by queries that need its content.
     """
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
-    filled = scan.selectExpr(
-        "_metadata.file_path AS uri", "modificationTime AS modified_at", "content AS raw"
+    files = FileSystem(spark)
+    for path in paths:
+        if not files.exists(path):
+            raise AnalysisException(f"[PATH_NOT_FOUND] Path does not exist: {path}")
+    uris = [quote(unquote(re.sub("^s3[an]:", "s3:", files.uri(path))), ":/@") for path in paths]
+    folders = spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))
+
+    scratch, levels = scratch or new_folder(spark, "listing"), []
+    while not levels or not folders.isEmpty():
+        levels.append(write_table(_entries(folders), unused_path(scratch, "entries")))
+        folders = levels[-1].where("is_folder")
+    listed = union_all(levels).where("NOT is_folder")
+    (size,) = listed.selectExpr("coalesce(sum(size), 0)").first()
+    return (
+        listed.repartition(spark.sparkContext.defaultParallelism + size // _TASK_BYTES, "uri")
+        .groupBy("uri")
+        .agg(*exprs("timestamp_micros(max(micros)) AS modified_at"))
+        .withColumn("raw", _bytes_of("uri"))
+        .selectExpr("*", "make_valid_utf8(string(raw)) AS content")
     )
-    # Spark lists empty files but does not scan them, and an empty export still clears its owner.
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-    empty = listed.selectExpr("replace(uri, ':///', ':/') AS uri", "X'' AS raw")
-    files = prefer_source(filled, empty, ["uri"])
-    return files.selectExpr("*", "make_valid_utf8(string(raw)) AS content")
+
+
+def _entries(paths: DataFrame) -> DataFrame:
+    """What lies directly in each of these folders. A file stands for itself."""
+
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for uri in (uri for batch in batches for uri in batch["uri"].to_pylist()):
+            system, path = fs.FileSystem.from_uri(uri)
+            found = {uri: system.get_file_info(path)}
+            if not found[uri].is_file:
+                found = {
+                    f"{uri.rstrip('/')}/{quote(entry.base_name, ':@')}": entry
+                    for entry in system.get_file_info(fs.FileSelector(path))
+                    if not re.fullmatch(_TOOL_FILES, entry.base_name)
+                }
+            rows = [
+                {"uri": name, "is_folder": not entry.is_file, "size": entry.size or 0}
+                | {"micros": (entry.mtime_ns or 0) // 1000}
+                for name, entry in found.items()
+            ]
+            if rows:
+                yield pa.RecordBatch.from_pylist(rows)
+
+    spread = paths.select("uri").repartition(paths.sparkSession.sparkContext.defaultParallelism)
+    return spread.mapInArrow(entries, "uri string, is_folder boolean, size bigint, micros bigint")
+
+
+def _bytes_of(uri: str) -> Column:
+    @F.arrow_udf("binary")
+    def contents(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        systems = {}
+        for uris in batches:
+            read, size = [], 0
+            for folder, _, name in (one.rpartition("/") for one in uris.to_pylist()):
+                if size > _BATCH_BYTES:
+                    yield pa.array(read, pa.binary())
+                    read, size = [], 0
+                if folder not in systems:
+                    systems = {folder: fs.FileSystem.from_uri(f"{folder}/")}
+                system, path = systems[folder]
+                with system.open_input_stream(f"{path.rstrip('/')}/{unquote(name)}", None) as file:
+                    read.append(file.read())
+                size += len(read[-1])
+            yield pa.array(read, pa.binary())
+
+    return contents(uri)
 
 
 def as_deliveries(exports: DataFrame, userid: int | None = None) -> DataFrame:
     """Turn the result of `read_exports` into rows of the inbox, ready to be loaded.
 
-    Files count as received when they were last modified, and an empty one as received now. A
-    file keeps its file_id until it is modified again, so a load skips the files it has seen.
+    Files count as received when they were last modified. A file keeps its file_id until it is
+    modified again, so a load skips the files it has applied.
     """
-    now = dt.datetime.now(dt.timezone.utc)
-    return exports.withColumns(
-        {
-            "userid": F.lit(userid).cast("bigint"),
-            "received_at": F.coalesce("modified_at", F.lit(now)),
-        }
-    ).selectExpr(
+    return exports.withColumn("userid", F.lit(userid).cast("bigint")).selectExpr(
         "xxhash64(uri, modified_at) AS file_id",
         "userid",
-        "url_decode(replace(substring_index(uri, '/', -1), '+', '%2B')) AS file_name",
-        "received_at",
+        "url_decode(substring_index(uri, '/', -1)) AS file_name",
+        "modified_at AS received_at",
         "string(NULL) AS load_mode",
         "content",
     )

@@ -32,6 +32,11 @@ class FileSystem:
         system, located = self._resolve(path)
         return system.exists(located)
 
+    def uri(self, path: str) -> str:
+        """The absolute, percent-encoded form of a path, with its scheme."""
+        system, located = self._resolve(path)
+        return system.makeQualified(located).toUri().toASCIIString()
+
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files below a folder."""
         system, located = self._resolve(path)
@@ -85,3 +90,17 @@ class FileSystem:
         finally:
             system, located = self._resolve(folder)
             system.delete(located, True)
+
+    @contextmanager
+    def new_version(self, parent: str, name: str) -> Iterator[str]:
+        """A new folder that takes a name once the block has filled it.
+
+        A folder that had the name is kept under `_earlier`. If the block fails, nothing changes.
+        """
+        path, earlier = join_path(parent, name), join_path(parent, "_earlier")
+        with self.temporary_folder(parent, "_draft") as draft:
+            yield draft
+            if self.exists(path):
+                self.make_folder(earlier)
+                self.rename(path, unused_path(earlier, name))
+            self.rename(draft, path)

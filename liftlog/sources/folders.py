@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from liftlog.schemas import INPUT_SCHEMAS, STORE_TABLES
+from liftlog.schemas import INPUT_SCHEMAS, LOAD_RECORDS, STORE_TABLES
 from liftlog.sources.filesystem import FileSystem, join_path
 from liftlog.sources.store import COMMITS, Store
 from liftlog.sources.tables import Tables, conform
@@ -14,11 +14,15 @@ def table_path(folder: str, name: str) -> str:
     return join_path(folder, f"{name}.parquet")
 
 
+def is_store(spark: SparkSession, folder: str) -> bool:
+    return FileSystem(spark).exists(join_path(folder, COMMITS))
+
+
 def read_tables(spark: SparkSession, folder: str) -> Tables:
     """The tables of a folder, with exactly their declared columns.
 
-    In a store, the ten store tables are those of its latest commit. Any other table is expected
-    at `<folder>/<name>.parquet`.
+    In a store, the ten store tables and the records of its loads are those of its latest commit.
+    Any other table is expected at `<folder>/<name>.parquet`.
     """
 
     def open_plain(name: str) -> DataFrame:
@@ -26,11 +30,13 @@ def read_tables(spark: SparkSession, folder: str) -> Tables:
 
     def as_declared(stored: Tables) -> Tables:
         def open_table(name: str) -> DataFrame:
+            if name in LOAD_RECORDS:
+                return stored[name]
             in_store = name in STORE_TABLES
             return conform(stored[name], INPUT_SCHEMAS[name]) if in_store else open_plain(name)
 
         return Tables(spark, open_table, lambda rows: as_declared(stored.for_users_in(rows)))
 
-    if FileSystem(spark).exists(join_path(folder, COMMITS)):
+    if is_store(spark, folder):
         return as_declared(Store(spark, folder).tables())
     return Tables(spark, open_plain)

@@ -43,6 +43,11 @@ def temporary_folder(spark: SparkSession, purpose: str) -> AbstractContextManage
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write rows to a path that must not exist yet, and return what was written."""
     rows.write.partitionBy(*partition_by).parquet(path)
+    return read_like(rows, path)
+
+
+def read_like(rows: DataFrame, path: str) -> DataFrame:
+    """The table at a path, with the columns of the rows that were written there."""
     written = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return written.select(*map(column_name, rows.columns))
 

@@ -1,13 +1,18 @@
 """A folder of Parquet tables that change together or not at all.
 
-Writers only ever add files. A commit is one small JSON file that lists the folders of every table,
+Writers only ever add files. A commit is one small JSON file that lists the layers of every table,
 and readers follow the latest commit, so they never see what an interrupted writer left behind.
 
     commits/000000002.json
     data/exercise_sets/000000002-<random>/shard=17/part-....parquet
 
-Per-user tables are divided into shards by a hash of userid, so that a change to some users
-rewrites only their shards. One writer at a time is assumed; a second one fails when it commits.
+A write adds one layer, with the new rows of some users and a marker that voids their rows in the
+layers below. It therefore costs what those users' rows cost. Layers of like size are merged now
+and then, which keeps their number logarithmic. A large layer is divided into shards by a hash of
+userid, so that a few users can be read without the rest.
+
+One writer at a time is assumed. A second one is refused if the first has committed by then, but
+two commits in the same instant are told apart only where a rename never overwrites, as on HDFS.
 Earlier data may be removed, as `unused_folders` lists it, but all commit files must stay.
 """
 
@@ -16,30 +21,51 @@ from __future__ import annotations
 import bisect
 import json
 import math
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from liftlog.operators.keyed import lookup_join, union_all
 from liftlog.schemas import STORED_SCHEMAS
 from liftlog.sources.filesystem import FileSystem, join_path, unused_path
 from liftlog.sources.tables import Tables, conform
 
 COMMITS = "commits"
-_SHARD_BYTES = 2**30
-_MAX_SHARDS = 16_384
-MAX_APPENDED_PARTS = 32
+SHARD_BYTES = 2**30
+LAYERS_PER_MERGE = 8
+MAX_BROADCAST_USERS = 1_000_000
+
+# Every user hashes to one of these slots, and a shard is a range of slots.
+_SLOTS = 16_384
+SLOT_OF_USER = f"pmod(xxhash64(bigint(userid)), {_SLOTS})"
+
+Combine = Callable[[DataFrame], DataFrame]
 
 
 def shard_count(expected_bytes: int) -> int:
-    """A fitting number of shards for a store of about this size."""
-    return min(max(math.ceil(expected_bytes / _SHARD_BYTES), 1), _MAX_SHARDS)
+    """A fitting number of shards for a table of about this size."""
+    return min(max(math.ceil(expected_bytes / SHARD_BYTES), 1), _SLOTS)
+
+
+@dataclass(frozen=True)
+class _Layer:
+    """`replaced_users` is an upper bound of the number of its markers."""
+
+    number: int
+    folder: str
+    shards: int
+    size: int
+    replaced_users: int
 
 
 class Store:
     """The latest commit of a folder, plus whatever this object has written since.
 
-    `shards` applies only to a store without a commit. `state` holds a few JSON values of the
-    writer's own, which are committed along with the tables.
+    `shards` is how finely the first commit's tables are divided. A layer that proves far too large
+    for its shards is divided again. `state` holds a few JSON values of the writer's own, which are
+    committed along with the tables.
     """
 
     def __init__(
@@ -52,74 +78,63 @@ class Store:
         self.spark = spark
         self.folder = folder
         self._schemas = schemas
+        self._first_shards = shards
         self._files = FileSystem(spark)
         # Commits are numbered without gaps, so the last one is found without listing them all.
         self.version = bisect.bisect_left(
             range(1, 10**9), True, key=lambda n: not self._files.exists(self._commit_path(n))
         )
-        latest = {"shards": shards, "state": {}, "tables": {name: {} for name in schemas}}
+        latest = {"state": {}, "tables": {}}
         if self.version:
             latest = json.loads(self._files.read_text(self._commit_path(self.version)))
-        self.shards: int = latest["shards"]
         self.state: dict[str, int] = latest["state"]
-        self._parts: dict[str, dict[str, str]] = latest["tables"]
+        self._layers = {
+            name: tuple(_Layer(**layer) for layer in latest["tables"].get(name, ()))
+            for name in schemas
+        }
 
-    @property
-    def shard_of_user(self) -> str:
-        """The expression that gives a row's shard."""
-        return f"pmod(xxhash64(bigint(userid)), {self.shards})"
+    def read(self, name: str) -> DataFrame:
+        """A table with its declared schema."""
+        return self._current(name, self._layers[name])
 
-    def read(self, name: str, shards: Collection[int] | None = None) -> DataFrame:
-        """A table with its declared schema, or only some shards of it."""
-        parts = self._parts[name].items()
-        paths = [join_path(self.folder, p) for n, p in parts if shards is None or int(n) in shards]
-        if not paths:
-            return self.spark.createDataFrame([], self._schemas[name]).limit(0)
-        return self.spark.read.schema(self._schemas[name]).parquet(*paths)
+    def tables(self, slots: Collection[int] | None = None) -> Tables:
+        """All tables as they are now, or only their shards that hold these slots of users."""
+        layers = dict(self._layers)
 
-    def tables(self, shards: Collection[int] | None = None) -> Tables:
-        """All tables, or some shards of them. They can be narrowed to the shards of some users."""
+        def within(wanted: Collection[int] | None) -> Tables:
+            return Tables(self.spark, lambda name: self._current(name, layers[name], wanted), narrow)
 
         def narrow(rows: DataFrame) -> Tables:
-            needed = rows.selectExpr(self.shard_of_user).distinct().collect()
-            return self.tables({shard for (shard,) in needed})
+            if all(layer.shards == 1 for table in layers.values() for layer in table):
+                return within(slots)
+            return within({slot for (slot,) in rows.selectExpr(SLOT_OF_USER).distinct().collect()})
 
-        return Tables(self.spark, lambda name: self.read(name, shards), narrow)
-
-    def replace(self, name: str, rows: DataFrame, shards: Collection[int]) -> None:
-        """Make `rows`, which must all belong to these shards, their whole content."""
-        folder, rows = self._new_folder(name), conform(rows, self._schemas[name])
-        path = join_path(self.folder, folder)
-        if self.shards == 1:
-            rows.write.parquet(join_path(path, "shard=0"))
-        else:
-            # Rebalancing gathers each shard into few files, yet spreads a large one over tasks.
-            sharded = rows.selectExpr("*", f"{self.shard_of_user} AS shard")
-            clustered = sharded.hint("rebalance", "shard").sortWithinPartitions("shard", "userid")
-            clustered.write.partitionBy("shard").parquet(path)
-        kept = {n: part for n, part in self._parts[name].items() if int(n) not in shards}
-        written = {n.removeprefix("shard="): join_path(folder, n) for n in self._files.names(path)}
-        self._parts[name] = kept | written
+        return within(slots)
 
-    def append(
-        self,
-        name: str,
-        rows: DataFrame,
-        compact: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    ) -> DataFrame:
-        """Add rows to a table without shards, and return them as written.
+    def replace(self, name: str, rows: DataFrame, users: DataFrame | None = None) -> DataFrame:
+        """Make `rows` all that some users, or else all, have in a table. Return them as written.
 
-        Once the table has many parts, they are first rewritten as one, through `compact`.
+        `users` has one row per userid, and should be cheap to read twice.
         """
-        if len(self._parts[name]) >= MAX_APPENDED_PARTS:
-            self._parts[name] = {"0": self._write_part(name, compact(self.read(name)))}
-        part_no = len(self._parts[name])
-        self._parts[name][str(part_no)] = self._write_part(name, rows)
-        return self.read(name, [part_no])
+        if users is None:
+            self._layers[name] = ()
+            return self.append(name, rows)
+        return self._add(name, self._write(name, rows, users, users.count()))
+
+    def append(self, name: str, rows: DataFrame, combine: Combine | None = None) -> DataFrame:
+        """Add rows to a table, and return them as written. `combine` shrinks layers that merge."""
+        return self._add(name, self._write(name, rows), combine)
+
+    def compact(self) -> None:
+        """Rewrite every table as one layer, which spares its readers a join."""
+        for name, layers in list(self._layers.items()):
+            if len(layers) > 1:
+                self._merge(name, 0)
 
     def commit(self) -> None:
         """Show everything written so far to all readers at once."""
-        content = json.dumps({"shards": self.shards, "state": self.state, "tables": self._parts})
+        tables = {name: list(map(asdict, layers)) for name, layers in self._layers.items()}
+        content = json.dumps({"state": self.state, "tables": tables})
         self._files.create_text(self._commit_path(self.version + 1), content)
         self.version += 1
 
@@ -128,25 +143,92 @@ class Store:
 
         Such a folder may be removed once no job is writing and none reads an earlier version.
         """
-        unused = []
-        for name, parts in self._parts.items():
-            live = set(parts.values())
-            partly_live = {part.rpartition("/")[0] for part in live}
-            for write in self._listed(f"data/{name}") - live:
-                unused += self._listed(write) - live if write in partly_live else [write]
-        return sorted(join_path(self.folder, folder) for folder in unused)
-
-    def _listed(self, folder: str) -> set[str]:
-        names = self._files.names(join_path(self.folder, folder))
-        return {join_path(folder, name) for name in names}
-
-    def _write_part(self, name: str, rows: DataFrame) -> str:
-        folder = self._new_folder(name)
-        conform(rows, self._schemas[name]).write.parquet(join_path(self.folder, folder))
-        return folder
-
-    def _new_folder(self, name: str) -> str:
-        return unused_path(f"data/{name}", f"{self.version + 1:09d}")
+        written = {
+            join_path("data", table, name)
+            for table in self._layers
+            for name in self._files.names(join_path(self.folder, "data", table))
+        }
+        live = {layer.folder for layers in self._layers.values() for layer in layers}
+        return sorted(join_path(self.folder, folder) for folder in written - live)
+
+    def _current(
+        self, name: str, layers: Sequence[_Layer], slots: Collection[int] | None = None
+    ) -> DataFrame:
+        rows = self._scan(name, layers, slots)
+        if any(layer.replaced_users for layer in layers):
+            rows = rows.where("_marker IS NULL")
+        if voiding := [layer for layer in layers[1:] if layer.replaced_users]:
+            markers = self._scan(name, voiding, slots).where("_marker")
+            latest = markers.groupBy("userid").agg(F.max("_layer").alias("_since"))
+            if sum(layer.replaced_users for layer in voiding) <= MAX_BROADCAST_USERS:
+                latest = F.broadcast(latest)
+            rows = lookup_join(rows, latest, ["userid"], "left")
+            rows = rows.where("_since IS NULL OR _layer >= _since")
+        return conform(rows, self._schemas[name])
+
+    def _scan(
+        self, name: str, layers: Sequence[_Layer], slots: Collection[int] | None = None
+    ) -> DataFrame:
+        paths = []
+        for layer in layers:
+            folder = join_path(self.folder, layer.folder)
+            shards = set(self._files.names(folder)) if layer.shards > 1 else {"shard=0"}
+            if slots is not None:
+                shards &= {f"shard={slot * layer.shards // _SLOTS}" for slot in slots}
+            paths += [join_path(folder, shard) for shard in sorted(shards)]
+        schema = f"{self._schemas[name]}, _layer bigint, _marker boolean"
+        if not paths:
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _write(
+        self,
+        name: str,
+        rows: DataFrame,
+        users: DataFrame | None = None,
+        n_users: int = 0,
+        shards: int = 1,
+    ) -> _Layer:
+        number = 1 + max((layer.number for layer in self._layers[name]), default=0)
+        shards = shards if self.version else max(shards, self._first_shards)
+        rows = conform(rows, self._schemas[name])
+        if n_users:
+            rows = union_all([rows, users.selectExpr("userid", "true AS _marker")])
+        rows = rows.selectExpr("*", f"{number}L AS _layer")
+
+        folder = unused_path(f"data/{name}", f"{self.version + 1:09d}")
+        path = join_path(self.folder, folder)
+        if shards == 1:
+            rows.write.parquet(join_path(path, "shard=0"))
+        else:
+            # Rebalancing gathers each shard into few files, yet spreads a large one over tasks.
+            sharded = rows.selectExpr("*", f"{SLOT_OF_USER} * {shards} div {_SLOTS} AS shard")
+            clustered = sharded.hint("rebalance", "shard").sortWithinPartitions("shard", "userid")
+            clustered.write.partitionBy("shard").parquet(path)
+        return _Layer(number, folder, shards, self._files.size(path), n_users)
+
+    def _add(self, name: str, layer: _Layer, combine: Combine | None = None) -> DataFrame:
+        self._layers[name] += (layer,)
+        sizes = [layer.size for layer in self._layers[name]]
+        outgrown = next((n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])), math.inf)
+        if len(sizes) - outgrown >= LAYERS_PER_MERGE:
+            self._merge(name, outgrown, combine)
+        elif shard_count(layer.size) > 2 * layer.shards:
+            self._merge(name, len(sizes) - 1)
+        return self._current(name, [layer])
+
+    def _merge(self, name: str, first: int, combine: Combine | None = None) -> None:
+        """Rewrite the layers from `first` up as one, in as many shards as suit its size."""
+        below, merged = self._layers[name][:first], self._layers[name][first:]
+        rows = self._current(name, merged)
+        layer = self._write(
+            name,
+            combine(rows) if combine else rows,
+            users=self._scan(name, merged).where("_marker").select("userid").distinct(),
+            n_users=sum(layer.replaced_users for layer in merged) if below else 0,
+            shards=max(merged[0].shards, shard_count(sum(layer.size for layer in merged))),
+        )
+        self._layers[name] = (*below, layer)
 
     def _commit_path(self, version: int) -> str:
         return join_path(self.folder, COMMITS, f"{version:09d}.json")

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from liftlog.sources.scratch import materialize
+from liftlog.sources.filesystem import join_path
+from liftlog.sources.scratch import write_table
 
 
 class Tables:
@@ -46,7 +47,7 @@ class Tables:
         return Tables(self.spark, lambda name: frames[name] if name in frames else self[name])
 
     def for_users_in(self, rows: DataFrame) -> Tables:
-        """Tables that hold all data of the users in these rows, and perhaps that of others."""
+        """Tables that hold all data of the users in these rows, and stray rows of others."""
         return self._narrow(rows) if self._narrow else self
 
     def of_user(self, userid: int) -> Tables:
@@ -54,11 +55,11 @@ class Tables:
         nearby = self.for_users_in(self.spark.range(1).select(F.lit(userid).alias("userid")))
         return Tables(self.spark, lambda name: nearby[name].where(F.col("userid") == userid))
 
-    def materializing(self, *shared: Callable[[Tables], DataFrame]) -> Tables:
-        """These tables, with some `shared_plan` results computed now for all who build on them."""
+    def materializing(self, folder: str, *shared: Callable[[Tables], DataFrame]) -> Tables:
+        """These tables, with some `shared_plan` results written to a folder for all their users."""
         pinned = self.replacing()
         for build in shared:
-            pinned._plans[build] = materialize(build(pinned), build.__name__)
+            pinned._plans[build] = write_table(build(pinned), join_path(folder, build.__name__))
         return pinned
 
 

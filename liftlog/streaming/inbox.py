@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from liftlog.loader import Mode, apply_exports
+from liftlog.loader import Mode, apply_exports, publish
 from liftlog.plans.store_checks import session_provenance
 from liftlog.sources.store import Store
 from liftlog.sources.tables import Tables
@@ -15,7 +15,8 @@ class ExportInbox(StreamingJob):
     """Load each batch of deliveries into the store in `folder`, every file in its own mode.
 
     The store's ledger makes repeated files and batches harmless, and its merge gives late files
-    the effect they would have had on time. `rules`, `seed` and `shards` are as in `load_exports`.
+    the effect they would have had on time. The session's SQL names show each batch once it is
+    committed. `rules`, `seed` and `shards` are as in `load_exports`.
     """
 
     def __init__(
@@ -37,6 +38,8 @@ class ExportInbox(StreamingJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         store = Store(batch.sparkSession, self.folder, shards=self.shards)
         apply_exports(batch, store, Mode.PER_FILE, self.rules, self.seed)
+        # A batch runs in a copy of the session, whose names no one else would see.
+        publish(Store(self.spark, self.folder))
 
     def result(self) -> DataFrame:
         return session_provenance(Store(self.spark, self.folder).tables())

@@ -73,51 +73,52 @@ class StreamingJob(ABC):
 class Results:
     """Tables to which each batch appends the rows it changed, all in one commit.
 
-    The latest row of a key is its current one. In a table without a key, all rows stay current.
+    The latest row of a key is its current one. The store merges the layers of a table in tiers,
+    dropping outdated rows, and divides large ones by user, so a batch reads only its own shards.
     """
 
     def __init__(self, spark: SparkSession, folder: str, specs: Mapping[str, TableSpec]) -> None:
         schemas = {name: f"{spec.columns}, commit_no bigint" for name, spec in specs.items()}
         self._store = Store(spark, join_path(folder, "results"), schemas)
+        self._committed = self._store.tables()
         self._specs = specs
 
     def has_batch(self, batch_id: int) -> bool:
         return batch_id <= self._store.state.get("batch_id", -1)
 
     def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that agree with a row of `matching` in its columns.
+        """The rows as of the last commit, or those that agree with a row of `matching`.
 
-        `is_new` marks the rows that were written since the last commit.
+        `matching` has userid and perhaps more columns of the key, and should be a written table.
         """
-        rows = self._store.read(name)
-        if matching is not None:
-            rows = lookup_join(rows, matching, matching.columns, "semi")
-        is_new = f"commit_no > {self._store.version} AS is_new"
-        return self._current(name, rows).selectExpr("* EXCEPT (commit_no)", is_new)
+        if matching is None:
+            rows = self._committed[name]
+        else:
+            nearby = self._committed.for_users_in(matching)[name]
+            rows = lookup_join(nearby, matching, matching.columns, "semi")
+        return self._current(name, rows).drop("commit_no")
 
     def write(self, name: str, changed: DataFrame) -> DataFrame:
         """Make these rows current, and return them as written."""
         stamped = changed.selectExpr("*", f"{self._store.version + 1}L AS commit_no")
         return self._store.append(name, stamped, partial(self._current, name))
 
-    def accumulate(self, name: str, partials: DataFrame, merges: Sequence[str]) -> None:
+    def accumulate(self, name: str, partials: DataFrame, merges: Sequence[str]) -> DataFrame:
         """Combine a batch's rows, one per key, with the current ones by the aggregates `merges`."""
         if not self._store.version:
-            self.write(name, partials)
-            return
+            return self.write(name, partials)
         spec = self._specs[name]
         with temporary_folder(self._store.spark, "partials") as scratch:
             partials = write_table(conform(partials, spec.columns), scratch)
             both = union_all([partials, self.read(name, matching=partials.select(*spec.key))])
-            self.write(name, both.groupBy(*spec.key).agg(*exprs(*merges)))
+            return self.write(name, both.groupBy(*spec.key).agg(*exprs(*merges)))
 
     def commit(self, batch_id: int) -> None:
         self._store.state["batch_id"] = batch_id
         self._store.commit()
 
     def _current(self, name: str, rows: DataFrame) -> DataFrame:
-        key = self._specs[name].key
-        return top_per_key(rows, key, ["commit_no DESC"]) if key else rows
+        return top_per_key(rows, self._specs[name].key, ["commit_no DESC"])
 
 
 class IncrementalJob(StreamingJob):
@@ -139,4 +140,4 @@ class IncrementalJob(StreamingJob):
         results.commit(batch_id)
 
     def table(self, name: str) -> DataFrame:
-        return Results(self.spark, self.folder, self.TABLES).read(name).drop("is_new")
+        return Results(self.spark, self.folder, self.TABLES).read(name)

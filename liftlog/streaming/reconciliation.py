@@ -36,7 +36,7 @@ class LogReconciliation(IncrementalJob):
 
     TABLES = {
         "logs": TableSpec(
-            key=(),
+            key=tuple(LOG),
             columns=f"""userid bigint, exercise_log_id bigint, has_log boolean,
                 est_1rm_reported {NUMBER}, sets bigint, best_effort decimal(30,6)""",
         ),
@@ -56,16 +56,12 @@ class LogReconciliation(IncrementalJob):
         return union_all([from_logs, from_sets])
 
     def update(self, batch: DataFrame, results: Results) -> None:
-        arrived = results.write("logs", batch.groupBy(*LOG).agg(*exprs(*_LOG_MERGES)))
+        arrived = batch.groupBy(*LOG).agg(*exprs(*_LOG_MERGES))
+        after = results.accumulate("logs", arrived, _LOG_MERGES)
+        before = results.read("logs", matching=after.select(*LOG))
+        signed = union_all([after.selectExpr("*", "1 AS sign"), before.selectExpr("*", "-1 AS sign")])
         differences = (f"sum(sign * {part}) AS {name}" for name, part in _CONTRIBUTIONS.items())
-        changes = (
-            results.read("logs", matching=arrived.select(*LOG))
-            .selectExpr("*", "explode(if(is_new, array(1), array(1, -1))) AS sign")
-            .groupBy(*LOG, "sign")
-            .agg(*exprs(*_LOG_MERGES))
-            .groupBy("userid")
-            .agg(*exprs(*differences))
-        )
+        changes = signed.groupBy("userid").agg(*exprs(*differences))
         results.accumulate("users", changes, [f"sum({name}) AS {name}" for name in _CONTRIBUTIONS])
 
     def result(self) -> DataFrame:

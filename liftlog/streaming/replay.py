@@ -16,25 +16,30 @@ BATCHES = 3
 def replay(
     job: StreamingJob, tables: Tables, names: Sequence[str], batches: int = BATCHES
 ) -> DataFrame:
-    """Feed all rows of the named tables to a new job, one stream per table, and return its result.
+    """Feed all rows of the named tables to a job, one stream per table, and return its result.
 
-    Rows are dealt to the batches by hash, and so arrive out of order. The job stops after each
-    batch and resumes from its saved progress, as it would when a scheduler runs it. The files land
-    in `<job folder>/landing/<table>`, where later arrivals can follow them.
+    Rows are scattered over the batches, so they arrive out of order, and copies of a row apart.
+    The job stops after each batch and resumes from its saved progress, as it would when a scheduler
+    runs it. An interrupted replay goes on where it was when it is called again. The files land in
+    `<job folder>/landing/<table>`, where later arrivals can follow them.
     """
     files = FileSystem(job.spark)
     waiting, landing = (join_path(job.folder, stage) for stage in ("waiting", "landing"))
+    batch = f"pmod(xxhash64(monotonically_increasing_id()), {batches:d}) AS batch"
     for name in names:
-        rows = tables[name]
-        dealt = rows.selectExpr("*", f"pmod(xxhash64(*), {batches:d}) AS batch")
-        dealt.write.partitionBy("batch").parquet(join_path(waiting, name))
         files.make_folder(join_path(landing, name))
+        if not files.exists(join_path(waiting, name)):
+            with files.new_version(waiting, name) as draft:
+                tables[name].selectExpr("*", batch).write.partitionBy("batch").parquet(draft)
 
     streams = [read_stream(job.spark, join_path(landing, name), name) for name in names]
-    for number in range(batches):
-        for name in names:
-            delivery = join_path(waiting, name, f"batch={number}")
-            if files.exists(delivery):
-                files.rename(delivery, join_path(landing, name, f"replay-{number}"))
+    queues = {name: files.names(join_path(waiting, name)) for name in names}
+    while True:
+        for name, queue in queues.items():
+            if queue:
+                delivery = queue.pop(0)
+                target = join_path(landing, name, delivery.replace("batch=", "replay-"))
+                files.rename(join_path(waiting, name, delivery), target)
         job.start(*streams).awaitTermination()
-    return job.result()
+        if not any(queues.values()):
+            return job.result()

@@ -9,85 +9,111 @@ from pyspark.sql import DataFrame, SparkSession
 from liftlog.functions import exprs
 from liftlog.operators.keyed import lookup_join, union_all
 from liftlog.schemas import TableSpec
+from liftlog.sources.filesystem import join_path
+from liftlog.sources.scratch import temporary_folder, write_table
 from liftlog.streaming.job import IncrementalJob, Results
 
 MAX_GAP = dt.timedelta(minutes=60)
+SLOTS_PER_STRETCH = 1024
 
-_SPAN_COLUMNS = "first_time timestamp, last_time timestamp, n_logs bigint, n_unlinked bigint"
 _SPAN_MERGES = (
-    "min(first_time) AS first_time",
-    "max(last_time) AS last_time",
+    "min(first_micros) AS first_micros",
+    "max(last_micros) AS last_micros",
     "sum(n_logs) AS n_logs",
     "sum(n_unlinked) AS n_unlinked",
 )
-_SLOT = ["userid", "slot"]
+_ALL_EIDS = "array_distinct(flatten(collect_set(eids))) AS eids"
+_VISIT = ["userid", "first_micros"]
 
 
 class TrainingVisits(IncrementalJob):
     """A visit is a user's logs up to a pause of more than `max_gap`. A late log may join two.
 
-    Time is cut into slots as long as that gap, so all logs of one slot belong to one visit. Visits
-    are found from the slots, whose number depends on the calendar and not on how much a user
-    logs. The gap must therefore stay the same for the life of a job's folder.
+    Time is cut into slots as long as that gap, so all logs of one slot belong to one visit. A batch
+    is reduced to its slots, and these are merged with just the stored visits next to them. The gap
+    must stay the same for the life of a job's folder.
     """
 
+    # A row without logs says that the visit which began there has become part of another.
     TABLES = {
-        "activity": TableSpec(
-            key=(), columns=f"userid bigint, slot bigint, eid bigint, {_SPAN_COLUMNS}"
-        ),
-        # A visit is kept under its first slot. A row without logs says that none starts there.
         "visits": TableSpec(
-            key=tuple(_SLOT),
-            columns=f"userid bigint, slot bigint, {_SPAN_COLUMNS}, n_exercises bigint",
-        ),
+            key=tuple(_VISIT),
+            columns="""userid bigint, first_micros bigint, last_micros bigint, n_logs bigint,
+                n_unlinked bigint, eids array<bigint>""",
+        )
     }
 
     def __init__(self, spark: SparkSession, folder: str, max_gap: dt.timedelta = MAX_GAP) -> None:
         super().__init__(spark, folder)
-        self._gap_micros = max_gap // dt.timedelta(microseconds=1)
+        self._gap = max_gap // dt.timedelta(microseconds=1)
 
     def prepare(self, logs: DataFrame) -> DataFrame:
-        micros = "unix_micros(log_time)"
         return logs.where("log_time IS NOT NULL").selectExpr(
             "userid",
-            f"{micros} - pmod({micros}, {self._gap_micros}) AS slot",
             "eid",
-            "log_time AS first_time",
-            "log_time AS last_time",
+            "unix_micros(log_time) AS first_micros",
+            "unix_micros(log_time) AS last_micros",
             "1 AS n_logs",
             "int(session_id IS NULL) AS n_unlinked",
         )
 
     def update(self, batch: DataFrame, results: Results) -> None:
-        arrived = batch.groupBy(*_SLOT, "eid").agg(*exprs(*_SPAN_MERGES))
-        users = results.write("activity", arrived).select("userid").distinct()
-        activity = results.read("activity", matching=users)
-        slots = self._slots_of_changed_visits(activity)
-        visits = (
-            lookup_join(activity, slots, _SLOT)
-            .groupBy(*exprs("userid", "first_slot AS slot"))
-            .agg(*exprs(*_SPAN_MERGES, "count(DISTINCT eid) AS n_exercises"))
-        )
-        absorbed = slots.where("slot != first_slot").select(*_SLOT)
-        results.write("visits", union_all([visits, absorbed]))
+        slots = batch.groupBy(*exprs("userid", f"{self._slot('first_micros')} AS slot"))
+        slots = slots.agg(*exprs(*_SPAN_MERGES, "collect_set(eid) AS eids"))
+        reach = f"sequence({self._slot('first_micros')} - 1, {self._slot('last_micros')} + 1)"
+        with temporary_folder(self.spark, "visits") as scratch:
+            slots = write_table(slots, join_path(scratch, "slots"))
+            stored = results.read("visits", matching=slots.select("userid").distinct())
+            reached = stored.selectExpr("*", f"explode({reach}) AS slot")
+            adjacent = lookup_join(reached, slots, ["userid", "slot"], "semi").drop("slot")
+            adjacent = write_table(adjacent.distinct(), join_path(scratch, "adjacent"))
+
+            visits = self._visits(union_all([adjacent, slots.drop("slot")]), scratch)
+            absorbed = adjacent.select(*_VISIT).subtract(visits.select(*_VISIT))
+            results.write("visits", union_all([visits, absorbed]))
 
     def result(self) -> DataFrame:
-        return (
-            self.table("visits")
-            .where("n_logs > 0")
-            .selectExpr("userid", "first_time", "last_time", "n_logs", "n_exercises", "n_unlinked")
+        visits = self.table("visits").where("n_logs > 0")
+        return visits.selectExpr(
+            "userid",
+            "timestamp_micros(first_micros) AS first_time",
+            "timestamp_micros(last_micros) AS last_time",
+            "n_logs",
+            "bigint(size(eids)) AS n_exercises",
+            "n_unlinked",
+        )
+
+    def _slot(self, micros: str, length: int = 1) -> str:
+        width = max(self._gap, 1) * length
+        return f"(({micros}) - pmod({micros}, {width})) div {width}"
+
+    def _visits(self, spans: DataFrame, scratch: str) -> DataFrame:
+        """Merge spans within stretches of time, and then only those near the ends of a stretch.
+
+        So no task gets all spans of a user. One that crosses into further stretches is repeated
+        there, without its counts.
+        """
+        first, last, before, after = (
+            self._slot(micros, SLOTS_PER_STRETCH)
+            for margin in (0, self._gap)
+            for micros in (f"first_micros - {margin}", f"last_micros + {margin}")
         )
+        counts = (f"if(repeat = 0, {count}, 0) AS {count}" for count in ("n_logs", "n_unlinked"))
+        repeated = spans.selectExpr(
+            "*", f"posexplode(sequence({first}, {last})) AS (repeat, stretch)"
+        ).selectExpr("* EXCEPT (n_logs, n_unlinked)", *counts)
+        pieces = write_table(self._merged(repeated, "userid", "stretch"), join_path(scratch, "pieces"))
+        at_ends = self._merged(pieces.where(f"{before} != {after}"), "userid")
+        return union_all([at_ends, pieces.where(f"{before} = {after}")])
 
-    def _slots_of_changed_visits(self, activity: DataFrame) -> DataFrame:
-        """All slots of the visits that a batch adds to, each with its visit's first_slot."""
-        by_time = "OVER (PARTITION BY userid ORDER BY slot)"
-        pause = f"unix_micros(first_time) - unix_micros(lag(last_time) {by_time})"
+    def _merged(self, spans: DataFrame, *keys: str) -> DataFrame:
+        order = f"PARTITION BY {', '.join(keys)} ORDER BY first_micros"
+        reached = f"max(last_micros) OVER ({order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        opening = f"if(first_micros - {reached} <= {self._gap}, NULL, first_micros)"
         return (
-            activity.groupBy(*_SLOT)
-            .agg(*exprs(*_SPAN_MERGES, "max(is_new) AS is_new"))
-            .selectExpr("*", f"if({pause} <= {self._gap_micros}, NULL, slot) AS opening")
-            .selectExpr("*", f"max(opening) {by_time} AS first_slot")
-            .selectExpr("*", "max(is_new) OVER (PARTITION BY userid, first_slot) AS has_changed")
-            .where("has_changed")
-            .selectExpr(*_SLOT, "first_slot")
+            spans.selectExpr("*", f"{opening} AS opening")
+            .selectExpr("*", f"max(opening) OVER ({order}) AS visit")
+            .groupBy(*keys, "visit")
+            .agg(*exprs(*_SPAN_MERGES, _ALL_EIDS))
+            .drop("visit")
         )

@@ -69,7 +69,19 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
 
 def write_awkward_tables(folder: Path, seed: int = 1) -> None:
     draw = _Draw(seed)
-    write_tables(folder, **draw.store(), muscle_rules=draw.rules(), export_files=draw.inbox())
+    tables = {**draw.store(), "muscle_rules": draw.rules(), "export_files": draw.inbox()}
+    write_tables(folder, **tables, muscle_map_edits=_edits(tables))
+
+
+def _edits(tables: dict[str, list[dict]]) -> list[dict]:
+    """Hand edits with rivals in the same second, and some for users that the store lacks."""
+    chance, start = random.Random(0), dt.datetime(2025, 10, 1, tzinfo=dt.UTC)
+    return [
+        chance.choice(tables["muscle_map"])
+        | {"edit_id": number, "userid": row["userid"] + 100 * (number % 9 == 0), "eid": row["eid"]}
+        | {"edited_at": start + dt.timedelta(seconds=chance.randrange(3))}
+        for number, row in enumerate(chance.choices(tables["exercises"], k=80))
+    ]
 
 
 class _Draw(random.Random):

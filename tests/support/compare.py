@@ -34,10 +34,14 @@ def table_rows(folder: str, name: str) -> list[dict]:
 
 
 def duckdb_rows(folder: str, statement: str) -> list[dict]:
+    return rows_of(duckdb_table(folder, statement))
+
+
+def duckdb_table(folder: str, statement: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in INPUT_SCHEMAS:
             database.read_parquet(str(Path(folder, f"{name}.parquet"))).create_view(name)
-        return rows_of(database.sql(statement).to_arrow_table())
+        return database.sql(statement).to_arrow_table()
 
 
 def assert_same_rows(result: DataFrame | pa.Table, expected: Iterable[dict]) -> None:

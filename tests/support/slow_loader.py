@@ -10,6 +10,7 @@ import csv
 import datetime as dt
 import re
 from collections import Counter, defaultdict
+from collections.abc import Callable
 from contextlib import suppress
 from decimal import ROUND_HALF_UP, Decimal
 from functools import cache, cached_property
@@ -233,8 +234,13 @@ def inbox(folder: str) -> list[Export]:
     return sorted(map(Export, deliveries.values()), key=lambda export: export.arrival)
 
 
-def load_one_by_one(folder: str, exports: list[Export], seeded: bool) -> dict[str, list[dict]]:
-    """The ten tables after these files, each row with the file_id that wrote it."""
+def load_one_by_one(
+    folder: str, exports: list[Export], seeded: bool, after_each: Callable | None = None
+) -> dict[str, list[dict]]:
+    """The ten tables after these files, each row with the file_id that wrote it.
+
+    `after_each` is shown every applied file with its owner's tables right after it.
+    """
     rules = sorted(table_rows(folder, "muscle_rules"), key=lambda rule: rule["rule_id"])
     keys = {table: spec.key[1] for table, spec in STORE_TABLES.items()}
     keys["exercise_sets"] = "exercise_log_id"
@@ -253,6 +259,8 @@ def load_one_by_one(folder: str, exports: list[Export], seeded: bool) -> dict[st
         known = {row["eid"] for row in labelled}
         unmapped = (row for row in export.rows("exercises") if row["eid"] not in known)
         labelled += [row | _labels(row, rules) for row in unmapped]
+        if after_each:
+            after_each(export, {table: store[table][export.owner] for table in keys})
 
     tables = {table: [row for rows in store[table].values() for row in rows] for table in keys}
     for row in tables["muscle_map"]:

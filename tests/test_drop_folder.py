@@ -1,12 +1,14 @@
 """Exports as files in a folder, from reading their bytes to the command line."""
 
 import hashlib
+import os
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from liftlog.__main__ import main
 from liftlog.sources.drop_folder import as_deliveries, describe_exports, read_exports
+from liftlog.sources.store import Store
 from tests.support.compare import tuples_of
 from tests.support.small_export import SMALL_EXPORT
 
@@ -23,6 +25,7 @@ FILES = {
 def drop_folder(tmp_path) -> str:
     for name, raw in FILES.items():
         (tmp_path / name).write_bytes(raw)
+        os.utime(tmp_path / name, (0, len(name)))
     return str(tmp_path)
 
 
@@ -34,8 +37,8 @@ def command_line(spark, monkeypatch):
 
 def test_every_file_is_read_whole_even_if_empty_or_damaged(spark, drop_folder):
     delivered = as_deliveries(read_exports(spark, drop_folder))
-    expected = [(name, raw.decode(errors="replace"), True) for name, raw in FILES.items()]
-    assert tuples_of(delivered, "file_name", "content", "received_at IS NOT NULL") == expected
+    expected = [(name, raw.decode(errors="replace"), len(name)) for name, raw in FILES.items()]
+    assert tuples_of(delivered, "file_name", "content", "unix_seconds(received_at)") == expected
 
 
 def test_listing_marks_the_first_copy_by_arrival(spark, drop_folder):
@@ -53,6 +56,16 @@ def test_listing_marks_the_first_copy_by_arrival(spark, drop_folder):
     ]
 
 
+def test_no_name_hides_an_export_and_none_is_read_twice(spark, tmp_path):
+    (tmp_path / "_ä b" / ".c").mkdir(parents=True)
+    for name in ("_x.csv", ".y.csv", "_ä b/.c/z[1]*.gz", "_SUCCESS", "._x.csv.crc"):
+        (tmp_path / name).write_text("text")
+    paths = (tmp_path, tmp_path / "_x.csv", tmp_path / "_ä b/.c/z[1]*.gz")
+    delivered = as_deliveries(read_exports(spark, *map(str, paths)))
+    assert dict(tuples_of(delivered, "file_name", "content")).keys() == {"_x.csv", ".y.csv", "z[1]*.gz"}
+    assert tuples_of(delivered, "content") == [("text",)] * 3
+
+
 def test_a_missing_path_is_an_error(spark, drop_folder):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         read_exports(spark, drop_folder, f"{drop_folder}/missing.csv")
@@ -75,10 +88,37 @@ def test_command_line_from_check_to_report(spark, tmp_path, capsys, command_line
     assert tuples_of(spark.read.parquet(str(weeks)), "sets", "volume") == [(2, 930.0)]
 
 
-def test_command_line_names_rejected_files_and_failed_users(tmp_path, capsys, command_line):
-    exports = (tmp_path / "empty.csv", tmp_path / "twice.csv")
+def test_command_line_names_all_rejected_files_and_failed_users(tmp_path, capsys, command_line):
+    exports = [tmp_path / "empty.csv", *(tmp_path / f"twice{n}.csv" for n in range(25))]
     exports[0].touch()
-    exports[1].write_text("### NOTES #\n_id\n1\n1")
+    for export in exports[1:]:
+        export.write_text("### NOTES #\n_id\n1\n1")
     assert command_line("load", tmp_path / "store", *exports, "--user", 7) == 1
     printed = capsys.readouterr().out
-    assert "twice.csv|repeated_key|NOTES" in printed and "no sessions" in printed
+    assert all(f"twice{n}.csv|repeated_key|NOTES" in printed for n in range(25))
+    assert "7|no sessions" in printed
+
+    assert command_line("sql", "SELECT count(*) * 1001 FROM quarantine", tmp_path / "store") == 0
+    assert "25025" in capsys.readouterr().out
+
+
+def test_an_old_empty_file_loses_to_a_newer_export(spark, tmp_path, command_line):
+    empty, export = tmp_path / "empty.csv", tmp_path / "export.csv"
+    empty.touch()
+    export.write_text(SMALL_EXPORT)
+    os.utime(empty, (0, 1_600_000_000))
+    os.utime(export, (0, 1_700_000_000))
+    scratch_before = os.listdir(spark.conf.get("spark.checkpoint.dir"))
+
+    assert command_line("load", tmp_path / "store", empty, export, "--user", 7) == 0
+
+    assert Store(spark, str(tmp_path / "store")).read("exercise_sets").count() == 8
+    assert os.listdir(spark.conf.get("spark.checkpoint.dir")) == scratch_before
+
+
+def test_check_fails_what_a_load_in_the_same_mode_would_reject(tmp_path, capsys, command_line):
+    export = tmp_path / "export.csv"
+    export.write_text(SMALL_EXPORT + "### NOTES #\n_id\n1\n1")
+    assert command_line("check", export) == 1
+    assert "export.csv|repeated_key|NOTES" in capsys.readouterr().out
+    assert command_line("check", export, "--upsert") == 0

@@ -7,7 +7,7 @@ from liftlog.jobs.registry import JOBS
 from tests.support.awkward import write_tables
 
 
-def test_only_the_catalog_has_rows(spark, tmp_path):
+def test_only_the_listings_of_tables_have_rows(spark, tmp_path):
     folder, results = write_tables(tmp_path), {}
 
     def run(name: str) -> None:
@@ -17,4 +17,5 @@ def test_only_the_catalog_has_rows(spark, tmp_path):
 
     listed = results.pop("publish_view_catalog")
     assert [(row.row_count, row.user_count) for row in listed] == [(0, 0)] * 31
-    assert results == dict.fromkeys(JOBS.keys() - {"publish_view_catalog"}, [])
+    assert [row[1:] for row in results.pop("store_key_audit")] == [(0, 0, 0)] * 10
+    assert results == dict.fromkeys(JOBS.keys() - {"publish_view_catalog", "store_key_audit"}, [])

@@ -1,21 +1,22 @@
 """Loading a whole inbox at once leaves the same store as loading its files one by one."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
 
+from liftlog.jobs import exports as export_jobs
 from liftlog.jobs import loads, streams
 from liftlog.loader import Mode, load_exports
 from liftlog.plain_sql import plain_sql
-from liftlog.schemas import STORE_TABLES
+from liftlog.schemas import LABELS, STORE_TABLES
 from liftlog.sources.folders import read_tables
 from liftlog.sources.store import Store
 from tests.support.awkward import write_tables
-from tests.support.compare import assert_same_rows, duckdb_rows, table_rows, tuples_of
-from tests.support.slow_loader import inbox, load_one_by_one
+from tests.support.compare import assert_same_rows, duckdb_rows, rows_of, table_rows, tuples_of
+from tests.support.slow_loader import Export, inbox, load_one_by_one
 
 
 def narrowed(rows, result):
@@ -49,6 +50,9 @@ def loaded(spark, folder, tmp_path_factory):
         loads.load_incremental_upsert,
         loads.load_first_run,
         loads.load_inbox_with_restart,
+        loads.load_report_per_file,
+        loads.reload_failed_files,
+        loads.relabel_store,
         streams.stream_export_inbox,
     )
 
@@ -98,6 +102,104 @@ def test_restart_neither_loses_nor_doubles_a_file(loaded, folder, tmp_path):
     assert_same_rows(report, (row | {"files_applied": applied[row["userid"]]} for row in rows))
 
 
+def validation_by_user(folder: Path, tables: dict) -> dict[int, dict]:
+    """The validation report of some tables, with zeros and a failed gate for unknown users."""
+    rows = duckdb_rows(write_tables(folder, **tables), plain_sql("store_validation_report"))
+    nothing = dict.fromkeys(rows[0], 0) | dict.fromkeys(("first_date", "last_date"))
+    nothing |= {"total_volume": 0.0, "ok": False}
+    return defaultdict(lambda: nothing, {row["userid"]: row for row in rows})
+
+
+def test_each_file_is_reported_with_the_store_right_after_it(spark, loaded, folder, tmp_path):
+    moments = defaultdict(list)
+
+    def remember(export: Export, tables: dict) -> None:
+        for name, rows in tables.items():
+            moments[name] += [row | {"userid": export.file_id} for row in rows]
+
+    load_one_by_one(folder, inbox(folder), seeded=True, after_each=remember)
+    standing = validation_by_user(tmp_path, moments)
+    own = {r["file_id"]: r for r in rows_of(export_jobs.export_validation_report(spark, folder))}
+    skipped = Counter(row["file_id"] for row in rows_of(export_jobs.skipped_export_rows(spark, folder)))
+
+    report, store = loaded(loads.load_report_per_file)
+
+    def expected(export: Export) -> dict:
+        number = export.file_id
+        figures = own[number] | standing[number] | {"skipped_records": skipped[number]}
+        return (dict.fromkeys(report.columns) if export.faults else figures) | {
+            "file_id": number,
+            "userid": export.owner,
+            "mode": "upsert" if export.is_upsert else "refresh",
+            "status": "rejected" if export.faults else "applied",
+        }
+
+    assert_same_rows(report, narrowed(map(expected, inbox(folder)), report))
+    assert store.read("skipped_records").count() == skipped.total()
+    in_two_loads = loaded(loads.load_inbox_with_restart)[1].read("load_report")
+    assert_same_rows(in_two_loads.select(*report.columns), rows_of(report))
+
+
+def test_failed_files_loaded_again_as_upserts(loaded, folder, tmp_path):
+    def owner(export: Export) -> int:
+        return -export.file_id if export.owner is None else export.owner
+
+    def status(export: Export | None) -> str:
+        return "not_requested" if not export else "rejected" if export.faults else "applied"
+
+    first = inbox(folder)
+    before = validation_by_user(tmp_path / "before", load_one_by_one(folder, first, seeded=True))
+    again = {
+        export.file_id: Export(export.delivery | {"userid": owner(export), "load_mode": "upsert"})
+        for export in first
+        if export.faults or not before[export.owner]["ok"]
+    }
+    final = load_one_by_one(folder, [*first, *again.values()], seeded=True)
+    after = validation_by_user(tmp_path / "after", final)
+
+    result, store = loaded(loads.reload_failed_files)
+
+    expected = (
+        after[owner(export)]
+        | {"file_id": export.file_id, "userid": owner(export), "first_status": status(export)}
+        | {"second_status": status(again.get(export.file_id))}
+        | {"sets_before": before[owner(export)]["n_sets"], "ok_before": before[owner(export)]["ok"]}
+        for export in first
+    )
+    assert_same_rows(result, narrowed(expected, result))
+    assert store.read("ledger").count() == len(first) + len(again)
+    logs = store.read("exercise_logs").drop("received_at")
+    assert_same_rows(logs, narrowed(final["exercise_logs"], logs))
+
+
+def test_hand_edits_then_a_full_refresh(loaded, folder, tmp_path):
+    def keyed(rows) -> dict:
+        return {(row["userid"], row["eid"]): row for row in rows}
+
+    tables = {name: table_rows(folder, name) for name in (*STORE_TABLES, "muscle_rules")}
+    edits = table_rows(folder, "muscle_map_edits")
+    edits = keyed(sorted(edits, key=lambda edit: (edit["edited_at"], edit["edit_id"])))
+    edited, known = keyed(tables["muscle_map"]) | edits, keyed(tables["exercises"])
+    start = write_tables(tmp_path, **tables | {"muscle_map": list(edited.values())})
+    final = load_one_by_one(start, [e for e in inbox(folder) if not e.is_upsert], seeded=True)
+    exercises = keyed(final["exercises"])
+
+    result, _ = loaded(loads.relabel_store)
+
+    def expected(key: tuple, row: dict) -> dict:
+        edit, exercise = edits.get(key), exercises.get(key, {})
+        return row | {
+            "edit_id": edit and edit["edit_id"],
+            "group_before_refresh": edited.get(key, {}).get("muscle_group") if key in known else None,
+            "canonical_name": exercise.get("canonical_name"),
+            "group_after_refresh": exercise.get("muscle_group"),
+            "survived": edit and all(edit[label] == row[label] for label in LABELS),
+        }
+
+    rows = (expected(key, row) for key, row in keyed(final["muscle_map"]).items())
+    assert_same_rows(result, narrowed(rows, result))
+
+
 def test_streamed_inbox(loaded, folder):
     expected = load_one_by_one(folder, inbox(folder), seeded=True)
 

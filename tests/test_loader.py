@@ -1,15 +1,25 @@
 """What a load promises its caller: repeatability, a gate, and a muscle map that survives."""
 
 import shutil
+from pathlib import Path
 
 import pytest
 
-from liftlog.loader import Mode, load_exports, relabel_store, require_ok
+from liftlog.loader import (
+    Mode,
+    create_store,
+    load_exports,
+    relabel_store,
+    reload_exports,
+    require_ok,
+)
 from liftlog.operators.keyed import union_all
 from liftlog.plans import labels, store_checks
 from liftlog.plans.default_rules import default_rules
 from liftlog.plans.gate import GateError, quality_gate
 from liftlog.plans.rule_book import RuleBook
+from liftlog.schemas import INPUT_SCHEMAS, STORE_TABLES
+from liftlog.sources.folders import read_tables
 from liftlog.sources.store import Store
 from tests.support.compare import tuples_of
 from tests.support.small_export import SMALL_EXPORT, deliveries
@@ -59,12 +69,94 @@ def test_hand_edits_reach_the_exercises_and_survive_a_full_refresh(spark, store_
     edit = spark.createDataFrame([(7, 5003, "rear delts")], ["userid", "eid", "muscle_group"])
     relabel_store(Store(spark, store_folder), default_rules(spark), edit)
     edited = Store(spark, store_folder)
+    assert ("rear delts",) in tuples_of(spark.table("v_muscle_area"), "muscle_group")
     reloaded = load_exports(deliveries(spark, SMALL_EXPORT, first_id=2), store_folder).store
     for store in (edited, reloaded):
         groups = dict(tuples_of(store.read("exercises"), "eid", "muscle_group"))
         assert groups == {5001: "chest", 5002: "quads", 5003: "rear delts", 5004: "Other"}
 
 
+def test_a_load_reports_its_orphans_renames_and_skipped_records(spark, first_load):
+    store = Store(spark, str(first_load))
+    figures = ("orphan_setlog_rows", "renamed_eids", "skipped_records", "parsed_sets", "n_sets")
+    assert tuples_of(store.read("load_report"), *figures, "ok") == [(1, 1, 4, 4, 8, True)]
+    reasons = [("no_date",), ("no_id",), ("no_log_id",), ("orphan",)]
+    assert tuples_of(store.read("skipped_records"), "reason") == reasons
+
+
+def test_a_rejected_file_is_judged_again_for_another_owner_or_mode(spark, store_folder):
+    def attempt(mode: Mode, **owner: int) -> tuple[int, int]:
+        export = deliveries(spark, "### NOTES #\n_id\n5\n5", first_id=2, **owner)
+        result = load_exports(export, store_folder, mode)
+        return result.applied_files, result.rejected_files
+
+    assert attempt(Mode.FULL_REFRESH) == (0, 1)
+    assert attempt(Mode.FULL_REFRESH) == (0, 0)
+    assert attempt(Mode.FULL_REFRESH, userid=7) == (0, 1)
+    assert attempt(Mode.UPSERT, userid=7) == (1, 0)
+    assert tuples_of(spark.table("workout_notes"), "id") == [(1,), (5,)]
+    assert tuples_of(spark.table("load_report"), "load_no", "userid", "mode", "problems") == [
+        (1, 7, "refresh", []),
+        (2, None, "refresh", ["no_owner", "repeated_key"]),
+        (3, 7, "refresh", ["repeated_key"]),
+        (4, 7, "upsert", []),
+    ]
+
+
+def test_a_file_loaded_again_on_purpose_undoes_a_later_one(spark, store_folder):
+    load_exports(deliveries(spark, "", first_id=2, userid=7), store_folder)
+    result = reload_exports(deliveries(spark, SMALL_EXPORT), store_folder, Mode.FULL_REFRESH)
+    assert result.ok and spark.table("v_sets").count() == 8
+
+
+@pytest.mark.parametrize("shards", [1, 8])
+def test_a_load_writes_only_its_owners_rows_unless_a_fix_is_new(
+    spark, sample_folder, tmp_path, shards
+):
+    def load(file_id: int, rules: list[tuple]) -> dict[str, set[int]]:
+        """The users that a one-set upsert by user 1 writes to each table."""
+        export = deliveries(spark, one_set, first_id=file_id, userid=1)
+        book = spark.createDataFrame(rules, INPUT_SCHEMAS["muscle_rules"])
+        version = load_exports(export, str(tmp_path), Mode.UPSERT, rules=book).store.version
+        return {
+            name: {userid for (userid,) in tuples_of(spark.read.parquet(str(layer)), "userid")}
+            for name in STORE_TABLES
+            for layer in Path(tmp_path, "data", name).glob(f"{version:09d}-*")
+        }
+
+    seed = read_tables(spark, sample_folder)
+    create_store(seed, str(tmp_path), shards)
+    eid, lifters = max(tuples_of(seed["muscle_map"].groupBy("eid").count()), key=lambda row: row[1])
+    one_set = "### EXERCISE LOGS #\n_id,eid,mydate,logs\n987654,987654,2025-1-1,5x5"
+
+    touched = {"exercise_logs": {1}, "exercise_sets": {1}, "exercises": {1}}
+    fix = [(1, "fix", eid, None, "made up", "pull", None)]
+    assert len(load(1, fix)["muscle_map"]) >= lifters
+    assert load(2, fix) == touched
+
+    fixed = spark.table("muscle_map").where("muscle_group = 'made up'")
+    assert fixed.count() == lifters
+    relabelled = spark.table("exercises").join(fixed, ["userid", "eid"], "semi")
+    assert set(tuples_of(relabelled, "muscle_group")) == {("made up",)}
+    assert spark.table("exercise_sets").count() == seed["exercise_sets"].count() + 1
+
+
+def test_any_number_of_keyword_rules_applies_in_order(spark):
+    rules = spark.range(1, 5002, 1, 1).selectExpr(
+        "id AS rule_id",
+        "'keyword' AS kind",
+        "bigint(NULL) AS eid",
+        "concat('<', id, '>') AS pattern",
+        "string(id) AS muscle_group",
+        "'push' AS movement",
+        "true AS is_compound",
+    )
+    groups = {"<5001>": "5001", "<4000> <501>": "501", "<500>": "500", "<0>": "Other"}
+    names = spark.createDataFrame([(name,) for name in groups], "name string")
+    classified = labels.classify_by_rules(names, "name", RuleBook(rules))
+    assert dict(tuples_of(classified, "name", "by_keyword.muscle_group")) == groups
+
+
 def test_gate_passes_at_exactly_nine_in_ten_and_with_nothing_to_check(spark):
     counts = [(0, 0), (10, 9), (1000, 899)]
     report = spark.createDataFrame(counts, ["epley_checked", "epley_within"])

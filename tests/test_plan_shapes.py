@@ -6,6 +6,10 @@ import pytest
 
 from liftlog.jobs.registry import JOBS
 from liftlog.plans.catalog import VIEWS
+from liftlog.plans.labels import muscle_map
+from liftlog.plans.rule_book import RuleBook
+from liftlog.sources.folders import read_tables
+from tests.support.compare import tuples_of
 
 
 @pytest.fixture
@@ -49,3 +53,36 @@ def test_report_filters_reach_the_scans(plan_of):
     pushed = " ".join(re.findall(r"PushedFilters: .*", plan_of("report_big_lifts")))
     assert "GreaterThanOrEqual(workout_date,2024-12-31)" in pushed
     assert "In(canonical_name" in pushed
+
+
+@pytest.mark.parametrize("job", ["report_big_lifts", "report_strength_trend", "report_deep_dive"])
+def test_report_tags_all_its_selections_in_one_scan_of_the_exercises(plan_of, job):
+    plan = plan_of(job)
+    assert plan.count("/exercises.parquet") == plan.count("exercise_sets.parquet") == 1
+
+
+def subplans(plan):
+    yield plan
+    for number in range(plan.children().size()):
+        yield from subplans(plan.children().apply(number))
+
+
+@pytest.mark.parametrize("job", ["report_big_lifts", "report_strength_trend"])
+def test_sets_are_first_joined_to_the_chosen_logs_and_only_then_totalled(spark, awkward_folder, job):
+    steps = subplans(JOBS[job](spark, awkward_folder)._jdf.queryExecution().optimizedPlan())
+    heavy = [step.toString() for step in steps if step.nodeName() in ("Join", "Aggregate")]
+    on_sets = [step for step in heavy if re.search(r"Relation \[set_id", step)]
+    assert on_sets and all("canonical_name" in step for step in on_sets)
+
+
+def test_patterns_are_tried_only_on_distinct_unmapped_names(spark, awkward_folder, monkeypatch):
+    tables, tried, match = read_tables(spark, awkward_folder), [], RuleBook.match_keywords
+
+    def watched(book: RuleBook, names, column: str):
+        tried.extend(tuples_of(names))
+        return match(book, names, column)
+
+    monkeypatch.setattr(RuleBook, "match_keywords", watched)
+    muscle_map(tables, RuleBook(tables["muscle_rules"]))
+    unmapped = tables["exercises"].join(tables["muscle_map"], ["userid", "eid"], "anti")
+    assert tried and tried == sorted(set(tuples_of(unmapped, "lower(canonical_name)")))

@@ -1,53 +1,84 @@
 """Report parameters, the dashboard panels and the SQL catalog."""
 
 import datetime as dt
+import os
+from functools import partial
+from numbers import Number
 
+import pyarrow as pa
 import pytest
 
+from liftlog.concurrency import run_together
 from liftlog.jobs import reports, views
+from liftlog.jobs.common import REPORTING_DATE
 from liftlog.plain_sql import plain_sql
-from liftlog.plans.catalog import VIEWS
+from liftlog.plans.catalog import VIEWS, register_catalog
 from liftlog.plans.reports import Period, Selection
 from liftlog.schemas import STORE_TABLES
-from tests.support.compare import assert_same_rows, duckdb_rows, rows_of
-
-LAST_YEAR = "BETWEEN DATE '2024-12-31' AND DATE '2025-12-31'"
-
-# For each chart: one of its metrics, and the plain SQL statement and condition that define it.
-CHARTS = {
-    ("overview", "headline"): ("lifetime_volume", "v_overview", "true"),
-    ("overview", "weekly_volume"): ("volume", "v_weekly_volume", f"week {LAST_YEAR}"),
-    ("overview", "one_rep_max_grid"): ("est_1rm", "v_one_rep_max", "true"),
-    ("overview", "personal_records"): ("delta_vs_reported", "v_prs", "true"),
-    ("overview", "big_lifts"): ("best_1rm", "report_big_lifts", "true"),
-    ("deep_dive", "daily_bests"): ("best_1rm", "v_daily_exercise", f"workout_date {LAST_YEAR}"),
-    ("deep_dive", "strength_score"): (
-        "strength_score",
-        "v_strength_score",
-        f"workout_date {LAST_YEAR}",
-    ),
-    ("deep_dive", "relative_strength"): ("avg_score", "v_rel_strength_week", f"week {LAST_YEAR}"),
-    ("deep_dive", "strength_curve"): ("max_weight", "v_strength_curve", "true"),
-    ("muscle_groups", "volume"): ("volume", "v_muscle_volume_week", f"week {LAST_YEAR}"),
-    ("muscle_groups", "movement_split"): ("volume", "v_movement_volume", f"week {LAST_YEAR}"),
-    ("muscle_groups", "relative_strength"): (
-        "heaviest_score",
-        "v_muscle_rel_strength_week",
-        f"week {LAST_YEAR}",
-    ),
-    ("consistency", "streak"): ("streak_weeks", "v_current_streak", "true"),
-    ("consistency", "per_week"): ("workouts", "v_consistency_week", f"period {LAST_YEAR}"),
-    ("consistency", "per_month"): ("workouts", "v_consistency_month", f"period {LAST_YEAR}"),
-    ("consistency", "sessions"): (
-        "computed_volume",
-        "v_session_stats",
-        f"timezone('UTC', starttime)::DATE {LAST_YEAR}",
-    ),
-    ("bodyweight", "weight"): ("weight_lbs", "v_bodyweight", f"mydate {LAST_YEAR}"),
-    ("bodyweight", "measurements"): ("waist", "v_bodyweight", f"mydate {LAST_YEAR}"),
+from liftlog.sources.folders import read_tables
+from tests.support.compare import assert_same_rows, duckdb_rows, duckdb_table, rows_of
+
+ALL_DEEP_DIVES = f"""
+    SELECT userid, eid, chosen AS set_type, date_trunc('week', workout_date)::DATE AS week,
+        count(*) AS sets, sum(reps) AS reps, sum(volume) AS volume,
+        max(weight_lbs) AS heaviest_weight, max(est_1rm) AS best_1rm
+    FROM (SELECT *, unnest([if(is_working, 'working', 'warm-up'), 'all']) AS chosen
+          FROM ({plain_sql("v_sets")}))
+    GROUP BY ALL"""
+
+# The panels of each page, with the columns that tell their series apart.
+PAGES = {
+    "overview": {
+        "v_overview": [],
+        "v_weekly_volume": [],
+        "v_exercise_totals": [],
+        "v_prs": [],
+        "v_one_rep_max": ["canonical_name", "muscle_area"],
+        "report_big_lifts": ["canonical_name"],
+        "report_note_annotations": ["id"],
+    },
+    "deep dive": {
+        "v_daily_exercise": [],
+        "v_strength_score": [],
+        "v_rel_strength_week": [],
+        "v_strength_curve": ["reps"],
+        "report_deep_dive": ["set_type"],
+    },
+    "muscle groups": {
+        "v_muscle_volume_week": ["muscle_group"],
+        "v_movement_volume": ["movement"],
+        "v_muscle_rel_strength_week": ["muscle_group"],
+    },
+    "consistency": {
+        "v_consistency_week": [],
+        "v_consistency_month": [],
+        "v_current_streak": [],
+        "v_session_stats": ["session_id"],
+    },
+    "bodyweight": {"v_bodyweight": ["id"]},
 }
 
 
+def points_of(folder: str, page: str, panel: str):
+    """The points of a panel, from its plain SQL without the limits of the period."""
+    statement = plain_sql(panel)
+    if panel.startswith("report"):
+        statement = statement.replace("2024-12-31", "0001-01-01").replace("2025-12-31", "9999-12-31")
+    key = PAGES[page][panel]
+    table = duckdb_table(folder, ALL_DEEP_DIVES if panel == "report_deep_dive" else statement)
+    dates = [field.name for field in table.schema if field.type == pa.date32()]
+    for row in rows_of(table):
+        time = row.get("starttime") or row.get("note_time")
+        place = {"page": page, "panel": panel, "userid": row["userid"], "eid": row.get("eid")}
+        place["day"] = row[dates[0]] if dates else time and time.date()
+        place["series"] = "|".join(str(row[column]) for column in key)
+        for metric, value in row.items():
+            if metric in ("title", "note_text"):
+                yield place | {"metric": metric, "value": None, "note": value}
+            elif isinstance(value, Number) and metric not in ("userid", "eid", *key):
+                yield place | {"metric": metric, "value": float(value), "note": row.get("canonical_name")}
+
+
 def test_last_year_from_a_leap_day():
     assert Period.last_year(dt.date(2024, 2, 29)).start == dt.date(2023, 2, 28)
 
@@ -69,16 +100,42 @@ def test_weigh_ins_come_in_date_order_with_undated_ones_last(spark, folder):
     assert order == sorted(order)
 
 
-def test_every_chart_shows_the_figures_of_its_view(spark, sample_folder):
-    points = reports.report_all_panels(spark, sample_folder)
-    charts = {tuple(row) for row in points.select("page", "panel").distinct().collect()}
-    assert charts == {*CHARTS, ("overview", "notes")}
-    assert points.drop("value", "note").distinct().count() == points.count()
-    for (page, panel), (metric, view, condition) in CHARTS.items():
-        shown = points.where(f"(page, panel, metric) = {page, panel, metric}")
-        statement = f"""SELECT userid, {metric}::DOUBLE AS value FROM ({plain_sql(view)})
-            WHERE value IS NOT NULL AND {condition}"""
-        assert_same_rows(shown.select("userid", "value"), duckdb_rows(sample_folder, statement))
+def test_every_panel_shows_all_figures_of_its_view(spark, awkward_folder):
+    expected = (
+        point for page in PAGES for panel in PAGES[page] for point in points_of(awkward_folder, page, panel)
+    )
+    assert_same_rows(reports.report_all_panels(spark, awkward_folder), expected)
+
+
+def test_a_second_refresh_replaces_the_panels_and_leaves_no_scratch(spark, sample_folder, tmp_path):
+    def first_year(points) -> int:
+        return points.where("panel = 'v_weekly_volume'").selectExpr("year(min(day))").first()[0]
+
+    scratch_before = os.listdir(spark.conf.get("spark.checkpoint.dir"))
+    refresh = partial(reports.report_all_panels, spark, sample_folder, str(tmp_path))
+    assert first_year(refresh()) == 2023
+    refresh(period=Period(dt.date(2025, 1, 1), dt.date(2025, 12, 31)))
+    assert first_year(spark.read.parquet(str(tmp_path / "panels" / "points"))) == 2025
+    assert "muscle_area" in spark.read.parquet(str(tmp_path / "panels" / "exercises")).columns
+    assert os.listdir(spark.conf.get("spark.checkpoint.dir")) == scratch_before
+
+
+def test_published_views_equal_the_functions_of_their_names(spark, folder):
+    tables = read_tables(spark, folder)
+    register_catalog(tables, REPORTING_DATE)
+    published = run_together(spark, (spark.table(name).toArrow for name in VIEWS))
+    for (name, view), rows in zip(VIEWS.items(), published):
+        assert spark.table(name).dtypes == view(tables).dtypes
+        assert_same_rows(rows, duckdb_rows(folder, plain_sql(name)))
+
+
+def test_published_views_follow_a_replaced_table(spark, awkward_folder):
+    tables = read_tables(spark, awkward_folder)
+    register_catalog(tables)
+    assert not spark.table("v_consistency_week").isEmpty()
+    for name in ("workout_sessions", "exercise_sets"):
+        tables[name].limit(0).createOrReplaceTempView(name)
+    assert all(spark.table(view).isEmpty() for view in ("v_consistency_week", "v_sets", "v_sets_rel"))
 
 
 def test_catalog_counts_every_table_and_view_and_can_be_published_again(spark, awkward_folder):

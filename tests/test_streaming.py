@@ -1,12 +1,16 @@
 """Late rows, crashes and long runs of the streaming jobs."""
 
 import datetime as dt
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from liftlog.concurrency import run_together
+from liftlog.jobs.registry import JOBS
 from liftlog.plain_sql import plain_sql
 from liftlog.sources.folders import read_tables
+from liftlog.streaming.inbox import ExportInbox
 from liftlog.streaming.job import Results, StreamingJob, read_stream
 from liftlog.streaming.reconciliation import LogReconciliation
 from liftlog.streaming.replay import replay
@@ -15,6 +19,8 @@ from liftlog.streaming.streaks import Streaks
 from liftlog.streaming.visits import TrainingVisits
 from tests.support.awkward import write_table
 from tests.support.compare import assert_same_rows, duckdb_rows, table_rows, tuples_of
+from tests.support.slow_loader import inbox, load_one_by_one
+from tests.support.small_export import SMALL_EXPORT
 
 MONDAY = dt.datetime(2025, 12, 1, 10, tzinfo=dt.UTC)
 
@@ -90,7 +96,68 @@ def test_a_crashed_batch_counts_once(
 
 
 def test_results_survive_compaction(spark, awkward_folder, tmp_path, monkeypatch):
-    monkeypatch.setattr("liftlog.sources.store.MAX_APPENDED_PARTS", 2)
+    monkeypatch.setattr("liftlog.sources.store.LAYERS_PER_MERGE", 2)
     job, tables = LogReconciliation(spark, str(tmp_path)), read_tables(spark, awkward_folder)
     result = replay(job, tables, ["exercise_logs", "exercise_sets"], batches=4)
     assert_same_rows(result, duckdb_rows(awkward_folder, plain_sql("stream_log_reconciliation")))
+
+
+def test_visits_merge_across_stretches(spark, awkward_folder, tmp_path, monkeypatch):
+    monkeypatch.setattr("liftlog.streaming.visits.SLOTS_PER_STRETCH", 4)
+    job = TrainingVisits(spark, str(tmp_path))
+    result = replay(job, read_tables(spark, awkward_folder), ["exercise_logs"])
+    assert_same_rows(result, duckdb_rows(awkward_folder, plain_sql("stream_training_visits")))
+
+
+def test_a_small_batch_reads_only_its_own_part_of_the_state(spark, tmp_path, feed, monkeypatch):
+    monkeypatch.setattr("liftlog.sources.store.SHARD_BYTES", 4000)
+    job = TrainingVisits(spark, str(tmp_path))
+    feed(job, "exercise_logs", [{"userid": n, "log_time": MONDAY} for n in range(8000)])
+    whole_state, opened, read = job.result().inputFiles(), [], Results.read
+
+    def watched(results: Results, name: str, matching=None):
+        rows = read(results, name, matching)
+        opened.extend(set(rows.inputFiles()) & set(whole_state))
+        return rows
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Results, "read", watched)
+        feed(job, "exercise_logs", [{"userid": 5, "log_time": MONDAY}])
+
+    assert len(whole_state) >= 8 and len(opened) == 1
+    assert tuples_of(job.result().where("n_logs > 1"), "userid", "n_logs") == [(5, 2)]
+
+
+def test_a_delivery_repeated_in_a_later_batch_is_applied_once_and_shows_in_sql(spark, tmp_path, feed):
+    job = ExportInbox(spark, str(tmp_path / "store"))
+    delivery = {"file_id": 1, "userid": 4321, "received_at": MONDAY, "content": SMALL_EXPORT}
+    for _ in range(2):
+        feed(job, "export_files", [delivery])
+        assert tuples_of(spark.table("v_sets"), "userid") == [(4321,)] * 8
+    assert spark.table("ledger").count() == 1
+
+
+def test_every_entry_point_resumes_after_a_stop(spark, awkward_folder, tmp_path, monkeypatch):
+    start, started = StreamingJob.start, set()
+
+    def start_only_once(job: StreamingJob, *streams):
+        if job.folder in started:
+            raise OSError("stop made up for the test")
+        started.add(job.folder)
+        return start(job, *streams)
+
+    def run(name: str):
+        return JOBS[name](spark, awkward_folder, str(tmp_path / name))
+
+    names = [name for name in JOBS if name.startswith("stream_")]
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stop made up"):
+        patch.setattr(StreamingJob, "start", start_only_once)
+        run_together(spark, (partial(run, name) for name in names))
+    results = dict(zip(names, run_together(spark, (partial(run, name) for name in names))))
+
+    sessions = load_one_by_one(awkward_folder, inbox(awkward_folder), seeded=True)["workout_sessions"]
+    origins = results.pop("stream_export_inbox").select("userid", "id", "file_id")
+    assert_same_rows(origins, ({name: row[name] for name in origins.columns} for row in sessions))
+    for name, result in results.items():
+        assert_same_rows(result, duckdb_rows(awkward_folder, plain_sql(name)))
+    assert run("stream_current_streak").count() == results["stream_current_streak"].count()
