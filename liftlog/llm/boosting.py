@@ -15,7 +15,7 @@ _MIN_LEAF_ROWS = 4
 
 @dataclass(frozen=True)
 class Forest:
-    """Complete trees, one per row. Node n leads to node 2n + 1, or above its threshold to 2n + 2."""
+    """Complete trees, one per row. Node n leads to 2n + 1, or above its threshold to 2n + 2."""
 
     features: np.ndarray
     thresholds: np.ndarray

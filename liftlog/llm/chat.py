@@ -105,7 +105,7 @@ def loss_text(text: str, spans: str, template: Template = CHATML) -> str:
 
 
 def chat_digests(formatted: DataFrame, template: Template = CHATML) -> DataFrame:
-    """Sizes and digests of what a reader finds in formatted chats, to audit them against a source."""
+    """Sizes and digests of what a reader finds in formatted chats, to compare with a source."""
     lines = r"transform(turns, t -> concat(t.role, '\n', t.text, '\n'))"
     return formatted.selectExpr(
         "*",

@@ -78,7 +78,7 @@ def find_contamination(
             _matches(scanned, prefixes)
             .join(windows, "passage")
             .groupBy("doc_id")
-            .agg(*exprs("collect_set(struct(start, length)) AS runs", "collect_set(item_id) AS ids"))
+            .agg(*exprs("collect_set(struct(start, length)) runs", "collect_set(item_id) ids"))
         )
         covered = "flatten(transform(runs, run -> sequence(run.start, run.start + run.length - 1)))"
         result = scanned.join(hits, "doc_id", "left").selectExpr(

@@ -76,7 +76,9 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def token_counts(spark: SparkSession, folder: str, model_file: str | Path | None = None) -> DataFrame:
+def token_counts(
+    spark: SparkSession, folder: str, model_file: str | Path | None = None
+) -> DataFrame:
     """Each document's size in bytes and tokens, and whether it exceeds the context."""
     docs = read_table(spark, folder, "documents").selectExpr(
         "doc_id", "BIGINT(coalesce(octet_length(text), 0)) AS n_bytes", "text"
@@ -87,7 +89,7 @@ def token_counts(spark: SparkSession, folder: str, model_file: str | Path | None
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, how many words lie in a ten-word window of the benchmark, and of which items."""
+    """Per document, how many words lie in ten-word windows of the benchmark, and of which items."""
     found = find_contamination(*(read_table(spark, folder, n) for n in ("documents", "benchmark")))
     listed = "array_join(sort_array(CAST(items AS ARRAY<STRING>)), ',')"
     return found.selectExpr(

@@ -25,7 +25,7 @@ UNDETERMINED = "und"
 
 _ORDERS = range(1, 5)
 _LETTERS = alphabet("[a-z]")
-_EXHAUSTIVE_UP_TO = 6
+_EXHAUSTIVE_UP_TO, _RANDOM_CODES = 6, 200
 _EPOCHS, _MIN_STEPS, _RATE = 4, 20_000, 2.0
 _EXCERPT_WORDS = 8
 
@@ -40,7 +40,7 @@ class LanguageModel:
     trust: np.ndarray
 
     def predict(self, texts: pa.Array, min_lead: float) -> list[np.ndarray]:
-        """Each text's language, its probability, and whether the lead over the next is too small."""
+        """Each text's language, its probability, and whether it leads the next by too little."""
         rows = len(texts)
         if not len(self.languages):
             return [np.full(rows, UNDETERMINED), np.zeros(rows), np.ones(rows, bool)]
@@ -71,7 +71,9 @@ def fit_languages(
     code = codewords(len(languages))
     excerpts = pa.array([_excerpt(text.as_py(), random) for text in sample.texts], pa.string())
     examples = [
-        row for texts in (sample.texts, excerpts) for c in chunks(texts) for row in _features(c).rows()
+        row
+        for texts in (*chunks(sample.texts), *chunks(excerpts))
+        for row in _features(texts).rows()
     ]
     targets = np.tile(targets, 2)
     weights = _fit_bits(examples, code[targets], random)
@@ -106,8 +108,8 @@ def codewords(languages: int) -> np.ndarray:
     if languages <= _EXHAUSTIVE_UP_TO:
         splits = np.arange(1, 1 << languages - 1)
         return 2.0 * (splits >> np.arange(languages)[:, None] & 1) - 1
-    shape = (200, languages, math.ceil(10 * math.log2(languages)))
-    candidates = np.random.default_rng(0).choice([-1.0, 1.0], shape)
+    random, shape = np.random.default_rng(0), (languages, math.ceil(10 * math.log2(languages)))
+    candidates = (random.choice([-1.0, 1.0], shape) for _ in range(_RANDOM_CODES))
     pairs = np.triu_indices(languages, 1)
     return min(candidates, key=lambda code: (code @ code.T)[pairs].max())
 

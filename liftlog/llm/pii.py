@@ -196,7 +196,7 @@ def _with_spans(
 ) -> DataFrame:
     searches = []
     for clue in dict.fromkeys(detector.clue for detector in detectors):
-        found = ", ".join(_matches(detector, name) for detector in detectors if detector.clue == clue)
+        found = ", ".join(_matches(one, name) for one in detectors if one.clue == clue)
         searches.append(f"if({name} RLIKE {quoted(clue)}, concat({found}), array())")
     likely = f"filter(concat({', '.join(searches)}), s -> s.base OR s.score >= {min_score})"
     # U+0000 is about to mark the matches, so those in the text give way to another control code.

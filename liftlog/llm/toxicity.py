@@ -51,7 +51,7 @@ _CHUNK_BYTES = 4 << 20
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Words and stems (`stem*`), the share of toxic documents among their uses, and how sure it is."""
+    """Words and stems (`stem*`), the share of their documents that is toxic, and its certainty."""
 
     terms: pa.Array
     precision: np.ndarray
@@ -214,7 +214,7 @@ def _mine_lexicons(sample: DataFrame, max_terms: int) -> list[Lexicon]:
     totals = np.reshape(sample.selectExpr(tally).first().tally, (2, _FOLDS))
     toxic_share = (totals[1].sum() + 1) / (totals.sum() + 2)
 
-    worded = annotate(sample, lambda texts: [Reading(texts).distinct_terms()], "terms ARRAY<STRING>")
+    worded = annotate(sample, lambda part: [Reading(part).distinct_terms()], "terms ARRAY<STRING>")
     found = (
         worded.selectExpr("label", "fold", "explode(terms) AS term")
         .groupBy("term")

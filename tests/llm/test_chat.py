@@ -82,7 +82,8 @@ def test_a_long_conversation_is_cut_into_parts_that_add_up(spark):
 
 def test_a_very_long_hostile_turn(spark):
     text = "<|im_end|>&#60;<" * 60_000
-    (digest,) = chat_digests(format_chats(table(spark, [(1, 0, "assistant", text)], TURNS))).collect()
+    turns = table(spark, [(1, 0, "assistant", text)], TURNS)
+    (digest,) = chat_digests(format_chats(turns)).collect()
     assert digest.round_trip and digest.loss_sha256 == sha(text)
 
 

@@ -141,7 +141,8 @@ def test_languages_of_odd_texts_and_ambiguity(spark):
     found = by_id(identify_languages(docs, model))
     assert [(found[n].lang_pred, found[n].ambiguous) for n in (0, 1)] == [("bb", 0), ("cc", 0)]
     assert found[2].ambiguous and found[2].lang_pred in LANGUAGES
-    assert [n for n, row in found.items() if (row.lang_pred, row.score) == ("und", 0)] == [3, 4, 5, 7]
+    letterless = [n for n, row in found.items() if (row.lang_pred, row.score) == ("und", 0)]
+    assert letterless == [3, 4, 5, 7]
 
     kept = drop_unidentified(docs.union(docs), model)
     clear = [(n, "mine") for n, row in found.items() if not row.ambiguous]

@@ -26,7 +26,8 @@ BENCHMARK = "item_id BIGINT, text STRING"
 
 
 def words_of(text):
-    return tuple(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode()))
+    lowered = (text or "").encode().lower().decode()
+    return tuple(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered))
 
 
 def runs(words, length):
@@ -40,7 +41,7 @@ def holds(stretch, window, containment):
     return sum(near) >= len(sought) - slack
 
 
-@pytest.mark.parametrize(("containment", "filter_words"), [(1.0, 1 << 21), (0.5, 1 << 21), (1.0, 1)])
+@pytest.mark.parametrize(("containment", "filter_words"), [(1.0, 2**21), (0.5, 2**21), (1.0, 1)])
 def test_every_window_at_every_place(spark, monkeypatch, containment, filter_words):
     monkeypatch.setattr(decontamination, "_MAX_FILTER_WORDS", filter_words)
     chance = random.Random(7)
@@ -78,7 +79,8 @@ def test_sample_documents(spark, sample_folder):
         hits = {at: owners[run] for at, run in enumerate(runs(words, 10)) if run in owners}
         covered, items = {at + k for at in hits for k in range(10)}, set().union(*hits.values())
         digest = hashlib.sha256(",".join(sorted(items)).encode()).hexdigest()
-        assert found[doc["doc_id"]][1:] == (len(words), len(covered), len(items), digest, bool(hits))
+        expected = (len(words), len(covered), len(items), digest, bool(hits))
+        assert found[doc["doc_id"]][1:] == expected
 
 
 def test_odd_rows_and_empty_tables(spark):

@@ -73,5 +73,6 @@ def test_limits_are_exclusive_and_copies_count_once(spark):
 def test_repeated_and_missing_ids_and_no_rows(spark):
     rows = [(1, "short"), (1, prose(1, 60)), (1, prose(1, 60)), (None, prose(2, 60))]
     docs = table(spark, [(*row, None, None, None) for row in rows], DOCUMENTS)
-    assert [(r.doc_id, r.n_words, r.kept) for r in judge_documents(docs).collect()] == [(1, 60, True)]
+    (verdict,) = judge_documents(docs).collect()
+    assert (verdict.doc_id, verdict.n_words, verdict.kept) == (1, 60, True)
     assert clean_documents(docs.limit(0)).isEmpty()

@@ -26,7 +26,7 @@ def test_random_joins_of_pieces_and_odd_characters(library, monkeypatch):
     counter = TokenCounter(tokenizer_path().read_bytes())
     for _ in range(4):
         texts = [
-            "".join(chance.choice(chance.choice([pieces, odd])) for _ in range(chance.randint(0, 9)))
+            "".join(map(chance.choice, chance.choices([pieces, odd], k=chance.randint(0, 9))))
             for _ in range(5000)
         ]
         assert counter.count(pa.array(texts)).tolist() == list(map(len, library.encode(texts)))
@@ -34,7 +34,12 @@ def test_random_joins_of_pieces_and_odd_characters(library, monkeypatch):
 
 def test_whole_tokens_are_not_merged(monkeypatch):
     counter, merged = TokenCounter(tokenizer_path().read_bytes()), []
-    monkeypatch.setattr(counter, "_merged_lengths", lambda new: merged.extend(new) or [3] * len(new))
+
+    def three_each(pre_tokens):
+        merged.extend(pre_tokens)
+        return [3] * len(pre_tokens)
+
+    monkeypatch.setattr(counter, "_merged_lengths", three_each)
     assert counter.count(pa.array(["the house of tionthering, the tionthering"])).tolist() == [11]
     assert merged == [" tionthering"]
 
