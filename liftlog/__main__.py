@@ -122,7 +122,8 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
     }
     if not options.since and "period" in parameters and parameters["period"].default == ALL_TIME:
         del offered["period"]
-    rows = job(spark, options.folder, **{name: offered[name] for name in offered & parameters.keys()})
+    accepted = offered.keys() & parameters.keys()
+    rows = job(spark, options.folder, **{name: offered[name] for name in accepted})
     _deliver(rows, options.output)
 
 
@@ -197,7 +198,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--rules", [load, relabel], "labelling rules to use instead of the built-in ones")
     add("--edits", [relabel], "rows of the muscle map that replace the stored ones")
     add("--today", [run], "the last day of a report", type=day, default=utc_today())
-    add("--since", [run], "its first day; by default a year earlier, and none for the panels", type=day)
+    add("--since", [run], "its first day; by default a year earlier, or none for panels", type=day)
     add("--area", [run], "a training area, such as Legs")
     add("--muscle", [run], "a muscle group, which wins over the area")
     add("--exercise", [run], "an exercise name, which wins over both")

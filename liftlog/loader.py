@@ -152,7 +152,7 @@ def apply_exports(
     seed: Tables | None = None,
     before_commit: Callable[[LoadResult], None] | None = None,
 ) -> LoadResult:
-    """Apply the files that are due in a single commit, as in `load_exports`, but publish nothing."""
+    """Apply the files that are due in one commit, as in `load_exports`, but publish nothing."""
     files = _in_mode(deliveries, mode)
     with temporary_folder(store.spark, "due") as scratch:
         if store.version:
@@ -295,7 +295,7 @@ def _fixes_are_due(store: Store, book: RuleBook) -> bool:
 def _record_files(
     store: Store, stored: Tables, merger: Merger, to_quarantine: DataFrame | None
 ) -> list[DataFrame]:
-    """Append a batch to the records of the store's loads, and give its report and its rejections."""
+    """Append a batch to the records of the store's loads, and give its report and rejections."""
     batch = merger.batch
 
     def append(name: str, rows: DataFrame) -> DataFrame:
@@ -316,7 +316,7 @@ def _record_files(
 
 
 def _write_tables(store: Store, stored: Tables, merger: Merger, book: RuleBook) -> None:
-    """Write the ten tables of a new store, or else only the rows of the users that change in each."""
+    """Write the ten tables of a new store, or else of each only the users who change in it."""
     everyone, scratch = store.tables() if store.version else stored, merger.batch.folder
     labelled = everyone if _fixes_are_due(store, book) else stored
 
@@ -329,7 +329,8 @@ def _write_tables(store: Store, stored: Tables, merger: Merger, book: RuleBook)
             store.replace(name, merger.table(name, rows), users)
             return
         first_id = store.state.get("next_set_id") or first_free_id(everyone[name], "set_id")
-        loaded = store.replace(name, merger.sets(rows, first_id), users).where("file_id IS NOT NULL")
+        written = store.replace(name, merger.sets(rows, first_id), users)
+        loaded = written.where("file_id IS NOT NULL")
         (next_id,) = loaded.selectExpr(f"greatest(max(set_id) + 1, {first_id}L)").first()
         store.state["next_set_id"] = next_id
 

@@ -46,7 +46,9 @@ VIEWS: dict[str, Callable[[Tables], DataFrame]] = {
 }
 
 
-def register_catalog(tables: Tables, today: dt.date | None = None, also: Iterable[str] = ()) -> None:
+def register_catalog(
+    tables: Tables, today: dt.date | None = None, also: Iterable[str] = ()
+) -> None:
     """Define the ten tables, any in `also`, and the 21 views, replacing earlier definitions.
 
     The views hold no data. Each query computes them from whatever the names of the tables then

@@ -95,7 +95,10 @@ def _steps(files: DataFrame) -> DataFrame:
     half = 2**32
     counted = running_totals(files, ["userid"], ARRIVAL, f"if({IS_UPSERT}, 1, {half + 1})")
     return counted.selectExpr(
-        *_FILE, f"so_far % {half} AS step", f"so_far div {half} AS era", f"total % {half} + 1 AS end"
+        *_FILE,
+        f"so_far % {half} AS step",
+        f"so_far div {half} AS era",
+        f"total % {half} + 1 AS end",
     )
 
 

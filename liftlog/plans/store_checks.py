@@ -148,7 +148,8 @@ def key_violations(tables: Tables) -> DataFrame:
         .groupBy("table_name", "userid", "id")
         .agg(*exprs("count(*) AS copies", "count_if(incomplete) AS n_incomplete"))
     )
-    names = tables.spark.range(0, 1, 1, 1).selectExpr(f"explode(array{(*STORE_TABLES,)}) table_name")
+    listed = f"explode(array{tuple(STORE_TABLES)}) AS table_name"
+    names = tables.spark.range(1, numPartitions=1).selectExpr(listed)
     return (
         union_all([keys, names])
         .groupBy("table_name")

@@ -130,7 +130,7 @@ def _volume_views() -> dict[str, str]:
                 FROM exercise_logs GROUP BY ALL) USING (userid)
             FULL JOIN (
                 SELECT userid, max_by(weight_lbs,
-                    struct(weight_lbs IS NOT NULL, mydate IS NULL, mydate, id)) AS current_bodyweight
+                    struct(weight_lbs IS NOT NULL, mydate IS NULL, mydate, id)) current_bodyweight
                 FROM bodyweight GROUP BY ALL) USING (userid)
             LEFT JOIN (
                 SELECT userid, sum(sets) AS sets, sum(reps) AS reps, {volume} AS volume

@@ -127,7 +127,8 @@ LOAD_RECORDS = {
         logs_from_setlogs bigint, logs_from_string bigint, parsed_sets bigint,
         orphan_setlog_rows bigint, renamed_eids bigint, skipped_records bigint, n_sessions bigint,
         n_logs bigint, n_sets bigint, n_exercises bigint, n_records bigint, n_bodyweight bigint,
-        n_notes bigint, n_custom bigint, first_date date, last_date date, {_GATE}, load_no bigint""",
+        n_notes bigint, n_custom bigint, first_date date, last_date date, {_GATE},
+        load_no bigint""",
     "validation_report": f"""userid bigint, n_settings bigint, n_sessions bigint, n_logs bigint,
         n_sets bigint, n_exercises bigint, n_records bigint, n_bodyweight bigint, n_notes bigint,
         n_custom bigint, n_map bigint, first_date date, last_date date, total_volume double,

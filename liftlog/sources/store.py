@@ -102,7 +102,7 @@ class Store:
         layers = dict(self._layers)
 
         def within(wanted: Collection[int] | None) -> Tables:
-            return Tables(self.spark, lambda name: self._current(name, layers[name], wanted), narrow)
+            return Tables(self.spark, lambda one: self._current(one, layers[one], wanted), narrow)
 
         def narrow(rows: DataFrame) -> Tables:
             if all(layer.shards == 1 for table in layers.values() for layer in table):
@@ -210,7 +210,8 @@ class Store:
     def _add(self, name: str, layer: _Layer, combine: Combine | None = None) -> DataFrame:
         self._layers[name] += (layer,)
         sizes = [layer.size for layer in self._layers[name]]
-        outgrown = next((n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])), math.inf)
+        # A layer is rewritten only once those above it have outgrown it.
+        outgrown = next((n for n, s in enumerate(sizes) if s <= sum(sizes[n + 1 :])), len(sizes))
         if len(sizes) - outgrown >= LAYERS_PER_MERGE:
             self._merge(name, outgrown, combine)
         elif shard_count(layer.size) > 2 * layer.shards:

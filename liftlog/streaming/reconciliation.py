@@ -59,7 +59,7 @@ class LogReconciliation(IncrementalJob):
         arrived = batch.groupBy(*LOG).agg(*exprs(*_LOG_MERGES))
         after = results.accumulate("logs", arrived, _LOG_MERGES)
         before = results.read("logs", matching=after.select(*LOG))
-        signed = union_all([after.selectExpr("*", "1 AS sign"), before.selectExpr("*", "-1 AS sign")])
+        signed = union_all([after.selectExpr("*", "1 sign"), before.selectExpr("*", "-1 sign")])
         differences = (f"sum(sign * {part}) AS {name}" for name, part in _CONTRIBUTIONS.items())
         changes = signed.groupBy("userid").agg(*exprs(*differences))
         results.accumulate("users", changes, [f"sum({name}) AS {name}" for name in _CONTRIBUTIONS])

@@ -102,13 +102,15 @@ class TrainingVisits(IncrementalJob):
         repeated = spans.selectExpr(
             "*", f"posexplode(sequence({first}, {last})) AS (repeat, stretch)"
         ).selectExpr("* EXCEPT (n_logs, n_unlinked)", *counts)
-        pieces = write_table(self._merged(repeated, "userid", "stretch"), join_path(scratch, "pieces"))
+        pieces = self._merged(repeated, "userid", "stretch")
+        pieces = write_table(pieces, join_path(scratch, "pieces"))
         at_ends = self._merged(pieces.where(f"{before} != {after}"), "userid")
         return union_all([at_ends, pieces.where(f"{before} = {after}")])
 
     def _merged(self, spans: DataFrame, *keys: str) -> DataFrame:
         order = f"PARTITION BY {', '.join(keys)} ORDER BY first_micros"
-        reached = f"max(last_micros) OVER ({order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        earlier = f"{order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        reached = f"max(last_micros) OVER ({earlier})"
         opening = f"if(first_micros - {reached} <= {self._gap}, NULL, first_micros)"
         return (
             spans.selectExpr("*", f"{opening} AS opening")

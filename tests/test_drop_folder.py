@@ -62,7 +62,7 @@ def test_no_name_hides_an_export_and_none_is_read_twice(spark, tmp_path):
         (tmp_path / name).write_text("text")
     paths = (tmp_path, tmp_path / "_x.csv", tmp_path / "_ä b/.c/z[1]*.gz")
     delivered = as_deliveries(read_exports(spark, *map(str, paths)))
-    assert dict(tuples_of(delivered, "file_name", "content")).keys() == {"_x.csv", ".y.csv", "z[1]*.gz"}
+    assert tuples_of(delivered, "file_name") == [(".y.csv",), ("_x.csv",), ("z[1]*.gz",)]
     assert tuples_of(delivered, "content") == [("text",)] * 3
 
 

@@ -120,7 +120,7 @@ def test_each_file_is_reported_with_the_store_right_after_it(spark, loaded, fold
     load_one_by_one(folder, inbox(folder), seeded=True, after_each=remember)
     standing = validation_by_user(tmp_path, moments)
     own = {r["file_id"]: r for r in rows_of(export_jobs.export_validation_report(spark, folder))}
-    skipped = Counter(row["file_id"] for row in rows_of(export_jobs.skipped_export_rows(spark, folder)))
+    skipped = Counter(r["file_id"] for r in rows_of(export_jobs.skipped_export_rows(spark, folder)))
 
     report, store = loaded(loads.load_report_per_file)
 
@@ -190,7 +190,7 @@ def test_hand_edits_then_a_full_refresh(loaded, folder, tmp_path):
         edit, exercise = edits.get(key), exercises.get(key, {})
         return row | {
             "edit_id": edit and edit["edit_id"],
-            "group_before_refresh": edited.get(key, {}).get("muscle_group") if key in known else None,
+            "group_before_refresh": known.get(key) and edited.get(key, {}).get("muscle_group"),
             "canonical_name": exercise.get("canonical_name"),
             "group_after_refresh": exercise.get("muscle_group"),
             "survived": edit and all(edit[label] == row[label] for label in LABELS),

@@ -68,7 +68,7 @@ def subplans(plan):
 
 
 @pytest.mark.parametrize("job", ["report_big_lifts", "report_strength_trend"])
-def test_sets_are_first_joined_to_the_chosen_logs_and_only_then_totalled(spark, awkward_folder, job):
+def test_sets_are_joined_to_the_chosen_logs_before_they_are_totalled(spark, awkward_folder, job):
     steps = subplans(JOBS[job](spark, awkward_folder)._jdf.queryExecution().optimizedPlan())
     heavy = [step.toString() for step in steps if step.nodeName() in ("Join", "Aggregate")]
     on_sets = [step for step in heavy if re.search(r"Relation \[set_id", step)]

@@ -63,7 +63,7 @@ def points_of(folder: str, page: str, panel: str):
     """The points of a panel, from its plain SQL without the limits of the period."""
     statement = plain_sql(panel)
     if panel.startswith("report"):
-        statement = statement.replace("2024-12-31", "0001-01-01").replace("2025-12-31", "9999-12-31")
+        statement = statement.replace("2024-12-31", "0001-01-01").replace("2025-12", "9999-12")
     key = PAGES[page][panel]
     table = duckdb_table(folder, ALL_DEEP_DIVES if panel == "report_deep_dive" else statement)
     dates = [field.name for field in table.schema if field.type == pa.date32()]
@@ -76,7 +76,8 @@ def points_of(folder: str, page: str, panel: str):
             if metric in ("title", "note_text"):
                 yield place | {"metric": metric, "value": None, "note": value}
             elif isinstance(value, Number) and metric not in ("userid", "eid", *key):
-                yield place | {"metric": metric, "value": float(value), "note": row.get("canonical_name")}
+                name = row.get("canonical_name")
+                yield place | {"metric": metric, "value": float(value), "note": name}
 
 
 def test_last_year_from_a_leap_day():
@@ -102,7 +103,10 @@ def test_weigh_ins_come_in_date_order_with_undated_ones_last(spark, folder):
 
 def test_every_panel_shows_all_figures_of_its_view(spark, awkward_folder):
     expected = (
-        point for page in PAGES for panel in PAGES[page] for point in points_of(awkward_folder, page, panel)
+        point
+        for page, panels in PAGES.items()
+        for panel in panels
+        for point in points_of(awkward_folder, page, panel)
     )
     assert_same_rows(reports.report_all_panels(spark, awkward_folder), expected)
 
@@ -135,7 +139,8 @@ def test_published_views_follow_a_replaced_table(spark, awkward_folder):
     assert not spark.table("v_consistency_week").isEmpty()
     for name in ("workout_sessions", "exercise_sets"):
         tables[name].limit(0).createOrReplaceTempView(name)
-    assert all(spark.table(view).isEmpty() for view in ("v_consistency_week", "v_sets", "v_sets_rel"))
+    for view in ("v_consistency_week", "v_sets", "v_sets_rel"):
+        assert spark.table(view).isEmpty()
 
 
 def test_catalog_counts_every_table_and_view_and_can_be_published_again(spark, awkward_folder):

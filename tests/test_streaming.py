@@ -128,7 +128,7 @@ def test_a_small_batch_reads_only_its_own_part_of_the_state(spark, tmp_path, fee
     assert tuples_of(job.result().where("n_logs > 1"), "userid", "n_logs") == [(5, 2)]
 
 
-def test_a_delivery_repeated_in_a_later_batch_is_applied_once_and_shows_in_sql(spark, tmp_path, feed):
+def test_a_delivery_repeated_in_a_later_batch_counts_once_in_sql(spark, tmp_path, feed):
     job = ExportInbox(spark, str(tmp_path / "store"))
     delivery = {"file_id": 1, "userid": 4321, "received_at": MONDAY, "content": SMALL_EXPORT}
     for _ in range(2):
@@ -155,7 +155,8 @@ def test_every_entry_point_resumes_after_a_stop(spark, awkward_folder, tmp_path,
         run_together(spark, (partial(run, name) for name in names))
     results = dict(zip(names, run_together(spark, (partial(run, name) for name in names))))
 
-    sessions = load_one_by_one(awkward_folder, inbox(awkward_folder), seeded=True)["workout_sessions"]
+    expected = load_one_by_one(awkward_folder, inbox(awkward_folder), seeded=True)
+    sessions = expected["workout_sessions"]
     origins = results.pop("stream_export_inbox").select("userid", "id", "file_id")
     assert_same_rows(origins, ({name: row[name] for name in origins.columns} for row in sessions))
     for name, result in results.items():

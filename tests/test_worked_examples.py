@@ -190,7 +190,7 @@ ONE_LIFTER = {
     ),
 }
 # Where only some rows were worked out.
-SHOWN = {"fit_strength_curves": f"eid = {ROW}", "training_load_calendar": "week < DATE '2025-02-01'"}
+SHOWN = {"fit_strength_curves": f"eid = {ROW}", "training_load_calendar": "week < '2025-02-01'"}
 
 TWELVE_LIFTERS = {
     "relative_strength_leaderboard": (
@@ -232,7 +232,9 @@ def test_a_lift_stalls_on_the_sixth_day_that_only_equals_its_best(spark, tmp_pat
     folder = write_tables(
         tmp_path,
         exercises=rows("eid", (BENCH,)),
-        exercise_logs=rows("id eid workout_date", *((n, BENCH, FIRST + dt.timedelta(n)) for n in days)),
+        exercise_logs=rows(
+            "id eid workout_date", *((n, BENCH, FIRST + dt.timedelta(n)) for n in days)
+        ),
         exercise_sets=rows("exercise_log_id weight_lbs reps", *((n, 100.0, 6) for n in days)),
     )
     stalls = tuples_of(JOBS["stalled_lifts"](spark, folder), "best_date", "stalled")
