@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from liftlog.functions import exprs
 from liftlog.llm.arrays import cut, let, locate, quoted
+from liftlog.llm.documents import join_by_id
 
 _AS_IS, _CONTROLS, _EVERYTHING = range(3)
 
@@ -105,21 +106,45 @@ def loss_text(text: str, spans: str, template: Template = CHATML) -> str:
 
 
 def chat_digests(formatted: DataFrame, template: Template = CHATML) -> DataFrame:
-    """Sizes and digests of what a reader finds in formatted chats, to compare with a source."""
-    lines = r"transform(turns, t -> concat(t.role, '\n', t.text, '\n'))"
-    return formatted.selectExpr(
-        "*",
-        f"{parsed_turns('text', template)} AS turns",
-        f"{loss_text('text', 'loss_spans', template)} AS loss",
-    ).selectExpr(
-        "conv_id",
-        "CAST(size(turns) AS BIGINT) AS n_turns",
-        f"sha2(array_join({lines}, ''), 256) AS turns_sha256",
-        "CAST(length(loss) AS BIGINT) AS loss_chars",
-        "sha2(loss, 256) AS loss_sha256",
-        "CAST(length(text) AS BIGINT) AS formatted_chars",
-        "n_escaped",
-        "round_trip",
+    """Per conversation, sizes and digests of what a reader finds in its formatted parts.
+
+    Parts are read where they lie. A digest cannot be computed in pieces, so what was read of a
+    conversation of several parts, and only that, is brought together in one row.
+    """
+    parts = formatted.groupBy("conv_id").agg(*exprs("count(*) AS n_parts")).where("n_parts > 1")
+    turn_lines = r"array_join(transform(turns, t -> concat(t.role, '\n', t.text, '\n')), '')"
+    is_whole = "n_parts IS NULL AND conv_id IS NOT NULL"
+
+    def digest(name: str) -> str:
+        pieces = f"sort_array(collect_list(struct(part IS NULL, part, {name}))).{name}"
+        return f"if(bool_and(is_whole), {pieces}[0], sha2(array_join({pieces}, ''), 256))"
+
+    return (
+        join_by_id(formatted, parts, "left", "conv_id")
+        .selectExpr(
+            "*",
+            f"{parsed_turns('text', template)} AS turns",
+            f"{loss_text('text', 'loss_spans', template)} AS loss",
+        )
+        .selectExpr(
+            "* EXCEPT (text, loss_spans, turns, loss)",
+            f"{is_whole} AS is_whole",
+            f"if({is_whole}, sha2({turn_lines}, 256), {turn_lines}) AS lines",
+            f"if({is_whole}, sha2(loss, 256), loss) AS masked",
+            "array(size(turns), length(loss), length(text)) AS sizes",
+        )
+        .groupBy("conv_id")
+        .agg(
+            *exprs(
+                "sum(sizes[0]) AS n_turns",
+                f"{digest('lines')} AS turns_sha256",
+                "sum(sizes[1]) AS loss_chars",
+                f"{digest('masked')} AS loss_sha256",
+                "sum(sizes[2]) AS formatted_chars",
+                "sum(n_escaped) AS n_escaped",
+                "bool_and(round_trip) AS round_trip",
+            )
+        )
     )
 
 

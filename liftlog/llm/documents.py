@@ -19,7 +19,7 @@ def unused_column(docs: DataFrame, name: str) -> str:
     return name + "_" * max(map(len, docs.columns))
 
 
-def join_by_id(docs: DataFrame, narrow: DataFrame, how: str) -> DataFrame:
+def join_by_id(docs: DataFrame, narrow: DataFrame, how: str, key: str = "doc_id") -> DataFrame:
     """Join to a table of fixed-width columns that is cheap to count.
 
     It is broadcast if the count allows, so the texts stay where they are. Otherwise both sides
@@ -27,8 +27,8 @@ def join_by_id(docs: DataFrame, narrow: DataFrame, how: str) -> DataFrame:
     """
     limit = int(docs.sparkSession.conf.get(BROADCAST_ROWS_SETTING, _DEFAULT_BROADCAST_ROWS))
     other = F.broadcast(narrow) if narrow.count() <= limit else narrow
-    added = [] if how in ("semi", "anti") else narrow.drop("doc_id").columns
-    return docs.join(other, "doc_id", how).select(*map(column_name, docs.columns + added))
+    added = [] if how in ("semi", "anti") else narrow.drop(key).columns
+    return docs.join(other, key, how).select(*map(column_name, docs.columns + added))
 
 
 def distinct_documents(docs: DataFrame) -> DataFrame:

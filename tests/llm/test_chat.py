@@ -43,6 +43,8 @@ def test_an_independent_reader_recovers_hostile_turns(spark):
     rows = hostile_turns()
     formatted = format_chats(table(spark, rows, TURNS), turns_per_part=None)
     digests = by_id(chat_digests(formatted), "conv_id")
+    in_parts = format_chats(table(spark, rows, TURNS), turns_per_part=890)
+    assert by_id(chat_digests(in_parts), "conv_id") == digests
     for conv_id, chat in by_id(formatted, "conv_id").items():
         source = [(role or "", text or "") for c, _, role, text in rows if c == conv_id]
         bodies = [b.removesuffix("<|im_end|>\n") for b in chat.text.split("<|im_start|>")[1:]]
