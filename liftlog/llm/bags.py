@@ -12,6 +12,8 @@ from liftlog.llm.batches import offsets_of, ranges, reduce_lists, utf8_bytes
 
 BUCKET_BITS = 18
 BUCKETS = 1 << BUCKET_BITS
+# N-grams are made for this many characters at a time.
+_SLICE = 1 << 18
 
 # The row of each occurrence of a feature, and its bucket.
 Features = tuple[np.ndarray, np.ndarray]
@@ -19,32 +21,37 @@ Features = tuple[np.ndarray, np.ndarray]
 
 def character_ngrams(texts: pa.Array, orders: range) -> Iterator[Features]:
     """For each order, the n-gram at every character of the texts, which are set in spaces."""
-    padded = pc.binary_join_element_wise(" ", texts, " " * (orders[-1] - 1), "")
+    padding = orders[-1] - 1
+    padded = pc.binary_join_element_wise(" ", texts, " " * padding, "")
     points = np.frombuffer(utf8_bytes(padded)[0].tobytes().decode().encode("utf-32-le"), "<u4")
-    lengths = pc.utf8_length(padded).to_numpy()
-    counts = lengths - (orders[-1] - 1)
-    starts = ranges(offsets_of(lengths)[:-1], counts)
-    rows = np.repeat(np.arange(len(texts), dtype=np.uint32), counts)
-    hashes = np.ones(len(points) + 1, np.uint32)
-    for order in range(1, orders[-1] + 1):
-        hashes = ((hashes ^ (hashes >> 15))[:-1] + points[order - 1 :]) * 0x9E3779B1
-        if order in orders:
-            yield rows, hashes[starts] >> (32 - BUCKET_BITS)
+    offsets = offsets_of(pc.utf8_length(padded).to_numpy())
+    for first in range(0, len(points), _SLICE):
+        part = points[first : first + _SLICE + padding]
+        begin, end = np.clip([offsets[:-1] - first, offsets[1:] - padding - first], 0, _SLICE)
+        starts = ranges(begin, end - begin)
+        rows = np.repeat(np.arange(len(texts), dtype=np.uint32), end - begin)
+        hashes = np.ones(len(part) + 1, np.uint32)
+        for order in range(1, orders[-1] + 1):
+            hashes = ((hashes ^ (hashes >> 15))[:-1] + part[order - 1 :]) * 0x9E3779B1
+            if order in orders:
+                yield rows, hashes[starts] >> (32 - BUCKET_BITS)
 
 
 class Bags:
     """A sparse matrix with a row per text: its distinct `buckets`, and a value for each.
 
-    The values start as the number of occurrences.
+    The values start as the number of occurrences. A very long text is always alone in its chunk.
+    It is counted slice by slice into one dense row, so its features are never all in memory.
     """
 
     def __init__(self, features: Iterable[Features], rows: int) -> None:
-        keys = [(row << BUCKET_BITS | bucket).astype(np.uint32) for row, bucket in features]
-        keys = np.concatenate(keys)
-        keys.sort()
-        firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-        self.values = np.diff(firsts, append=len(keys)).astype(np.float32)
-        keys = keys[firsts]
+        keyed = ((row << BUCKET_BITS | bucket).astype(np.uint32) for row, bucket in features)
+        if rows == 1:
+            counts = sum(np.bincount(keys, minlength=BUCKETS) for keys in keyed)
+            keys, counts = np.flatnonzero(counts).astype(np.uint32), counts[counts > 0]
+        else:
+            keys, counts = np.unique(np.concatenate(list(keyed)), return_counts=True)
+        self.values = counts.astype(np.float32)
         self.buckets = keys & (BUCKETS - 1)
         self.offsets = np.searchsorted(keys >> BUCKET_BITS, np.arange(rows + 1, dtype=np.uint32))
 

@@ -9,6 +9,7 @@ of words that the text has used before.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -73,12 +74,11 @@ def _features(texts: pa.Array) -> Bags:
     pairs, offsets = words.shingles(2)
     repeats = np.diff(offsets) - np.diff(distinct_lists(pairs, offsets)[1])
     features = [
-        *character_ngrams(texts, _ORDERS),
         (owners_of(words.offsets), (words.fingerprints() % BUCKETS).astype(np.int64)),
         (np.repeat(rows, repeats), _REPEAT_MARKER),
         (rows, _END_MARKER),
     ]
-    bags = Bags(features, len(texts))
+    bags = Bags(chain(features, character_ngrams(texts, _ORDERS)), len(texts))
     bags.values[bags.buckets <= _REPEAT_MARKER] *= _MARKER_WEIGHT
     bags.normalise(1)
     return bags

@@ -2,12 +2,14 @@
 
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from liftlog.llm import jobs
+from liftlog.llm.bags import Bags, character_ngrams
 from liftlog.llm.boosting import fit_forest, fit_isotonic
 from liftlog.llm.language import codewords, drop_unidentified, fit_languages, identify_languages
 from liftlog.llm.quality_model import fit_quality, score_quality
@@ -78,6 +80,19 @@ def test_odd_rows_and_missing_classes(spark, fit, score):
     assert score(docs.limit(0), model).isEmpty()
 
 
+def test_bags_count_every_ngram_however_texts_are_chunked_and_sliced(monkeypatch):
+    monkeypatch.setattr("liftlog.llm.bags._SLICE", 7)
+    texts = ["", "banana bandana", "é😀é😀é", "a"]
+
+    def bags(part):
+        return Bags(character_ngrams(pa.array(part), range(2, 4)), len(part)).rows()
+
+    for text, (buckets, counts) in zip(texts, bags(texts)):
+        grams = Counter(f" {text}  "[at : at + n] for at in range(len(text) + 1) for n in (2, 3))
+        assert sorted(counts) == sorted(grams.values())
+        assert np.array_equal(bags([text])[0], (buckets, counts))
+
+
 def test_quality_generalises_to_repetition_of_unseen_words(spark):
     def junk(n, language):
         words = prose(n, 60, language).split()
