@@ -41,7 +41,7 @@ _FILTER_SHIFTS = (40, 46, 52, 58)
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
-    window: int = 10,
+    window: int | None = 10,
     containment: float = 1.0,
     width: int = 3,
 ) -> DataFrame:
@@ -49,16 +49,17 @@ def find_contamination(
 
     `benchmark` has item_id and text. Words are runs of digits, letters and non-ASCII characters,
     with A-Z lower-cased. Any `window` consecutive words of an item are a window, and so is a
-    whole shorter item. A stretch of a document of the same length matches if it holds the share
-    `containment` of the window's `width`-word shingles, each no further from its place than the
-    number that may be missing. At 1.0 that is an exact occurrence; less tolerates edits.
+    whole shorter item, or with None every whole item. A stretch of a document of the same length
+    matches if it holds the share `containment` of the window's `width`-word shingles, each no
+    further from its place than the number that may be missing. At 1.0 that is an exact
+    occurrence; less tolerates edits.
 
     Null texts have no words and match nothing. An item without an id marks words but is not
     listed, and repeated items are listed once. Document rows that share an id count once, by
     their longest text; rows without an id and other columns are ignored. An empty benchmark
     leaves all documents clean, and no documents give an empty result.
     """
-    if not 0 < containment <= 1 or min(window, width) < 1:
+    if not 0 < containment <= 1 or width < 1 or (window is not None and window < 1):
         raise ValueError("containment must lie between 0 and 1, and sizes must be positive")
     texts = distinct_documents(docs.select("doc_id", "text"))
 
@@ -69,10 +70,10 @@ def find_contamination(
 
         windows = keep(_windows(benchmark, window))
         shingles = keep(_window_shingles(windows, width, containment))
-        widths = [row.width for row in shingles.select("width").distinct().collect()]
+        widths, longest = shingles.selectExpr("collect_set(width)", "max(length)").first()
         prefixes = keep(_prefixes(shingles, _frequencies(texts, shingles, widths)))
 
-        sight = partial(_sightings, wanted=_filter_of(prefixes), widths=widths, window=window)
+        sight = partial(_sightings, wanted=_filter_of(prefixes), widths=widths, window=longest)
         scanned = keep(annotate(texts, sight, _SIGHTINGS).drop("text"))
         hits = (
             _matches(scanned, prefixes)
@@ -92,7 +93,7 @@ def find_contamination(
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, window: int = 10, containment: float = 1.0
+    docs: DataFrame, benchmark: DataFrame, window: int | None = 10, containment: float = 1.0
 ) -> DataFrame:
     """The documents in which `find_contamination` finds nothing, with all their columns."""
     docs = distinct_documents(docs)
@@ -129,12 +130,13 @@ def _filter_of(tokens: DataFrame) -> BloomFilter:
     return BloomFilter(words)
 
 
-def _windows(benchmark: DataFrame, window: int) -> DataFrame:
+def _windows(benchmark: DataFrame, window: int | None) -> DataFrame:
     """(item_id, passage) for every window, with single spaces between its words."""
     lowered = f"translate({READABLE_TEXT}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
     words = f"regexp_extract_all({lowered}, r'{_WORD_CHARACTER}+', 0)"
-    starts = f"sequence(1, greatest(1, size(words) - {window} + 1))"
-    passages = f"transform({starts}, at -> array_join(slice(words, at, {window}), ' '))"
+    length = window or "size(words)"
+    starts = f"sequence(1, greatest(1, size(words) - {length} + 1))"
+    passages = f"transform({starts}, at -> array_join(slice(words, at, {length}), ' '))"
     return (
         benchmark.selectExpr("item_id", f"{words} AS words")
         .selectExpr("item_id", f"explode({passages}) AS passage")

@@ -67,6 +67,15 @@ def test_every_window_at_every_place(spark, monkeypatch, containment, filter_wor
         assert found[doc_id][1:] == (len(words), covered, listed, bool(hits)), texts[doc_id]
 
 
+def test_whole_items_are_found_despite_small_edits(spark):
+    words = prose("item", 60).split()
+    changed = " ".join([*words[:20], "new", *words[20:40], *words[41:]])
+    texts = [f"{prose(n, 30)} {part}" for n, part in enumerate([changed, " ".join(words[:30])])]
+    benchmark = table(spark, [(1, " ".join(words))], BENCHMARK)
+    found = find_contamination(documents(spark, texts), benchmark, window=None, containment=0.8)
+    assert tuples_of(found, "doc_id", "items") == [(0, [1]), (1, [])]
+
+
 def test_sample_documents(spark, sample_folder):
     owners = defaultdict(set)
     for item in table_rows(sample_folder, "benchmark"):
