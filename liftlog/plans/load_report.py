@@ -46,6 +46,7 @@ _SHARES = {
     "epley_checked": ("int(sets > 0 AND est_1rm_reported IS NOT NULL)", "sum"),
     "epley_within": (f"int({gate.within_tolerance()})", "sum"),
 }
+_MERGES = {name: merge for name, (_, merge) in _SHARES.items()}
 _LOG_VERSION = "struct(workout_date, est_1rm_reported) AS logged"
 _SETS_VERSION = "if(sets > 0, struct(sets, best_effort), NULL) AS lifted"
 
@@ -60,26 +61,27 @@ def load_report(merger: Merger, stored: Tables, skipped: DataFrame) -> DataFrame
     logs = batch.keep("log-totals", export_checks.totals_per_log(records))
     names = export_checks.names_per_exercise(records)
 
-    own_figures = union_all(
-        [
-            export_checks.set_provenance(logs),
-            names.selectExpr("file_id", "bigint(renamed) AS renamed_eids"),
-            skipped.selectExpr("file_id", "1L AS skipped_records"),
-        ]
-    )
-    own_figures = own_figures.groupBy("file_id").agg(
-        *exprs(*(f"sum({name}) AS {name}" for name in _OWN_FIGURES))
-    )
     versions = _incoming_versions(records, logs, names)
     if merger.has_upserts:
         versions += _stored_versions(merger, stored)
-    standing = _standing(batch.keep("steps", _steps(merger.files)), union_all(versions))
+        standing = _standing(batch.keep("steps", _steps(merger.files)), union_all(versions))
+    else:
+        # After a full refresh, its owner has exactly the rows of that file.
+        standing = _shares(union_all(versions), "file_id")
+    parts = [
+        standing,
+        export_checks.set_provenance(logs).drop(*_MERGES),
+        names.selectExpr("file_id", "bigint(renamed) AS renamed_eids"),
+        skipped.selectExpr("file_id", "1L AS skipped_records"),
+    ]
+    merges = dict.fromkeys(_OWN_FIGURES, "sum") | _MERGES
+    merged = exprs(*(f"{merge}({name}) AS {name}" for name, merge in merges.items()))
+    figures = union_all(parts).groupBy("file_id").agg(*merged)
 
     files = batch.verdicts.selectExpr("*", f"if({IS_UPSERT}, 'upsert', 'refresh') AS mode")
     applied = (
         files.where(IS_ACCEPTED)
-        .join(own_figures, "file_id", "left")
-        .join(standing, "file_id", "left")
+        .join(figures, "file_id", "left")
         .fillna(0)
         .selectExpr("*", "'applied' AS status")
     )
@@ -138,22 +140,23 @@ def _standing(steps: DataFrame, versions: DataFrame) -> DataFrame:
     before = steps.where("step = 1 AND era = 0").selectExpr(*_ERA, "0L AS step", "end")
     origin = ("* EXCEPT (file_id)", "struct(file_id) AS origin")
     in_order = "OVER (PARTITION BY userid, era, kind, id ORDER BY step)"
-    spans = (
-        lookup_join(
-            versions.selectExpr(*origin),
-            union_all([steps, before]).selectExpr(*origin),
-            ["userid", "origin"],
-        )
-        .selectExpr(
-            *_ERA,
-            "kind",
-            "greatest(step, 1) AS since",
-            f"coalesce(lead(step) {in_order}, end) AS until",
-            f"last(logged, true) {in_order} AS logged",
-            f"last(lifted, true) {in_order} AS lifted",
-        )
-        .select("*", "logged.*", "lifted.*")
-        .selectExpr(*_ERA, "since", "until", *(f"{s} AS {n}" for n, (s, _) in _SHARES.items()))
+    placed = lookup_join(
+        versions.selectExpr(*origin),
+        union_all([steps, before]).selectExpr(*origin),
+        ["userid", "origin"],
     )
-    merges = {name: merge for name, (_, merge) in _SHARES.items()}
-    return totals_at(steps, spans, _ERA, merges).select("file_id", *merges)
+    spans = placed.selectExpr(
+        *_ERA,
+        "kind",
+        "greatest(step, 1) AS since",
+        f"coalesce(lead(step) {in_order}, end) AS until",
+        f"last(logged, true) {in_order} AS logged",
+        f"last(lifted, true) {in_order} AS lifted",
+    )
+    shares = _shares(spans, *_ERA, "since", "until")
+    return totals_at(steps, shares, _ERA, _MERGES).select("file_id", *_MERGES)
+
+
+def _shares(versions: DataFrame, *keys: str) -> DataFrame:
+    shares = (f"{share} AS {name}" for name, (share, _) in _SHARES.items())
+    return versions.select("*", "logged.*", "lifted.*").selectExpr(*keys, *shares)

@@ -138,6 +138,8 @@ def test_each_file_is_reported_with_the_store_right_after_it(spark, loaded, fold
     assert store.read("skipped_records").count() == skipped.total()
     in_two_loads = loaded(loads.load_inbox_with_restart)[1].read("load_report")
     assert_same_rows(in_two_loads.select(*report.columns), rows_of(report))
+    refreshes = loaded(loads.load_full_refresh)[1].read("load_report")
+    assert_same_rows(refreshes.select(*report.columns), rows_of(report.where("mode = 'refresh'")))
 
 
 def test_failed_files_loaded_again_as_upserts(loaded, folder, tmp_path):

@@ -23,6 +23,7 @@ from liftlog.operators.median import summarize_values
 from liftlog.operators.nearest import nearest_join
 from liftlog.operators.numbering import GROUP_LIMIT_SETTING, assign_ids, first_free_id, number_rows
 from liftlog.operators.runs import consecutive_runs
+from liftlog.operators.spans import totals_at
 from tests.support.compare import tuples_of
 
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.UTC)
@@ -234,3 +235,15 @@ def test_merges_give_the_same_in_any_order(spark, combine, second, expected):
     for a, b, c in permutations(frames):
         merged = combine(combine(a, b, ["k"], ["version"]), c, ["k"], ["version"])
         assert tuples_of(merged, "k", "v") == expected
+
+
+def test_totals_at_a_step_count_exactly_the_spans_that_cover_it(spark):
+    spans = [(1, a, b, 2 ** (a % 5) + b, 100 * a + b) for a in range(1, 20) for b in range(a, 22)]
+    table = spark.createDataFrame(spans, "k int, since long, until long, total long, top long")
+    points = spark.range(1, 24).selectExpr("1 AS k", "id AS step")
+    found = tuples_of(totals_at(points, table, ["k"], {"total": "sum", "top": "max"}))
+    assert len(found) == 23
+    for _, step, total, top in found:
+        covering = [span for span in spans if span[1] <= step < span[2]]
+        assert (total or 0) == sum(span[3] for span in covering)
+        assert top == max((span[4] for span in covering), default=None)
