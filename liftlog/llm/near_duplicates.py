@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from liftlog.functions import exprs
 from liftlog.llm.batches import annotate, reduce_lists
 from liftlog.llm.documents import distinct_documents, join_by_id
-from liftlog.llm.verification import verified_components
+from liftlog.llm.verification import Criterion, verified_components
 from liftlog.llm.words import Words, distinct_lists, mix, multipliers
 from liftlog.operators.keyed import lookup_join
 from liftlog.sources.filesystem import unused_path
@@ -69,10 +69,8 @@ def near_duplicates(
             .agg(*exprs("min(doc_id) AS doc_id", "first(halves) AS halves"))
         )
         members = keep(_neighbourhoods(keep(_shared_halves(originals))))
-        candidates = join_by_id(texts, members.select("doc_id"), "semi")
-        sets = annotate(candidates, partial(_shingle_sets, width=width), "shingles ARRAY<BIGINT>")
-        similarity = Fraction(threshold).limit_denominator(10_000)
-        roots = verified_components(members, keep(sets.drop("text")), similarity, block_size, keep)
+        criterion = Criterion(width, Fraction(threshold).limit_denominator(10_000))
+        roots = verified_components(members, texts, criterion, block_size, keep)
 
         classes = originals.join(roots, "doc_id", "left").selectExpr(
             *same_set, "coalesce(root, doc_id) AS root"
@@ -112,11 +110,6 @@ def _sketch(texts: pa.Array, width: int, halves: int) -> list:
     ]
 
 
-def _shingle_sets(texts: pa.Array, width: int) -> list:
-    shingles, offsets = distinct_lists(*Words(texts).shingles(width))
-    return [pa.ListArray.from_arrays(offsets, shingles.view(np.int64))]
-
-
 def _shared_halves(originals: DataFrame) -> DataFrame:
     """Each document's half keys that another one has too. No other half can be in a full bucket."""
     halves = originals.selectExpr("doc_id", "n_shingles", "explode(halves) AS half")

@@ -13,39 +13,55 @@ forest of their links.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from liftlog.functions import exprs
+from liftlog.llm.batches import annotate
+from liftlog.llm.documents import READABLE_TEXT, join_by_id
+from liftlog.llm.words import Words, distinct_lists
 from liftlog.operators.components import connected_components
 from liftlog.operators.keyed import lookup_join
 
 # A long document takes several places in a block, so that blocks are bounded in bytes as well.
 _PLACES = "ceil(n_shingles / 4096)"
+_MEMBER = ["hub", "doc_id"]
 _MATRIX_CELLS = 1 << 21
 
 
+@dataclass(frozen=True)
+class Criterion:
+    """Two texts are linked if their sets of `width`-word shingles are at least this similar."""
+
+    width: int
+    similarity: Fraction
+
+    def shingle_sets(self, texts: pa.Array) -> pa.ListArray:
+        shingles, offsets = distinct_lists(*Words(texts).shingles(self.width))
+        return pa.ListArray.from_arrays(offsets, shingles.view(np.int64))
+
+
 def verified_components(
     members: DataFrame,
-    sets: DataFrame,
-    similarity: Fraction,
+    texts: DataFrame,
+    criterion: Criterion,
     block_size: int,
     keep: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """(doc_id, root) for each document that a chain of links connects to a lesser one.
 
-    `members` has hub, doc_id and n_shingles, and `sets` has doc_id and shingles. `keep` writes
-    an intermediate table.
+    `members` has hub, doc_id and n_shingles, and `texts` has doc_id and text. A text is half the
+    size of its shingle set, so it is the texts that travel. `keep` writes an intermediate table.
     """
     sizes = members.groupBy("hub").agg(*exprs(f"ceil(sum({_PLACES}) / {block_size}) AS blocks"))
     members = keep(lookup_join(members, sizes, ["hub"]))
+    candidates = keep(join_by_id(texts, members, "inner"))
     own_blocks = "if(doc_id = hub, sequence(0, blocks - 1), array(pmod(xxhash64(doc_id), blocks)))"
-    blocks = members.selectExpr("hub", "doc_id", f"{own_blocks} AS tiles")
-    roots = _components(_links(blocks, sets, similarity))
+    roots = _components(_links(candidates.selectExpr("*", f"{own_blocks} AS tiles"), criterion))
 
     labelled = (
         members.where("blocks > 1")
@@ -56,10 +72,11 @@ def verified_components(
     unsettled = keep(lookup_join(labelled, mixed.select("hub"), ["hub"]))
     if unsettled.isEmpty():
         return roots
-    tiles = keep(_stray_tiles(_able_to_link(unsettled, sets, similarity, keep), block_size))
+    crowded = candidates.where("blocks > 1").select(*_MEMBER, "text")
+    tiles = keep(_stray_tiles(_able_to_link(unsettled, crowded, criterion, keep), block_size))
     if tiles.isEmpty():
         return roots
-    return _components(roots.unionByName(_links(tiles, sets, similarity)))
+    return _components(roots.unionByName(_links(tiles.join(crowded, _MEMBER), criterion)))
 
 
 def _components(links: DataFrame) -> DataFrame:
@@ -68,8 +85,8 @@ def _components(links: DataFrame) -> DataFrame:
 
 def _able_to_link(
     unsettled: DataFrame,
-    sets: DataFrame,
-    similarity: Fraction,
+    texts: DataFrame,
+    criterion: Criterion,
     keep: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """The members that might share enough shingles with a document of another component.
@@ -77,10 +94,12 @@ def _able_to_link(
     A shingle cannot count towards that if one document alone has it, or if just the documents
     of one component do, all of them.
     """
-    docs = unsettled.select("doc_id", "root").distinct()
+    docs = unsettled.groupBy("doc_id", "root").agg(*exprs("min(hub) AS hub"))
+    sets = annotate(
+        docs.join(texts, _MEMBER), lambda part: [criterion.shingle_sets(part)], "set ARRAY<BIGINT>"
+    )
     private = keep(
-        docs.join(sets, "doc_id")
-        .selectExpr("doc_id", "root", "explode(shingles) AS shingle")
+        sets.selectExpr("doc_id", "root", "explode(set) AS shingle")
         .groupBy("shingle")
         .agg(
             *exprs("min(doc_id) AS doc_id", "min(root) AS root", "max(root) AS last_root"),
@@ -93,7 +112,7 @@ def _able_to_link(
     own = private.where("holders = 1").selectExpr("doc_id", "count AS own")
     families = docs.groupBy("root").agg(*exprs("count(*) AS holders")).where("holders > 1")
     common = private.join(families, ["root", "holders"]).selectExpr("root", "count AS common")
-    above, below = similarity.as_integer_ratio()
+    above, below = criterion.similarity.as_integer_ratio()
     hopeful = keep(
         lookup_join(unsettled.join(own, "doc_id", "left"), common, ["root"], "left")
         .selectExpr(
@@ -128,24 +147,24 @@ def _stray_tiles(members: DataFrame, block_size: int) -> DataFrame:
     )
 
 
-def _links(placed: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
+def _links(placed: DataFrame, criterion: Criterion) -> DataFrame:
     def link(tile: pa.Table) -> pa.Table:
-        return _spanning_links(tile.sort_by("doc_id"), similarity)
+        return _spanning_links(tile.sort_by("doc_id"), criterion)
 
     return (
-        placed.join(sets, "doc_id")
-        .selectExpr("hub", "explode(tiles) AS tile", "doc_id", "shingles")
+        placed.selectExpr("hub", "explode(tiles) AS tile", "doc_id", f"{READABLE_TEXT} AS text")
         .groupBy("hub", "tile")
-        .applyInArrow(link, sets.selectExpr("doc_id", "doc_id AS root").schema)
+        .applyInArrow(link, placed.selectExpr("doc_id", "doc_id AS root").schema)
     )
 
 
-def _spanning_links(tile: pa.Table, similarity: Fraction) -> pa.Table:
+def _spanning_links(tile: pa.Table, criterion: Criterion) -> pa.Table:
     """Link each document of a tile to the first one that it is connected to."""
-    sizes = pc.list_value_length(tile["shingles"]).to_numpy().astype(np.int64)
-    shared = _overlaps(pc.list_flatten(tile["shingles"]).to_numpy(), sizes)
-    union = sizes[:, None] + sizes - shared
-    linked = similarity.denominator * shared >= similarity.numerator * union
+    sets = criterion.shingle_sets(tile["text"].combine_chunks().cast(pa.string()))
+    sizes = sets.value_lengths().to_numpy().astype(np.int64)
+    shared = _overlaps(sets.values.to_numpy(), sizes)
+    above, below = criterion.similarity.as_integer_ratio()
+    linked = below * shared >= above * (sizes[:, None] + sizes - shared)
 
     own = first = np.arange(len(sizes))
     while True:
