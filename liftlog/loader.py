@@ -319,11 +319,10 @@ def _write_tables(store: Store, stored: Tables, merger: Merger, book: RuleBook)
     """Write the ten tables of a new store, or else of each only the users who change in it."""
     everyone, scratch = store.tables() if store.version else stored, merger.batch.folder
     labelled = everyone if _fixes_are_due(store, book) else stored
+    changed = merger.changed_users() if store.version else dict.fromkeys(STORE_TABLES)
 
     def write(name: str) -> None:
-        users = merger.changed_users(name) if store.version else None
-        if users is not None and users.isEmpty():
-            return
+        users = changed[name]
         rows = _rows_of(stored[name], users)
         if name in KEYED_BUILDERS:
             store.replace(name, merger.table(name, rows), users)
@@ -338,14 +337,14 @@ def _write_tables(store: Store, stored: Tables, merger: Merger, book: RuleBook)
         muscle_map, users = merger.muscle_map(labelled["muscle_map"], book), None
         if store.version:
             muscle_map, users = _write_changed_labels(store, labelled, muscle_map, scratch)
-            users = users.union(merger.changed_users("exercises")).distinct()
+            users = users.union(changed.get("exercises", users)).distinct()
         else:
             muscle_map = store.replace("muscle_map", muscle_map)
         if users is None or not users.isEmpty():
             exercises = merger.table("exercises", _rows_of(labelled["exercises"], users))
             store.replace("exercises", _labelled(exercises, muscle_map), users)
 
-    others = (name for name in STORE_TABLES if name not in ("exercises", "muscle_map"))
+    others = (name for name in changed if name not in ("exercises", "muscle_map"))
     run_together(store.spark, [write_exercises, *(partial(write, name) for name in others)])
 
 

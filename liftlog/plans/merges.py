@@ -118,12 +118,15 @@ class Merger:
             self._refreshes = batch.keep("refreshes", last_refreshes(self.files))
         self._live_records = batch.records_of(self._not_superseded(batch.accepted))
 
-    def changed_users(self, name: str) -> DataFrame:
-        """The owners who refresh their data, or bring records for one of the nine data tables."""
-        sections = (layout.has_record for layout in _SECTIONS[name])
-        changing = " OR ".join([f"section IS NULL AND NOT {IS_UPSERT}", *sections])
-        users = self._live_records.where(changing).select(*_OWNER).distinct()
-        return self.batch.keep(f"users-of-{name}", users)
+    def changed_users(self) -> dict[str, DataFrame]:
+        """For each data table that changes, the owners who refresh it or bring records for it."""
+        flags = (
+            f"bool_or(NOT {IS_UPSERT} OR {' OR '.join(s.has_record for s in sections)}) AS {name}"
+            for name, sections in _SECTIONS.items()
+        )
+        owners = self.batch.keep("changes", self._live_records.groupBy(*_OWNER).agg(*exprs(*flags)))
+        counts = owners.selectExpr(*(f"count_if({name}) AS {name}" for name in _SECTIONS)).first()
+        return {name: owners.where(name).select(*_OWNER) for name in _SECTIONS if counts[name]}
 
     def attributed(self, stored: DataFrame) -> DataFrame:
         """Stored rows of the batch's owners, with a file_id only if one of `files` wrote them."""
