@@ -51,6 +51,7 @@ def _computed(
                 results = zip(compute(texts), fields, strict=True)
                 arrays = [pa.array(values, field.type) for values, field in results]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
+        release_memory()
 
     return annotation(F.expr(READABLE_TEXT))
 
@@ -64,10 +65,17 @@ def summarize(docs: DataFrame, compute: Callable[[pa.Array], Sequence], columns:
         for batch in batches:
             for texts in chunks(batch["text"]):
                 yield pa.record_batch(list(compute(texts)), schema=layout)
+        release_memory()
 
     return docs.selectExpr(f"{READABLE_TEXT} AS text").mapInArrow(summaries, schema)
 
 
+def release_memory() -> None:
+    """Hand freed buffers back to the system. A worker outlives its task, and would keep them."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array]:
     """Consecutive slices of bounded size. A longer text is never cut, but gets its own slice."""
     ends = offsets_of(pc.binary_length(texts).to_numpy())

@@ -25,7 +25,7 @@ _SPACE_MARK = "▁"
 # Appended to a model file, these protobuf fields turn off its normaliser's character map, dummy
 # prefix and trimming of spaces, none of which may be applied again to a part of a text.
 _NO_NORMALISATION = b"\x1a\x06" + b"\x12\x00" + b"\x18\x00" + b"\x20\x00"
-_CHUNK_BYTES = 4 << 20
+_CHUNK_BYTES = 2 << 20
 _MAX_REMEMBERED_BYTES = 48 << 20
 _ENTRY_BYTES = 100
 

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from liftlog.functions import exprs
-from liftlog.llm.batches import annotate
+from liftlog.llm.batches import annotate, chunks
 from liftlog.llm.documents import READABLE_TEXT, join_by_id
 from liftlog.llm.words import Words, distinct_lists
 from liftlog.operators.components import connected_components
@@ -160,7 +160,8 @@ def _links(placed: DataFrame, criterion: Criterion) -> DataFrame:
 
 def _spanning_links(tile: pa.Table, criterion: Criterion) -> pa.Table:
     """Link each document of a tile to the first one that it is connected to."""
-    sets = criterion.shingle_sets(tile["text"].combine_chunks().cast(pa.string()))
+    parts = chunks(tile["text"].combine_chunks())
+    sets = pa.concat_arrays([criterion.shingle_sets(part) for part in parts])
     sizes = sets.value_lengths().to_numpy().astype(np.int64)
     shared = _overlaps(sets.values.to_numpy(), sizes)
     above, below = criterion.similarity.as_integer_ratio()
