@@ -1,14 +1,15 @@
-"""Exact token counts for a SentencePiece model, without merging most of the text.
+"""Exact token counts, without merging most of the text.
 
-Two facts are proved once from the vocabulary. If no piece holds two given bytes side by side, no
-token can span them, so a text may be cut there into pre-tokens whose counts add up. And a piece
-that encodes alone as one token does so wherever it is a pre-token. Those are counted directly.
-The others are merged by the library, each distinct one once per task.
+A text is cut into pre-tokens that no token can span, so their counts add up. It is proved once
+from the vocabulary which strings encode alone as one token. Those do so wherever they are a
+pre-token, and are counted directly. The others are merged by the tokenizer's own library, each
+distinct one once per task.
 """
 
 from __future__ import annotations
 
 import os
+from abc import ABC, abstractmethod
 from pathlib import Path
 
 import numpy as np
@@ -16,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from liftlog.llm.batches import annotate, reduce_lists, strings_at, utf8_bytes
 
@@ -38,17 +40,60 @@ def tokenizer_path(name: str = DEFAULT_MODEL, folder: str | None = None) -> Path
 def count_tokens(docs: DataFrame, model_file: str | Path | None = None) -> DataFrame:
     """Add `n_tokens`: the length of the text's encoding, without begin or end tokens.
 
-    The model file is read where the job is submitted, and has to use byte fallback. Strings such
-    as `<s>` are ordinary text. Null and empty texts have no tokens, and no text is cut short.
-    Every row is counted alone and keeps its other columns; an earlier `n_tokens` is replaced.
-    An empty table gives an empty result.
+    The model file is read where the job is submitted. It is a `.json` file of the tokenizers
+    library, or else a SentencePiece model with byte fallback. Special strings count as they do
+    by default there: as one token in the first, and as ordinary text in the second.
+
+    Null and empty texts have no tokens, and no text is cut short or padded. Every row is counted
+    alone and keeps its other columns; an earlier `n_tokens` is replaced. An empty table gives an
+    empty result.
     """
-    counter = TokenCounter(Path(model_file or tokenizer_path()).read_bytes())
+    counter = load_counter(Path(model_file or tokenizer_path()))
     return annotate(docs, lambda texts: [counter.count(texts)], "n_tokens BIGINT", _CHUNK_BYTES)
 
 
-class TokenCounter:
-    """What has been proved about a vocabulary, and the counts of pre-tokens merged so far."""
+def load_counter(model_file: Path) -> TokenCounter:
+    kind = JsonCounter if model_file.suffix == ".json" else SentencePieceCounter
+    return kind(model_file.read_bytes())
+
+
+class TokenCounter(ABC):
+    """The whole tokens of a vocabulary, and the counts of the pre-tokens merged so far."""
+
+    def __init__(self, vocabulary: list[str]) -> None:
+        alone = zip(vocabulary, self._merged_lengths(vocabulary))
+        self.whole_tokens = pa.array([text for text, length in alone if length == 1], pa.string())
+        self._remembered: dict[str, int] = {}
+        self._remembered_bytes = 0
+
+    @abstractmethod
+    def pre_tokens(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The pre-tokens of the normalised texts, and the offsets of the texts among them."""
+
+    @abstractmethod
+    def _merged_lengths(self, pre_tokens: list[str]) -> list[int]:
+        """The number of tokens that the library makes of each pre-token."""
+
+    def count(self, texts: pa.Array) -> np.ndarray:
+        pre_tokens, offsets = self.pre_tokens(texts)
+        encoded = pre_tokens.dictionary_encode()
+        rest = pc.invert(pc.is_in(encoded.dictionary, self.whole_tokens))
+        lengths = np.ones(len(rest), np.int64)
+        lengths[np.asarray(rest)] = self._lengths(encoded.dictionary.filter(rest).to_pylist())
+        return reduce_lists(np.add, lengths[encoded.indices.to_numpy()], offsets)
+
+    def _lengths(self, pre_tokens: list[str]) -> list[int]:
+        if self._remembered_bytes > _MAX_REMEMBERED_BYTES:
+            self._remembered, self._remembered_bytes = {}, 0
+        known = self._remembered
+        new = [text for text in pre_tokens if text not in known]
+        known.update(zip(new, self._merged_lengths(new)))
+        self._remembered_bytes += _ENTRY_BYTES * len(new) + sum(map(len, new))
+        return [known[text] for text in pre_tokens]
+
+
+class SentencePieceCounter(TokenCounter):
+    """Such a model has no pre-tokenizer. Texts are cut between bytes that no piece has in a row."""
 
     def __init__(self, model: bytes) -> None:
         self._normaliser = SentencePieceProcessor(model_proto=model)
@@ -61,22 +106,10 @@ class TokenCounter:
             for number in ids
             if not (merger.is_byte(number) or merger.is_control(number))
         ]
-        alone = self._merged_lengths(pieces)
-        self.whole_tokens = pa.array([piece for piece, n in zip(pieces, alone) if n == 1])
         self._may_cut = _safe_cuts(pieces)
-        self._remembered: dict[str, int] = {}
-        self._remembered_bytes = 0
-
-    def count(self, texts: pa.Array) -> np.ndarray:
-        pre_tokens, offsets = self.pre_tokens(texts)
-        encoded = pre_tokens.dictionary_encode()
-        rest = pc.invert(pc.is_in(encoded.dictionary, self.whole_tokens))
-        lengths = np.ones(len(rest), np.int64)
-        lengths[np.asarray(rest)] = self._lengths(encoded.dictionary.filter(rest).to_pylist())
-        return reduce_lists(np.add, lengths[encoded.indices.to_numpy()], offsets)
+        super().__init__(pieces)
 
     def pre_tokens(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """The pre-tokens of the normalised texts, and the offsets of the texts among them."""
         normalised = map(self._normaliser.normalize, texts.to_pylist())
         spaced = pa.array([text.replace(_SPACE_MARK, " ") for text in normalised], pa.string())
         data, text_offsets = utf8_bytes(spaced)
@@ -86,17 +119,58 @@ class TokenCounter:
         cuts = np.flatnonzero(is_cut)
         return strings_at(data, cuts), np.searchsorted(cuts, text_offsets)
 
-    def _lengths(self, pre_tokens: list[str]) -> list[int]:
-        if self._remembered_bytes > _MAX_REMEMBERED_BYTES:
-            self._remembered, self._remembered_bytes = {}, 0
-        known = self._remembered
-        new = [text for text in pre_tokens if text not in known]
-        known.update(zip(new, self._merged_lengths(new)))
-        self._remembered_bytes += _ENTRY_BYTES * len(new) + sum(map(len, new))
-        return [known[text] for text in pre_tokens]
+    def _merged_lengths(self, pre_tokens: list[str]) -> list[int]:
+        return list(map(len, self._merger.encode(pre_tokens, num_threads=1))) if pre_tokens else []
+
+
+class JsonCounter(TokenCounter):
+    """Texts are cut by the model's own pre-tokenizer.
+
+    An added token such as `<|endoftext|>` changes how its surroundings are cut, so the rare text
+    that holds one is left to the library as a whole.
+    """
+
+    def __init__(self, model: bytes) -> None:
+        self._tokenizer = tokenizer = Tokenizer.from_buffer(model)
+        if getattr(tokenizer.model, "dropout", None):
+            raise ValueError("with dropout, a text has no fixed number of tokens")
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        self._added = {*added, *map(self._normalised, added)}
+        word_end = getattr(tokenizer.model, "end_of_word_suffix", None) or ""
+        super().__init__(sorted({token.removesuffix(word_end) for token in tokenizer.get_vocab()}))
+
+    def count(self, texts: pa.Array) -> np.ndarray:
+        special = np.fromiter(map(self._has_added_token, texts.to_pylist()), bool)
+        counts = np.empty(len(texts), np.int64)
+        counts[~special] = super().count(texts.filter(~special))
+        counts[special] = [
+            len(self._tokenizer.encode(text, add_special_tokens=False))
+            for text in texts.filter(special).to_pylist()
+        ]
+        return counts
+
+    def pre_tokens(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        lists = pa.array(map(self._split, texts.to_pylist()), pa.list_(pa.string()))
+        return lists.values, lists.offsets.to_numpy()
+
+    def _merged_lengths(self, pre_tokens: list[str]) -> list[int]:
+        return list(map(len, map(self._tokenizer.model.tokenize, pre_tokens)))
+
+    def _has_added_token(self, text: str) -> bool:
+        forms = (text, self._normalised(text))
+        return any(token in form for token in self._added for form in forms)
+
+    def _normalised(self, text: str) -> str:
+        normaliser = self._tokenizer.normalizer
+        return text if normaliser is None else normaliser.normalize_str(text)
 
-    def _merged_lengths(self, texts: list[str]) -> list[int]:
-        return [len(ids) for ids in self._merger.encode(texts, num_threads=1)] if texts else []
+    def _split(self, text: str) -> list[str]:
+        text, splitter = self._normalised(text), self._tokenizer.pre_tokenizer
+        if not text:
+            return []
+        return [text] if splitter is None else [part for part, _ in splitter.pre_tokenize_str(text)]
 
 
 def _safe_cuts(pieces: list[str]) -> np.ndarray:

@@ -5,13 +5,16 @@ import random
 import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from liftlog.llm import token_counts as counting
 from liftlog.llm.jobs import token_counts
-from liftlog.llm.token_counts import TokenCounter, count_tokens, tokenizer_path
+from liftlog.llm.token_counts import count_tokens, load_counter, tokenizer_path
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
 from tests.support.compare import table_rows
 
+JSON_MODELS = ["byte_bpe_50k.json", "word_bpe_49k.json"]
+
 
 @pytest.fixture(scope="module")
 def library():
@@ -23,7 +26,7 @@ def test_random_joins_of_pieces_and_odd_characters(library, monkeypatch):
     chance = random.Random(4)
     pieces = [library.id_to_piece(n) for n in range(library.get_piece_size())]
     odd = [" ", "  ", " " * 17, "▁", "\n", "\r", "\t", "\x00", "😀", "𠜎", "﻿", "é", "12"]
-    counter = TokenCounter(tokenizer_path().read_bytes())
+    counter = load_counter(tokenizer_path())
     for _ in range(4):
         texts = [
             "".join(map(chance.choice, chance.choices([pieces, odd], k=chance.randint(0, 9))))
@@ -32,8 +35,16 @@ def test_random_joins_of_pieces_and_odd_characters(library, monkeypatch):
         assert counter.count(pa.array(texts)).tolist() == list(map(len, library.encode(texts)))
 
 
-def test_whole_tokens_are_not_merged(monkeypatch):
-    counter, merged = TokenCounter(tokenizer_path().read_bytes()), []
+@pytest.mark.parametrize(
+    ("name", "unknown"),
+    [
+        ("piece_bpe_32k.model", " tionthering"),
+        ("byte_bpe_50k.json", "Ġtionthering"),
+        ("word_bpe_49k.json", "tionthering"),
+    ],
+)
+def test_whole_tokens_are_not_merged(monkeypatch, name, unknown):
+    counter, merged = load_counter(tokenizer_path(name)), []
 
     def three_each(pre_tokens):
         merged.extend(pre_tokens)
@@ -41,7 +52,29 @@ def test_whole_tokens_are_not_merged(monkeypatch):
 
     monkeypatch.setattr(counter, "_merged_lengths", three_each)
     assert counter.count(pa.array(["the house of tionthering, the tionthering"])).tolist() == [11]
-    assert merged == [" tionthering"]
+    assert merged == [unknown]
+
+
+@pytest.mark.parametrize("name", JSON_MODELS)
+def test_json_models_on_odd_texts_and_special_strings(spark, name):
+    path, chance = tokenizer_path(name), random.Random(6)
+    parts = ["<|endoftext|>", "<|STARTOFTEXT|>", "</w>", "'s", "'LL", " ", "  ", "\n", "e\u0301"]
+    parts += ["😀", "12", "the", " House", "ΟΔΟΣ", "!?"]
+    texts = ["".join(chance.choices(parts, k=chance.randint(0, 9))) for _ in range(3000)]
+    texts += [*ODD_TEXTS, prose(2, 20_000)]
+    encode = Tokenizer.from_file(str(path)).encode
+    expected = [len(encode(text or "", add_special_tokens=False)) for text in texts]
+    rows = count_tokens(documents(spark, texts), path).collect()
+    assert [row.n_tokens for row in rows] == expected
+
+
+def test_a_json_model_neither_truncates_nor_pads(tmp_path):
+    tokenizer = Tokenizer.from_file(str(tokenizer_path(JSON_MODELS[0])))
+    tokenizer.enable_truncation(3)
+    tokenizer.enable_padding(length=3)
+    tokenizer.save(str(tmp_path / "fixed_length.json"))
+    texts = pa.array(["<|endoftext|>", "<|endoftext|>" * 5])
+    assert load_counter(tmp_path / "fixed_length.json").count(texts).tolist() == [1, 5]
 
 
 def test_sample_documents(spark, library, sample_folder):
