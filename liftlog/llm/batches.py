@@ -1,11 +1,14 @@
-"""Run vectorised Python over whole texts, about a megabyte at a time."""
+"""Run vectorised Python over whole texts, about a megabyte at a time.
+
+Unless the session has chosen a size for its Arrow batches, this module sets a small one.
+"""
 
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,6 +18,9 @@ from liftlog.llm.documents import READABLE_TEXT
 CHUNK_BYTES = 1 << 20
 CHUNK_ROWS = 1 << 12
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4_000_000
+
 
 def annotate(
     docs: DataFrame,
@@ -27,6 +33,7 @@ def annotate(
     Only the text leaves the JVM, with null as the empty text, and nothing is shuffled. An input
     column with the name of a new one is replaced.
     """
+    _limit_batches(docs.sparkSession)
     schema = StructType.fromDDL(columns)
     # Behind a generator, a later filter on the result cannot make Spark call the function twice.
     added = F.inline(F.array(_computed(compute, schema, chunk_bytes)))
@@ -35,6 +42,7 @@ def annotate(
 
 def keep_where(docs: DataFrame, test: Callable[[pa.Array], np.ndarray]) -> DataFrame:
     """The rows whose text passes a test, which gives one truth value per text of a chunk."""
+    _limit_batches(docs.sparkSession)
     schema = StructType.fromDDL("passes BOOLEAN")
     return docs.where(_computed(lambda texts: [test(texts)], schema, CHUNK_BYTES)["passes"])
 
@@ -58,6 +66,7 @@ def _computed(
 
 def summarize(docs: DataFrame, compute: Callable[[pa.Array], Sequence], columns: str) -> DataFrame:
     """The rows, of any number, that `compute` gives column by column for each chunk of texts."""
+    _limit_batches(docs.sparkSession)
     schema = StructType.fromDDL(columns)
     layout = to_arrow_schema(schema)
 
@@ -70,6 +79,15 @@ def summarize(docs: DataFrame, compute: Callable[[pa.Array], Sequence], columns:
     return docs.selectExpr(f"{READABLE_TEXT} AS text").mapInArrow(summaries, schema)
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """A batch exists several times outside the heap, and by default holds 10,000 whole texts.
+
+    Spark reads the setting when a plan runs, so it has to stay in place. No result depends on it.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 def release_memory() -> None:
     """Hand freed buffers back to the system. A worker outlives its task, and would keep them."""
     pa.default_memory_pool().release_unused()
