@@ -365,8 +365,9 @@ def _validate(store: Store, written: Tables, users: DataFrame | None) -> DataFra
     """Renew the validation rows of some users, or of all, from the written tables."""
     if users is not None and users.isEmpty():
         return store.read("validation_report").limit(0)
-    report = store_checks.validation_report(_tables_of(written, users))
-    return store.replace("validation_report", report, users)
+    tables = _tables_of(written, users)
+    run_together(store.spark, (partial(tables.__getitem__, name) for name in STORE_TABLES))
+    return store.replace("validation_report", store_checks.validation_report(tables), users)
 
 
 def _rows_of(rows: DataFrame, users: DataFrame | None) -> DataFrame:

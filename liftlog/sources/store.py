@@ -80,6 +80,7 @@ class Store:
         self._schemas = schemas
         self._first_shards = shards
         self._files = FileSystem(spark)
+        self._last_plans: dict[str, tuple[object, DataFrame]] = {}
         # Commits are numbered without gaps, so the last one is found without listing them all.
         self.version = bisect.bisect_left(
             range(1, 10**9), True, key=lambda n: not self._files.exists(self._commit_path(n))
@@ -153,6 +154,18 @@ class Store:
 
     def _current(
         self, name: str, layers: Sequence[_Layer], slots: Collection[int] | None = None
+    ) -> DataFrame:
+        """The live rows of some layers. Layers never change, so a table's last plan is reused."""
+        is_whole = slots is None or all(layer.shards == 1 for layer in layers)
+        wanted = (tuple(layers), None if is_whole else frozenset(slots))
+        planned, rows = self._last_plans.get(name, (None, None))
+        if planned != wanted:
+            rows = self._live_rows(name, *wanted)
+            self._last_plans[name] = (wanted, rows)
+        return rows
+
+    def _live_rows(
+        self, name: str, layers: Sequence[_Layer], slots: Collection[int] | None
     ) -> DataFrame:
         rows = self._scan(name, layers, slots)
         if any(layer.replaced_users for layer in layers):

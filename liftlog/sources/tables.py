@@ -30,14 +30,17 @@ class Tables:
         self._open_table = open_table
         self._narrow = narrow
         self._plans: dict[object, DataFrame] = {}
-        self._building = RLock()
+        self._building: dict[object, RLock] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.plan(name, lambda: self._open_table(name))
 
     def plan(self, key: object, build: Callable[[], DataFrame]) -> DataFrame:
-        """The DataFrame known under `key`, built the first time. No data is kept."""
-        with self._building:
+        """The DataFrame known under `key`, built the first time. No data is kept.
+
+        Threads wait for each other only if they ask for the same key.
+        """
+        with self._building.setdefault(key, RLock()):
             if key not in self._plans:
                 self._plans[key] = build()
             return self._plans[key]
