@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from liftlog.functions import exprs
-from liftlog.llm.token_counts import count_tokens
+from liftlog.llm.token_counts import count_tokens, encode_tokens
 from liftlog.sources.filesystem import unused_path
 from liftlog.sources.scratch import materialize, temporary_folder, write_table
 
@@ -81,6 +81,49 @@ def pack_best_fit(
         return materialize(placed, "packed")
 
 
+def token_sequences(
+    docs: DataFrame, packing: DataFrame, model_file: str | Path | None = None
+) -> DataFrame:
+    """Fill the bins of a packing with the tokens of its documents, for a trainer to read.
+
+    Returns one row per bin: bin_id, token_ids (not padded), and the doc_ids and starts of its
+    pieces, from which attention masks and position ids follow. A task holds one document or one
+    bin at a time. The job fails if a packed document is missing or has another number of tokens,
+    as it does after an edit or under another tokenizer.
+
+    Documents that have no tokens or are not in the packing lie in no sequence. Rows that share an
+    id count once, by the longest; other columns are ignored. An empty packing gives no rows.
+    """
+    encoded = (
+        encode_tokens(docs.select("doc_id", "text").where("doc_id IS NOT NULL"), model_file)
+        .groupBy("doc_id")
+        .agg(*exprs("max(struct(size(token_ids), token_ids)).token_ids AS token_ids"))
+    )
+    planned = (
+        packing.where("bin_id IS NOT NULL")
+        .groupBy("doc_id")
+        .agg(*exprs("sum(n_tokens) AS total", f"collect_list(({', '.join(_PLACEMENT)})) AS pieces"))
+    )
+    misfit = "raise_error('document ' || doc_id || ' does not match its packing')"
+    filled = """transform(pieces, p ->
+        struct(p.bin_id, p.bin_offset, slice(token_ids, p.token_start + 1, p.n_tokens)))"""
+    return (
+        planned.join(encoded, "doc_id", "left")
+        .selectExpr(
+            "doc_id",
+            f"inline(if(size(token_ids) = total, {filled}, {misfit})) AS (bin_id, start, ids)",
+        )
+        .groupBy("bin_id")
+        .agg(*exprs("sort_array(collect_list(struct(start, doc_id, ids))) AS held"))
+        .selectExpr(
+            "bin_id",
+            "flatten(held.ids) AS token_ids",
+            "held.doc_id AS doc_ids",
+            "held.start AS starts",
+        )
+    )
+
+
 def _pack_shard(shard: pa.Table, capacity: int, max_per_source: int) -> pa.Table:
     shard = shard.sort_by("doc_id")
     first_id = shard["shard"][0].as_py() << _BIN_BITS

@@ -52,6 +52,12 @@ def count_tokens(docs: DataFrame, model_file: str | Path | None = None) -> DataF
     return annotate(docs, lambda texts: [counter.count(texts)], "n_tokens BIGINT", _CHUNK_BYTES)
 
 
+def encode_tokens(docs: DataFrame, model_file: str | Path | None = None) -> DataFrame:
+    """Add `token_ids`: the encoding whose length `count_tokens` gives, on the same terms."""
+    counter = load_counter(Path(model_file or tokenizer_path()))
+    return annotate(docs, lambda texts: [counter.encode(texts)], "token_ids ARRAY<INT>")
+
+
 def load_counter(model_file: Path) -> TokenCounter:
     kind = JsonCounter if model_file.suffix == ".json" else SentencePieceCounter
     return kind(model_file.read_bytes())
@@ -66,6 +72,10 @@ class TokenCounter(ABC):
         self._remembered: dict[str, int] = {}
         self._remembered_bytes = 0
 
+    @abstractmethod
+    def encode(self, texts: pa.Array) -> list[list[int]]:
+        """The token ids of each text, as the library gives them."""
+
     @abstractmethod
     def pre_tokens(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The pre-tokens of the normalised texts, and the offsets of the texts among them."""
@@ -109,6 +119,9 @@ class SentencePieceCounter(TokenCounter):
         self._may_cut = _safe_cuts(pieces)
         super().__init__(pieces)
 
+    def encode(self, texts: pa.Array) -> list[list[int]]:
+        return list(map(self._normaliser.encode, texts.to_pylist()))
+
     def pre_tokens(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         normalised = map(self._normaliser.normalize, texts.to_pylist())
         spaced = pa.array([text.replace(_SPACE_MARK, " ") for text in normalised], pa.string())
@@ -141,14 +154,15 @@ class JsonCounter(TokenCounter):
         word_end = getattr(tokenizer.model, "end_of_word_suffix", None) or ""
         super().__init__(sorted({token.removesuffix(word_end) for token in tokenizer.get_vocab()}))
 
+    def encode(self, texts: pa.Array) -> list[list[int]]:
+        encode = self._tokenizer.encode
+        return [encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
+
     def count(self, texts: pa.Array) -> np.ndarray:
         special = np.fromiter(map(self._has_added_token, texts.to_pylist()), bool)
         counts = np.empty(len(texts), np.int64)
         counts[~special] = super().count(texts.filter(~special))
-        counts[special] = [
-            len(self._tokenizer.encode(text, add_special_tokens=False))
-            for text in texts.filter(special).to_pylist()
-        ]
+        counts[special] = list(map(len, self.encode(texts.filter(special))))
         return counts
 
     def pre_tokens(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

@@ -4,9 +4,13 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.errors import PySparkException
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
-from liftlog.llm.packing import pack_best_fit, pack_documents
-from tests.llm.corpus import ODD_TEXTS, documents, table, with_clashing_columns
+from liftlog.llm.packing import pack_best_fit, pack_documents, token_sequences
+from liftlog.llm.token_counts import tokenizer_path
+from tests.llm.corpus import ODD_TEXTS, documents, prose, table, with_clashing_columns
 
 ITEMS = "doc_id BIGINT, n_tokens INT, source STRING, cluster BIGINT"
 
@@ -86,3 +90,42 @@ def test_copies_of_a_text_never_share_a_sequence(spark):
     rows = pack_documents(docs).collect()
     assert len({row.bin_id for row in rows if row.doc_id < 3}) == 3
     assert {row.doc_id for row in rows} == set(range(3 + len(ODD_TEXTS)))
+
+
+def encoder_of(model_file):
+    if model_file.suffix == ".model":
+        return SentencePieceProcessor(model_file=str(model_file)).encode
+    tokenizer = Tokenizer.from_file(str(model_file))
+    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+
+
+@pytest.mark.parametrize("model", ["piece_bpe_32k.model", "byte_bpe_50k.json"])
+def test_sequences_hold_each_documents_encoding_where_the_packing_says(spark, model):
+    model_file = tokenizer_path(model)
+    texts = [prose(n, 1 + n % 30) for n in range(60)] + ODD_TEXTS
+    docs = documents(spark, texts).union(documents(spark, [texts[0], "x"]))
+    docs = with_clashing_columns(docs, "token_ids", "pieces")
+    packing = pack_documents(docs, 64, model_file=model_file)
+
+    encode = encoder_of(model_file)
+    encodings = [encode(text or "") for text in texts]
+    expected = {
+        held[0].bin_id: (
+            [n for p in held for n in encodings[p.doc_id][p.token_start :][: p.n_tokens]],
+            [p.doc_id for p in held],
+            [p.bin_offset for p in held],
+        )
+        for held in bins_of(packing.where("bin_id IS NOT NULL"))
+    }
+    found = token_sequences(docs, packing, model_file).collect()
+    assert {row.bin_id: row[1:] for row in found} == expected
+    assert sum(len(row.token_ids) for row in found) == sum(map(len, encodings))
+
+
+def test_sequences_are_refused_for_other_documents_than_those_packed(spark):
+    docs = documents(spark, ["one text", "another"])
+    packing = pack_documents(docs)
+    assert token_sequences(docs, packing.limit(0)).isEmpty()
+    for others in (["one text"], ["one text", "another, but longer"]):
+        with pytest.raises(PySparkException, match="document 1 does not match"):
+            token_sequences(documents(spark, others), packing).collect()
