@@ -136,29 +136,43 @@ def exercises(records: DataFrame) -> DataFrame:
     return canonical_names(records).selectExpr(*FILE_COLUMNS, "row_no", "eid", name, "is_system")
 
 
-def logs_with_set_rows(records: DataFrame) -> DataFrame:
-    """Each file's logs, the last record of an id winning, and all its set rows with a log id.
+def with_log_links(records: DataFrame) -> DataFrame:
+    """All records, with what their file holds under the log id of each dated log and set row.
 
-    `has_log` and `has_set_rows` tell what the file holds under a row's exercise_log_id, and
-    `set_no` numbers the set rows of one log.
+    That id is `exercise_log_id`, which is null in all other records. Records that have these links
+    already are left as they are, so the readers of a written table need not shuffle it again.
     """
+    if "last_log_row" in records.columns:
+        return records
+    is_linked = f"({IS_LOG} OR {IS_SET_ROW}) AND NOT {IS_UNDATED_LOG}"
     set_index = cells.small_integer(SET_ROWS.cell("set_index"))
-    in_order = f"""PARTITION BY file_id, exercise_log_id
-        ORDER BY {IS_LOG}, coalesce(set_index, 0), row_no"""
+    in_order = "PARTITION BY file_id, exercise_log_id ORDER BY _is_log, _index, row_no"
     whole_log = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     return (
-        records.where(f"({IS_LOG} OR {IS_SET_ROW}) AND NOT {IS_UNDATED_LOG}")
-        .selectExpr(
-            "*", f"{RECORD_ID} AS exercise_log_id", f"if({IS_LOG}, NULL, {set_index}) AS set_index"
+        records.selectExpr(
+            "*",
+            f"if({is_linked}, {RECORD_ID}, NULL) AS exercise_log_id",
+            f"if({IS_SET_ROW}, {set_index}, NULL) AS set_index",
         )
-        .where("exercise_log_id IS NOT NULL")
+        .selectExpr("*", f"{IS_LOG} AS _is_log", "coalesce(set_index, 0) AS _index")
         .selectExpr(
-            "*",
-            f"max(if({IS_LOG}, row_no, NULL)) OVER ({whole_log}) AS last_log_row",
-            f"max({IS_SET_ROW}) OVER ({whole_log}) AS has_set_rows",
+            "* EXCEPT (_is_log, _index)",
+            f"max(if(_is_log, row_no, NULL)) OVER ({whole_log}) AS last_log_row",
+            f"max(NOT _is_log) OVER ({whole_log}) AS has_set_rows",
             f"row_number() OVER ({in_order}) AS set_no",
         )
-        .where(f"{IS_SET_ROW} OR row_no = last_log_row")
+    )
+
+
+def logs_with_set_rows(records: DataFrame) -> DataFrame:
+    """Each file's logs, the last record of an id winning, and all its set rows with a log id.
+
+    `has_log` and `has_set_rows` tell what the file holds under a row's exercise_log_id, and
+    `set_no` numbers the set rows of one log.
+    """
+    return (
+        with_log_links(records.where(f"{IS_LOG} OR {IS_SET_ROW}"))
+        .where(f"exercise_log_id IS NOT NULL AND ({IS_SET_ROW} OR row_no = last_log_row)")
         .selectExpr("*", "last_log_row IS NOT NULL AS has_log")
     )
 

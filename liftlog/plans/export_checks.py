@@ -70,15 +70,15 @@ def quarantined(deliveries: DataFrame, rejected: DataFrame) -> DataFrame:
 
 def skipped_records(records: DataFrame) -> DataFrame:
     """Every record that a load leaves out, with the reason, the deciding cell and all its cells."""
-    log_in_file = f"max({IS_LOG} AND NOT undated) OVER (PARTITION BY file_id, id)"
     reason = f"""CASE
         WHEN id IS NULL THEN if({IS_SET_ROW}, 'no_log_id', 'no_id')
-        WHEN undated THEN 'no_date'
-        WHEN {IS_SET_ROW} AND NOT {log_in_file} THEN 'orphan' END"""
+        WHEN {IS_LOG} THEN 'no_date'
+        WHEN {IS_SET_ROW} THEN 'orphan' END"""
     headers = exports.expected_headers()
     return (
-        records.where(f"NOT {SETTINGS.has_record}")
-        .selectExpr("*", f"{RECORD_ID} AS id", f"{IS_UNDATED_LOG} AS undated")
+        builders.with_log_links(records.where(f"NOT {SETTINGS.has_record}"))
+        .where("exercise_log_id IS NULL OR last_log_row IS NULL")
+        .selectExpr("*", f"{RECORD_ID} AS id")
         .selectExpr("*", f"{reason} AS reason")
         .where("reason IS NOT NULL")
         .selectExpr(

@@ -67,10 +67,12 @@ class Batch:
 
     @classmethod
     def stage(cls, files: DataFrame, folder: str, wanted: Sequence[Layout] = ALL_LAYOUTS) -> Batch:
-        """Parse files once into a folder, where each builder then reads only its own sections."""
-        records = write_table(
-            section_records(files, wanted), join_path(folder, "records"), ["section"]
-        )
+        """Parse files once into a folder, where each builder then reads only its own sections.
+
+        Logs and set rows are linked on the way, while the records of a file still lie together.
+        """
+        records = builders.with_log_links(section_records(files, wanted))
+        records = write_table(records, join_path(folder, "records"), ["section"])
         verdicts = file_verdicts(records.repartition("file_id"))
         return cls(folder, records, write_table(verdicts, join_path(folder, "verdicts")))
 
