@@ -72,12 +72,10 @@ def register_catalog(
 def catalog_contents(spark: SparkSession) -> DataFrame:
     """The rows and users behind every registered name, found by querying that name."""
     kinds = {**dict.fromkeys(STORE_TABLES, "table"), **dict.fromkeys(VIEWS, "view")}
-    # The row without a user keeps an empty table in the result.
-    owners = " UNION ALL ".join(
-        f"SELECT '{name}', '{kind}', userid FROM {name} UNION ALL SELECT '{name}', '{kind}', NULL"
+    counts = (
+        f"""SELECT '{name}' AS name, '{kind}' AS kind, coalesce(sum(n_rows), 0) AS row_count,
+            count(userid) AS user_count
+        FROM (SELECT userid, count(userid) AS n_rows FROM {name} GROUP BY userid)"""
         for name, kind in kinds.items()
     )
-    return spark.sql(f"""
-        SELECT name, kind, count(userid) AS row_count, count(DISTINCT userid) AS user_count
-        FROM ({owners}) AS owners (name, kind, userid)
-        GROUP BY name, kind""")
+    return spark.sql(" UNION ALL ".join(counts))

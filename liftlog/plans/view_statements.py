@@ -3,7 +3,8 @@
 A view made from a DataFrame keeps the files that it was built on. One made from a statement looks
 its tables up at every query, and so follows them. These statements give the rows of the functions
 of the same names, in the same way: sets are totalled per log first, and an exercise is joined
-under a hash of its key, so that Spark can split a hot one.
+under a hash of its key, so that Spark can split a hot one. Views that total join it last. Names and
+labels thus stay out of the large shuffles, which views that are queried together can then share.
 """
 
 from __future__ import annotations
@@ -35,20 +36,43 @@ _EXERCISES = f"""(
         {muscle_area("labels.muscle_group")} AS muscle_area, labels.movement, labels.is_compound
     FROM exercises LEFT JOIN muscle_map AS labels USING (userid, eid))"""
 
-_KNOWN_LOGS = f"""(
-    SELECT * FROM (
-        SELECT hash(userid, eid) AS spread, userid, eid, id AS exercise_log_id, session_id,
-            workout_date, log_time
-        FROM exercise_logs)
-    JOIN {_EXERCISES} USING (spread, userid, eid))"""
+_LOGS = """(
+    SELECT userid, eid, id AS exercise_log_id, session_id, workout_date, log_time
+    FROM exercise_logs)"""
 
-_LOG_TOTALS = f"""(
+_WEIGHED_LOGS = f"(SELECT * FROM {_LOGS} JOIN v_date_bodyweight USING (userid, workout_date))"
+
+_SET_TOTALS = f"""(
     SELECT userid, exercise_log_id, {", ".join(facts.total_terms(IS_WORKING))},
         {", ".join(facts.SET_TIMES)}
-    FROM exercise_sets GROUP BY userid, exercise_log_id)
-    JOIN {_KNOWN_LOGS} USING (userid, exercise_log_id)"""
+    FROM exercise_sets GROUP BY userid, exercise_log_id)"""
+
+
+def _sets_of(logs: str) -> str:
+    """Whole sets with their log and exercise. These meet first, so the sets are shuffled once."""
+    return f"""exercise_sets JOIN (
+        SELECT * FROM (SELECT hash(userid, eid) AS spread, * FROM {logs})
+        JOIN {_EXERCISES} USING (spread, userid, eid)) USING (userid, exercise_log_id)"""
+
+
+def _in_context(sets: str, logs: str) -> str:
+    """Sets or their totals with their log and exercise, and partitioned by that exercise."""
+    return f"""(
+        SELECT hash(userid, eid) AS spread, *
+        FROM {sets} JOIN {logs} USING (userid, exercise_log_id))
+        JOIN {_EXERCISES} USING (spread, userid, eid)"""
+
+
+def _per_exercise(columns: str, rows: str) -> str:
+    """Totals of rows from `_in_context`, by exercise or finer, without shuffling them again.
 
-_WEIGHED_TOTALS = f"{_LOG_TOTALS} JOIN v_date_bodyweight USING (userid, workout_date)"
+    A hot exercise is split here only under spark.sql.adaptive.forceOptimizeSkewedJoin.
+    """
+    return f"SELECT * EXCEPT (spread) FROM (SELECT spread, {columns} FROM {rows} GROUP BY ALL)"
+
+
+_LOG_TOTALS = _in_context(_SET_TOTALS, _LOGS)
+_WEIGHED_TOTALS = _in_context(_SET_TOTALS, _WEIGHED_LOGS)
 
 _DATE_BODYWEIGHT = """
     WITH days AS (
@@ -64,15 +88,17 @@ _DATE_BODYWEIGHT = """
             AS bodyweight_lbs
     FROM around WHERE weigh_in IS NULL AND coalesce(earlier, later) IS NOT NULL"""
 
+_SET_TIME = f"coalesce(set_time, {facts.FALLBACK_TIME}) AS set_time"
+_SET_MEASURES = f"""weight_lbs, reps, set_type, {IS_WORKING} AS is_working,
+    double({VOLUME}) AS volume, {one_rep_max(EFFORT)} AS est_1rm"""
+
 _SETS = f"""
     SELECT userid, set_id, exercise_log_id, session_id, eid, canonical_name, muscle_group,
-        muscle_area, movement, is_compound, workout_date,
-        coalesce(set_time, {facts.FALLBACK_TIME}) AS set_time, set_index, weight_lbs, reps,
-        set_type, {IS_WORKING} AS is_working, double({VOLUME}) AS volume,
-        {one_rep_max(EFFORT)} AS est_1rm, source
-    FROM exercise_sets JOIN {_KNOWN_LOGS} USING (userid, exercise_log_id)"""
+        muscle_area, movement, is_compound, workout_date, {_SET_TIME}, set_index, {_SET_MEASURES},
+        source
+    FROM {_sets_of(_LOGS)}"""
 
-# The views on which others build.
+# The views that are defined first, so that others can build on them.
 BASE_VIEWS = {"v_sets": _SETS, "v_date_bodyweight": _DATE_BODYWEIGHT}
 
 
@@ -89,11 +115,12 @@ def _volume_views() -> dict[str, str]:
         "v_muscle_area": f"""
             SELECT DISTINCT userid, muscle_group, muscle_area
             FROM {_EXERCISES} WHERE muscle_group IS NOT NULL""",
-        "v_daily_exercise": f"""
-            SELECT {exercise}, workout_date, max({facts.LAST_SET_TIME}) AS day_ts, {_BEST_1RM},
+        "v_daily_exercise": _per_exercise(
+            f"""{exercise}, workout_date, max({facts.LAST_SET_TIME}) AS day_ts, {_BEST_1RM},
                 max(heaviest) AS heaviest_weight, {volume} AS working_volume,
-                sum(sets) AS working_sets, sum(reps) AS working_reps
-            FROM {_LOG_TOTALS} GROUP BY ALL""",
+                sum(sets) AS working_sets, sum(reps) AS working_reps""",
+            _LOG_TOTALS,
+        ),
         "v_session_stats": f"""
             SELECT userid, id AS session_id, starttime, endtime, workout_time_s, rest_time_s,
                 workout_time_s / 60 AS workout_minutes, total_exercise,
@@ -111,11 +138,12 @@ def _volume_views() -> dict[str, str]:
             SELECT userid, {_WEEK}, {SHOWN_GROUP} AS muscle_group, {volume} AS volume {working}""",
         "v_movement_volume": f"""
             SELECT userid, {_WEEK}, {SHOWN_MOVEMENT} AS movement, {volume} AS volume {working}""",
-        "v_exercise_totals": f"""
-            SELECT {exercise}, {volume} AS lifetime_volume, sum(sets) AS total_sets,
+        "v_exercise_totals": _per_exercise(
+            f"""{exercise}, {volume} AS lifetime_volume, sum(sets) AS total_sets,
                 sum(reps) AS total_reps, count(DISTINCT workout_date) AS days_trained, {_BEST_1RM},
-                max(heaviest) AS heaviest_weight
-            {working}""",
+                max(heaviest) AS heaviest_weight""",
+            f"{_LOG_TOTALS} WHERE sets > 0",
+        ),
         "v_overview": f"""
             SELECT userid, coalesce(workouts, 0) AS total_workouts, coalesce(sets, 0) AS total_sets,
                 coalesce(reps, 0) AS total_reps, coalesce(volume, 0) AS lifetime_volume,
@@ -140,22 +168,25 @@ def _volume_views() -> dict[str, str]:
 
 def _strength_views() -> dict[str, str]:
     best_record = f"PARTITION BY userid, eid ORDER BY {', '.join(strength.BEST_RECORD_FIRST)}"
+    bests = _per_exercise(
+        f"""userid, eid, canonical_name, max(best_effort) AS best_effort,
+            max(heaviest) AS heaviest, {strength.BEST_DATE}""",
+        f"{_LOG_TOTALS} WHERE sets > 0",
+    )
     return {
         "v_prs": f"""
             SELECT {", ".join(strength.RECORD_COLUMNS)}
-            FROM (
-                SELECT userid, eid, canonical_name, max(best_effort) AS best_effort,
-                    max(heaviest) AS heaviest, {strength.BEST_DATE}
-                FROM {_LOG_TOTALS} WHERE sets > 0 GROUP BY ALL)
+            FROM ({bests})
             LEFT JOIN (
                 SELECT * FROM (
                     SELECT *, row_number() OVER ({best_record}) AS place FROM exercise_records)
                 WHERE place = 1) USING (userid, eid)""",
-        "v_strength_curve": f"""
-            SELECT userid, eid, canonical_name, {_SHOWN_LABELS}, reps,
-                max(weight_lbs) AS max_weight, count(*) AS times_done
-            FROM v_sets WHERE is_working AND reps BETWEEN 1 AND {strength.MAX_CURVE_REPS}
-            GROUP BY ALL""",
+        "v_strength_curve": _per_exercise(
+            f"""userid, eid, canonical_name, {_SHOWN_LABELS}, reps,
+                max(weight_lbs) AS max_weight, count(*) AS times_done""",
+            f"""{_in_context("exercise_sets", _LOGS)}
+                WHERE {IS_WORKING} AND reps BETWEEN 1 AND {strength.MAX_CURVE_REPS}""",
+        ),
         "v_one_rep_max": f"""
             SELECT userid, canonical_name, muscle_area, {", ".join(strength.MAX_COLUMNS)}
             FROM (
@@ -168,6 +199,11 @@ def _strength_views() -> dict[str, str]:
 def _bodyweight_views() -> dict[str, str]:
     places = relative_strength.SCORE_PLACES
     score = rounded_ratio("best_effort", f"bodyweight_lbs * {EPLEY_DIVISOR}", places)
+    bests = _per_exercise(
+        """userid, eid, canonical_name, workout_date, bodyweight_lbs,
+            max(best_effort) AS best_effort""",
+        f"{_WEIGHED_TOTALS} WHERE best_effort IS NOT NULL",
+    )
     return {
         "v_bodyweight": f"""
             SELECT userid, id, mydate, weight_lbs, fat_pct, {", ".join(relative_strength.GIRTHS)}
@@ -175,18 +211,15 @@ def _bodyweight_views() -> dict[str, str]:
         "v_strength_score": f"""
             SELECT userid, eid, canonical_name, workout_date,
                 {one_rep_max("best_effort")} AS best_1rm, bodyweight_lbs, {score} AS strength_score
-            FROM (
-                SELECT userid, eid, canonical_name, workout_date, bodyweight_lbs,
-                    max(best_effort) AS best_effort
-                FROM {_WEIGHED_TOTALS} WHERE best_effort IS NOT NULL GROUP BY ALL)""",
-        "v_sets_rel": """
+            FROM ({bests})""",
+        "v_sets_rel": f"""
             SELECT userid, set_id, eid, canonical_name, muscle_group, muscle_area, movement,
-                workout_date, set_time, weight_lbs, reps, set_type, is_working, volume, est_1rm,
+                workout_date, {_SET_TIME}, {_SET_MEASURES},
                 bodyweight_lbs, try_divide(double(weight_lbs), double(bodyweight_lbs)) AS rel_weight
-            FROM v_sets JOIN v_date_bodyweight USING (userid, workout_date)""",
-        "v_rel_strength_week": f"""
-            SELECT userid, {_WEEK}, eid, canonical_name, {_SHOWN_LABELS}, {_SCORES}
-            FROM {_WEIGHED_TOTALS} GROUP BY ALL""",
+            FROM {_sets_of(_WEIGHED_LOGS)}""",
+        "v_rel_strength_week": _per_exercise(
+            f"userid, {_WEEK}, eid, canonical_name, {_SHOWN_LABELS}, {_SCORES}", _WEIGHED_TOTALS
+        ),
         "v_muscle_rel_strength_week": f"""
             SELECT userid, {_WEEK}, {SHOWN_GROUP} AS muscle_group, {_SCORES}
             FROM {_WEIGHED_TOTALS} GROUP BY ALL""",

@@ -61,6 +61,12 @@ def test_report_tags_all_its_selections_in_one_scan_of_the_exercises(plan_of, jo
     assert plan.count("/exercises.parquet") == plan.count("exercise_sets.parquet") == 1
 
 
+def test_published_views_shuffle_no_names_or_labels_by_log(plan_of):
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", plan_of("publish_view_catalog"))
+    by_log = " ".join(columns for columns in shuffled if "exercise_log_id" in columns)
+    assert by_log and not re.search("canonical_name|muscle_group|movement", by_log)
+
+
 def subplans(plan):
     yield plan
     for number in range(plan.children().size()):
