@@ -38,6 +38,23 @@ def full_refresh(
     return drop_superseded(union_all([old, new]), refreshes, keys, version)
 
 
+def key_spans(rows: DataFrame, group: Sequence[str], key: str) -> DataFrame:
+    """The lowest and highest key of each group, for `split_by_spans`."""
+    return rows.groupBy(*group).agg(F.min(key).alias("_low"), F.max(key).alias("_high"))
+
+
+def split_by_spans(
+    rows: DataFrame, spans: DataFrame, group: Sequence[str], key: str
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key lies within the `key_spans` of their group, and all others.
+
+    The others cannot share a key with the rows that the spans come from, so they need no merge.
+    """
+    placed = lookup_join(rows, spans, group, "left")
+    inside = F.expr(f"coalesce({key} >= _low AND {key} <= _high, false)")
+    return tuple(placed.where(side).selectExpr(*rows.columns) for side in (inside, ~inside))
+
+
 def upsert(
     old: DataFrame, new: DataFrame, keys: Sequence[str], version: Sequence[str]
 ) -> DataFrame:

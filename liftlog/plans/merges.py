@@ -28,6 +28,7 @@ from liftlog.sources.exports import IS_UPSERT, section_records
 from liftlog.sources.filesystem import join_path
 from liftlog.sources.layouts import ALL_LAYOUTS, OWNER_HEADER, SESSIONS, Layout
 from liftlog.sources.scratch import write_table
+from liftlog.sources.store import MAX_BROADCAST_USERS
 
 # The tables that are merged by key, with the builder of their incoming rows.
 KEYED_BUILDERS: dict[str, Callable[[DataFrame], DataFrame]] = {
@@ -54,6 +55,9 @@ _SECTIONS = {
     "custom_exercises": (layouts.CUSTOM,),
 }
 
+# The keyed tables in which it pays to set apart the rows that no upsert comes near.
+_LARGE_TABLES = ("exercise_logs",)
+
 _OWNER = ["userid"]
 
 
@@ -112,6 +116,7 @@ class Merger:
         self.batch = batch
         self.files = union_all([batch.accepted, lookup_join(overtaking, batch.owners, _OWNER)])
         n_files, n_upserts = self.files.selectExpr("count(*)", f"count_if({IS_UPSERT})").first()
+        self._n_files = n_files
 
         # Without upserts no key can occur twice, so the stored rows need no lookup by key.
         self.has_upserts = n_upserts > 0
@@ -119,7 +124,8 @@ class Merger:
         self._refreshes = last_refreshes(self.files).limit(0)
         if n_upserts < n_files:
             self._refreshes = batch.keep("refreshes", last_refreshes(self.files))
-        self._live_records = batch.records_of(self._not_superseded(batch.accepted))
+        live = batch.keep("live", self._not_superseded(batch.accepted).select("file_id"))
+        self._live_records = batch.records_of(live)
 
     def changed_users(self) -> dict[str, DataFrame]:
         """For each data table that changes, the owners who refresh it or bring records for it."""
@@ -141,7 +147,12 @@ class Merger:
         if not self.has_upserts:
             return merge.full_refresh(stored, incoming, self._refreshes, _OWNER, ARRIVAL)
         incoming, key = self.batch.keep(name, incoming), STORE_TABLES[name].key
-        return merge.upsert(self._not_superseded(stored), incoming, key, [*ARRIVAL, "row_no"])
+        old, version = self._not_superseded(stored), [*ARRIVAL, "row_no"]
+        if name not in _LARGE_TABLES:
+            return merge.upsert(old, incoming, key, version)
+        split = self._splitter(name, key[1], stored, incoming)
+        (old, kept), (new, added) = split(old), split(incoming)
+        return union_all([kept, added, merge.upsert(old, new, key, version)])
 
     def sets(self, stored: DataFrame, first_id: int) -> DataFrame:
         """The set table. Stored sets that stay keep their ids, and new ones start at `first_id`."""
@@ -149,7 +160,9 @@ class Merger:
         if not self.has_upserts:
             return merge.full_refresh(stored, incoming, self._refreshes, _OWNER, ARRIVAL)
         incoming = self.batch.keep("sets", incoming)
-        return merge.replace_children(self._not_superseded(stored), incoming, LOG, ARRIVAL)
+        split = self._splitter("sets", "exercise_log_id", stored, self._live_records)
+        (old, kept), (new, added) = split(self._not_superseded(stored)), split(incoming)
+        return union_all([kept, added, merge.replace_children(old, new, LOG, ARRIVAL)])
 
     def muscle_map(self, stored: DataFrame, book: RuleBook) -> DataFrame:
         """The muscle map: nothing lost, every accepted file's exercises added, all fixes applied.
@@ -170,6 +183,25 @@ class Merger:
         kept = stored.join(unmapped, EXERCISE, "anti")
         return labels.apply_fixes(union_all([kept, labels.starting_labels(unmapped, book)]), book)
 
+    def _splitter(
+        self, name: str, key: str, stored: DataFrame, incoming: DataFrame
+    ) -> Callable[[DataFrame], tuple[DataFrame, DataFrame]]:
+        """A function that parts the rows whose key may have several versions from all others.
+
+        Of two versions that no refresh has superseded, the later stems from an upsert. That is
+        either in this batch, or was stored before a refresh turned up late.
+        """
+        arrival = f"struct({', '.join(ARRIVAL)})"
+        refreshes = self._refreshes.join(self.batch.accepted, "file_id", "semi")
+        refreshes = refreshes.selectExpr(*_OWNER, f"{arrival} AS refreshed")
+        overtaking = lookup_join(stored.where(self._is_recent), refreshes, _OWNER)
+        upserted = (incoming.where(IS_UPSERT), overtaking.where(f"{arrival} >= refreshed"))
+        keys = union_all(rows.select(*_OWNER, key) for rows in upserted)
+        spans = self.batch.keep(f"{name}-spans", merge.key_spans(keys, _OWNER, key))
+        if self._n_files <= MAX_BROADCAST_USERS:
+            spans = F.broadcast(spans)
+        return lambda rows: merge.split_by_spans(rows, spans, _OWNER, key)
+
     def _not_superseded(self, rows: DataFrame) -> DataFrame:
         return merge.drop_superseded(rows, self._refreshes, _OWNER, ARRIVAL)
 

@@ -1,12 +1,32 @@
 """A load shuffles and holds no more than its work needs. All exports here are made up."""
 
 from liftlog.plans import builders, export_checks
-from liftlog.plans.merges import Batch
+from liftlog.plans.merges import Batch, Merger
+from liftlog.schemas import STORED_SCHEMAS
 from liftlog.sources.exports import section_records
+from liftlog.sources.tables import conform
 from tests.support.compare import tuples_of
 from tests.support.small_export import SMALL_EXPORT, deliveries
 from tests.test_hot_keys import shuffled_rows_by_stage
 
+LOGS = 3_000
+
+
+def log_export(ids, packed: str) -> str:
+    rows = (f'{number},1,2025-1-1,"{packed}"' for number in ids)
+    return "\n".join(["### EXERCISE LOGS #", "_id,eid,mydate,logs", *rows])
+
+
+def stored_rows(spark, name: str, count: int = LOGS):
+    """A table in which user 7 has this many logs, or one set of one rep in each of them."""
+    keys = ("id", "id + 1 AS set_id", "id AS exercise_log_id", "7L AS userid")
+    rows = spark.range(count).selectExpr(*keys, "1 AS reps", "DATE '2024-01-01' AS workout_date")
+    return conform(rows, STORED_SCHEMAS[name])
+
+
+def merger_of(files, folder) -> Merger:
+    return Merger(Batch.stage(files, str(folder)), stored_rows(files.sparkSession, "ledger", 0))
+
 
 def shuffled_rows(spark, action) -> int:
     spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
@@ -20,3 +40,15 @@ def test_sets_and_skipped_records_of_a_batch_need_no_shuffle(spark, tmp_path):
         rows = build(batch.records).drop("record")
         assert shuffled_rows(spark, rows.collect) == 0
         assert tuples_of(rows) == tuples_of(build(section_records(files)).drop("record")) != []
+
+
+def test_an_upsert_shuffles_only_the_rows_near_its_ids(spark, tmp_path, with_settings):
+    with_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    upsert = deliveries(spark, log_export([10, 12], "5x5"), userid=7, load_mode="upsert")
+    merger = merger_of(upsert, tmp_path)
+    logs = merger.table("exercise_logs", stored_rows(spark, "exercise_logs"))
+    sets = merger.sets(stored_rows(spark, "exercise_sets"), LOGS + 1)
+    for rows, key in ((logs, "id"), (sets, "exercise_log_id")):
+        assert shuffled_rows(spark, rows.collect) < 100
+        expected = [(n, 1 if n in (10, 12) else None) for n in range(LOGS)]
+        assert tuples_of(rows, key, "file_id") == expected
