@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from liftlog.jobs.common import REPORTING_DATE
 from liftlog.plans import panels, reports
-from liftlog.plans.facts import enrich_exercises, log_totals
-from liftlog.plans.relative_strength import v_date_bodyweight
+from liftlog.plans.facts import enrich_exercises
 from liftlog.plans.reports import ALL_TIME, Period, Selection
 from liftlog.sources.filesystem import FileSystem, join_path
 from liftlog.sources.folders import read_tables
-from liftlog.sources.scratch import new_folder, read_like, temporary_folder
+from liftlog.sources.scratch import new_folder, temporary_folder, write_table
 
 LAST_YEAR = Period.last_year(REPORTING_DATE)
 BIG_LIFTS = ("Flat Bench", "Back Squat", "Floor Deadlift", "Standing Press")
@@ -90,9 +89,9 @@ def report_all_panels(
         temporary_folder(spark, "panels") as scratch,
         FileSystem(spark).new_version(out, "panels") as draft,
     ):
-        # Most panels start from these two results, so they are computed only once.
-        tables = read_tables(spark, folder).materializing(scratch, log_totals, v_date_bodyweight)
-        points = panels.all_panels(tables, BIG_LIFTS, today, period or ALL_TIME)
-        points.write.partitionBy("page", "panel").parquet(join_path(draft, "points"))
-        enrich_exercises(tables).write.parquet(join_path(draft, "exercises"))
-    return read_like(points, join_path(out, "panels", "points"))
+        tables = read_tables(spark, folder)
+        exercises = write_table(enrich_exercises(tables), join_path(draft, "exercises"))
+        tables = panels.with_shared_totals(tables, exercises, scratch)
+        charts = panels.all_panels(tables, BIG_LIFTS, today, period or ALL_TIME)
+        panels.write_points(spark, charts, join_path(draft, "points"))
+    return panels.read_points(spark, join_path(out, "panels", "points"))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from liftlog.functions import exprs, lifting
 from liftlog.functions.dates import utc_midnight
 from liftlog.functions.lifting import EFFORT, IS_WORKING, VOLUME
+from liftlog.operators.keyed import lookup_join
 from liftlog.schemas import LABELS
 from liftlog.sources.tables import Tables, shared_plan
 
@@ -117,6 +118,18 @@ def log_totals(tables: Tables) -> DataFrame:
     )
 
 
+@shared_plan
+def known_logs(tables: Tables) -> DataFrame:
+    """The `log_totals` of known exercises, with their names."""
+    return lookup_join(log_totals(tables), exercises(tables), EXERCISE)
+
+
+@shared_plan
+def labelled_logs(tables: Tables) -> DataFrame:
+    """The `log_totals` of known exercises, with their names and labels."""
+    return lookup_join(log_totals(tables), enrich_exercises(tables), EXERCISE)
+
+
 def working_logs(tables: Tables) -> DataFrame:
     """The `log_totals` of the logs that have a working set."""
     return log_totals(tables).where("sets > 0")

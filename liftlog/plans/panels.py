@@ -3,17 +3,24 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, NumericType
 
+from liftlog.concurrency import run_together
 from liftlog.functions.dates import utc_date
-from liftlog.operators.keyed import union_all
-from liftlog.plans import consistency, relative_strength, reports, strength, volume
+from liftlog.operators.keyed import lookup_join
+from liftlog.plans import consistency, facts, relative_strength, reports, strength, volume
 from liftlog.plans.reports import ALL_TIME, Period
-from liftlog.sources.tables import Tables
+from liftlog.sources.filesystem import join_path
+from liftlog.sources.scratch import write_table
+from liftlog.sources.tables import Tables, conform
+
+_POINT_COLUMNS = """page string, panel string, userid bigint, day date, eid bigint, series string,
+    metric string, value double, note string"""
 
 
 @dataclass(frozen=True)
@@ -31,10 +38,33 @@ class _Panel:
     lifetime: bool = False
 
 
+def with_shared_totals(tables: Tables, exercises: DataFrame, folder: str) -> Tables:
+    """The tables for `all_panels`, with the totals that most charts start from written to a folder.
+
+    `exercises` is the written result of `enrich_exercises`. Each log gets its exercise and its
+    bodyweight once for all charts, none of which shows unknown exercises. The logs of a user and
+    year lie together, so the charts' totals are nearly complete before they are shuffled.
+    """
+    bodyweights = relative_strength.v_date_bodyweight(tables)
+    logs = lookup_join(facts.logs(tables), bodyweights, facts.DAY, "left")
+    logs = lookup_join(logs, exercises.drop("is_system", "is_compound", "mapped"), facts.EXERCISE)
+    totals = (
+        facts.log_totals(tables.pinning({facts.logs: logs}))
+        .drop("exercise_log_id", "log_time", "est_1rm_reported", "last_timed", "has_untimed")
+        .selectExpr("*", "year(workout_date) AS _year")
+        .hint("rebalance", "userid", "_year")
+        .sortWithinPartitions(*facts.EXERCISE, "workout_date")
+        .drop("_year")
+    )
+    plans = (facts.log_totals, facts.known_logs, facts.labelled_logs)
+    written = dict.fromkeys(plans, write_table(totals, folder))
+    return tables.pinning({facts.enrich_exercises: exercises, **written})
+
+
 def all_panels(
     tables: Tables, big_lifts: Sequence[str], today: dt.date, period: Period = ALL_TIME
-) -> DataFrame:
-    """One row per user and point of a chart. A panel is named after the view or report it shows.
+) -> dict[tuple[str, str], DataFrame]:
+    """By page and panel, one row per user and point. A panel is named after its view or report.
 
     A point has a day and an eid where they apply, the series and metric that it belongs to, and a
     value. `note` is the exercise's name, or the text of a marker on the timeline. Time charts
@@ -50,11 +80,30 @@ def all_panels(
             "v_bodyweight": _Panel(relative_strength.measurements(tables), "mydate", ["id"])
         },
     }
-    return union_all(
-        _points(panel, period).selectExpr(f"'{page}' AS page", f"'{name}' AS panel", "*")
+    return {
+        (page, name): _points(panel, period)
         for page, panels in pages.items()
         for name, panel in panels.items()
-    )
+    }
+
+
+def write_points(
+    spark: SparkSession, charts: Mapping[tuple[str, str], DataFrame], folder: str
+) -> None:
+    """Write `all_panels` as one table, partitioned by page and panel.
+
+    Each chart goes straight to its partition. `partitionBy` would sort all points to get there.
+    """
+
+    def write(page: str, panel: str) -> None:
+        charts[page, panel].write.parquet(join_path(folder, f"page={page}", f"panel={panel}"))
+
+    run_together(spark, (partial(write, *chart) for chart in charts))
+
+
+def read_points(spark: SparkSession, folder: str) -> DataFrame:
+    """The table that `write_points` has written."""
+    return conform(spark.read.schema(_POINT_COLUMNS).parquet(folder), _POINT_COLUMNS)
 
 
 def _points(panel: _Panel, period: Period) -> DataFrame:

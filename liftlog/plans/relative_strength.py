@@ -125,9 +125,8 @@ def v_rel_strength_week(tables: Tables) -> DataFrame:
 
 def v_muscle_rel_strength_week(tables: Tables) -> DataFrame:
     """The same two scores per muscle group. The average weighs sets equally, not exercises."""
-    logs = lookup_join(facts.log_totals(tables), facts.enrich_exercises(tables), EXERCISE)
     return (
-        _weighed(logs, tables)
+        _weighed(facts.labelled_logs(tables), tables)
         .groupBy(*exprs("userid", _WEEK, f"{SHOWN_GROUP} AS muscle_group"))
         .agg(*exprs(*WEEKLY_SCORES))
     )
@@ -166,4 +165,7 @@ def _weigh_ins(tables: Tables) -> DataFrame:
 
 
 def _weighed(rows: DataFrame, tables: Tables) -> DataFrame:
+    """The rows that have a nearest bodyweight, which is looked up unless they carry it."""
+    if "bodyweight_lbs" in rows.columns:
+        return rows.where("bodyweight_lbs IS NOT NULL")
     return lookup_join(rows, v_date_bodyweight(tables), DAY)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from liftlog.functions import exprs
 from liftlog.functions.dates import date_literal, utc_midnight, utc_today, week_of
 from liftlog.functions.lifting import IS_WORKING, one_rep_max
-from liftlog.operators.keyed import lookup_join
+from liftlog.operators.keyed import lookup_join, union_all
 from liftlog.plans import facts
 from liftlog.plans.facts import DAY, EXERCISE, LOG
 from liftlog.plans.relative_strength import WEEKLY_SCORES, v_date_bodyweight
@@ -105,8 +105,11 @@ def every_deep_dive(tables: Tables) -> DataFrame:
     """The figures of `deep_dive` for every exercise with each set type, over all history."""
     logs = lookup_join(facts.logs(tables), facts.exercises(tables), EXERCISE)
     set_types = "explode(array(if(is_working, 'working', 'warm-up'), 'all')) AS set_type"
-    totals = _totals_by_kind(tables).join(logs, LOG).selectExpr("*", set_types)
-    return _weekly_figures(totals, *EXERCISE, "set_type")
+    # Only the few warm-ups are totalled here. Other reports need the working totals as well.
+    warm_ups = tables.replacing(exercise_sets=tables["exercise_sets"].where(f"NOT {IS_WORKING}"))
+    working = facts.known_logs(tables).where("sets > 0").selectExpr("*", "true AS is_working")
+    totals = union_all([working, _totals_by_kind(warm_ups).join(logs, LOG)])
+    return _weekly_figures(totals.selectExpr("*", set_types), *EXERCISE, "set_type")
 
 
 def strength_trend(
@@ -137,11 +140,16 @@ def lift_progression(
     tables: Tables, names: Sequence[str], period: Period | None = None
 ) -> DataFrame:
     """The daily bests on the lifts with exactly these names. Exercises of one name merge."""
-    lifts = facts.exercises(tables).where(F.col("canonical_name").isin(*names))
-    logs = lookup_join(time_range(facts.logs(tables), "workout_date", period), lifts, EXERCISE)
-    sets = lookup_join(facts.sets(tables).where(IS_WORKING), logs, LOG)
+    is_wanted = F.col("canonical_name").isin(*names)
     day = ["userid", "canonical_name", "workout_date"]
-    return facts.set_totals(sets, day).selectExpr(
+    if tables.is_pinned(facts.known_logs):
+        logs = facts.known_logs(tables).where(is_wanted).where("sets > 0")
+        totals = facts.roll_up(time_range(logs, "workout_date", period), day)
+    else:
+        lifts = facts.exercises(tables).where(is_wanted)
+        logs = lookup_join(time_range(facts.logs(tables), "workout_date", period), lifts, EXERCISE)
+        totals = facts.set_totals(lookup_join(facts.sets(tables).where(IS_WORKING), logs, LOG), day)
+    return totals.selectExpr(
         *day, f"{one_rep_max('best_effort')} AS best_1rm", "heaviest AS heaviest_weight"
     )
 

@@ -239,7 +239,7 @@ def training_load_calendar(tables: Tables) -> DataFrame:
 
 def weekly_totals_by(tables: Tables, label: str) -> DataFrame:
     """Working totals per user, week and one expression over the exercise's labels."""
-    labelled = lookup_join(facts.working_logs(tables), facts.enrich_exercises(tables), EXERCISE)
+    labelled = facts.labelled_logs(tables).where("sets > 0")
     return facts.roll_up(labelled, ["userid", _WEEK, label])
 
 
@@ -248,4 +248,4 @@ def _weekly_totals(tables: Tables) -> DataFrame:
 
 
 def _known_logs(tables: Tables) -> DataFrame:
-    return lookup_join(facts.working_logs(tables), facts.exercises(tables), EXERCISE)
+    return facts.known_logs(tables).where("sets > 0")

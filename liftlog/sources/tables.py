@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import wraps
 from threading import RLock
 
@@ -10,9 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from liftlog.sources.filesystem import join_path
-from liftlog.sources.scratch import write_table
-
 
 class Tables:
     """DataFrames by table name. Each is opened on first use, so a job lists only what it reads.
@@ -31,6 +28,7 @@ class Tables:
         self._narrow = narrow
         self._plans: dict[object, DataFrame] = {}
         self._building: dict[object, RLock] = {}
+        self._pinned: frozenset[object] = frozenset()
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.plan(name, lambda: self._open_table(name))
@@ -58,13 +56,17 @@ class Tables:
         nearby = self.for_users_in(self.spark.range(1).select(F.lit(userid).alias("userid")))
         return Tables(self.spark, lambda name: nearby[name].where(F.col("userid") == userid))
 
-    def materializing(self, folder: str, *shared: Callable[[Tables], DataFrame]) -> Tables:
-        """These tables, with some `shared_plan` results written to a folder for all their users."""
+    def pinning(self, results: Mapping[Callable[[Tables], DataFrame], DataFrame]) -> Tables:
+        """These tables, with given rows as the results of some `shared_plan` functions."""
         pinned = self.replacing()
-        for build in shared:
-            pinned._plans[build] = write_table(build(pinned), join_path(folder, build.__name__))
+        pinned._plans.update(results)
+        pinned._pinned = frozenset(results)
         return pinned
 
+    def is_pinned(self, shared: Callable[[Tables], DataFrame]) -> bool:
+        """Whether the result of a `shared_plan` is given, and so costs nothing to build on."""
+        return shared in self._pinned
+
 
 def shared_plan(build: Callable[[Tables], DataFrame]) -> Callable[[Tables], DataFrame]:
     """Have a plan that many views start from analysed only once per set of tables."""

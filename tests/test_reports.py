@@ -7,6 +7,7 @@ from numbers import Number
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from liftlog.concurrency import run_together
 from liftlog.jobs import reports, views
@@ -124,6 +125,21 @@ def test_a_second_refresh_replaces_the_panels_and_leaves_no_scratch(spark, sampl
     assert os.listdir(spark.conf.get("spark.checkpoint.dir")) == scratch_before
 
 
+def test_points_are_written_without_sorting_them_by_chart(spark, awkward_folder, monkeypatch):
+    sorted_by, partition_by = [], DataFrameWriter.partitionBy
+
+    def watched(writer, *columns):
+        sorted_by.extend(columns)
+        return partition_by(writer, *columns)
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", watched)
+    points = reports.report_all_panels(spark, awkward_folder)
+    assert sorted_by == []
+    charts = {(page, panel) for page, panels in PAGES.items() for panel in panels}
+    assert set(points.select("page", "panel").distinct().collect()) == charts
+    assert points.columns[:3] == ["page", "panel", "userid"]
+
+
 def test_published_views_equal_the_functions_of_their_names(spark, folder):
     tables = read_tables(spark, folder)
     register_catalog(tables, REPORTING_DATE)
