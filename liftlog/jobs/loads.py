@@ -22,7 +22,7 @@ from liftlog.schemas import LABELS
 from liftlog.sources.exports import IS_UPSERT
 from liftlog.sources.folders import read_tables
 from liftlog.sources.layouts import KEYED_LAYOUTS
-from liftlog.sources.scratch import new_folder, temporary_folder
+from liftlog.sources.scratch import materialize, new_folder, temporary_folder
 
 
 class LoadStopped(Exception):
@@ -95,6 +95,8 @@ def reload_failed_files(spark: SparkSession, folder: str, out: str | None = None
     )
     files = lookup_join(attempts, before, ["userid"], "left")
     requested = files.where("first_status = 'rejected' OR ok_before IS NOT TRUE")
+    # Given a small written table of them, Spark picks the files out without shuffling the others.
+    requested = materialize(requested.select("file_id", "userid"), "requested")
 
     second = loader.reload_exports(
         inbox.join(requested, "file_id", "semi"),

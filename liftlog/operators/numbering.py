@@ -95,3 +95,12 @@ def assign_ids(rows: DataFrame, keys: Sequence[str], name: str, first_id: int) -
         .selectExpr("*", f"{first_id}L + ({place}) * {_ID_LANES} + _lane AS {name}")
         .drop("_lane")
     )
+
+
+def reserve_ids(rows: DataFrame, key: str, size: str, name: str, first_id: int) -> DataFrame:
+    """Give each row, as `name`, the start of its own block of `size` ids from `first_id` up.
+
+    Whatever belongs to a row can then be numbered within its block, without being shuffled.
+    """
+    totals = running_totals(rows.selectExpr("*", "0 AS _all"), ["_all"], [key], size)
+    return totals.selectExpr(*rows.columns, f"{first_id}L + (so_far - ({size})) AS {name}")

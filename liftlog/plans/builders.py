@@ -7,6 +7,8 @@ or shuffles it again.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -177,8 +179,11 @@ def logs_with_set_rows(records: DataFrame) -> DataFrame:
     )
 
 
-def unified_sets(records: DataFrame) -> DataFrame:
-    """A log's set rows if it has any, else the sets of its packed string, and never both."""
+def unified_sets(records: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """A log's set rows if it has any, else the sets of its packed string, and never both.
+
+    `also` are more columns, over a set's record and `chunk`, its place among that record's sets.
+    """
     sets = (
         logs_with_set_rows(records)
         .selectExpr("*", f"posexplode({CONTRIBUTED_SETS}) AS (chunk, lift)")
@@ -192,6 +197,7 @@ def unified_sets(records: DataFrame) -> DataFrame:
             f"if({IS_LOG}, NULL, {SET_ROWS.cell('set_type')}) AS set_type",
             f"if({IS_LOG}, {LOGS.cell('logTime')}, {SET_ROWS.cell('log_time')}) AS set_time",
             f"if({IS_LOG}, '{lifting.FROM_PACKED_STRING}', '{lifting.FROM_SET_ROW}') AS source",
+            *also,
         )
     )
     sets = cleanse.normalize_enum(

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +18,9 @@ from pyspark.sql import functions as F
 from liftlog.functions import exprs
 from liftlog.operators import merge
 from liftlog.operators.keyed import lookup_join, top_per_key, union_all
-from liftlog.operators.numbering import assign_ids, first_free_id, number_rows
+from liftlog.operators.numbering import assign_ids, first_free_id, number_rows, reserve_ids
 from liftlog.plans import builders, labels
+from liftlog.plans.builders import IS_LOG, IS_SET_ROW
 from liftlog.plans.export_checks import IS_ACCEPTED, file_verdicts
 from liftlog.plans.facts import EXERCISE, LOG
 from liftlog.plans.rule_book import RuleBook
@@ -60,6 +62,10 @@ _LARGE_TABLES = ("exercise_logs",)
 
 _OWNER = ["userid"]
 
+# A set's id within the `_id_blocks` of its file.
+_SET_ID = f"""block_start
+    + if({IS_LOG}, set_rows + (row_no - 1) * ids_per_log + chunk, row_no - 1) AS set_id"""
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -156,13 +162,15 @@ class Merger:
 
     def sets(self, stored: DataFrame, first_id: int) -> DataFrame:
         """The set table. Stored sets that stay keep their ids, and new ones start at `first_id`."""
-        incoming = _incoming_sets(self._live_records, first_id)
+        blocks = self.batch.keep("set-ids", _id_blocks(self._live_records, first_id))
+        records = self.batch.records.join(self._as_lookup(blocks), "file_id")
+        build = partial(builders.unified_sets, also=[_SET_ID])
         if not self.has_upserts:
-            return merge.full_refresh(stored, incoming, self._refreshes, _OWNER, ARRIVAL)
-        incoming = self.batch.keep("sets", incoming)
+            return merge.full_refresh(stored, build(records), self._refreshes, _OWNER, ARRIVAL)
         split = self._splitter("sets", "exercise_log_id", stored, self._live_records)
-        (old, kept), (new, added) = split(self._not_superseded(stored)), split(incoming)
-        return union_all([kept, added, merge.replace_children(old, new, LOG, ARRIVAL)])
+        (old, kept), (new, added) = split(self._not_superseded(stored)), split(records)
+        new = self.batch.keep("sets", build(new))
+        return union_all([kept, build(added), merge.replace_children(old, new, LOG, ARRIVAL)])
 
     def muscle_map(self, stored: DataFrame, book: RuleBook) -> DataFrame:
         """The muscle map: nothing lost, every accepted file's exercises added, all fixes applied.
@@ -198,9 +206,11 @@ class Merger:
         upserted = (incoming.where(IS_UPSERT), overtaking.where(f"{arrival} >= refreshed"))
         keys = union_all(rows.select(*_OWNER, key) for rows in upserted)
         spans = self.batch.keep(f"{name}-spans", merge.key_spans(keys, _OWNER, key))
-        if self._n_files <= MAX_BROADCAST_USERS:
-            spans = F.broadcast(spans)
-        return lambda rows: merge.split_by_spans(rows, spans, _OWNER, key)
+        return lambda rows: merge.split_by_spans(rows, self._as_lookup(spans), _OWNER, key)
+
+    def _as_lookup(self, rows: DataFrame) -> DataFrame:
+        """Rows of which each file has one at most, to be broadcast unless the files are many."""
+        return F.broadcast(rows) if self._n_files <= MAX_BROADCAST_USERS else rows
 
     def _not_superseded(self, rows: DataFrame) -> DataFrame:
         return merge.drop_superseded(rows, self._refreshes, _OWNER, ARRIVAL)
@@ -261,6 +271,20 @@ def session_changes(stored: DataFrame, batch: Batch) -> DataFrame:
     )
 
 
+def _id_blocks(records: DataFrame, first_id: int) -> DataFrame:
+    """Per file, a block of ids: one for each set row, then enough for each log's packed string."""
+    # A packed set takes at least three characters, and a comma before the next.
+    most_sets = f"(octet_length({layouts.LOGS.cell('logs')}) + 1) div 4"
+    sizes = exprs(
+        f"max(if({IS_LOG}, 0, row_no)) AS set_rows",
+        f"max(if({IS_LOG}, row_no, 0)) AS log_rows",
+        f"max(if({IS_LOG} AND NOT has_set_rows, {most_sets}, 0)) AS ids_per_log",
+    )
+    files = records.where(f"{IS_LOG} OR {IS_SET_ROW}").groupBy("file_id").agg(*sizes)
+    size = "set_rows + log_rows * ids_per_log"
+    return reserve_ids(files, "file_id", size, "block_start", first_id).drop("log_rows")
+
+
 def _incoming_sets(records: DataFrame, first_id: int) -> DataFrame:
     key = ["file_id", "exercise_log_id", "set_no"]
     return assign_ids(builders.unified_sets(records), key, "set_id", first_id)

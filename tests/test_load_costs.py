@@ -52,3 +52,14 @@ def test_an_upsert_shuffles_only_the_rows_near_its_ids(spark, tmp_path, with_set
         assert shuffled_rows(spark, rows.collect) < 100
         expected = [(n, 1 if n in (10, 12) else None) for n in range(LOGS)]
         assert tuples_of(rows, key, "file_id") == expected
+
+
+def test_new_sets_get_distinct_ids_without_being_shuffled(spark, tmp_path):
+    packed = log_export(range(LOGS), "5x5,6x6,7x7")
+    files = deliveries(spark, packed, SMALL_EXPORT, packed)
+    merger = merger_of(files.withColumn("userid", files.file_id), tmp_path)
+    sets = merger.sets(stored_rows(spark, "exercise_sets", 0), 500)
+    assert shuffled_rows(spark, sets.collect) < 100
+    ids = [set_id for (set_id,) in tuples_of(sets, "set_id")]
+    assert len(ids) == len(set(ids)) == 6 * LOGS + 8
+    assert min(ids) >= 500
