@@ -63,8 +63,8 @@ def load_report(merger: Merger, stored: Tables, skipped: DataFrame) -> DataFrame
 
     versions = _incoming_versions(records, logs, names)
     if merger.has_upserts:
-        versions += _stored_versions(merger, stored)
-        standing = _standing(batch.keep("steps", _steps(merger.files)), union_all(versions))
+        steps = batch.keep("steps", _steps(merger.files))
+        standing = _standing(steps, union_all(versions + _stored_versions(merger, stored, steps)))
     else:
         # After a full refresh, its owner has exactly the rows of that file.
         standing = _shares(union_all(versions), "file_id")
@@ -116,14 +116,18 @@ def _incoming_versions(records: DataFrame, logs: DataFrame, names: DataFrame) ->
     ]
 
 
-def _stored_versions(merger: Merger, stored: Tables) -> list[DataFrame]:
+def _stored_versions(merger: Merger, stored: Tables, steps: DataFrame) -> list[DataFrame]:
     def keys(count: str) -> DataFrame:
         name = COUNTED_TABLES[count]
         key = f"{STORE_TABLES[name].key[1]} AS id"
         return merger.attributed(stored[name]).selectExpr(*_FILE, f"'{count}' AS kind", key)
 
+    # Sets from before all files count only for owners who begin with an upsert.
+    building_on = steps.where("step = 1 AND era = 0").selectExpr("userid", "true AS builds_on")
+    building_on = merger.as_lookup(merger.batch.keep("building-on", building_on))
     sets = (
-        merger.attributed(stored["exercise_sets"])
+        lookup_join(merger.attributed(stored["exercise_sets"]), building_on, ["userid"], "left")
+        .where("builds_on OR file_id IS NOT NULL")
         .groupBy(*LOG, "file_id")
         .agg(*exprs("count(*) AS sets", f"max({EFFORT}) AS best_effort"))
     )

@@ -147,6 +147,10 @@ class Merger:
         """Stored rows of the batch's owners, with a file_id only if one of `files` wrote them."""
         return stored.withColumn("file_id", F.when(self._is_recent, F.col("file_id")))
 
+    def as_lookup(self, rows: DataFrame) -> DataFrame:
+        """Rows of which each file has one at most, to be broadcast unless the files are many."""
+        return F.broadcast(rows) if self._n_files <= MAX_BROADCAST_USERS else rows
+
     def table(self, name: str, stored: DataFrame) -> DataFrame:
         """One of the tables in `KEYED_BUILDERS`."""
         incoming = KEYED_BUILDERS[name](self._live_records)
@@ -163,7 +167,7 @@ class Merger:
     def sets(self, stored: DataFrame, first_id: int) -> DataFrame:
         """The set table. Stored sets that stay keep their ids, and new ones start at `first_id`."""
         blocks = self.batch.keep("set-ids", _id_blocks(self._live_records, first_id))
-        records = self.batch.records.join(self._as_lookup(blocks), "file_id")
+        records = self.batch.records.join(self.as_lookup(blocks), "file_id")
         build = partial(builders.unified_sets, also=[_SET_ID])
         if not self.has_upserts:
             return merge.full_refresh(stored, build(records), self._refreshes, _OWNER, ARRIVAL)
@@ -206,11 +210,7 @@ class Merger:
         upserted = (incoming.where(IS_UPSERT), overtaking.where(f"{arrival} >= refreshed"))
         keys = union_all(rows.select(*_OWNER, key) for rows in upserted)
         spans = self.batch.keep(f"{name}-spans", merge.key_spans(keys, _OWNER, key))
-        return lambda rows: merge.split_by_spans(rows, self._as_lookup(spans), _OWNER, key)
-
-    def _as_lookup(self, rows: DataFrame) -> DataFrame:
-        """Rows of which each file has one at most, to be broadcast unless the files are many."""
-        return F.broadcast(rows) if self._n_files <= MAX_BROADCAST_USERS else rows
+        return lambda rows: merge.split_by_spans(rows, self.as_lookup(spans), _OWNER, key)
 
     def _not_superseded(self, rows: DataFrame) -> DataFrame:
         return merge.drop_superseded(rows, self._refreshes, _OWNER, ARRIVAL)

@@ -1,10 +1,11 @@
 """A load shuffles and holds no more than its work needs. All exports here are made up."""
 
 from liftlog.plans import builders, export_checks
+from liftlog.plans.load_report import load_report
 from liftlog.plans.merges import Batch, Merger
 from liftlog.schemas import STORED_SCHEMAS
 from liftlog.sources.exports import section_records
-from liftlog.sources.tables import conform
+from liftlog.sources.tables import Tables, conform
 from tests.support.compare import tuples_of
 from tests.support.small_export import SMALL_EXPORT, deliveries
 from tests.test_hot_keys import shuffled_rows_by_stage
@@ -63,3 +64,15 @@ def test_new_sets_get_distinct_ids_without_being_shuffled(spark, tmp_path):
     ids = [set_id for (set_id,) in tuples_of(sets, "set_id")]
     assert len(ids) == len(set(ids)) == 6 * LOGS + 8
     assert min(ids) >= 500
+
+
+def test_the_report_totals_no_stored_sets_that_no_file_builds_on(spark, tmp_path):
+    upsert = deliveries(spark, log_export([1], "5x5"), userid=8, load_mode="upsert")
+    empty = Tables(spark, lambda name: stored_rows(spark, name, 0))
+    scattered = stored_rows(spark, "exercise_sets").selectExpr(
+        "* EXCEPT (userid)", "100 + set_id % 5 AS userid"
+    )
+    stored = empty.replacing(exercise_sets=scattered)
+    report = load_report(merger_of(upsert, tmp_path), stored, empty["skipped_records"])
+    assert shuffled_rows(spark, report.collect) < 100
+    assert tuples_of(report, "userid", "n_logs", "n_sets") == [(8, 1, 1)]
