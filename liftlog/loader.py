@@ -207,7 +207,10 @@ def relabel_store(
         if not users.isEmpty():
             exercises = _labelled(_rows_of(stored["exercises"], users), muscle_map)
             store.replace("exercises", exercises, users)
-            _validate(store, store.tables().for_users_in(users), users)
+            report = store_checks.revalidated_labels(
+                stored["validation_report"], _rows_of(muscle_map, users)
+            )
+            store.replace("validation_report", report, users)
     store.commit()
     publish(store)
 

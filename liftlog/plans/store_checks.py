@@ -72,6 +72,16 @@ def validation_report(tables: Tables) -> DataFrame:
     )
 
 
+def revalidated_labels(report: DataFrame, muscle_map: DataFrame) -> DataFrame:
+    """The `validation_report` of the users in a new muscle map, given that of the store before.
+
+    Labels bear on no figure but n_map. A user whom the report lacks has nothing besides the map.
+    """
+    mapped = muscle_map.groupBy("userid").agg(*exprs("count(*) AS n_map"))
+    others = report.drop("n_map", "ok", "problems")
+    return gate.quality_gate(mapped.join(others, "userid", "left").fillna(0))
+
+
 def gate_failures(report: DataFrame, users: DataFrame) -> DataFrame:
     """The report rows of those users who fail the gate, as does a user without any stored row."""
     figures = users.join(report.drop("ok", "problems"), "userid", "left").fillna(0)

@@ -65,6 +65,18 @@ def test_an_upserted_log_without_sets_keeps_its_old_ones(spark, store_folder):
     assert tuples_of(sets, "exercise_log_id", "reps") == [(1, 5), (1, 10), (2, 5)]
 
 
+def test_hand_edits_renew_the_validation_without_the_sets(spark, store_folder, monkeypatch):
+    edits = [(7, 9001, "chest"), (8, 1, "back")]
+    store = Store(spark, store_folder)
+    with monkeypatch.context() as patch:
+        patch.delattr("liftlog.plans.facts.sets")
+        relabel_store(store, edits=spark.createDataFrame(edits, ["userid", "eid", "muscle_group"]))
+    report = store.read("validation_report")
+    assert tuples_of(report, "userid", "n_map", "n_sets") == [(7, 5, 8), (8, 1, 0)]
+    afresh = store_checks.validation_report(store.tables())
+    assert tuples_of(report) == tuples_of(afresh, *report.columns)
+
+
 def test_hand_edits_reach_the_exercises_and_survive_a_full_refresh(spark, store_folder):
     edit = spark.createDataFrame([(7, 5003, "rear delts")], ["userid", "eid", "muscle_group"])
     relabel_store(Store(spark, store_folder), default_rules(spark), edit)
