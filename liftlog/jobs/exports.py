@@ -74,7 +74,8 @@ def exercise_name_families(spark: SparkSession, folder: str) -> DataFrame:
 
 def skipped_export_rows(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Quarantine the records that a load leaves out, and list them with their reasons."""
-    skipped = export_checks.skipped_records(inbox_records(spark, folder))
+    files = exports.portioned_files(read_tables(spark, folder)["export_files"])
+    skipped = export_checks.skipped_records(exports.section_records(files))
     return write_output(skipped, "skipped_records", out).drop("userid", "record")
 
 

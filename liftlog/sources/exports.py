@@ -7,12 +7,13 @@ too and reuses that partitioning, and no such group can outgrow its file.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftlog.functions import cells, text
+from liftlog.functions import cells, exprs, text
 from liftlog.functions.text import SPACE
 from liftlog.sources.layouts import ALL_LAYOUTS, OWNER_HEADER, SLOTS, Layout
 
@@ -22,6 +23,10 @@ FILE_COLUMNS = ("file_id", "userid", "received_at", "load_mode")
 # A file asks to be merged with exactly this mode. Any other, or none, asks for a full refresh.
 IS_UPSERT = "(load_mode <=> 'upsert')"
 
+# The bytes of export text that one task parses on average, at most.
+TEXT_LIMIT_SETTING = "spark.liftlog.maxTextBytesPerTask"
+_DEFAULT_TEXT_LIMIT = str(32 * 2**20)
+
 # The column names and the records in a section's body.
 HEADER = text.csv_cells(text.first_line("body"))
 RECORD_TEXTS = text.csv_records(text.other_lines("body"))
@@ -37,6 +42,27 @@ def distinct_files(deliveries: DataFrame) -> DataFrame:
     return deliveries.dropDuplicates(["file_id"])
 
 
+def portioned_files(deliveries: DataFrame) -> DataFrame:
+    """The `distinct_files`, in as many tasks as keeps the text of each within a limit.
+
+    Spark sizes tasks by compressed bytes, and the records of a text take some fifty times that
+    when they are sorted. So the texts are measured first, in a scan that shuffles none of them.
+    """
+    spark = deliveries.sparkSession
+    limit = int(spark.conf.get(TEXT_LIMIT_SETTING, _DEFAULT_TEXT_LIMIT))
+    size = "octet_length(content)"
+    sizes = deliveries.groupBy("file_id").agg(*exprs(f"max({size}) once", f"sum({size}) sent"))
+    total, most_repeated = sizes.selectExpr("coalesce(sum(once), 0)", "max(sent - once)").first()
+    if total <= limit:
+        return distinct_files(deliveries)
+    cores = spark.sparkContext.defaultParallelism
+    tasks = cores * math.ceil(total / (limit * cores))
+    if most_repeated > limit:
+        # The copies of one file would flood its task, so they are dropped in a step of their own.
+        return distinct_files(deliveries).repartition(tasks, "file_id")
+    return distinct_files(deliveries.repartition(tasks, "file_id"))
+
+
 def split_sections(files: DataFrame) -> DataFrame:
     """One row per file and section name, with the non-blank lines of its last occurrence."""
     return _last_occurrences(_blocks(files).where("section IS NOT NULL"))

@@ -1,16 +1,20 @@
 """A load shuffles and holds no more than its work needs. All exports here are made up."""
 
+import pytest
+
+from liftlog.jobs.registry import JOBS
 from liftlog.plans import builders, export_checks
 from liftlog.plans.load_report import load_report
 from liftlog.plans.merges import Batch, Merger
 from liftlog.schemas import STORED_SCHEMAS
-from liftlog.sources.exports import section_records
+from liftlog.sources.exports import TEXT_LIMIT_SETTING, section_records
 from liftlog.sources.tables import Tables, conform
 from tests.support.compare import tuples_of
 from tests.support.small_export import SMALL_EXPORT, deliveries
 from tests.test_hot_keys import shuffled_rows_by_stage
 
 LOGS = 3_000
+FILES = 101
 
 
 def log_export(ids, packed: str) -> str:
@@ -76,3 +80,21 @@ def test_the_report_totals_no_stored_sets_that_no_file_builds_on(spark, tmp_path
     report = load_report(merger_of(upsert, tmp_path), stored, empty["skipped_records"])
     assert shuffled_rows(spark, report.collect) < 100
     assert tuples_of(report, "userid", "n_logs", "n_sets") == [(8, 1, 1)]
+
+
+def files_per_parsing_task(spark, folder, with_settings, job: str, copies: int = 0) -> int:
+    """The most files that a task of a job gets, with a limit of two and copies of the first."""
+    files = deliveries(spark, *[SMALL_EXPORT] * FILES)
+    repeated = files.where("file_id = 1").crossJoin(spark.range(copies)).drop("id")
+    files.union(repeated).coalesce(1).write.parquet(str(folder / "export_files.parquet"))
+    with_settings({TEXT_LIMIT_SETTING: str(2 * len(SMALL_EXPORT))})
+    stages = shuffled_rows_by_stage(spark, lambda: JOBS[job](spark, str(folder), str(folder / "o")))
+    return min(max(tasks) for tasks in stages if sum(tasks) == FILES)
+
+
+@pytest.mark.parametrize("copies", [0, 50])
+def test_skipped_rows_are_sought_in_tasks_of_limited_text(spark, tmp_path, with_settings, copies):
+    job = "skipped_export_rows"
+    assert files_per_parsing_task(spark, tmp_path, with_settings, job, copies) <= 8
+    once = export_checks.skipped_records(section_records(deliveries(spark, SMALL_EXPORT))).count()
+    assert spark.read.parquet(str(tmp_path / "o" / "skipped_records")).count() == FILES * once > 0
