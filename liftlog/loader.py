@@ -26,7 +26,7 @@ from liftlog.plans.load_report import load_report
 from liftlog.plans.merges import KEYED_BUILDERS, Batch, Merger
 from liftlog.plans.rule_book import RuleBook
 from liftlog.schemas import ARRIVAL, LABELS, LOAD_RECORDS, STORE_TABLES, STORED_SCHEMAS
-from liftlog.sources.exports import IS_UPSERT, distinct_files
+from liftlog.sources.exports import IS_UPSERT, portioned_files
 from liftlog.sources.filesystem import join_path
 from liftlog.sources.scratch import temporary_folder, write_table
 from liftlog.sources.store import SLOT_OF_USER, Store
@@ -249,7 +249,7 @@ def _apply(
         batch, book = run_together(
             spark,
             [
-                partial(Batch.stage, distinct_files(files), scratch),
+                partial(Batch.stage, portioned_files(files), scratch),
                 partial(RuleBook, default_rules(spark) if rules is None else rules),
             ],
         )

@@ -98,3 +98,8 @@ def test_skipped_rows_are_sought_in_tasks_of_limited_text(spark, tmp_path, with_
     assert files_per_parsing_task(spark, tmp_path, with_settings, job, copies) <= 8
     once = export_checks.skipped_records(section_records(deliveries(spark, SMALL_EXPORT))).count()
     assert spark.read.parquet(str(tmp_path / "o" / "skipped_records")).count() == FILES * once > 0
+
+
+def test_a_load_parses_in_tasks_of_limited_text(spark, tmp_path, with_settings):
+    assert files_per_parsing_task(spark, tmp_path, with_settings, "load_first_run") <= 8
+    assert spark.table("load_report").count() == FILES
